@@ -1,0 +1,144 @@
+"""Rolling the feature table forward from newly posted transactions alone."""
+
+from __future__ import annotations
+
+import operator
+from datetime import date, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ringworthy.bank import Bank
+from ringworthy.functions.dates import month_end, posted_on
+from ringworthy.functions.exact import as_doubles
+from ringworthy.operators import features, ledger
+from ringworthy.session import side_by_side
+from ringworthy.settings import DEFAULTS, Settings
+from ringworthy.sources.warehouse import MissingTableError, Warehouse
+
+
+class RollingFeatures:
+    """A stored feature table that takes the ledger in named loads.
+
+    Its state is each customer's running ledger measures, and the daily sums that are still young
+    enough to leave a window. A load adds its own rows to the measures and corrects them for the
+    stored days that cross a window's edge as the as-of date moves. No other day is read, so a
+    load costs the same however long the ledger is.
+
+    A load writes only to a folder of its own and counts once its record is there, so a stop leaves
+    the state before it in force.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str = "rolling_features") -> None:
+        self._warehouse = warehouse
+        self._name = name
+
+    def _table(self, load_no: int, table: str) -> str:
+        return f"{self._name}/{load_no:06d}/{table}"
+
+    def loads(self) -> list[dict]:
+        """The name, as-of date and window lengths of each applied load, in order."""
+        records: list[dict] = []
+        while record := self._warehouse.recall(self._table(len(records), "load")):
+            records.append(record)
+        return records
+
+    def read(self) -> DataFrame:
+        """The features after the last applied load."""
+        if not (applied := self.loads()):
+            raise MissingTableError(f"no load has been applied to {self._name}")
+        return self._warehouse.read(self._table(len(applied) - 1, "customer_features"))
+
+    def apply(
+        self,
+        name: str,
+        new_rows: DataFrame,
+        customers: DataFrame,
+        accounts: DataFrame,
+        settings: Settings,
+    ) -> None:
+        """Add the ledger rows of a load and move to ``settings.as_of``, unless it was applied."""
+        applied, windows = self.loads(), [settings.window_days, settings.net_flow_days]
+        if any(load["name"] == name for load in applied):
+            return
+        load_no = len(applied)
+        parts = [_contributions(ledger.facts(new_rows), settings)]
+        if applied:
+            last_as_of = date.fromisoformat(applied[-1]["as_of"])
+            if settings.as_of < last_as_of or windows != applied[-1]["windows"]:
+                raise ValueError("a load can neither move the as-of date back nor change a window")
+            parts.append(self._warehouse.read(self._table(load_no - 1, "measures")))
+            parts.append(_ageing(self._days(load_no), last_as_of, settings))
+
+        def store(table: str, rows: DataFrame) -> DataFrame:
+            return self._warehouse.write(self._table(load_no, table), rows)
+
+        def store_features() -> None:
+            measures = store("measures", _added_up(parts))
+            holders = features.with_holdings(customers, accounts)
+            store("customer_features", features.with_activity(holders, measures, settings))
+
+        spark = self._warehouse.spark
+        side_by_side(spark, store_features, lambda: store("days", _young_days(new_rows, settings)))
+        record = {"name": name, "as_of": settings.as_of.isoformat(), "windows": windows}
+        self._warehouse.remember(self._table(load_no, "load"), record)
+
+    def _days(self, loads: int) -> DataFrame:
+        tables = [self._table(load_no, "days") for load_no in range(loads)]
+        reader = self._warehouse.spark.read.schema(self._warehouse.read(tables[-1]).schema)
+        return reader.parquet(*map(self._warehouse.path, tables))
+
+
+def _edge_ages(settings: Settings) -> list[timedelta]:
+    """The ages at which a transaction leaves a window."""
+    ages = (settings.window_days, 2 * settings.window_days, settings.net_flow_days)
+    return [timedelta(days=age) for age in ages]
+
+
+def _young_days(transactions: DataFrame, settings: Settings) -> DataFrame:
+    """Daily facts that have an edge still to cross, sorted so that a scan can skip by date."""
+    young = transactions.where(F.col("txn_date") > settings.as_of - max(_edge_ages(settings)))
+    return ledger.daily_facts(young).sortWithinPartitions("txn_date")
+
+
+def _contributions(facts: DataFrame, settings: Settings) -> DataFrame:
+    parts = (part.alias(name) for name, part in ledger.contributions(settings).items())
+    return facts.select("customer_id", F.col("txn_date").alias("last_txn_date"), *parts)
+
+
+def _ageing(days: DataFrame, last_as_of: date, settings: Settings) -> DataFrame:
+    """How the contributions of stored days change between two as-of dates."""
+    day = F.col("txn_date")
+    crosses = [(day > last_as_of - age) & (day <= settings.as_of - age) for age in _edge_ages(settings)]
+    then, now = ledger.contributions(settings.on(last_as_of)), ledger.contributions(settings)
+    return days.where(reduce(operator.or_, crosses)).select(
+        "customer_id",
+        day.alias("last_txn_date"),
+        *((now[name] - then[name]).alias(name) for name in now),
+    )
+
+
+def _added_up(parts: list[DataFrame]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ledger.SUMMED_MEASURES)
+    by_customer = reduce(DataFrame.unionByName, parts).groupBy("customer_id")
+    return by_customer.agg(F.max("last_txn_date").alias("last_txn_date"), *sums)
+
+
+def features_incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build features for the last month-end, then roll them to the as-of date in two loads."""
+    bank = Bank(spark, data_dir, settings)
+    start = month_end(settings.as_of, -1)
+    halfway = start + (settings.as_of - start) // 2
+    loads = {
+        f"posted through {start}": (start, posted_on() <= start),
+        f"posted {start} to {halfway}": (halfway, (posted_on() > start) & (posted_on() <= halfway)),
+        f"posted after {halfway}": (settings.as_of, posted_on() > halfway),
+    }
+    rolling = RollingFeatures(Warehouse(spark, output_dir), f"rolling_features/{settings.as_of}")
+    for name, (as_of, in_load) in loads.items():
+        rows = bank.transactions.where(in_load)
+        rolling.apply(name, rows, bank.customers, bank.accounts, settings.on(as_of))
+    return as_doubles(rolling.read())

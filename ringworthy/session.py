@@ -1,0 +1,37 @@
+"""Starting a Spark session, and submitting independent actions to one side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# No result depends on these; they only make jobs start sooner and keep the session closed.
+_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def start(local_cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
+    """Join the cluster that ``spark-submit`` names, or run on ``local_cores`` of this machine."""
+    builder = SparkSession.builder.appName("ringworthy").config(map=_OPTIONS)
+    if local_cores:
+        builder = builder.master(f"local[{local_cores}]")
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    return builder.config(map=dict(options or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at once, so that one's stragglers leave no executor idle.
+
+    Returns their results in order. All of them have ended before a failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]

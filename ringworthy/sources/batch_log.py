@@ -1,0 +1,65 @@
+"""An append-only table that takes each numbered batch exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ringworthy.sources.warehouse import Warehouse
+
+
+class BatchLog:
+    """One Parquet folder for each batch, with a receipt that is written last.
+
+    A batch without a receipt is invisible and is written afresh on the next attempt; a batch with
+    one is never written again. That makes appends safe under replay after any stop.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str) -> None:
+        self._warehouse = warehouse
+        self._name = name
+        self._receipts: dict[int, dict] = {}
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def _folder(self, batch: int) -> str:
+        return f"{self._name}/{batch:010d}"
+
+    def receipt(self, batch: int) -> dict | None:
+        """The details a batch was appended with; None unless it is finished."""
+        if batch not in self._receipts:
+            stored = self._warehouse.recall(f"{self._folder(batch)}/_receipt")
+            if stored is None:
+                return None
+            self._receipts[batch] = stored
+        return self._receipts[batch]
+
+    def has(self, batch: int) -> bool:
+        return self.receipt(batch) is not None
+
+    def batches(self, before: int | None = None) -> list[int]:
+        """The finished batches in order, or only those numbered below ``before``."""
+        begun = [int(name) for name in self._warehouse.folder.children(self._name)]
+        return [batch for batch in begun if (before is None or batch < before) and self.has(batch)]
+
+    def append(self, batch: int, rows: DataFrame, **details: Any) -> None:
+        """Store ``rows`` as ``batch``, unless that batch is already there."""
+        if self.has(batch):
+            return
+        folder = self._folder(batch)
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed.write.mode("overwrite").parquet(self._warehouse.path(folder))
+        self._warehouse.remember(f"{folder}/_receipt", details)
+        self._receipts[batch] = details
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given finished batches, or of all of them."""
+        spark = self._warehouse.spark
+        batches = self.batches() if batches is None else batches
+        if not batches:
+            return spark.createDataFrame([], self.schema).limit(0)
+        paths = [self._warehouse.path(self._folder(batch)) for batch in batches]
+        return spark.read.schema(self.schema).parquet(*paths)

@@ -1,0 +1,65 @@
+"""Small files and folder listings, on whichever file system Spark is set up to reach."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from py4j.java_gateway import JavaClass
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.root = str(root).rstrip("/")
+        context = spark.sparkContext
+        self._new_path = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)
+        self._system = self._path().getFileSystem(context._jsc.hadoopConfiguration())
+
+    def _path(self, name: str = "") -> Any:
+        return self._new_path(f"{self.root}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._system.exists(self._path(name))
+
+    def create(self, name: str = "") -> None:
+        self._system.mkdirs(self._path(name))
+
+    def create_temporary(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.root)
+        self.create()
+        self._system.deleteOnExit(self._path())
+
+    def children(self, name: str = "") -> list[str]:
+        """The names directly under a folder; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        entries = self._system.listStatus(self._path(name))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def move(self, name: str, new_name: str) -> None:
+        if not self._system.rename(self._path(name), self._path(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.root}")
+
+    def write_json(self, name: str, value: Any) -> None:
+        stream = self._system.create(self._path(name), True)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+
+    def read_json(self, name: str) -> Any:
+        """What ``write_json`` stored; None if the file is absent or its writer was cut off."""
+        if not self.exists(name):
+            return None
+        stream = self._system.open(self._path(name))
+        try:
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return None
+        finally:
+            stream.close()

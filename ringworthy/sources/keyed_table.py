@@ -1,0 +1,106 @@
+"""Insert, update and delete by key on plain Parquet, for jobs that revise a stored table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ringworthy.operators.keys import join_on_values, latest
+from ringworthy.sources.batch_log import BatchLog
+from ringworthy.sources.warehouse import Warehouse
+
+_VERSION = "_version"
+_PRESENT = "_present"
+
+
+class KeyedTable:
+    """One row for each key, revised in numbered versions that apply wholly or not at all.
+
+    A version stores only the rows it changes, so its writes follow the size of the batch and not
+    of the table. Every ``compact_every``-th version stores the whole table instead, which bounds
+    what a reader has to lay together. Writing a version that exists does nothing.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        compact_every: int = 16,
+    ) -> None:
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        logged = StructType(list(schema)).add(_VERSION, "long").add(_PRESENT, "boolean")
+        self.columns = schema.fieldNames()
+        self.key = list(key)
+        self._log = BatchLog(warehouse, name, logged)
+        self._compact_every = compact_every
+
+    def has(self, version: int) -> bool:
+        return self._log.has(version)
+
+    def next_version(self) -> int:
+        return max(self._log.batches(), default=-1) + 1
+
+    def _layers(self, before: int | None) -> list[int]:
+        """The last whole version and all that follow it."""
+        layers: list[int] = []
+        for version in reversed(self._log.batches(before)):
+            layers.insert(0, version)
+            if self._log.receipt(version)["whole"]:
+                break
+        return layers
+
+    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = join_on_values(base, changes.select(self.key), self.key, "left_anti")
+        revised = latest(changes, self.key, [_VERSION, _PRESENT]).where(_PRESENT)
+        return untouched.unionByName(revised)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood until version ``before``."""
+        layers = self._layers(before)
+        rows = self._log.read(layers[:1])
+        if layers[1:]:
+            rows = self._overlay(rows, self._log.read(layers[1:]))
+        return rows.select(self.columns)
+
+    def matching(self, scope: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with some row of ``scope`` in all of its columns."""
+        return join_on_values(self.read(before), scope.distinct(), scope.columns, "left_semi")
+
+    def upsert(self, version: int, rows: DataFrame, keep: Column | None = None) -> None:
+        """Set the row of each key in ``rows``, or delete it where ``keep`` is false."""
+        if self.has(version):
+            return
+        changes = rows.select(
+            *self.columns,
+            F.lit(version).alias(_VERSION),
+            F.lit(True if keep is None else keep).alias(_PRESENT),
+        )
+        layers = self._layers(version)
+        if not layers:
+            self._log.append(version, changes.where(_PRESENT), whole=True)
+        elif len(layers) < self._compact_every:
+            self._log.append(version, changes, whole=False)
+        else:
+            changes = self._log.read(layers[1:]).unionByName(changes)
+            compacted = self._overlay(self._log.read(layers[:1]), changes)
+            self._log.append(version, compacted, whole=True)
+
+    def merge(
+        self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
+        stored = self.matching(rows.select(self.key), before=version)
+        self.upsert(version, combine(stored.unionByName(rows)))
+
+    def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` in the place of the stored rows ``old``, writing only what differs."""
+        signed = old.select(*self.columns, F.lit(-1).alias("_sign")).unionByName(
+            new.select(*self.columns, F.lit(1).alias("_sign"))
+        )
+        net = signed.groupBy(self.columns).agg(F.sum("_sign").alias("_sign"))
+        self.upsert(version, net.where(F.col("_sign") != 0), keep=F.col("_sign") > 0)

@@ -1,0 +1,40 @@
+"""Working space in the folder that the cluster shares, where it outlives any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ringworthy.sources.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+def new_folder(spark: SparkSession) -> str:
+    """Make an empty scratch folder. It is removed when the application ends."""
+    folder = Folder(spark, f"{_shared_folder(spark).rstrip('/')}/ringworthy-{uuid4().hex}")
+    folder.create_temporary()
+    return folder.root
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into scratch space and carry on from the stored copy.
+
+    This cuts lineage as a checkpoint does. Being Parquet, the copy also lets later steps read
+    only their columns and tells the planner its true size.
+    """
+    spark = rows.sparkSession
+    path = f"{new_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
