@@ -15,6 +15,7 @@ from ringworthy.operators.targeting import unrounded_score
 from ringworthy.settings import DEFAULTS, Targeting
 
 MAX_RULES = 10_000
+COMPARABLE = ("customer_id", *NUMERIC_FEATURES)
 COMPARISONS = {
     "<": operator.lt,
     "<=": operator.le,
@@ -33,7 +34,7 @@ def with_fault(rule_table: DataFrame) -> DataFrame:
     unbounded = F.exists("conditions", lambda c: c["bound"].isNull() | F.isnan(c["bound"]))
     fault = (
         F.when(~F.col("urgency").between(0, 1).eqNullSafe(True), "urgency_out_of_range")
-        .when(some_condition_lacks("feature", NUMERIC_FEATURES), "unknown_feature")
+        .when(some_condition_lacks("feature", COMPARABLE), "unknown_feature")
         .when(some_condition_lacks("comparison", tuple(COMPARISONS)), "unknown_comparison")
         .when(unbounded, "missing_bound")
     )

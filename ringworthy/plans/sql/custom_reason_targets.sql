@@ -1,13 +1,13 @@
 -- uses: contactable
 WITH feature_values AS (
     UNPIVOT (
-        SELECT customer_id,
-               COLUMNS('_(months|count|balance|recent|prior|ratio|12m|share)$|^days_')::DOUBLE
+        SELECT customer_id AS owner,
+               COLUMNS('_(id|months|count|balance|recent|prior|ratio|12m|share)$|^days_')::DOUBLE
         FROM contactable
-    ) ON COLUMNS(* EXCLUDE (customer_id)) INTO NAME feature VALUE actual
+    ) ON COLUMNS(* EXCLUDE (owner)) INTO NAME feature VALUE actual
 ),
 conditions_met AS (
-    SELECT customer_id, rule_id, count(*) AS met
+    SELECT owner AS customer_id, rule_id, count(*) AS met
     FROM (SELECT rule_id, unnest(conditions, recursive := true) FROM reason_rules)
     JOIN feature_values USING (feature)
     WHERE NOT isnan(bound)

@@ -9,8 +9,9 @@ from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import feed
 from ringworthy.sources.batch_log import BatchLog
+from ringworthy.sources.scratch import cached
 from ringworthy.sources.warehouse import Warehouse
-from ringworthy.streaming.job import StreamJob, cached
+from ringworthy.streaming.job import StreamJob
 from ringworthy.streaming.replay import replay
 
 

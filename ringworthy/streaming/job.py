@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,7 @@ _STATE_OPTIONS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @contextmanager
@@ -36,16 +38,6 @@ def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch at hand while several writes read it."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
     """Keeps the stored table ``name`` current from one or more streams.
 
@@ -79,7 +71,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.warehouse.path("checkpoint"))
             .foreachBatch(self._on_batch)
         )
-        with _defaults(self.warehouse.spark, _STATE_OPTIONS):
+        with _STARTING, _defaults(self.warehouse.spark, _STATE_OPTIONS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -12,8 +12,9 @@ from ringworthy.operators import behaviour, features, ledger, targeting
 from ringworthy.operators.segments import customer_segments
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources.keyed_table import KeyedTable
+from ringworthy.sources.scratch import cached
 from ringworthy.sources.warehouse import Warehouse
-from ringworthy.streaming.job import StreamJob, cached
+from ringworthy.streaming.job import StreamJob
 from ringworthy.streaming.replay import replay
 
 
