@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from ringworthy.operators import ledger
 from ringworthy.operators.features import activity_features, customer_features
 from ringworthy.operators.segments import customer_segments
 from ringworthy.operators.targeting import candidate_reasons, contactable, target_list
+from ringworthy.session import side_by_side
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources import extracts, schemas
 
@@ -39,9 +40,13 @@ class Bank:
         self.data_dir = str(data_dir)
         self.settings = settings
 
+    def open(self, *names: str) -> list[DataFrame]:
+        """Several extracts, with their files listed and their schemas checked side by side."""
+        return side_by_side(self.spark, *(partial(getattr, self, name) for name in names))
+
     @cached_property
     def features(self) -> DataFrame:
-        return customer_features(self.customers, self.accounts, self.transactions, self.settings)
+        return customer_features(*self.open("customers", "accounts", "transactions"), self.settings)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -50,7 +55,7 @@ class Bank:
     @cached_property
     def activity(self) -> DataFrame:
         """Ledger features and segments, for work that needs no accounts."""
-        features = activity_features(self.customers, self.transactions, self.settings)
+        features = activity_features(*self.open("customers", "transactions"), self.settings)
         return customer_segments(features, self.settings.thresholds)
 
     @cached_property

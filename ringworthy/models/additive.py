@@ -10,7 +10,6 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -78,7 +77,7 @@ class Regression:
         varies = F.max("label") > F.min("label")
         count, mean, has_spread = labelled.agg(F.count("*"), F.avg("label"), varies).first()
         encoding, fitted = Encoding.fit(labelled, inputs), None
-        if has_spread and (encoding.widths() or encoding.modifier):
+        if has_spread and (encoding.terms() or encoding.modifier):
             learner = GeneralizedLinearRegression(
                 family=family, regParam=_PENALTY_ROWS / count, tol=1e-3
             )
@@ -106,16 +105,14 @@ class Regression:
         return scored.select(*rows.columns, F.col("prediction").alias(name))
 
     def effects(self) -> dict[str, Column]:
-        """What each input adds to a row's score, on the scale that the model is additive on."""
+        """What each input adds to the score, or to its log-odds, over ``Encoding.with_codes``."""
         if not self.fitted:
             return {}
-        coefficients, terms = iter(self.fitted.coefficients.tolist()), self.encoding.terms()
-        effects = {}
-        for name, width in self.encoding.widths().items():
-            weights = constant(list(islice(coefficients, width)), "array<double>")
-            weighted = F.zip_with(terms[name], weights, lambda term, weight: term * weight)
-            effects[name] = F.aggregate(weighted, F.lit(0.0), lambda so_far, part: so_far + part)
-        return effects
+        weights = iter(self.fitted.coefficients.tolist())
+        return {
+            name: F.expr(" + ".join(f"{next(weights)}D * {term}" for term in terms))
+            for name, terms in self.encoding.terms().items()
+        }
 
 
 @dataclass(frozen=True)
@@ -138,7 +135,7 @@ class Classifier:
         count = sum(size for _, size in sizes)
         shares = {label: size / count for label, size in sorted(sizes, key=lambda s: (-s[1], s[0]))}
         encoding, fitted = Encoding.fit(labelled, inputs), None
-        if len(shares) > 1 and encoding.widths():
+        if len(shares) > 1 and encoding.terms():
             number = looked_up(F.col(target), {c: at for at, c in enumerate(shares)}, "double")
             learner = LogisticRegression(family="multinomial", regParam=5 / count, maxIter=30)
             with _training_set(labelled.withColumn("label", number), key, count, encoding) as held:

@@ -1,7 +1,12 @@
-"""Turning feature columns into the terms of an additive model."""
+"""Turning feature columns into the terms of an additive model.
+
+A model has about a hundred terms. They are put together as SQL text, which reaches Spark in one
+call, from column names and numbers only.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -24,10 +29,18 @@ _MOST_BINS = 2 * 44 * _BINS_PER_UNIT + 2
 _NAMED_LEVELS = 12
 
 
-def signed_log(name: str) -> Column:
+def _array(items: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(items)})")
+
+
+def signed_log(name: str) -> str:
     """A scale on which long-tailed counts and amounts of either sign are about evenly spread."""
-    value = F.col(name).cast("double")
-    return F.signum(value) * F.log1p(F.abs(value))
+    return f"sign(double({name})) * log1p(abs(double({name})))"
+
+
+def from_signed_log(value: float) -> float:
+    """A point on the ``signed_log`` scale in the column's own unit, to two significant digits."""
+    return float(f"{math.copysign(math.expm1(abs(value)), value):.2g}")
 
 
 @dataclass(frozen=True)
@@ -52,7 +65,7 @@ def histograms(rows: DataFrame, names: Sequence[str]) -> dict[str, Histogram]:
 
     Counts in fixed bins, unlike quantile sketches, do not depend on how the rows are partitioned.
     """
-    bins = F.array(*(F.rint(signed_log(name) * _BINS_PER_UNIT).cast("int") for name in names))
+    bins = _array([f"int(rint({signed_log(name)} * {_BINS_PER_UNIT}))" for name in names])
     counted = rows.select(F.posexplode(bins).alias("at", "bin")).groupBy("at", "bin").count()
     by_name: dict[str, dict] = {name: {} for name in names}
     for at, bin_no, count in collect_at_most(counted, len(names) * _MOST_BINS, "histogram bins"):
@@ -86,16 +99,15 @@ class Curve:
         inner = sorted(set(knots) - {low, high})
         return cls(low, high, median, values.deviation(), inner, values.has_nulls)
 
-    def __len__(self) -> int:
-        return 1 + len(self.knots) + self.has_nulls
+    def coded(self, name: str) -> Column:
+        """The column on this scale, centred and in units of its deviation; null as the median."""
+        known = f"ifnull({signed_log(name)}, {self.median}D)"
+        in_range = f"least(greatest({known}, {self.low}D), {self.high}D)"
+        return F.expr(f"({in_range} - {self.median}D) / {self.scale}D")
 
-    def terms(self, name: str) -> Column:
-        known = F.coalesce(signed_log(name), F.lit(self.median))
-        in_range = F.least(F.greatest(known, F.lit(self.low)), F.lit(self.high))
-        value = (in_range - self.median) / self.scale
-        floors = constant([(k - self.median) / self.scale for k in self.knots], "array<double>")
-        plain = [value, F.isnull(name).cast("double")] if self.has_nulls else [value]
-        return F.concat(F.array(*plain), F.transform(floors, lambda at: F.greatest(value, at)))
+    def terms(self, name: str) -> list[str]:
+        bends = [f"greatest({name}_coded, {(at - self.median) / self.scale}D)" for at in self.knots]
+        return [f"{name}_coded", *bends, *([f"double({name} IS NULL)"] if self.has_nulls else [])]
 
 
 def _commonest(rows: DataFrame, name: str) -> list[str]:
@@ -104,12 +116,6 @@ def _commonest(rows: DataFrame, name: str) -> list[str]:
     return [level for level in levels if level is not None] if len(levels) > 1 else []
 
 
-def _indicators(name: str, levels: list[str]) -> Column:
-    value = F.col(name).cast("string")
-    named = constant(levels, "array<string>")
-    return F.transform(named, lambda level: value.eqNullSafe(level).cast("double"))
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The columns a model learns from.
@@ -153,22 +159,27 @@ class Encoding:
         curves = {name: Curve(**curve) for name, curve in stored["curves"].items()}
         return cls(curves, stored["levels"], stored["modifier"])
 
-    def widths(self) -> dict[str, int]:
-        """The number of terms of each input, in the order of the vector."""
-        return {name: len(part) for name, part in (self.curves | self.levels).items()}
-
-    def terms(self) -> dict[str, Column]:
-        """The array of terms of each input, in the order of the vector."""
-        numbers = {name: curve.terms(name) for name, curve in self.curves.items()}
-        return numbers | {name: _indicators(name, named) for name, named in self.levels.items()}
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``<input>_coded`` for each input: a scaled number, or a level's place."""
+        numbers = {name: curve.coded(name) for name, curve in self.curves.items()}
+        places = {
+            name: F.array_position(constant(named, "array<string>"), F.col(name).cast("string"))
+            for name, named in self.levels.items()
+        }
+        codes = numbers | places
+        return rows.withColumns({f"{name}_coded": code for name, code in codes.items()})
+
+    def terms(self) -> dict[str, list[str]]:
+        """The terms of each input, as SQL over ``with_codes``, in the order of the vector."""
+        return {name: curve.terms(name) for name, curve in self.curves.items()} | {
+            name: [f"double({name}_coded <=> {at + 1})" for at in range(len(named))]
+            for name, named in self.levels.items()
+        }
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the column ``VECTOR`` that MLlib reads."""
-        own = F.col(VECTOR)
-        whole = own
+        terms = [term for own in self.terms().values() for term in own]
         if self.modifier:
-            modifier = F.col(self.modifier)
-            whole = F.concat(own, F.array(modifier), F.transform(own, lambda term: term * modifier))
-        none = F.array().cast("array<double>")
-        listed = rows.withColumn(VECTOR, F.concat(none, *self.terms().values()))
-        return listed.withColumn(VECTOR, array_to_vector(whole))
+            terms += [self.modifier, *(f"{term} * {self.modifier}" for term in terms)]
+        vector = array_to_vector(_array(terms)).alias(VECTOR)
+        return self.with_codes(rows).select(*rows.columns, vector)

@@ -38,7 +38,7 @@ def _seen_from(cut_off: date, window_days: int) -> Column:
     """An aggregate: the model's inputs from the facts dated up to ``cut_off``."""
     age = F.datediff(F.lit(cut_off), "txn_date")
     sums = [
-        total(fact, age.between(round(start * window_days), round(end * window_days) - 1)).alias(name)
+        total(fact, (age >= start * window_days) & (age < round(end * window_days))).alias(name)
         for name, (fact, start, end) in _SPANS.items()
     ]
     return F.struct(*sums, F.min(F.when(age >= 0, age)).alias("days_silent"))

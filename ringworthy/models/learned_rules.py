@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
-from ringworthy.models.encoding import histograms
+from ringworthy.models.encoding import from_signed_log, histograms
 from ringworthy.models.profiles import with_test_split
 from ringworthy.operators.bounded import collect_at_most
 from ringworthy.operators.features import LABEL, NUMERIC_FEATURES
@@ -47,11 +47,10 @@ class Search:
 
 def candidate_bounds(training: DataFrame) -> dict[str, list[float]]:
     """The values each feature may be compared with: its quantiles, to two significant digits."""
-    bounds = {}
-    for name, values in histograms(training, NUMERIC_FEATURES).items():
-        logs = values.quantiles(_BOUND_QUANTILES)
-        bounds[name] = sorted({float(f"{x:.2g}") for x in np.sign(logs) * np.expm1(np.abs(logs))})
-    return bounds
+    return {
+        name: sorted(set(map(from_signed_log, values.quantiles(_BOUND_QUANTILES))))
+        for name, values in histograms(training, NUMERIC_FEATURES).items()
+    }
 
 
 def _with_bins(training: DataFrame, bounds: Mapping[str, Sequence[float]]) -> DataFrame:

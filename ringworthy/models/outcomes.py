@@ -102,8 +102,8 @@ def call_uplift_model(
     if training.select(arm).distinct().count() < len(_TREATMENT):
         training = training.limit(0)
     treatment = F.when(arm == "call", _TREATMENT["call"]).otherwise(_TREATMENT["holdout"])
-    training = training.withColumn("treatment", treatment)
-    Regression.fit(training, "member_id", F.col("success"), _UPLIFT_INPUTS).save(warehouse, "uplift")
+    training, success = training.withColumn("treatment", treatment), F.col("success")
+    Regression.fit(training, "member_id", success, _UPLIFT_INPUTS).save(warehouse, "uplift")
 
     model = Regression.load(warehouse, "uplift")
     shown = ("member_id", "customer_id", "reason", "arm", "success", "is_test")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
 from ringworthy.functions.literals import looked_up
 from ringworthy.models.additive import Classifier, Regression, in_test_set, probability_measures
-from ringworthy.models.encoding import Inputs
+from ringworthy.models.encoding import Inputs, from_signed_log
 from ringworthy.operators.features import LABEL, NUMERIC_FEATURES, PRODUCT_FLAGS
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources.scratch import materialize
@@ -42,7 +40,7 @@ def strongest_inputs(model: Regression, scored: DataFrame, count: int = 3) -> Da
     score above the average is explained by what raised it, one below by what lowered it.
     """
     effects = {f"{name}_effect": effect for name, effect in model.effects().items()}
-    measured = scored.withColumns(effects)
+    measured = model.encoding.with_codes(scored).withColumns(effects)
     means = measured.agg(F.count("*"), *map(F.avg, effects)).first()[1:]
     parts = [
         F.struct(
@@ -50,15 +48,12 @@ def strongest_inputs(model: Regression, scored: DataFrame, count: int = 3) -> Da
             F.lit(name).alias("feature"),
             F.col(name).cast("double").alias("feature_value"),
         )
-        for name, effect, mean in zip(model.encoding.widths(), effects, means)
+        for name, effect, mean in zip(model.encoding.terms(), effects, means)
     ]
     part_type = "array<struct<contribution: double, feature: string, feature_value: double>>"
     net = F.aggregate("parts.contribution", F.lit(0.0), lambda so_far, part: so_far + part)
     strongest = F.slice(F.when(net >= 0, F.reverse("parts")).otherwise(F.col("parts")), 1, count)
-    medians = {
-        name: float(f"{math.copysign(math.expm1(abs(curve.median)), curve.median):.2g}")
-        for name, curve in model.encoding.curves.items()
-    }
+    medians = {name: from_signed_log(curve.median) for name, curve in model.encoding.curves.items()}
     return (
         measured.withColumn("parts", F.sort_array(F.array(*parts).cast(part_type)))
         .select(*scored.columns, F.posexplode_outer(strongest).alias("at", "part"))
@@ -118,10 +113,8 @@ def profile_classifier(
     training = split.where(~F.col("is_test"))
     Classifier.fit(training, "customer_id", LABEL, INPUTS).save(warehouse, "profile")
     scored = Classifier.load(warehouse, "profile").score(split, "predicted_profile", "confidence")
-    stored = warehouse.write(
-        "profile_scores",
-        scored.select("customer_id", "segment", LABEL, "is_test", "predicted_profile", "confidence"),
-    )
+    shown = ("customer_id", "segment", LABEL, "is_test", "predicted_profile", "confidence")
+    stored = warehouse.write("profile_scores", scored.select(*shown))
     is_right = (F.col("predicted_profile") == F.col(LABEL)).cast("int")
     measures = stored.where("is_test").agg(
         F.count("*").alias("rows"), F.avg(is_right).alias("accuracy")

@@ -28,9 +28,10 @@ def monthly_cash_flow(
     first = F.lit(months[0])
     in_period = F.col("txn_date") >= first
     # Older rows are filed under the first month, where they count towards the net flow only.
+    month = F.greatest(F.trunc("txn_date", "month"), first)
     active_months = (
         ledger.facts(ledger.dated_through(transactions, month_end(months[-1])))
-        .groupBy("customer_id", F.greatest(F.trunc("txn_date", "month"), first).alias("month_start"))
+        .groupBy("customer_id", month.alias("month_start"))
         .agg(
             total("txns", in_period).alias("txns"),
             total("inflow", in_period).alias("inflow"),

@@ -73,9 +73,8 @@ def uplift_target_list(
     best_first = sorted(rules.by_urgency, key=lambda reason: -urgencies[reason.code])
     urgency = F.col("fitted_urgency")
     return (
-        targeting.with_listing(segments, rules)
+        targeting.listed(segments, rules)
         .withColumnsRenamed({"reason": "asserted_reason", "priority_score": "asserted_score"})
-        .where(F.col("asserted_reason").isNotNull())
         .withColumn("reason", targeting.first_reason(best_first))
         .withColumn("fitted_urgency", looked_up(F.col("reason"), urgencies, "double"))
         .select(
@@ -89,6 +88,13 @@ def uplift_target_list(
     )
 
 
+def _asked_span(probes: DataFrame, day: str) -> DataFrame:
+    """The first and last day about which each customer is asked."""
+    return probes.groupBy("customer_id").agg(
+        F.min(day).alias("first_asked"), F.max(day).alias("last_asked")
+    )
+
+
 def campaign_activity_change(
     members: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -99,7 +105,12 @@ def campaign_activity_change(
         .groupBy("customer_id", F.col("assigned_date").alias("txn_date"), *group)
         .agg(F.count("*").alias("members"))
     )
-    timeline = ledger.daily_facts(transactions).unionByName(drawn, allowMissingColumns=True)
+    timeline = (
+        ledger.daily_facts(transactions)
+        .unionByName(drawn, allowMissingColumns=True)
+        .join(_asked_span(drawn, "txn_date"), "customer_id")
+        .where(F.col("txn_date").between(F.col("first_asked") - days, F.col("last_asked") + days))
+    )
     around = timeline.withColumns(
         {
             "txn_before": ledger.sum_over_days("txns", -days, -1),
@@ -161,9 +172,9 @@ def measures_as_known(
 
     Only rows both dated and booked by that day count. A row changes the measures on three days:
     when it becomes known, when it passes from recent to prior, and when it leaves prior. A running
-    total of these changes gives the measures on any day.
+    total of these changes gives the measures on any day. Changes before a customer's first probe
+    are summed into one, and those after the last are never needed.
     """
-    days = settings.window_days
     dated = transactions.where(F.col("txn_date").isNotNull())
     known = (
         ledger.facts(dated, F.greatest("txn_date", posted_on()).alias("day"))
@@ -171,32 +182,36 @@ def measures_as_known(
         .agg(*ledger.summed_facts())
     )
     asked = probes.select("customer_id", F.col("as_of_date").alias("day")).distinct()
-    is_probe, step = F.col("txn_date").isNull(), F.col("step")
+    step = F.col("step")
+    step_day = F.date_add("txn_date", step * settings.window_days)
+
+    def moves(fact: str, enters_at: int) -> Column:
+        return F.when(step == enters_at, F.col(fact)).when(step == enters_at + 1, -F.col(fact))
+
+    changes = {
+        "txn_total": F.when(step == 0, F.col("txns")),
+        "txn_digital": F.when(step == 0, F.col("digital")),
+        **{f"{name}_recent": moves(fact, 0) for name, fact in _WINDOWED_FACTS.items()},
+        **{f"{name}_prior": moves(fact, 1) for name, fact in _WINDOWED_FACTS.items()},
+    }
     timeline = (
         known.unionByName(asked, allowMissingColumns=True)
         .repartition("customer_id")
-        .withColumn("step", F.explode_outer(F.when(~is_probe, F.lit([0, 1, 2]))))
-        .withColumn("day", F.greatest("day", F.date_add("txn_date", step * days)))
-    )
-    to_date = (
-        Window.partitionBy("customer_id")
-        .orderBy("day", is_probe)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .join(_asked_span(asked, "day"), "customer_id")
+        .withColumn("step", F.explode(F.lit([0, 1, 2])))
+        .withColumn("as_of_date", F.greatest("day", step_day, "first_asked"))
+        .where(F.col("as_of_date") <= F.col("last_asked"))
+        .groupBy("customer_id", "as_of_date")
+        .agg(
+            F.bool_or(F.isnull("txn_date")).alias("is_probe"),
+            F.max("txn_date").alias("last_txn_date"),
+            *ledger.summed(changes),
+        )
     )
-
-    def in_window(fact: str, entered_at: int) -> Column:
-        sign = F.when(step == entered_at, 1).when(step == entered_at + 1, -1)
-        return F.sum(sign * F.col(fact)).over(to_date)
-
-    measured = timeline.select(
-        "customer_id",
-        F.col("day").alias("as_of_date"),
-        is_probe.alias("is_probe"),
-        F.max("txn_date").over(to_date).alias("last_txn_date"),
-        F.sum(F.when(step == 0, F.col("txns"))).over(to_date).alias("txn_total"),
-        F.sum(F.when(step == 0, F.col("digital"))).over(to_date).alias("txn_digital"),
-        *(in_window(fact, 0).alias(f"{name}_recent") for name, fact in _WINDOWED_FACTS.items()),
-        *(in_window(fact, 1).alias(f"{name}_prior") for name, fact in _WINDOWED_FACTS.items()),
+    to_date = Window.partitionBy("customer_id").orderBy("as_of_date")
+    measured = timeline.withColumns(
+        {name: F.sum(name).over(to_date) for name in changes}
+        | {"last_txn_date": F.max("last_txn_date").over(to_date)}
     )
     return (
         ledger.in_money(measured.where("is_probe"))

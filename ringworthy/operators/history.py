@@ -195,9 +195,10 @@ def segment_forecast(
     customers: DataFrame, monthly: DataFrame, start: date, months: int = 12
 ) -> DataFrame:
     """Each branch's expected segment sizes, had the observed moves gone on from ``start``."""
+    is_start = F.col("as_of_date") == start
     moves = materialize(
         customers.join(_with_previous_segment(monthly), "customer_id", "left")
-        .groupBy("branch", "previous_segment", "segment", (monthly.as_of_date == start).alias("now"))
+        .groupBy("branch", "previous_segment", "segment", is_start.alias("now"))
         .agg(F.count("*").alias("customers"))
     )
     chances = _monthly_chances(moves)

@@ -22,6 +22,7 @@ from ringworthy.settings import Settings
 DIGITAL_CHANNELS = ("mobile", "online")
 SALARY_CATEGORY = "salary"
 
+FACT_SOURCES = ("customer_id", "txn_date", "category", "amount", "channel")
 FACTS = ("txns", "digital", "salary", "inflow", "outflow")
 COUNT_MEASURES = (
     "txn_total",

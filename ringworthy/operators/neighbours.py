@@ -37,7 +37,7 @@ _ROUNDING_SLACK = 1e-9
 
 @dataclass(frozen=True)
 class Cells:
-    """Space halved ``depth`` times. Node *i* sends a point above its cut to 2i + 1, others to 2i."""
+    """Space halved ``depth`` times. Node i sends points above its cut to 2i + 1, others to 2i."""
 
     depth: int
     axes: np.ndarray

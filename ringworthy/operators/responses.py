@@ -1,102 +1,114 @@
-"""Counting the transactions that follow a call, without pairing calls with transactions.
-
-Both are *events* on a customer's timeline. An event with a ``call_id`` is a call; any other stands
-for the ``txns`` transactions, bringing in ``inflow`` cents, that were booked at its ``moment``.
-"""
+"""Counting the transactions that follow a call, without pairing calls with transactions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ringworthy.functions.exact import cents, money, total
+from ringworthy.functions.dates import posted_on
+from ringworthy.functions.exact import cents, money
+from ringworthy.operators.keys import hot_keys, lookup
 
 RESPONSE_DAYS = 14
-EVENT_SCHEMA = (
-    "customer_id bigint, day date, moment timestamp_ntz, call_id bigint, txns bigint, inflow bigint"
+CALL_SCHEMA = "call_id bigint, customer_id bigint, day date, called_at timestamp_ntz"
+POSTING_SCHEMA = (
+    "txn_id bigint, customer_id bigint, day date, posted_at timestamp_ntz, inflow bigint"
 )
 
-_SLOT = "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', moment) div 10"
+_TEN_MINUTE_SLOT = "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', moment) div 10"
 
 
-def is_call() -> Column:
-    return F.isnotnull("call_id")
+def reached_calls(attempts: DataFrame) -> DataFrame:
+    """The attempts that reached a named customer, as ``CALL_SCHEMA``."""
+    reached = attempts.where((F.col("disposition") == "reached") & F.isnotnull("customer_id"))
+    day = F.col("called_at").cast("date")
+    return reached.select("call_id", "customer_id", day.alias("day"), "called_at")
 
 
-def calls_and_postings(attempts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The calls that reached a named customer and that customer's ledger rows, in one table."""
-    calls = attempts.where(F.col("disposition") == "reached").select(
-        "customer_id", F.col("called_at").alias("moment"), "call_id"
-    )
-    postings = transactions.select(
-        "customer_id", F.col("posted_at").alias("moment"), "txn_id", "amount"
+def postings(transactions: DataFrame) -> DataFrame:
+    """The ledger rows of named customers, as ``POSTING_SCHEMA``; inflow is in cents."""
+    inflow = F.greatest(cents("amount"), F.lit(0))
+    return transactions.where(F.isnotnull("customer_id")).select(
+        "txn_id", "customer_id", posted_on().alias("day"), "posted_at", inflow.alias("inflow")
     )
-    return calls.unionByName(postings, allowMissingColumns=True).where(F.isnotnull("customer_id"))
 
 
-def as_events(rows: DataFrame) -> DataFrame:
-    """Sum ``calls_and_postings``, from which repeats have been removed, into events."""
-    return (
-        rows.groupBy("customer_id", "moment", "call_id")
-        .agg(
-            F.count("txn_id").alias("txns"),
-            total(cents("amount"), F.col("amount") > 0).alias("inflow"),
-        )
-        .withColumn("day", F.col("moment").cast("date"))
-    )
+def _near_a_call(
+    booked: DataFrame, calls: DataFrame, timeline: Sequence[str], days: int
+) -> DataFrame:
+    """The postings in a call's block of ``days`` days or the next. No other can be a response."""
+    key, block = [*timeline, "block"], F.floor(F.unix_date("day") / days)
+    called = calls.select(*timeline, F.explode(F.array(block, block + 1)).alias("block"))
+    marked = called.distinct().withColumn("is_near", F.lit(True))
+    placed = booked.withColumn("block", block)
+    return lookup(placed, marked, key, "txn_id", hot_keys(placed, key)).where("is_near")
 
 
 def call_responses(
-    events: DataFrame, timeline: Sequence[str] = ("customer_id",), days: int = RESPONSE_DAYS
+    calls: DataFrame,
+    booked: DataFrame,
+    timeline: Sequence[str] = ("customer_id",),
+    days: int = RESPONSE_DAYS,
 ) -> DataFrame:
-    """For each call, the postings on its ``timeline`` after it and at most ``days`` later.
+    """For each distinct call, the distinct postings after it and at most ``days`` later.
 
-    A call reads the running totals at both ends of its period. These are summed within slots of
-    ten minutes and carried from slot to slot, so no task holds a busy customer's whole timeline.
+    Both lie on the ``timeline`` of their customer, where a call reads the running totals at each
+    end of its period. The totals are summed within slots of ten minutes and carried from slot to
+    slot, so no task holds a busy customer's whole timeline.
     """
-    moment, sign = F.col("moment"), F.col("sign")
+    moment, sign, is_call = F.col("moment"), F.col("sign"), F.isnotnull("call_id")
     slot = [*timeline, "slot"]
-    marks = (
-        events.withColumn("sign", F.explode_outer(F.when(is_call(), F.lit([-1, 1]))))
-        .withColumn("moment", moment + F.make_dt_interval(F.when(sign == 1, days).otherwise(0)))
-        .withColumns({"slot": F.expr(_SLOT), "posted_at": F.when(~is_call(), moment)})
+    instants = (
+        _near_a_call(booked, calls, timeline, days)
+        .groupBy(*timeline, "posted_at")
+        .agg(F.count("*").alias("txns"), F.sum("inflow").alias("inflow"))
+        .withColumn("moment", F.col("posted_at"))
+    )
+    period_ends = calls.withColumn("sign", F.explode(F.lit([-1, 1]))).withColumn(
+        "moment", F.col("called_at") + F.make_dt_interval(F.when(sign == 1, days).otherwise(0))
+    )
+    marks = instants.unionByName(period_ends, allowMissingColumns=True).withColumn(
+        "slot", F.expr(_TEN_MINUTE_SLOT)
     )
-    slots = Window.partitionBy(*timeline).rowsBetween(Window.unboundedPreceding, -1)
+
+    def summed(name: str, frame: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(name).over(frame))
+
+    other_slots = Window.partitionBy(*timeline).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         marks.groupBy(slot)
         .agg(
             F.sum("txns").alias("txns"),
             F.sum("inflow").alias("inflow"),
             F.min("posted_at").alias("posted_at"),
-            F.bool_or(is_call()).alias("has_call"),
+            F.bool_or(is_call).alias("has_call"),
         )
         .select(
             *slot,
             "has_call",
-            F.zeroifnull(F.sum("txns").over(slots.orderBy("slot"))).alias("earlier_txns"),
-            F.zeroifnull(F.sum("inflow").over(slots.orderBy("slot"))).alias("earlier_inflow"),
-            F.min("posted_at").over(slots.orderBy(F.desc("slot"))).alias("later_posting"),
+            summed("txns", other_slots.orderBy("slot")).alias("earlier_txns"),
+            summed("inflow", other_slots.orderBy("slot")).alias("earlier_inflow"),
+            F.min("posted_at").over(other_slots.orderBy(F.desc("slot"))).alias("later_posting"),
         )
         .where("has_call")
     )
-    # A posting at the very moment of a mark counts as before it.
+    # A posting at the very moment at which a period starts or ends counts as before it.
     so_far = Window.partitionBy(slot).orderBy(moment)
-    to_come = Window.partitionBy(slot).orderBy(moment.desc(), is_call().desc())
+    to_come = Window.partitionBy(slot).orderBy(moment.desc(), is_call.desc())
     readings = marks.join(carried, slot).withColumns(
         {
-            "txns": F.col("earlier_txns") + F.sum("txns").over(so_far),
-            "inflow": F.col("earlier_inflow") + F.sum("inflow").over(so_far),
+            "txns": F.col("earlier_txns") + summed("txns", so_far),
+            "inflow": F.col("earlier_inflow") + summed("inflow", so_far),
             "next_posting": F.least(F.min("posted_at").over(to_come), "later_posting"),
         }
     )
     responses = F.sum(sign * F.col("txns"))
     return (
-        readings.where(is_call())
-        .groupBy("call_id", *timeline)
+        readings.where(is_call)
+        .groupBy("call_id", *timeline, "called_at")
         .agg(
-            F.min(moment).alias("called_at"),
             responses.alias("responses"),
             money(F.sum(sign * F.col("inflow"))).alias("inflow"),
             F.when(responses > 0, F.min("next_posting")).alias("first_response_at"),

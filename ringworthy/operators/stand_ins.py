@@ -74,12 +74,14 @@ SILENT_CHANCE = 0.002
 def activity_chance(history_days: int) -> Column:
     """The chance for a row's label and ``day_offset``. An unknown label counts as stable."""
     profile, age = F.col(LABEL), F.col("day_offset")
-    ends = F.coalesce(
-        looked_up(profile, ACTIVITY_CHANCES, "array<double>"),
-        F.lit(list(ACTIVITY_CHANCES["stable"])),
-    )
-    on_line = ends[0] + (ends[1] - ends[0]) * age / history_days
-    return F.when((profile == "dormant") & (age < SILENT_DAYS), SILENT_CHANCE).otherwise(on_line)
+    lines = {
+        name: today + age * ((at_start - today) / history_days)
+        for name, (today, at_start) in ACTIVITY_CHANCES.items()
+    }
+    chance = F.when((age < SILENT_DAYS) & (profile == "dormant"), SILENT_CHANCE)
+    for name, line in lines.items():
+        chance = chance.when(profile == name, line)
+    return chance.otherwise(lines["stable"])
 
 
 def customer_attributes(customers: DataFrame, seed: int = DEFAULTS.seed) -> DataFrame:

@@ -111,6 +111,17 @@ def with_listing(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) ->
     return _explained(segments.withColumn("reason", listed_reason(rules)), rules)
 
 
+def listed(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:
+    """The rows of ``with_listing`` that have a reason.
+
+    A filter would be pushed below the features, repeating their whole derivation for each rule.
+    Exploding a list of at most one reason drops the same rows and stays above them.
+    """
+    reason = listed_reason(rules)
+    at_most_one = F.when(reason.isNotNull(), F.array(reason))
+    return _explained(segments.withColumn("reason", F.explode(at_most_one)), rules)
+
+
 def priority_scores(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:
     """A contactable customer's row once for each reason they meet, scored under that reason."""
     matches = contactable(segments, rules).withColumn("reason", F.explode(matched_reasons(rules)))
@@ -127,8 +138,7 @@ def candidate_reasons(segments: DataFrame, rules: Targeting = DEFAULTS.targeting
 def target_list(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:
     """Each customer worth calling, once, under their most urgent reason."""
     label = [LABEL] if LABEL in segments.columns else []
-    listed = with_listing(segments, rules).where(F.col("reason").isNotNull())
-    return listed.select(*TARGET_COLUMNS, *label)
+    return listed(segments, rules).select(*TARGET_COLUMNS, *label)
 
 
 def call_list(targets: DataFrame, calls: int = CALLS_PER_SHEET) -> DataFrame:
@@ -143,7 +153,7 @@ def ranked_list(targets: DataFrame) -> DataFrame:
 
 
 def targeting_audit(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:
-    """For every customer, the reasons they meet and the first hurdle that kept them off the list."""
+    """For every customer, the reasons they meet and what, if anything, keeps them unlisted."""
     tenure = F.col("tenure_months")
     outcome = (
         F.when(tenure.isNull(), "tenure_unknown")

@@ -51,7 +51,8 @@ def backfill(
         for day in due:
             if warehouse.recall(marks[day]) is not None:
                 warehouse.remember(marks[day], None)
-        warehouse.replace_partitions(BACKFILL_TABLE, _monthly_segments(bank, due), "as_of_date", due)
+        segments = _monthly_segments(bank, due)
+        warehouse.replace_partitions(BACKFILL_TABLE, segments, "as_of_date", due)
         for day in due:
             warehouse.remember(marks[day], rules)
     return due
@@ -102,7 +103,8 @@ def segment_history(
     if periods.has(0):
         monthly = _monthly_segments(bank, dates[-1:])
     else:
-        monthly = materialize(_monthly_segments(bank).select("as_of_date", "customer_id", "segment"))
+        segments = _monthly_segments(bank).select("as_of_date", "customer_id", "segment")
+        monthly = materialize(segments)
         periods.upsert(0, history.segment_periods(monthly.where(~is_latest)))
     merge_month(periods, monthly.where(is_latest))
     return periods.read()

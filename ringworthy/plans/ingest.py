@@ -94,9 +94,12 @@ class AccountBook:
         """Apply the changes that are newer than the stored ones, and quarantine unknown types."""
         known_bad = self.quarantine.read(self.quarantine.batches(before=batch))
         bad = account_changes.unknown_changes(changes).join(known_bad, "change_id", "left_anti")
-        self.quarantine.append(batch, bad)
         proposed = account_changes.proposed_states(changes)
-        self.states.merge(batch, proposed, account_changes.deciding_states)
+        side_by_side(
+            changes.sparkSession,
+            lambda: self.quarantine.append(batch, bad),
+            lambda: self.states.merge(batch, proposed, account_changes.deciding_states),
+        )
 
     def next_batch(self) -> int:
         return max([self.states.next_version() - 1, *self.quarantine.batches()]) + 1

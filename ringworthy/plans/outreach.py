@@ -230,7 +230,7 @@ def outreach_full_run(
 def outreach_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Finish or update the run in the output folder; report what was reused, with control totals."""
+    """Finish or update the run in the output folder; say what was reused, with control totals."""
     warehouse = Warehouse(spark, output_dir)
     actions = run(warehouse, data_dir, settings, resume=True)
     stored = {table: warehouse.read(table) for table in MAIN_TABLES}

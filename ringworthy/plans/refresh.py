@@ -110,7 +110,9 @@ def _contributions(facts: DataFrame, settings: Settings) -> DataFrame:
 def _ageing(days: DataFrame, last_as_of: date, settings: Settings) -> DataFrame:
     """How the contributions of stored days change between two as-of dates."""
     day = F.col("txn_date")
-    crosses = [(day > last_as_of - age) & (day <= settings.as_of - age) for age in _edge_ages(settings)]
+    crosses = [
+        (day > last_as_of - age) & (day <= settings.as_of - age) for age in _edge_ages(settings)
+    ]
     then, now = ledger.contributions(settings.on(last_as_of)), ledger.contributions(settings)
     return days.where(reduce(operator.or_, crosses)).select(
         "customer_id",

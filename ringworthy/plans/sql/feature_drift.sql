@@ -1,7 +1,8 @@
 -- uses: segment_backfill
 WITH observed AS (
     SELECT as_of_date,
-           unnest(['days_since_last_txn', 'txn_recent', 'activity_ratio', 'inflow_ratio']) AS feature,
+           unnest(['days_since_last_txn', 'txn_recent', 'activity_ratio', 'inflow_ratio'])
+               AS feature,
            unnest([days_since_last_txn, txn_recent, activity_ratio, inflow_ratio]) AS x
     FROM segment_backfill
 ),

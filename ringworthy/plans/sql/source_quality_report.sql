@@ -11,7 +11,8 @@ counts AS (
     SELECT count(*) AS checked,
            count(*) FILTER (customer_id NOT IN (FROM known)) AS owner_unknown,
            count(*) FILTER (current_balance IS NULL) AS balance_missing,
-           count(*) FILTER (ifnull(status, '') NOT IN ('open', 'closed', 'frozen')) AS status_unknown
+           count(*) FILTER (ifnull(status, '') NOT IN ('open', 'closed', 'frozen'))
+               AS status_unknown
     FROM bank_accounts
     UNION ALL BY NAME
     SELECT count(*) AS checked,

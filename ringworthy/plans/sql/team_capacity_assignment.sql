@@ -6,7 +6,8 @@ WITH RECURSIVE applications AS (
 ),
 places AS (SELECT ceil(count(DISTINCT customer_id) / 10) AS places FROM candidate_reasons),
 passes AS (
-    SELECT 0 AS pass, customer_id, 0::BIGINT AS choice_no, NULL::BIGINT AS team_rank, true AS refused
+    SELECT 0 AS pass, customer_id, 0::BIGINT AS choice_no,
+           NULL::BIGINT AS team_rank, true AS refused
     FROM applications
     WHERE choice_no = 1
     UNION ALL

@@ -69,4 +69,5 @@ def reason_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEF
     then = month_end(settings.as_of, -3)
     since = ledger.dated_through(bank.transactions, settings.as_of).where(F.col("txn_date") > then)
     segments = bank.as_it_stood(then).segments
-    return as_doubles(validation.reason_backtest(segments, since, bank.accounts, settings.targeting))
+    outcomes = validation.reason_backtest(segments, since, bank.accounts, settings.targeting)
+    return as_doubles(outcomes)

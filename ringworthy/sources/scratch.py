@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several actions read them. Lost blocks are recomputed."""
+    """Keep ``rows`` at hand while several actions read them. Lost blocks are recomputed."""
     rows.persist()
     try:
         yield rows

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import responses
-from ringworthy.operators.responses import is_call
+from ringworthy.session import side_by_side
 from ringworthy.sources.batch_log import BatchLog
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.streaming.arrivals import FirstArrivals
 from ringworthy.streaming.job import StreamJob
 from ringworthy.streaming.replay import replay
 
@@ -19,8 +22,8 @@ class CallResponses(StreamJob):
     """For each call that reached a customer, what the customer booked in the two weeks after it.
 
     A stream-to-stream join would keep all of a busy customer's rows in one task and emit every
-    pair. Instead both streams are logged as events, and a batch adds two things to the stored
-    results: its postings to all calls, and earlier postings to its own calls.
+    pair. Instead both streams are logged, and a batch adds two things to the stored results: its
+    postings to the earlier calls, and all postings to its own calls.
     """
 
     name = "call_responses"
@@ -32,35 +35,44 @@ class CallResponses(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._events = BatchLog(self.warehouse, "events", responses.EVENT_SCHEMA)
+        self._calls = FirstArrivals(self.warehouse, "calls", responses.CALL_SCHEMA, "call_id")
+        self._booked = FirstArrivals(self.warehouse, "postings", responses.POSTING_SCHEMA, "txn_id")
         self._gains = BatchLog(self.warehouse, "gains", self.schema)
 
     def changes(self, attempts: DataFrame, transactions: DataFrame) -> DataFrame:
-        both = responses.calls_and_postings(attempts, transactions)
-        return both.dropDuplicates(["call_id", "txn_id"])
+        calls, booked = responses.reached_calls(attempts), responses.postings(transactions)
+        return calls.unionByName(booked, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._events.append(version, responses.as_events(batch))
-        self._gains.append(version, self._gains_of(version))
+        calls, booked = side_by_side(
+            self.warehouse.spark,
+            partial(self._calls.admit, version, batch.where(F.isnotnull("call_id"))),
+            partial(self._booked.admit, version, batch.where(F.isnotnull("txn_id"))),
+        )
+        self._gains.append(version, self._gains_from(calls, booked, version))
         self.table.merge(version, self._gains.read([version]), _added_up)
 
-    def _gains_of(self, version: int) -> DataFrame:
-        new = self._events.read([version])
-        old = self._events.read(self._events.batches(before=version))
+    def _gains_from(self, calls: DataFrame, booked: DataFrame, version: int) -> DataFrame:
+        # Where rows arrive roughly in order, these two dates let the scans skip most of the logs.
         day = F.col("day")
-        # Where rows arrive roughly in order, these two dates let the scan skip most of the log.
         first_call, first_posting = (
-            F.lit(first).cast("date")
-            for first in new.agg(F.min(F.when(is_call(), day)), F.min(F.when(~is_call(), day))).first()
+            F.lit(rows.agg(F.min(day)).first()[0]).cast("date") for rows in (calls, booked)
+        )
+        open_calls = self._calls.before(version).where(
+            day >= first_posting - responses.RESPONSE_DAYS
         )
-        open_calls = old.where(is_call() & (day >= first_posting - responses.RESPONSE_DAYS))
-        for_old_calls = open_calls.unionByName(new.where(~is_call()))
-        for_new_calls = new.unionByName(old.where(~is_call() & (day >= first_call)))
-        timelines = for_old_calls.withColumn("is_new", F.lit(False)).unionByName(
-            for_new_calls.withColumn("is_new", F.lit(True))
+        all_booked = self._booked.before(version).unionByName(booked).where(day >= first_call)
+        gains = responses.call_responses(
+            _two_timelines(open_calls, calls),
+            _two_timelines(booked, all_booked),
+            timeline=["customer_id", "of_new_calls"],
         )
-        gains = responses.call_responses(timelines, ["customer_id", "is_new"])
-        return gains.where(F.col("is_new") | (F.col("responses") > 0))
+        return gains.where(F.col("of_new_calls") | (F.col("responses") > 0))
+
+
+def _two_timelines(of_old_calls: DataFrame, of_new_calls: DataFrame) -> DataFrame:
+    old = of_old_calls.withColumn("of_new_calls", F.lit(False))
+    return old.unionByName(of_new_calls.withColumn("of_new_calls", F.lit(True)))
 
 
 def _added_up(parts: DataFrame) -> DataFrame:
@@ -76,4 +88,6 @@ def stream_call_response(
 ) -> DataFrame:
     """Stream the call log beside the ledger, to see who transacts soon after being reached."""
     bank, job = Bank(spark, data_dir), CallResponses(Warehouse(spark, output_dir))
-    return as_doubles(replay(job, bank.call_attempts.drop("note"), bank.transactions.drop("memo")))
+    attempts = bank.call_attempts.select("call_id", "customer_id", "called_at", "disposition")
+    ledger = bank.transactions.select("txn_id", "customer_id", "amount", "posted_at")
+    return as_doubles(replay(job, attempts, ledger))

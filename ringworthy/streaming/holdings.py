@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +40,9 @@ class Holdings(StreamJob):
         self.accounts.start_from(accounts)
         self.table.upsert(0, features.holdings(accounts.where(F.isnotnull("customer_id"))))
 
-    def changes(self, account_changes: DataFrame) -> DataFrame:
-        return account_changes
+    @cached_property
+    def _hot_owners(self) -> dict[int, int]:
+        return hot_keys(self.accounts.read(), self.key)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.accounts.merge(version, batch)
@@ -47,7 +50,7 @@ class Holdings(StreamJob):
         before = self.accounts.states.matching(batch.select("account_id"), before=version)
         owners = before.select(key).unionByName(batch.select(key)).dropna().distinct()
         marked = owners.withColumn("is_touched", F.lit(True))
-        theirs = lookup(accounts, marked, key, "account_id", hot_keys(accounts, key))
+        theirs = lookup(accounts, marked, key, "account_id", self._hot_owners)
         holdings = owners.join(features.holdings(theirs.where("is_touched")), key, "left")
         self.table.upsert(version, holdings, keep=F.isnotnull("product_count"))
 

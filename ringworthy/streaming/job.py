@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
@@ -38,7 +37,7 @@ def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
-class StreamJob(ABC):
+class StreamJob:
     """Keeps the stored table ``name`` current from one or more streams.
 
     Micro-batch *n* writes version *n + 1* of each of the job's tables, and reads no later one.
@@ -55,9 +54,10 @@ class StreamJob(ABC):
         self.settings = settings
         self.table = KeyedTable(self.warehouse, self.name, self.schema, self.key)
 
-    @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
-        """The streaming plan whose updated rows are handed to ``apply``."""
+        """The streaming plan whose updated rows go to ``apply``; by default, the one stream."""
+        (stream,) = streams
+        return stream
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Bring the stored tables up to date with one micro-batch of ``changes``."""

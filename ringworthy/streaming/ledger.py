@@ -11,9 +11,10 @@ from ringworthy.functions.exact import as_doubles, cents, money, total
 from ringworthy.operators import behaviour, features, ledger, targeting
 from ringworthy.operators.segments import customer_segments
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.keyed_table import KeyedTable
+from ringworthy.sources.batch_log import BatchLog
 from ringworthy.sources.scratch import cached
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.streaming.arrivals import FirstArrivals
 from ringworthy.streaming.job import StreamJob
 from ringworthy.streaming.replay import replay
 
@@ -28,19 +29,33 @@ class DailyTotals(StreamJob):
         "inflow decimal(23,2), outflow decimal(23,2), posted_late bigint"
     )
 
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        self._arrivals = FirstArrivals(
+            self.warehouse,
+            "arrivals",
+            "txn_id bigint, txn_date date, channel string, amount decimal(18,2), is_late boolean",
+            "txn_id",
+        )
+
     def changes(self, transactions: DataFrame) -> DataFrame:
-        amount = F.col("amount")
-        return (
-            transactions.dropDuplicates(["txn_id"])
-            .withColumn("amount", cents(amount))
+        return transactions.select("txn_id", *self.key, "amount", posted_late().alias("is_late"))
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        moved = F.col("moved")
+        gains = (
+            self._arrivals.admit(version, batch)
+            .withColumn("moved", cents("amount"))
             .groupBy(*self.key)
             .agg(
                 F.count("*").alias("txn_count"),
-                money(total(amount, amount > 0)).alias("inflow"),
-                money(total(-amount, amount < 0)).alias("outflow"),
-                F.count_if(posted_late()).alias("posted_late"),
+                money(total(moved, moved > 0)).alias("inflow"),
+                money(total(-moved, moved < 0)).alias("outflow"),
+                F.count_if("is_late").alias("posted_late"),
             )
         )
+        sums = [F.sum(name).alias(name) for name in gains.drop(*self.key).columns]
+        self.table.merge(version, gains, lambda parts: parts.groupBy(*self.key).agg(*sums))
 
 
 class CustomerActivity(StreamJob):
@@ -103,9 +118,6 @@ class ActivityEpisodes(StreamJob):
         "txn_count bigint, net_flow decimal(23,2), has_ended boolean"
     )
 
-    def changes(self, transactions: DataFrame) -> DataFrame:
-        return transactions
-
     def apply(self, batch: DataFrame, version: int) -> None:
         gap = self.settings.thresholds.dormant_days
         has_ended = F.datediff(F.lit(self.settings.as_of), "last_date") >= gap
@@ -130,33 +142,34 @@ class SalaryAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
         super().__init__(warehouse, settings)
-        self._pay_days = KeyedTable(
-            self.warehouse,
-            "pay_days",
-            "customer_id bigint, txn_date date, credits bigint",
-            ["customer_id", "txn_date"],
-        )
-
-    def changes(self, transactions: DataFrame) -> DataFrame:
-        return behaviour.pay_days(transactions, self.settings.as_of)
+        schema = "customer_id bigint, txn_date date, credits bigint"
+        self._pay_days = BatchLog(self.warehouse, "pay_days", schema)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(batch) as pay_days:
-            self._pay_days.upsert(version, pay_days)
-            touched = pay_days.select("customer_id")
-            alerts = behaviour.salary_alerts(self._pay_days.matching(touched), self.settings)
-            self.table.replace(version, self.table.matching(touched, before=version), alerts)
+        self._pay_days.append(version, behaviour.pay_days(batch, self.settings.as_of))
+        touched = self._pay_days.read([version]).select("customer_id")
+        pay_days = (
+            self._pay_days.read()
+            .join(touched.distinct(), "customer_id", "left_semi")
+            .repartition("customer_id")
+            .groupBy("customer_id", "txn_date")
+            .agg(F.sum("credits").alias("credits"))
+        )
+        alerts = behaviour.salary_alerts(pay_days, self.settings)
+        self.table.replace(version, self.table.matching(touched, before=version), alerts)
 
 
-def _replay_ledger(job: StreamJob, bank: Bank) -> DataFrame:
-    return as_doubles(replay(job, bank.transactions.drop("memo")))
+def _replay_facts(job: StreamJob, bank: Bank) -> DataFrame:
+    return as_doubles(replay(job, bank.transactions.select(*ledger.FACT_SOURCES)))
 
 
 def stream_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the ledger into totals by day and channel, counting each transaction once."""
-    return _replay_ledger(DailyTotals(Warehouse(spark, output_dir)), Bank(spark, data_dir))
+    rows = Bank(spark, data_dir).transactions
+    needed = rows.select("txn_id", "txn_date", "channel", "amount", "posted_at")
+    return as_doubles(replay(DailyTotals(Warehouse(spark, output_dir)), needed))
 
 
 def stream_customer_activity(
@@ -164,7 +177,7 @@ def stream_customer_activity(
 ) -> DataFrame:
     """Stream the ledger into each customer's measures."""
     job = CustomerActivity(Warehouse(spark, output_dir), settings)
-    return _replay_ledger(job, Bank(spark, data_dir))
+    return _replay_facts(job, Bank(spark, data_dir))
 
 
 def stream_target_list(
@@ -173,7 +186,7 @@ def stream_target_list(
     """Stream the ledger into a target list that is right after every batch."""
     bank, job = Bank(spark, data_dir), TargetList(Warehouse(spark, output_dir), settings)
     job.start_from(bank.customers, bank.accounts)
-    return _replay_ledger(job, bank)
+    return _replay_facts(job, bank)
 
 
 def stream_activity_episodes(
@@ -181,7 +194,7 @@ def stream_activity_episodes(
 ) -> DataFrame:
     """Stream the ledger into each customer's unbroken periods of activity."""
     job = ActivityEpisodes(Warehouse(spark, output_dir), settings)
-    return _replay_ledger(job, Bank(spark, data_dir))
+    return _replay_facts(job, Bank(spark, data_dir))
 
 
 def stream_salary_alerts(
@@ -189,4 +202,4 @@ def stream_salary_alerts(
 ) -> DataFrame:
     """Stream the ledger into alerts on salaries that have stopped arriving."""
     job = SalaryAlerts(Warehouse(spark, output_dir), settings)
-    return _replay_ledger(job, Bank(spark, data_dir))
+    return _replay_facts(job, Bank(spark, data_dir))

@@ -6,7 +6,8 @@ WITH days AS (
     GROUP BY customer_id, txn_date
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 90) OVER (PARTITION BY customer_id ORDER BY txn_date) AS episode
+    SELECT *,
+           count(*) FILTER (gap > 90) OVER (PARTITION BY customer_id ORDER BY txn_date) AS episode
     FROM days
 )
 SELECT customer_id, min(txn_date) AS first_date, max(txn_date) AS last_date,

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 import random
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 from decimal import Decimal
 
 from ringworthy import DEFAULTS
@@ -31,7 +31,8 @@ CATEGORIES = ["salary"] * 4 + ["transfer_in", "card_purchase", "fee", "refund",
 CHANNELS = ["mobile", "online", "card", "atm", " online", "Ａ", "\U0001f3e7", None]
 LABELS = ["attriting", "dormant", "growing", "stable"] * 3 + ["Stable", None]
 REASONS = [*(reason.code for reason in DEFAULTS.targeting.reasons), "idle_cash", None]
-DISPOSITIONS = ["reached"] * 8 + ["no_answer"] * 4 + ["wrong_number", "do_not_call", "Reached", None]
+DISPOSITIONS = ["reached"] * 8 + ["no_answer"] * 4
+DISPOSITIONS += ["wrong_number", "do_not_call", "Reached", None]
 
 
 def _money(text: str | None) -> Decimal | None:

@@ -42,7 +42,7 @@ def assert_quantiles(estimates: list[tuple], values: pd.DataFrame) -> None:
     """``values`` has two grouping columns and ``value``; a null group is spelled '-'."""
     grouped = values.dropna(subset="value").groupby(list(values.columns[:2]))
     groups = {key: rows.to_numpy(float) for key, rows in grouped.value}
-    found = [(first, "-" if second is None else second, *rest) for first, second, *rest in estimates]
+    found = [tuple("-" if value is None else value for value in row) for row in estimates]
     assert {row[:2] for row in found} == groups.keys()
     for first, second, pct, size, estimate in found:
         group = groups[first, second]
@@ -82,7 +82,8 @@ def test_lift_intervals_agree_with_resampling_the_customers(spark, large_dir):
         labelled = (customers.true_profile == row.true_profile).to_numpy()[picks]
         lifts = (listed & labelled).mean(axis=1) / listed.mean(axis=1) / labelled.mean(axis=1)
         expected = np.percentile(lifts, [2.5, 50, 97.5])
-        assert [row.lift_low, row.lift, row.lift_high] == pytest.approx(expected, abs=lifts.std() / 2)
+        found = [row.lift_low, row.lift, row.lift_high]
+        assert found == pytest.approx(expected, abs=lifts.std() / 2)
 
     reshuffled = frame_of(validation.reason_lift_intervals(segments.repartition(5)))
     assert sorted(reshuffled.lift_low) == sorted(intervals.lift_low)

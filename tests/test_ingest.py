@@ -15,7 +15,14 @@ from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import feed
 from ringworthy.plans import ingest
 from ringworthy.sources.warehouse import MissingTableError
-from tests.helpers import ago, assert_matches_statement, data_files, rows_of, transaction, write_bank
+from tests.helpers import (
+    ago,
+    assert_matches_statement,
+    data_files,
+    rows_of,
+    transaction,
+    write_bank,
+)
 
 GOOD = {"txn_id": 1, "account_id": 2, "customer_id": 3, "txn_date": "2026-10-01", "amount": "-1.5"}
 

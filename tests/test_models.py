@@ -98,9 +98,8 @@ def test_the_inflow_backtest_sees_nothing_of_the_window_it_predicts(spark, awkwa
         return sorted(rows_of(forecast.select("customer_id", "backtest_inflow")))
 
     tables = awkward_tables()
-    tables["bank_transactions"] = [
-        row for row in tables["bank_transactions"] if (row["txn_date"] or date.max) <= date(2026, 7, 2)
-    ]
+    dated = [row for row in tables["bank_transactions"] if row["txn_date"]]
+    tables["bank_transactions"] = [row for row in dated if row["txn_date"] <= date(2026, 7, 2)]
     folders = (awkward_dir, write_bank(tmp_path, **tables))
     with_future, without = side_by_side(spark, *(partial(backtest, folder) for folder in folders))
     assert with_future == without

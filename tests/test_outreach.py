@@ -116,7 +116,8 @@ def test_the_command_line_runs_stage_by_stage_on_stored_settings(
 
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps({"thresholds": {"new_customer_months": 1000}}))
-    assert cli.main(["load_bank_tables", "--data", awkward_dir, "--as-of", "2026-10-31", *output]) == 0
+    load = ["load_bank_tables", "--data", awkward_dir, "--as-of", "2026-10-31"]
+    assert cli.main([*load, *output]) == 0
     assert cli.main(["stage", "customer_features", *output]) == 0
     assert cli.main(["stage", "customer_segments", "--settings", str(settings), *output]) == 0
     joined_in_march = F.col("joined_date") == date(2026, 3, 31)

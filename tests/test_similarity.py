@@ -81,7 +81,8 @@ def test_clusters_are_tight_settled_and_numbered_by_size(spark, warehouse, reque
 
     means = points.groupby(clusters.cluster_no).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
-    assert np.allclose(clusters.distance, distances[np.arange(len(points)), clusters.cluster_no - 1])
+    to_own_mean = distances[np.arange(len(points)), clusters.cluster_no - 1]
+    assert np.allclose(clusters.distance, to_own_mean)
     assert (distances.argmin(axis=1) + 1 == clusters.cluster_no).mean() >= 0.995
     assert (clusters.distance**2).sum() < 0.5 * (points**2).to_numpy().sum()
     assert np.allclose(pd.DataFrame(warehouse.recall("models/behaviour_clusters")["means"]), means)

@@ -108,14 +108,15 @@ def test_thinning_keeps_rows_by_label_and_age(spark, sample_dir):
 )
 def test_draws_depend_on_the_seed_and_not_on_other_rows(job, spark, awkward_dir, tmp_path):
     tables = awkward_tables()
-    thinned = "bank_transactions" if "txn_id" in job(spark, awkward_dir).columns else "bank_customers"
+    by_transaction = "txn_id" in job(spark, awkward_dir).columns
+    thinned = "bank_transactions" if by_transaction else "bank_customers"
     tables[thinned] = tables[thinned][::-2]
     whole = set(rows_of(job(spark, awkward_dir)))
     assert set(rows_of(job(spark, write_bank(tmp_path, **tables)))) < whole
     assert set(rows_of(job(spark, awkward_dir, replace(DEFAULTS, seed=7)))) != whole
 
 
-def test_stand_in_extracts_are_clean_and_give_up_their_planted_profiles(spark, sample_dir, tmp_path):
+def test_stand_in_extracts_are_clean_and_show_their_planted_profiles(spark, sample_dir, tmp_path):
     stand_ins.stand_in_extracts(spark, sample_dir, str(tmp_path))
     copy = str(tmp_path / "stand_ins")
     assert ingest.source_quality_report(spark, copy).where("failed > 0").isEmpty()

@@ -17,7 +17,8 @@ from tests.helpers import data_files, rows_of
 
 
 def failing_rows(spark):
-    return spark.range(9).withColumn("id", F.when(F.col("id") > 7, F.raise_error("lost")).otherwise(1))
+    last_one_fails = F.when(F.col("id") > 7, F.raise_error("lost")).otherwise(1)
+    return spark.range(9).withColumn("id", last_one_fails)
 
 
 def test_a_write_replaces_the_table_and_an_unfinished_one_is_not_read(spark, warehouse):

@@ -37,7 +37,8 @@ class Inboxes:
             inbox.mkdir()
 
     def deliver(self, name: str, rows: list[dict]) -> None:
-        helpers.write_extract(self._folders[name] / f"{next(self._file_numbers)}.parquet", name, rows)
+        file = self._folders[name] / f"{next(self._file_numbers)}.parquet"
+        helpers.write_extract(file, name, rows)
 
     def drain(self, job: StreamJob) -> list[tuple]:
         """Let the job take what has arrived, and return its stored rows."""
