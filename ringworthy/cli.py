@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from ringworthy import catalog, session
 from ringworthy.plans import outreach
 from ringworthy.settings import DEFAULTS, Settings
@@ -50,8 +52,9 @@ def _parser() -> argparse.ArgumentParser:
 def _run_job(options: argparse.Namespace, settings: Settings | None) -> None:
     spark = session.start(options.local_cores)
     accepted = inspect.signature(options.job).parameters
-    given = {"output_dir": options.output, "settings": settings or DEFAULTS}
-    result = options.job(spark, options.data, **{k: v for k, v in given.items() if k in accepted})
+    offered = {"output_dir": options.output, "settings": settings}
+    given = {name: value for name, value in offered.items() if value and name in accepted}
+    result = options.job(spark, options.data, **given)
     if options.output and "output_dir" not in accepted:
         result = Warehouse(spark, options.output).write(f"results/{options.command}", result)
     result.show(options.show, truncate=False)
@@ -69,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(options.table, outreach.run_stage(warehouse, options.table, settings))
         else:
             _run_job(options, settings)
-    except (SchemaError, MissingTableError, outreach.FaultyListError) as error:
+    except (AnalysisException, SchemaError, MissingTableError, outreach.FaultyListError) as error:
         print(f"ringworthy: {error}", file=sys.stderr)
         return 1
     return 0

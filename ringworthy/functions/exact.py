@@ -7,6 +7,7 @@ on a half never falls to the wrong side of a threshold.
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 
-def column(value: Column | str | int) -> Column:
-    """A column as it is, a string as a column name, and a number as a literal."""
+def column(value: Column | str | int | date) -> Column:
+    """A column as it is, a string as a column name, and anything else as a literal."""
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
@@ -66,4 +67,4 @@ def mean_of_rounded(value: str, places: int) -> Column:
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Hand decimal columns over as doubles, once all arithmetic on them is done."""
     exact = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in exact})
+    return rows.withColumns({name: F.expr(f"double({name})") for name in exact})

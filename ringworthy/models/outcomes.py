@@ -7,11 +7,13 @@ campaign itself caused can leak into the inputs.
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
+from ringworthy.functions.exact import column
 from ringworthy.models.additive import Regression, in_test_set, probability_measures
 from ringworthy.models.encoding import Inputs
 from ringworthy.operators import campaigns, features, targeting
@@ -31,8 +33,9 @@ _UPLIFT_INPUTS = replace(_TAKE_UP_INPUTS, categories=("reason", "branch"), modif
 _TREATMENT = {"call": 0.5, "holdout": -0.5}
 
 
-def _with_age_and_tenure(rows: DataFrame, as_of: Column) -> DataFrame:
-    age = F.year(as_of) - F.nullif("birth_year", F.lit(_PLACEHOLDER_BIRTH_YEAR)).cast("long")
+def _with_age_and_tenure(rows: DataFrame, as_of: date | str) -> DataFrame:
+    born = F.nullif("birth_year", F.lit(_PLACEHOLDER_BIRTH_YEAR))
+    age = F.year(column(as_of)) - born.cast("long")
     return rows.withColumns({"age": age, "tenure_months": features.tenure_months(as_of)})
 
 
@@ -42,12 +45,12 @@ def _members_as_drawn(bank: Bank, members: DataFrame) -> DataFrame:
     measured = campaigns.with_measures_when_drawn(members, bank.transactions, bank.settings)
     described = lookup(measured, personal, key, "member_id", hot_keys(members, key))
     split = described.withColumn("is_test", in_test_set(bank.settings.seed))
-    return _with_age_and_tenure(split, F.col("as_of_date"))
+    return _with_age_and_tenure(split, "as_of_date")
 
 
 def _as_of_today(bank: Bank, candidates: DataFrame) -> DataFrame:
     described = candidates.join(bank.customers.select("customer_id", "birth_year"), "customer_id")
-    aged = _with_age_and_tenure(described, F.lit(bank.settings.as_of))
+    aged = _with_age_and_tenure(described, bank.settings.as_of)
     return aged.select("customer_id", "reason", "branch", *_NUMBERS)
 
 

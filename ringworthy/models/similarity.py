@@ -63,7 +63,8 @@ def _k_means_centres(points: DataFrame, count: int, seed: int) -> list[list[floa
     vectors = in_fixed_order(points, "customer_id", size).select(
         array_to_vector(F.array(*AXES)).alias("features")
     )
-    fitted = KMeans(k=count, seed=seed, maxIter=100, tol=5e-3).fit(vectors)
+    # The block solver fails where there are fewer distinct points than clusters.
+    fitted = KMeans(k=count, seed=seed, maxIter=100, tol=5e-3, solver="row").fit(vectors)
     return [centre.tolist() for centre in fitted.clusterCenters()]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -61,15 +62,14 @@ def contact_suppression(targets: DataFrame, attempts: DataFrame, resting_since:
     return ranked.withColumn("call_rank", F.when(status == "callable", F.col("call_rank")))
 
 
-def _makes_the_cut(applicants: DataFrame, score: Column, places: int) -> Column:
+def _makes_the_cut(applicants: DataFrame, places: int) -> Column:
     """Whether a customer ranks no lower than the last applicant who gets one of the places."""
-    scored = applicants.select("customer_id", score.alias("score"))
-    admitted = first_rows(scored, calling_order("score"), places)
-    last = admitted.orderBy("score", F.desc("customer_id")).first()
-    if last is None:
-        return F.lit(False)
-    wins_tie = F.col("customer_id") <= last.customer_id
-    return (score > last.score) | ((score == last.score) & wins_tie)
+    score = F.col("priority_score")
+    admitted = first_rows(applicants.select("customer_id", score), calling_order(), places)
+    last_id = F.max_by("customer_id", F.struct(-score, "customer_id"))
+    lowest, last = admitted.agg(F.min(score), last_id).first()
+    wins_tie = (score == F.lit(lowest)) & (F.col("customer_id") <= F.lit(last))
+    return (score > F.lit(lowest)) | wins_tie
 
 
 def team_assignment(
@@ -81,31 +81,20 @@ def team_assignment(
     so the teams can choose in that order, each from those still free. A team's choice is fully
     described by its last member, which turns the whole assignment into a test on each row.
     """
-    candidates = materialize(
-        targeting.contactable(segments, rules)
-        .select("customer_id", "deposit_balance", targeting.matched_reasons(rules).alias("choices"))
-        .where(F.size("choices") > 0)
+    choices = targeting.matched_reasons(rules).alias("choices")
+    listed = materialize(
+        targeting.listed(segments, rules).select("customer_id", "deposit_balance", choices)
     )
-    places = -(-candidates.count() * places_pct // 100)
-
-    def score(urgency: Column) -> Column:
-        return targeting.priority_score(urgency, rules.value_weight_pct, rules.value_cap)
-
-    team = F.lit(None).cast("string")
+    places = math.ceil(listed.count() * places_pct / 100)
+    customers = listed.withColumn("team", F.lit(None).cast("string"))
     for reason in rules.by_urgency:
+        scored = targeting.scored_under(customers, F.lit(reason.code), rules)
         applies = F.array_contains("choices", reason.code)
-        still_free = candidates.where(applies & team.isNull())
-        admitted = _makes_the_cut(still_free, score(F.lit(reason.urgency)), places)
-        team = F.coalesce(team, F.when(applies & admitted, reason.code))
-
-    placed = (
-        candidates.withColumn("reason", team)
-        .where(F.col("reason").isNotNull())
-        .select(
-            "customer_id",
-            "reason",
-            score(targeting.urgency_of(F.col("reason"), rules)).alias("priority_score"),
-            F.array_position("choices", F.col("reason")).alias("choice_no"),
-        )
-    )
+        admitted = applies & _makes_the_cut(scored.where(applies & F.isnull("team")), places)
+        team = F.coalesce("team", F.when(admitted, reason.code))
+        customers = scored.select(*listed.columns, team.alias("team"))
+
+    choice_no = F.array_position("choices", F.col("reason")).alias("choice_no")
+    placed = targeting.scored_under(customers.where(F.isnotnull("team")), F.col("team"), rules)
+    placed = placed.select("customer_id", "reason", "priority_score", choice_no)
     return row_numbers(placed, calling_order(), "team_rank", by=["reason"])

@@ -215,7 +215,7 @@ def measures_as_known(
     )
     return (
         ledger.in_money(measured.where("is_probe"))
-        .withColumn("days_since_last_txn", features.days_since_last_txn(F.col("as_of_date")))
+        .withColumn("days_since_last_txn", features.days_since_last_txn("as_of_date"))
         .withColumn("digital_share", features.digital_share())
         .select("customer_id", "as_of_date", *MEMBER_MEASURES)
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringworthy.functions.dates import days_between, month_boundaries
-from ringworthy.functions.exact import cents, money, ratio, total
+from ringworthy.functions.exact import cents, column, money, ratio, total
+from ringworthy.functions.reuse import built_once
 from ringworthy.operators import ledger
 from ringworthy.settings import DEFAULTS, Settings
 
@@ -49,65 +52,72 @@ def is_open() -> Column:
     return F.col("status") == "open"
 
 
+@built_once
+def _holding_columns() -> tuple[Column, ...]:
+    kind, balance = F.col("account_type"), cents("current_balance")
+    return (
+        F.count_distinct(kind).alias("product_count"),
+        *((F.count_if(kind == name) > 0).alias(flag) for flag, name in PRODUCT_FLAGS.items()),
+        money(total(balance, kind == "checking")).alias("checking_balance"),
+        money(total(balance, kind == "savings")).alias("savings_balance"),
+        money(F.sum(F.greatest(balance, F.lit(0)))).alias("deposit_balance"),
+    )
+
+
+@built_once
+def _holdings_or_none() -> dict[str, Column]:
+    amounts = {name: F.zeroifnull(name) for name in ("product_count", *BALANCES)}
+    return amounts | {flag: F.coalesce(flag, F.lit(False)) for flag in PRODUCT_FLAGS}
+
+
 def holdings(accounts: DataFrame) -> DataFrame:
     """Products and balances of each customer who has an open account.
 
     Deposits are the positive balances of any type: a card in credit adds, an overdraft takes
     nothing away.
     """
-    kind, balance = F.col("account_type"), F.col("balance")
-    return (
-        accounts.where(is_open())
-        .withColumn("balance", cents("current_balance"))
-        .groupBy("customer_id")
-        .agg(
-            F.count_distinct(kind).alias("product_count"),
-            *((F.count_if(kind == name) > 0).alias(flag) for flag, name in PRODUCT_FLAGS.items()),
-            money(total(balance, kind == "checking")).alias("checking_balance"),
-            money(total(balance, kind == "savings")).alias("savings_balance"),
-            money(total(balance, balance > 0)).alias("deposit_balance"),
-        )
-    )
+    return accounts.where(is_open()).groupBy("customer_id").agg(*_holding_columns())
 
 
 def with_holdings(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every customer with their holdings, 0 or false if they have no open account."""
-    return customers.join(holdings(accounts), "customer_id", "left").withColumns(
-        {name: F.zeroifnull(name) for name in ("product_count", *BALANCES)}
-        | {flag: F.coalesce(flag, F.lit(False)) for flag in PRODUCT_FLAGS}
-    )
+    joined = customers.join(holdings(accounts), "customer_id", "left")
+    return joined.withColumns(_holdings_or_none())
 
 
-def tenure_months(as_of: Column) -> Column:
-    return month_boundaries("joined_date", as_of)
+def tenure_months(as_of: date | str) -> Column:
+    return month_boundaries("joined_date", column(as_of))
 
 
-def days_since_last_txn(as_of: Column) -> Column:
-    return F.coalesce(days_between("last_txn_date", as_of), F.lit(NEVER_ACTIVE_DAYS))
+def days_since_last_txn(as_of: date | str) -> Column:
+    return F.coalesce(days_between("last_txn_date", column(as_of)), F.lit(NEVER_ACTIVE_DAYS))
 
 
+@built_once
 def digital_share() -> Column:
     return F.zeroifnull(ratio("txn_digital", "txn_total", 3))
 
 
-def derive(measured: DataFrame, as_of: Column) -> DataFrame:
-    """Work out tenure, recency and direction for customers who carry their ledger measures."""
-    return ledger.in_money(measured).withColumns(
-        {
-            "tenure_months": tenure_months(as_of),
-            "days_since_last_txn": days_since_last_txn(as_of),
-            "activity_ratio": ratio("txn_recent", "txn_prior", 3),
-            "inflow_ratio": ratio("inflow_recent", "inflow_prior", 3),
-        }
-    )
+@built_once
+def _derived_columns(as_of: date | str) -> dict[str, Column]:
+    return {
+        "tenure_months": tenure_months(as_of),
+        "days_since_last_txn": days_since_last_txn(as_of),
+        "activity_ratio": ratio("txn_recent", "txn_prior", 3),
+        "inflow_ratio": ratio("inflow_recent", "inflow_prior", 3),
+    }
+
+
+def derive(measured: DataFrame, as_of: date | str) -> DataFrame:
+    """Work out tenure, recency and direction, as of a date or a date column, from the measures."""
+    return ledger.in_money(measured).withColumns(_derived_columns(as_of))
 
 
 def with_activity(customers: DataFrame, measures: DataFrame, settings: Settings) -> DataFrame:
     """Every customer with the features that follow from their ``ledger.measures``, if any."""
     measured = customers.join(measures, "customer_id", "left")
-    derived = derive(measured, F.lit(settings.as_of)).withColumn("digital_share", digital_share())
-    present = set(derived.columns)
-    return derived.select([name for name in FEATURE_COLUMNS if name in present])
+    derived = derive(measured, settings.as_of).withColumn("digital_share", digital_share())
+    return derived.selectExpr(*(name for name in FEATURE_COLUMNS if name in derived.columns))
 
 
 def activity_features(

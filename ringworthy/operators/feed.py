@@ -95,11 +95,13 @@ def ledger_revisions(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     stored = ledger.select(
         "txn_id", F.struct("txn_date", "posted_at", "message_id", "origin").alias("stored")
     )
+    # The semi-join lets a small feed be broadcast, so that the ledger need not be shuffled.
+    named = messages.select("txn_id").distinct()
     applied = F.struct(F.col("stored.posted_at").alias("sent_at"), "stored.message_id")
     in_extract = F.col("stored.origin") != "inserted"
     return (
         latest(messages, ["txn_id"], MESSAGE_ORDER)
-        .join(stored.join(messages.select("txn_id"), "txn_id", "left_semi"), "txn_id", "left")
+        .join(stored.join(named, "txn_id", "left_semi"), "txn_id", "left")
         .where(F.isnull("stored.message_id") | (F.struct(*MESSAGE_ORDER) > applied))
         .withColumn("origin", F.when(in_extract, "updated").otherwise("inserted"))
         .withColumnRenamed("sent_at", "posted_at")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringworthy.functions.dates import month_boundaries, posted_on
@@ -33,7 +33,8 @@ def _facts_on_each_date(
     """A customer's condensed facts once for each of ``dates`` by which they had joined.
 
     Condensing leaves a few facts for each date, however long the customer's ledger is, and the
-    repeats are summed up again in the same task.
+    repeats are summed up again in the same task. ``past_date`` is the fact's date, or null if that
+    lies after ``as_of_date``.
     """
     cuts = [edge for day in dates for edge in ledger.window_edges(day, settings.window_days)]
     numbered_dates = F.posexplode(constant(sorted(dates), "array<date>"))
@@ -41,15 +42,11 @@ def _facts_on_each_date(
         customers.select("customer_id", "joined_date")
         .join(ledger.condense(facts, cuts, *apart), "customer_id", "left")
         .select("*", numbered_dates.alias("date_no", "as_of_date"))
-        .where(F.col("joined_date").isNull() | (F.col("joined_date") <= F.col("as_of_date")))
+        .where("joined_date IS NULL OR joined_date <= as_of_date")
+        .withColumn("past_date", F.expr("if(txn_date <= as_of_date, txn_date, NULL)"))
     )
 
 
-def _measures_of(counted: Column, settings: Settings) -> Column:
-    day = F.when(counted, F.col("txn_date"))
-    return segment_measures(settings, day, as_of=F.col("as_of_date"))
-
-
 def segment_backfill(
     customers: DataFrame,
     transactions: DataFrame,
@@ -57,11 +54,11 @@ def segment_backfill(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Every customer's segment on each of ``dates``, from one scan and without looking ahead."""
-    as_of = F.col("as_of_date")
+    as_of = "as_of_date"
     measured = (
         _facts_on_each_date(customers, ledger.facts(transactions), dates, settings)
         .groupBy("customer_id", "joined_date", as_of)
-        .agg(_measures_of(F.col("txn_date") <= as_of, settings).alias("measures"))
+        .agg(segment_measures(settings, "past_date", as_of).alias("measures"))
     )
     return derive(measured.select("*", "measures.*"), as_of).select(
         "as_of_date",
@@ -83,17 +80,17 @@ def late_row_restatement(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The segments on ``dates`` that change once rows booked after the date are counted."""
-    as_of = F.col("as_of_date")
+    as_of = "as_of_date"
     facts = ledger.facts(transactions, ledger.cuts_passed(posted_on(), dates).alias("known_from"))
-    happened = F.col("txn_date") <= as_of
     booked = F.col("known_from") <= F.col("date_no")
     return (
         _facts_on_each_date(customers, facts, dates, settings, "known_from")
+        .withColumn("known_date", F.when(booked, F.col("past_date")))
         .groupBy("customer_id", "joined_date", as_of)
         .agg(
-            _measures_of(happened & booked, settings).alias("known"),
-            _measures_of(happened, settings).alias("restated"),
-            total("txns", happened & ~booked).alias("late_rows"),
+            segment_measures(settings, "known_date", as_of).alias("known"),
+            segment_measures(settings, "past_date", as_of).alias("restated"),
+            total("txns", F.isnotnull("past_date") & ~booked).alias("late_rows"),
         )
         .where(F.col("late_rows") > 0)
         .transform(with_segment_from, "known", "known_segment", as_of, settings.thresholds)
@@ -231,29 +228,31 @@ def feature_drift(
         .groupBy("feature", F.col("value").isNotNull().alias("known"), "value")
         .agg(*(F.count_if(F.col("as_of_date") == day).alias(name) for day, name in counts.items()))
     )
-    known = F.col("known")
-
-    def share_so_far(day: date) -> Column:
-        return F.try_divide(f"{counts[day]}_so_far", f"{counts[day]}_in_all")
-
-    def drift(day: date) -> Column:
-        count = F.col(counts[day])
-        gap = F.abs(share_so_far(day) - share_so_far(min(dates)))
-        return F.struct(
-            F.lit(day).alias("as_of_date"),
-            total(count, known).alias("customers"),
-            total(count, ~known).alias("missing"),
-            F.try_divide(F.sum(count * F.col("value")), total(count, known)).alias("mean_value"),
-            F.max(F.when(known, gap)).alias("max_gap"),
+    on_each_date = F.inline(
+        F.array(
+            *(
+                F.struct(
+                    F.lit(day).alias("as_of_date"),
+                    F.col(name).alias("size"),
+                    F.try_divide(f"{name}_so_far", f"{name}_in_all").alias("share"),
+                )
+                for day, name in counts.items()
+            )
         )
-
+    )
+    first, known, size = counts[min(dates)], F.col("known"), F.col("size")
+    first_share = F.try_divide(f"{first}_so_far", f"{first}_in_all")
     return (
         running_totals(by_value, ["value"], list(counts.values()), by=["feature", "known"])
-        .groupBy("feature")
-        .agg(F.array(*map(drift, dates)).alias("by_date"))
-        .select("feature", F.inline("by_date"))
-        .where(F.col("customers") + F.col("missing") > 0)
-        .select("as_of_date", "feature", "customers", "missing", "mean_value", "max_gap")
+        .select("feature", known, "value", first_share.alias("first_share"), on_each_date)
+        .groupBy("as_of_date", "feature")
+        .agg(
+            total(size, known).alias("customers"),
+            total(size, ~known).alias("missing"),
+            F.try_divide(F.sum(size * F.col("value")), total(size, known)).alias("mean_value"),
+            F.max(F.when(known, F.abs(F.col("share") - F.col("first_share")))).alias("max_gap"),
+        )
+        .where("customers + missing > 0")
     )
 
 

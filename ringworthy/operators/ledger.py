@@ -15,8 +15,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringworthy.functions.exact import cents, money
+from ringworthy.functions.exact import cents, column, money
 from ringworthy.functions.literals import constant
+from ringworthy.functions.reuse import built_once
 from ringworthy.settings import Settings
 
 DIGITAL_CHANNELS = ("mobile", "online")
@@ -49,24 +50,28 @@ def dated_through(transactions: DataFrame, day: date) -> DataFrame:
     return transactions.where(F.col("txn_date") <= day)
 
 
-def facts(transactions: DataFrame, *also: Column | str) -> DataFrame:
-    """One fact for each transaction that names a customer. A null amount moves no money."""
+@built_once
+def _fact_columns() -> tuple[Column, ...]:
     amount = cents("amount")
-    return transactions.where(F.col("customer_id").isNotNull()).select(
-        "customer_id",
-        "txn_date",
+    return (
         F.lit(1).alias("txns"),
         F.when(is_digital(), 1).otherwise(0).alias("digital"),
         F.when(is_salary(), 1).otherwise(0).alias("salary"),
         F.greatest(amount, F.lit(0)).alias("inflow"),
         F.greatest(-amount, F.lit(0)).alias("outflow"),
-        *also,
     )
 
 
-def summed_facts() -> list[Column]:
+def facts(transactions: DataFrame, *also: Column | str) -> DataFrame:
+    """One fact for each transaction that names a customer. A null amount moves no money."""
+    named = transactions.where("customer_id IS NOT NULL")
+    return named.select("customer_id", "txn_date", *_fact_columns(), *also)
+
+
+@built_once
+def summed_facts() -> tuple[Column, ...]:
     """Aggregates that make one fact of many."""
-    return [F.sum(name).alias(name) for name in FACTS]
+    return tuple(F.sum(name).alias(name) for name in FACTS)
 
 
 def daily_facts(transactions: DataFrame) -> DataFrame:
@@ -121,21 +126,16 @@ def condense(ledger_facts: DataFrame, cuts: Iterable[date], *apart: str) -> Data
     )
 
 
+@built_once
 def contributions(
-    settings: Settings,
-    *,
-    as_of: Column | None = None,
-    window_days: Column | None = None,
-    day: Column | str = "txn_date",
+    settings: Settings, day: str = "txn_date", as_of: str | None = None
 ) -> dict[str, Column]:
-    """What one fact adds to each summed measure, money in cents.
+    """What one fact, dated by the column ``day``, adds to each summed measure; money in cents.
 
     *Recent* is an age below one window, future dates included, and *prior* the window before it.
-    An undated fact lies in no window. ``as_of`` and ``window_days`` override the settings row by
-    row.
+    An undated fact lies in no window. A column ``as_of`` overrides the settings' date row by row.
     """
-    age = F.datediff(F.lit(settings.as_of) if as_of is None else as_of, day)
-    window = settings.window_days if window_days is None else window_days
+    age, window = F.datediff(column(as_of or settings.as_of), day), settings.window_days
     recent = age < window
     prior = (age >= window) & (age < 2 * window)
     txns, digital, salary, inflow, outflow = map(F.col, FACTS)
@@ -162,21 +162,25 @@ def summed(parts: dict[str, Column]) -> list[Column]:
     return [F.sum(part).alias(name) for name, part in parts.items()]
 
 
+@built_once
+def _measure_columns(settings: Settings) -> tuple[Column, ...]:
+    return F.max("txn_date").alias("last_txn_date"), *summed(contributions(settings))
+
+
 def measures(transactions: DataFrame, settings: Settings) -> DataFrame:
     """Every ledger measure of every customer in one aggregation, batch or streaming."""
-    return (
-        facts(transactions)
-        .groupBy("customer_id")
-        .agg(F.max("txn_date").alias("last_txn_date"), *summed(contributions(settings)))
-    )
+    return facts(transactions).groupBy("customer_id").agg(*_measure_columns(settings))
+
+
+@built_once
+def _finished(measure: str) -> Column:
+    return money(F.zeroifnull(measure)) if measure in MONEY_MEASURES else F.zeroifnull(measure)
 
 
 def in_money(measured: DataFrame) -> DataFrame:
     """Turn the measures present from cents into amounts, and missing ones into 0."""
-    filled = {name: F.zeroifnull(name) for name in measured.columns if name in SUMMED_MEASURES}
-    return measured.withColumns(
-        {name: money(value) if name in MONEY_MEASURES else value for name, value in filled.items()}
-    )
+    present = [name for name in measured.columns if name in SUMMED_MEASURES]
+    return measured.withColumns({name: _finished(name) for name in present})
 
 
 def with_no_measures(customers: DataFrame) -> DataFrame:

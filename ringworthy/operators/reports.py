@@ -80,6 +80,7 @@ def reason_summary(targets: DataFrame) -> DataFrame:
             millions(F.sum("deposit_balance")).alias("deposits_at_stake_m"),
             mean_of_rounded("priority_score", 1).alias("avg_score"),
         )
+        .coalesce(1)
         .orderBy(F.desc("deposits_at_stake_m"), "reason")
     )
 

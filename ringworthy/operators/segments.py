@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringworthy.functions.reuse import built_once
 from ringworthy.operators import ledger
 from ringworthy.operators.features import derive
 from ringworthy.settings import DEFAULTS, Settings, Thresholds
@@ -14,12 +17,14 @@ SEGMENTS = ("New", "Dormant", "Cooling", "Growing", "Stable")
 _MEASURES_BEHIND_RULES = ("txn_recent", "txn_prior", "inflow_recent", "inflow_prior")
 
 
-def segment(limits: Thresholds | Column) -> Column:
+@built_once
+def segment(thresholds: Thresholds | str) -> Column:
     """The first segment whose rule holds; a comparison with null does not.
 
     Recency comes before direction, because an absent customer has no trend worth acting on.
-    ``limits`` may be a struct column with the fields of ``Thresholds``, to vary them by row.
+    ``thresholds`` may name a struct column with the same fields, to vary them by row.
     """
+    limits = F.col(thresholds) if isinstance(thresholds, str) else thresholds
     activity = F.col("activity_ratio")
     slowing = activity < limits.cooling_activity_ratio
     has_trend = F.col("txn_prior") >= limits.min_prior_txns_for_trend
@@ -41,21 +46,20 @@ def customer_segments(
     return features.withColumn("segment", segment(thresholds))
 
 
-def segment_measures(
-    settings: Settings, day: Column | str = "txn_date", **overrides: Column
-) -> Column:
+@built_once
+def segment_measures(settings: Settings, day: str = "txn_date", as_of: str | None = None) -> Column:
     """An aggregate over ledger facts: a struct of just the measures that decide a segment.
 
     Several of these in one aggregation compare views of the same ledger in a single pass.
-    ``day`` and ``overrides`` are those of ``ledger.contributions``.
+    The arguments are those of ``ledger.contributions``.
     """
-    parts = ledger.contributions(settings, day=day, **overrides)
+    parts = ledger.contributions(settings, day, as_of)
     needed = {name: parts[name] for name in _MEASURES_BEHIND_RULES}
     return F.struct(F.max(day).alias("last_txn_date"), *ledger.summed(needed))
 
 
 def with_segment_from(
-    customers: DataFrame, measures: str, name: str, as_of: Column, thresholds: Thresholds
+    customers: DataFrame, measures: str, name: str, as_of: date | str, thresholds: Thresholds
 ) -> DataFrame:
     """Add as ``name`` the segment that follows from the ``segment_measures`` in ``measures``."""
     features = derive(customers.select("*", f"{measures}.*"), as_of)

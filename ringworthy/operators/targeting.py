@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ringworthy.functions.exact import cents, ratio
 from ringworthy.functions.literals import looked_up
+from ringworthy.functions.reuse import built_once
 from ringworthy.operators.features import LABEL
 from ringworthy.operators.ranking import row_numbers
 from ringworthy.settings import DEFAULTS, Reason, Targeting
@@ -49,6 +50,7 @@ def calling_order(score: str = "priority_score") -> list[Column]:
     return [F.desc(score), F.asc("customer_id")]
 
 
+@built_once
 def is_contactable(rules: Targeting) -> Column:
     """Past onboarding, and with enough on deposit to pay for the call."""
     settled = F.col("tenure_months") >= rules.min_tenure_months
@@ -64,18 +66,21 @@ def first_reason(reasons: Sequence[Reason]) -> Column:
     return F.coalesce(*_codes_if_met(reasons))
 
 
+@built_once
 def matched_reasons(rules: Targeting) -> Column:
     """The codes of all reasons that the customer meets, most urgent first."""
     return F.array_compact(F.array(*_codes_if_met(rules.by_urgency)))
 
 
+@built_once
 def listed_reason(rules: Targeting) -> Column:
     """The reason under which the customer is listed; null for one who is not."""
     return F.when(is_contactable(rules), first_reason(rules.by_urgency))
 
 
-def urgency_of(reason: Column, rules: Targeting) -> Column:
-    return looked_up(reason, {r.code: r.urgency for r in rules.reasons}, "double")
+@built_once
+def urgency_of_reason(rules: Targeting) -> Column:
+    return looked_up(F.col("reason"), {r.code: r.urgency for r in rules.reasons}, "double")
 
 
 def priority_score(urgency: Column, weight_pct: Column | int, cap: Column | int) -> Column:
@@ -92,13 +97,22 @@ def unrounded_score(urgency: Column, rules: Targeting) -> Column:
     return rules.value_weight_pct * value + (100 - rules.value_weight_pct) * urgency
 
 
-def _explained(with_reason: DataFrame, rules: Targeting) -> DataFrame:
-    reason = F.col("reason")
-    rationale = looked_up(reason, {r.code: r.rationale for r in rules.reasons}, "string")
-    score = priority_score(F.col("urgency"), rules.value_weight_pct, rules.value_cap)
-    return with_reason.withColumns(
-        {"urgency": urgency_of(reason, rules), "rationale": rationale}
-    ).withColumn("priority_score", score)
+@built_once
+def _rationale_and_score(rules: Targeting) -> dict[str, Column]:
+    rationales = {reason.code: reason.rationale for reason in rules.reasons}
+    return {
+        "rationale": looked_up(F.col("reason"), rationales, "string"),
+        "priority_score": priority_score(F.col("urgency"), rules.value_weight_pct, rules.value_cap),
+    }
+
+
+def scored_under(customers: DataFrame, reason: Column, rules: Targeting) -> DataFrame:
+    """Add ``reason`` with its ``urgency``, ``rationale`` and ``priority_score``."""
+    return (
+        customers.withColumn("reason", reason)
+        .withColumn("urgency", urgency_of_reason(rules))
+        .withColumns(_rationale_and_score(rules))
+    )
 
 
 def contactable(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:
@@ -108,7 +122,7 @@ def contactable(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> D
 
 def with_listing(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:
     """Every customer with reason, urgency, rationale and score, all null unless they are listed."""
-    return _explained(segments.withColumn("reason", listed_reason(rules)), rules)
+    return scored_under(segments, listed_reason(rules), rules)
 
 
 def listed(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:
@@ -119,13 +133,12 @@ def listed(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFr
     """
     reason = listed_reason(rules)
     at_most_one = F.when(reason.isNotNull(), F.array(reason))
-    return _explained(segments.withColumn("reason", F.explode(at_most_one)), rules)
+    return scored_under(segments, F.explode(at_most_one), rules)
 
 
 def priority_scores(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:
     """A contactable customer's row once for each reason they meet, scored under that reason."""
-    matches = contactable(segments, rules).withColumn("reason", F.explode(matched_reasons(rules)))
-    return _explained(matches, rules)
+    return scored_under(contactable(segments, rules), F.explode(matched_reasons(rules)), rules)
 
 
 def candidate_reasons(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:

@@ -63,7 +63,7 @@ def reason_validation(targets: DataFrame, profiles: Sequence[str] = PROFILES) ->
         for profile in profiles
     ]
     by_reason = targets.groupBy("reason").agg(customers.alias("customers"), *shares)
-    return by_reason.orderBy(F.desc("customers"), "reason")
+    return by_reason.coalesce(1).orderBy(F.desc("customers"), "reason")
 
 
 def _against_label(customers: DataFrame, column: str, groups: Sequence[str]) -> DataFrame:

@@ -49,7 +49,7 @@ def threshold_what_if(
     return (
         segments.withColumnRenamed("segment", "default_segment")
         .select("*", scenario)
-        .withColumn("segment", segment(F.col("limits")))
+        .withColumn("segment", segment("limits"))
         .withColumn("listed", targeting.listed_reason(rules).isNotNull())
         .groupBy("scenario_id", "segment")
         .agg(
@@ -74,7 +74,7 @@ def score_weight_what_if(
         ({"value_weight_pct": w, "value_cap": c} for w, c in tried),
         "value_weight_pct: bigint, value_cap: bigint",
     )
-    score = targeting.priority_score(targeting.urgency_of(F.col("reason"), rules), weight, cap)
+    score = targeting.priority_score(targeting.urgency_of_reason(rules), weight, cap)
     ranked = row_numbers(
         targets.select("customer_id", "reason", "deposit_balance", setting).withColumn(
             "score", score
@@ -104,9 +104,9 @@ def window_length_what_if(
     lengths: Sequence[int] = (30, 60, 90, 120, 180),
 ) -> DataFrame:
     """The segments that each length of comparison window gives, against those of the current."""
-    as_of = F.lit(settings.as_of)
+    as_of = settings.as_of
     views = [
-        segment_measures(settings, window_days=F.lit(days)).alias(f"over_{days}")
+        segment_measures(replace(settings, window_days=days)).alias(f"over_{days}")
         for days in sorted({*lengths, settings.window_days})
     ]
     tried = [

@@ -7,7 +7,6 @@ columns that only they would read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
@@ -26,7 +25,7 @@ def holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tenure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The calendar months that have begun since each customer joined."""
-    months = features.tenure_months(F.lit(settings.as_of)).alias("tenure_months")
+    months = features.tenure_months(settings.as_of).alias("tenure_months")
     return Bank(spark, data_dir).customers.select("customer_id", "joined_date", months)
 
 

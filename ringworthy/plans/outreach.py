@@ -51,9 +51,10 @@ def _store_features(warehouse: Warehouse, settings: Settings) -> DataFrame:
 
 def _store_segments(warehouse: Warehouse, settings: Settings) -> DataFrame:
     built = segments.customer_segments(warehouse.read("customer_features"), settings.thresholds)
-    stored = warehouse.write("customer_segments", built)
+    stored, _ = warehouse.write_all(
+        {"customer_segments": built, "reports/segment_summary": reports.segment_summary(built)}
+    )
     warehouse.remember("segment_thresholds", asdict(settings.thresholds))
-    warehouse.write("reports/segment_summary", reports.segment_summary(stored))
     return stored
 
 
@@ -62,12 +63,12 @@ def _store_targets(warehouse: Warehouse, settings: Settings) -> DataFrame:
     built = targeting.target_list(segmented, rules)
     if fault := targeting.list_faults(built, segmented, rules).first():
         raise FaultyListError(f"the list was not stored because of {fault.asDict()}")
-    stored = warehouse.write("target_list", built)
-    warehouse.write_all(
+    stored, *_ = warehouse.write_all(
         {
-            "reports/call_list": targeting.call_list(stored),
-            "reports/reason_summary": reports.reason_summary(stored),
-            "reports/reason_validation": validation.reason_validation(stored),
+            "target_list": built,
+            "reports/call_list": targeting.call_list(built),
+            "reports/reason_summary": reports.reason_summary(built),
+            "reports/reason_validation": validation.reason_validation(built),
         }
     )
     return stored
@@ -97,6 +98,11 @@ STAGES = {
 }
 
 
+def stored_settings(warehouse: Warehouse) -> Settings:
+    """The settings of the run in ``warehouse``; the defaults if there has been none."""
+    return Settings.from_dict(warehouse.recall("settings") or {})
+
+
 def _record(warehouse: Warehouse, table: str) -> dict | None:
     """A finished stage's record. It lies in the table's folder, so a rewrite removes it first."""
     return warehouse.recall(f"{table}/_stage")
@@ -121,15 +127,15 @@ def load(
     All three are checked before anything is written. Returns 'built' or 'reused' for each table.
     """
     spark = warehouse.spark
-    checked = {table: extracts.read(spark, data_dir, of) for table, of in INPUT_TABLES.items()}
+    checked = dict(zip(INPUT_TABLES, Bank(spark, data_dir).open(*INPUT_TABLES)))
 
     def store(table: str) -> str:
         basis = {"files": extracts.fingerprint(spark, data_dir, INPUT_TABLES[table])}
         write = partial(warehouse.write, table, checked[table])
         return _build_or_reuse(warehouse, table, basis, write, resume)
 
-    actions = side_by_side(spark, *(partial(store, table) for table in INPUT_TABLES))
     warehouse.remember("settings", settings.to_dict())
+    actions = side_by_side(spark, *(partial(store, table) for table in INPUT_TABLES))
     return dict(zip(INPUT_TABLES, actions))
 
 
@@ -145,7 +151,7 @@ def run_stage(
         if (record := _record(warehouse, name)) is None:
             raise MissingTableError(f"{table} needs {name}, whose stage has not finished")
         basis[name] = record["build_id"]
-    values = warehouse.recall("settings") or DEFAULTS.to_dict()
+    values = stored_settings(warehouse).to_dict()
     if settings is not None:
         values |= {name: settings.to_dict()[name] for name in stage.settings}
         warehouse.remember("settings", values)
@@ -228,10 +234,16 @@ def outreach_full_run(
 
 
 def outreach_resume(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
-    """Finish or update the run in the output folder; say what was reused, with control totals."""
+    """Finish or update the run in the output folder; say what was reused, with control totals.
+
+    Without ``settings``, those stored by the earlier run apply.
+    """
     warehouse = Warehouse(spark, output_dir)
-    actions = run(warehouse, data_dir, settings, resume=True)
+    actions = run(warehouse, data_dir, settings or stored_settings(warehouse), resume=True)
     stored = {table: warehouse.read(table) for table in MAIN_TABLES}
     return as_doubles(reports.control_totals(stored, actions))

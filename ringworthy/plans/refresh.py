@@ -69,7 +69,7 @@ class RollingFeatures:
             if settings.as_of < last_as_of or windows != applied[-1]["windows"]:
                 raise ValueError("a load can neither move the as-of date back nor change a window")
             parts.append(self._warehouse.read(self._table(load_no - 1, "measures")))
-            parts.append(_ageing(self._days(load_no), last_as_of, settings))
+            parts += _ageing(self._days(load_no), last_as_of, settings)
 
         def store(table: str, rows: DataFrame) -> DataFrame:
             return self._warehouse.write(self._table(load_no, table), rows)
@@ -103,22 +103,19 @@ def _young_days(transactions: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _contributions(facts: DataFrame, settings: Settings) -> DataFrame:
-    parts = (part.alias(name) for name, part in ledger.contributions(settings).items())
-    return facts.select("customer_id", F.col("txn_date").alias("last_txn_date"), *parts)
+    measured = facts.withColumns(ledger.contributions(settings))
+    return measured.withColumnRenamed("txn_date", "last_txn_date").drop(*ledger.FACTS)
 
 
-def _ageing(days: DataFrame, last_as_of: date, settings: Settings) -> DataFrame:
-    """How the contributions of stored days change between two as-of dates."""
+def _ageing(days: DataFrame, last_as_of: date, settings: Settings) -> list[DataFrame]:
+    """For stored days that cross an edge: what they add now, and what they added, taken back."""
     day = F.col("txn_date")
     crosses = [
         (day > last_as_of - age) & (day <= settings.as_of - age) for age in _edge_ages(settings)
     ]
-    then, now = ledger.contributions(settings.on(last_as_of)), ledger.contributions(settings)
-    return days.where(reduce(operator.or_, crosses)).select(
-        "customer_id",
-        day.alias("last_txn_date"),
-        *((now[name] - then[name]).alias(name) for name in now),
-    )
+    crossing = days.where(reduce(operator.or_, crosses))
+    negated = crossing.withColumns({name: F.negative(name) for name in ledger.FACTS})
+    return [_contributions(crossing, settings), _contributions(negated, settings.on(last_as_of))]
 
 
 def _added_up(parts: list[DataFrame]) -> DataFrame:

@@ -54,17 +54,17 @@ class KeyedTable:
                 break
         return layers
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = join_on_values(base, changes.select(self.key), self.key, "left_anti")
-        revised = latest(changes, self.key, [_VERSION, _PRESENT]).where(_PRESENT)
-        return untouched.unionByName(revised)
+    def _survivors(self, changes: DataFrame) -> DataFrame:
+        return latest(changes, self.key, [_VERSION, _PRESENT]).where(_PRESENT)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood until version ``before``."""
         layers = self._layers(before)
         rows = self._log.read(layers[:1])
         if layers[1:]:
-            rows = self._overlay(rows, self._log.read(layers[1:]))
+            changes = self._log.read(layers[1:])
+            untouched = join_on_values(rows, changes.select(self.key), self.key, "left_anti")
+            rows = untouched.unionByName(self._survivors(changes))
         return rows.select(self.columns)
 
     def matching(self, scope: DataFrame, before: int | None = None) -> DataFrame:
@@ -86,8 +86,7 @@ class KeyedTable:
         elif len(layers) < self._compact_every:
             self._log.append(version, changes, whole=False)
         else:
-            changes = self._log.read(layers[1:]).unionByName(changes)
-            compacted = self._overlay(self._log.read(layers[:1]), changes)
+            compacted = self._survivors(self._log.read(layers).unionByName(changes))
             self._log.append(version, compacted, whole=True)
 
     def merge(

@@ -8,40 +8,43 @@ from pyspark.sql import functions as F
 from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import feed
+from ringworthy.session import side_by_side
 from ringworthy.sources.batch_log import BatchLog
-from ringworthy.sources.scratch import cached
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.streaming.arrivals import FirstArrivals
 from ringworthy.streaming.job import StreamJob
 from ringworthy.streaming.replay import replay
 
+_MESSAGE = "message_id bigint, sent_at timestamp_ntz"
+_REJECTION = f"{_MESSAGE}, verdict string, payload string"
+_TRANSACTION = (
+    "txn_id bigint, account_id bigint, customer_id bigint, txn_date date, category string, "
+    "amount decimal(18,2), channel string"
+)
+
 
 class FeedUpsert(StreamJob):
     """The latest good version of every transaction, with each bad message quarantined once."""
 
     name = "feed_transactions"
     key = ("txn_id",)
-    schema = (
-        "txn_id bigint, account_id bigint, customer_id bigint, txn_date date, category string, "
-        "amount decimal(18,2), channel string, message_id bigint, sent_at timestamp_ntz, "
-        "versions bigint"
-    )
+    schema = f"{_TRANSACTION}, {_MESSAGE}, versions bigint"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.quarantine = BatchLog(
-            self.warehouse,
-            "quarantine",
-            "message_id bigint, sent_at timestamp_ntz, verdict string, payload string",
+        self.quarantine = BatchLog(self.warehouse, "quarantine", _REJECTION)
+        self._arrivals = FirstArrivals(
+            self.warehouse, "arrivals", f"{_REJECTION}, {_TRANSACTION}", "message_id"
         )
 
-    def changes(self, messages: DataFrame) -> DataFrame:
-        return feed.judge_messages(messages).dropDuplicates(["message_id"])
-
     def apply(self, batch: DataFrame, version: int) -> None:
-        with cached(batch) as judged:
-            self.quarantine.append(version, feed.rejected(judged))
-            counted = feed.accepted(judged).withColumn("versions", F.lit(1))
-            self.table.merge(version, counted, _latest_version)
+        judged = self._arrivals.admit(version, feed.judge_messages(batch))
+        counted = feed.accepted(judged).withColumn("versions", F.lit(1))
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self.quarantine.append(version, feed.rejected(judged)),
+            lambda: self.table.merge(version, counted, _latest_version),
+        )
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:

@@ -75,9 +75,8 @@ class StreamJob:
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.warehouse.recall("batch_begun") == batch_id:
-            # Spark saves its state only as a batch is read, and a second attempt may skip all
-            # the writes that would read it.
+        version = batch_id + 1
+        if self.table.has(version):
+            # Spark saves its own state only as the batch is read, which no write is left to do.
             batch.write.format("noop").mode("append").save()
-        self.warehouse.remember("batch_begun", batch_id)
-        self.apply(batch, batch_id + 1)
+        self.apply(batch, version)

@@ -94,12 +94,10 @@ class TargetList(StreamJob):
         return ledger.measures(transactions, self.settings)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        holders = self.warehouse.read("holders")
-        with cached(batch) as measures:
-            self._relist(holders.join(measures, "customer_id"), version)
+        self._relist(batch.join(self.warehouse.read("holders"), "customer_id", "left"), version)
 
     def _relist(self, measured: DataFrame, version: int) -> None:
-        derived = features.derive(measured, F.lit(self.settings.as_of))
+        derived = features.derive(measured, self.settings.as_of)
         segments = customer_segments(derived, self.settings.thresholds)
         listing = targeting.with_listing(segments, self.settings.targeting)
         self.table.upsert(version, listing, keep=F.isnotnull("reason"))

@@ -123,6 +123,8 @@ def test_the_command_line_runs_stage_by_stage_on_stored_settings(
     joined_in_march = F.col("joined_date") == date(2026, 3, 31)
     row = warehouse.read("customer_segments").where(joined_in_march).first()
     assert (row.tenure_months, row.segment) == (7, "New")
+    assert cli.main(["outreach_resume", "--data", awkward_dir, *output]) == 0
+    assert "|customer_segments|reused" in capsys.readouterr().out
     assert warehouse.recall("settings")["as_of"] == "2026-10-31"
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ringworthy.models import similarity
 from ringworthy.operators import neighbours
@@ -88,6 +89,14 @@ def test_clusters_are_tight_settled_and_numbered_by_size(spark, warehouse, reque
     assert np.allclose(pd.DataFrame(warehouse.recall("models/behaviour_clusters")["means"]), means)
 
 
+@pytest.mark.parametrize("rows", [1, 30])
+def test_fewer_points_than_clusters_may_differ_on_every_axis(spark, rows):
+    spot = F.col("customer_id") % 3 + 1.0
+    points = spark.range(rows).toDF("customer_id").withColumns(dict.fromkeys(similarity.AXES, spot))
+    clusters = frame_of(similarity.cluster(points, 5, seed=1)[0])
+    assert (clusters.cluster_no == clusters.customer_id % 3 + 1).all()
+
+
 @pytest.mark.parametrize("balances", [[7], [1, 2, 900], [1000, 1001, 1002, 1003, 90_000_000]])
 def test_few_distinct_points_are_a_cluster_each(spark, tmp_path, balances):
     customers = list(enumerate(balances + balances[:1] * 40))
