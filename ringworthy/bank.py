@@ -12,7 +12,7 @@ from ringworthy.operators import ledger
 from ringworthy.operators.features import activity_features, customer_features
 from ringworthy.operators.segments import customer_segments
 from ringworthy.operators.targeting import candidate_reasons, contactable, target_list
-from ringworthy.session import side_by_side
+from ringworthy.runtime.session import side_by_side
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources import extracts, schemas
 
@@ -44,9 +44,14 @@ class Bank:
         """Several extracts, with their files listed and their schemas checked side by side."""
         return side_by_side(self.spark, *(partial(getattr, self, name) for name in names))
 
+    @cached_property
+    def main_extracts(self) -> dict[str, DataFrame]:
+        names = ("customers", "accounts", "transactions")
+        return dict(zip(names, self.open(*names)))
+
     @cached_property
     def features(self) -> DataFrame:
-        return customer_features(*self.open("customers", "accounts", "transactions"), self.settings)
+        return customer_features(**self.main_extracts, settings=self.settings)
 
     @cached_property
     def segments(self) -> DataFrame:

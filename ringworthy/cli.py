@@ -12,8 +12,9 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
-from ringworthy import catalog, session
+from ringworthy import catalog
 from ringworthy.plans import outreach
+from ringworthy.runtime import session
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources.extracts import SchemaError
 from ringworthy.sources.warehouse import MissingTableError, Warehouse

@@ -21,6 +21,11 @@ def month_boundaries(start: Column | str, end: Column | str) -> Column:
     return (12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)).cast("long")
 
 
+def month_name(day: str) -> Column:
+    """The month of a date as yyyy-MM, or 'undated', to name a partition by."""
+    return F.coalesce(F.substring_index(F.col(day).cast("string"), "-", 2), F.lit("undated"))
+
+
 def posted_on() -> Column:
     """The day on which a ledger row was booked."""
     return F.col("posted_at").cast("date")

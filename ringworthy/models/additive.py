@@ -21,7 +21,7 @@ from ringworthy.functions.draws import uniform
 from ringworthy.functions.literals import constant, looked_up
 from ringworthy.models.encoding import VECTOR, Encoding, Inputs
 from ringworthy.operators.bounded import collect_at_most
-from ringworthy.sources.scratch import cached
+from ringworthy.runtime.scratch import cached
 from ringworthy.sources.warehouse import MissingTableError, Warehouse
 
 TEST_SHARE = 0.2

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ringworthy.functions.literals import constant
 from ringworthy.operators.bounded import collect_at_most
-from ringworthy.session import side_by_side
+from ringworthy.runtime.session import side_by_side
 
 VECTOR = "features"
 

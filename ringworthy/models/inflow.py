@@ -13,9 +13,9 @@ from ringworthy.functions.exact import as_doubles, money, total
 from ringworthy.models.additive import Regression
 from ringworthy.models.encoding import Inputs
 from ringworthy.operators import ledger
-from ringworthy.session import side_by_side
+from ringworthy.runtime.scratch import materialize
+from ringworthy.runtime.session import side_by_side
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.scratch import materialize
 from ringworthy.sources.warehouse import Warehouse
 
 # Each input sums one ledger fact over a span of ages, given in windows before the cut-off.
@@ -64,6 +64,7 @@ def inflow_forecast(
 
     A model learns the last finished window from the ledger before it, and is applied one window
     later. The backtest does all of this one window earlier, so it sees nothing that it predicts.
+    Learning is on the log scale: a forecast is a typical inflow, and their sum understates a total.
     """
     bank, warehouse = Bank(spark, data_dir), Warehouse(spark, output_dir)
     days = settings.window_days

@@ -21,9 +21,9 @@ from ringworthy.models.encoding import from_signed_log, histograms
 from ringworthy.models.profiles import with_test_split
 from ringworthy.operators.bounded import collect_at_most
 from ringworthy.operators.features import LABEL, NUMERIC_FEATURES
-from ringworthy.session import side_by_side
+from ringworthy.runtime.scratch import materialize
+from ringworthy.runtime.session import side_by_side
 from ringworthy.settings import DEFAULTS, Reason, Settings
-from ringworthy.sources.scratch import materialize
 
 SOUGHT_PROFILES = ("attriting", "growing")
 

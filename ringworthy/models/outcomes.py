@@ -18,9 +18,9 @@ from ringworthy.models.additive import Regression, in_test_set, probability_meas
 from ringworthy.models.encoding import Inputs
 from ringworthy.operators import campaigns, features, targeting
 from ringworthy.operators.keys import hot_keys, lookup
-from ringworthy.session import side_by_side
+from ringworthy.runtime.scratch import materialize
+from ringworthy.runtime.session import side_by_side
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.scratch import materialize
 from ringworthy.sources.warehouse import Warehouse
 
 OFFER_REASONS = ("IDLE_CASH", "CROSS_SELL")

@@ -10,8 +10,8 @@ from ringworthy.functions.literals import looked_up
 from ringworthy.models.additive import Classifier, Regression, in_test_set, probability_measures
 from ringworthy.models.encoding import Inputs, from_signed_log
 from ringworthy.operators.features import LABEL, NUMERIC_FEATURES, PRODUCT_FLAGS
+from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.scratch import materialize
 from ringworthy.sources.warehouse import Warehouse
 
 INPUTS = Inputs(numbers=(*NUMERIC_FEATURES, *PRODUCT_FLAGS))

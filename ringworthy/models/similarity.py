@@ -16,8 +16,8 @@ from ringworthy.models.outcomes import OFFER_REASONS
 from ringworthy.operators.bounded import collect_at_most
 from ringworthy.operators.neighbours import nearest_neighbours
 from ringworthy.operators.targeting import is_contactable
+from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.scratch import materialize
 from ringworthy.sources.warehouse import Warehouse
 
 _LOGGED_AXES = ("deposit_balance", "txn_recent", "txn_prior", "inflow_recent", "inflow_prior")

@@ -17,8 +17,8 @@ from ringworthy.functions.exact import cents, money, ratio, total
 from ringworthy.functions.literals import each
 from ringworthy.operators import ledger
 from ringworthy.operators.features import is_open
+from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.scratch import materialize
 
 
 def monthly_cash_flow(

@@ -12,8 +12,8 @@ from ringworthy.functions.draws import uniform
 from ringworthy.operators import targeting
 from ringworthy.operators.ranking import first_rows, row_numbers
 from ringworthy.operators.targeting import CALLS_PER_SHEET, calling_order
+from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Targeting
-from ringworthy.sources.scratch import materialize
 
 
 def branch_sheets(targets: DataFrame, calls_per_sheet: int = CALLS_PER_SHEET) -> DataFrame:

@@ -17,14 +17,10 @@ from ringworthy.operators.bounded import collect_at_most
 from ringworthy.operators.features import derive
 from ringworthy.operators.ranking import running_totals
 from ringworthy.operators.segments import SEGMENTS, segment, segment_measures, with_segment_from
+from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.scratch import materialize
 
 DRIFT_FEATURES = ("days_since_last_txn", "txn_recent", "activity_ratio", "inflow_ratio")
-PERIOD_SCHEMA = (
-    "customer_id bigint, valid_from date, valid_to date, segment string, "
-    "previous_segment string, months bigint"
-)
 
 
 def _facts_on_each_date(

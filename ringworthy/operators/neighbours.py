@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringworthy.functions.draws import uniform
-from ringworthy.sources.scratch import materialize
+from ringworthy.runtime.scratch import materialize
 
 # Tasks get this module's code with them, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ringworthy.functions.dates import posted_late
 from ringworthy.functions.literals import each
 from ringworthy.operators.keys import hot_keys, lookup, with_copies
+from ringworthy.runtime.scratch import materialize
 
 # The account statuses in use, and the categories in which money can move only one way.
 STATUSES = ("open", "closed", "frozen")
@@ -32,7 +33,8 @@ def distinct_with_links(
     """Each transaction once, with its ``copies`` and three flags for ids that lead astray.
 
     Links are checked for each distinct pair of account and customer, and only the broken pairs
-    are joined back, so the ledger meets one small table instead of two large ones.
+    are joined back, so the ledger meets one small table instead of two large ones. That table is
+    stored first, so that Spark knows its size when it chooses between a broadcast and a shuffle.
     """
     link = ["account_id", "customer_id"]
     flags = {
@@ -42,7 +44,7 @@ def distinct_with_links(
     }
     owners = accounts.select("account_id", F.col("customer_id").alias("owner_id"))
     known = customers.select("customer_id", F.lit(True).alias("is_customer"))
-    broken = (
+    broken = materialize(
         transactions.select(link)
         .distinct()
         .join(owners, "account_id", "left")

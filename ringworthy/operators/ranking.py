@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringworthy.operators.keys import join_on_values
-from ringworthy.sources.scratch import materialize
+from ringworthy.runtime.scratch import materialize
 
 # Up to this many rows, a top-k is merged from the best rows of each partition.
 TOP_K_MERGE_LIMIT = 10_000

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ringworthy.operators import ledger
 from ringworthy.operators.keys import join_on_values
+from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.scratch import materialize
 
 SPREAD_FEATURES = (
     "deposit_balance",

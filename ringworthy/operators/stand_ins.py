@@ -59,13 +59,13 @@ AMOUNT_RANGES = {
     "fee": (-35, -3),
 }
 
-# The daily chance of activity runs in a straight line from its value today to its value at the
-# start of the history. Dormant customers are all but silent in the last days of it.
-ACTIVITY_CHANCES = {
-    "dormant": (0.22, 0.22),
-    "attriting": (0.32 * 0.25, 0.32 * 1.25),
-    "growing": (0.18 * 1.45, 0.18 * 0.45),
-    "stable": (0.26, 0.26),
+# The daily chance of activity is rate * (level + slope * age), where age runs from 0 today to 1 at
+# the start of the history. Dormant customers are all but silent in the last days of it.
+ACTIVITY_LINES = {
+    "dormant": (0.22, 1, 0),
+    "attriting": (0.32, 0.25, 1),
+    "growing": (0.18, 1.45, -1),
+    "stable": (0.26, 1, 0),
 }
 SILENT_DAYS = 130
 SILENT_CHANCE = 0.002
@@ -75,8 +75,8 @@ def activity_chance(history_days: int) -> Column:
     """The chance for a row's label and ``day_offset``. An unknown label counts as stable."""
     profile, age = F.col(LABEL), F.col("day_offset")
     lines = {
-        name: today + age * ((at_start - today) / history_days)
-        for name, (today, at_start) in ACTIVITY_CHANCES.items()
+        name: rate * (level + slope * age / history_days)
+        for name, (rate, level, slope) in ACTIVITY_LINES.items()
     }
     chance = F.when((age < SILENT_DAYS) & (profile == "dormant"), SILENT_CHANCE)
     for name, line in lines.items():
@@ -109,7 +109,9 @@ def thinned_ledger(
     day_offset = F.least(F.greatest(age, F.lit(0)), F.lit(settings.history_days - 1))
     rows = transactions.select("txn_id", "customer_id", day_offset.alias("day_offset"))
     # Rows that not even the highest chance would keep are dropped before they are shuffled.
-    highest = max(map(max, ACTIVITY_CHANCES.values()))
+    highest = max(
+        rate * max(level, level + slope) for rate, level, slope in ACTIVITY_LINES.values()
+    )
     possible = sampling.stratified_thinning(rows, ["txn_id"], highest, settings.seed)
     key = ["customer_id"]
     labels = customers.select(*key, LABEL)

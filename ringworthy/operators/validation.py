@@ -18,8 +18,8 @@ from ringworthy.operators import targeting
 from ringworthy.operators.features import LABEL, holdings
 from ringworthy.operators.ranking import first_rows, row_numbers, running_totals
 from ringworthy.operators.segments import SEGMENTS
+from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Targeting
-from ringworthy.sources.scratch import materialize
 
 # The behaviour profiles that the label can name, and those that mean a customer is being lost.
 PROFILES = ("attriting", "dormant", "growing", "stable")

@@ -1,7 +1,7 @@
-"""Single groups of features, for work that needs less than the whole table.
+"""Features short of a full rebuild: single groups of them, and the table rolled forward.
 
-Each is a selection from the same plan. Catalyst drops the unused sums, and with them the ledger
-columns that only they would read.
+Each group is a selection from the same plan. Catalyst drops the unused sums, and with them the
+ledger columns that only they would read.
 """
 
 from __future__ import annotations
@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringworthy.bank import Bank
+from ringworthy.functions.dates import month_end, posted_on
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features
 from ringworthy.settings import DEFAULTS, Settings
+from ringworthy.sources.warehouse import Warehouse
+from ringworthy.stores.features import RollingFeatures
 
 
 def _of_ledger(bank: Bank, *names: str) -> DataFrame:
@@ -61,3 +64,22 @@ def salary_credits(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def trend_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's direction: recent over prior, for transactions and for inflow."""
     return _of_ledger(Bank(spark, data_dir, settings), "activity_ratio", "inflow_ratio")
+
+
+def features_incremental_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build features for the last month-end, then roll them to the as-of date in two loads."""
+    bank = Bank(spark, data_dir, settings)
+    start = month_end(settings.as_of, -1)
+    halfway = start + (settings.as_of - start) // 2
+    loads = {
+        f"posted through {start}": (start, posted_on() <= start),
+        f"posted {start} to {halfway}": (halfway, (posted_on() > start) & (posted_on() <= halfway)),
+        f"posted after {halfway}": (settings.as_of, posted_on() > halfway),
+    }
+    rolling = RollingFeatures(Warehouse(spark, output_dir), f"rolling_features/{settings.as_of}")
+    for name, (as_of, in_load) in loads.items():
+        rows = bank.transactions.where(in_load)
+        rolling.apply(name, rows, bank.customers, bank.accounts, settings.on(as_of))
+    return as_doubles(rolling.read())

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +11,13 @@ from pyspark.sql import functions as F
 from ringworthy.bank import Bank
 from ringworthy.functions.dates import month_end, month_ends
 from ringworthy.operators import history
-from ringworthy.session import side_by_side
+from ringworthy.runtime.scratch import materialize
+from ringworthy.runtime.session import side_by_side
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.keyed_table import KeyedTable
-from ringworthy.sources.scratch import materialize
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.stores.history import DatedSegments, SegmentHistory, StandingList
 
 HISTORY_MONTHS = 12
-BACKFILL_TABLE = "segment_backfill"
-
-_LIST_SCHEMA = (
-    "customer_id bigint, branch string, segment string, deposit_balance decimal(23,2), "
-    "product_count bigint, days_since_last_txn bigint, activity_ratio double, reason string, "
-    "rationale string, priority_score double, true_profile string"
-)
 
 
 def _dates(settings: Settings) -> list[date]:
@@ -34,79 +26,32 @@ def _dates(settings: Settings) -> list[date]:
 
 def _monthly_segments(bank: Bank, dates: Sequence[date] | None = None) -> DataFrame:
     dates = dates or _dates(bank.settings)
-    return history.segment_backfill(bank.customers, bank.transactions, dates, bank.settings)
-
-
-def backfill(
-    warehouse: Warehouse, bank: Bank, dates: Sequence[date], rebuild: bool = False
-) -> list[date]:
-    """Store a partition of segments for each date, in one scan, and return the dates built.
-
-    A date finished under the same rules is left alone, unless ``rebuild`` is set.
-    """
-    rules = {"window_days": bank.settings.window_days, **asdict(bank.settings.thresholds)}
-    marks = {day: f"{BACKFILL_TABLE}/_finished/{day}" for day in dates}
-    due = [day for day in dates if rebuild or warehouse.recall(marks[day]) != rules]
-    if due:
-        for day in due:
-            if warehouse.recall(marks[day]) is not None:
-                warehouse.remember(marks[day], None)
-        segments = _monthly_segments(bank, due)
-        warehouse.replace_partitions(BACKFILL_TABLE, segments, "as_of_date", due)
-        for day in due:
-            warehouse.remember(marks[day], rules)
-    return due
-
-
-def period_table(warehouse: Warehouse) -> KeyedTable:
-    """The stored history of each customer's stays in a segment."""
-    key = ["customer_id", "valid_from"]
-    return KeyedTable(warehouse, "segment_history", history.PERIOD_SCHEMA, key)
-
-
-def merge_month(periods: KeyedTable, month: DataFrame) -> None:
-    """Bring a stored history up to the month-end of ``month``. A repeat changes no row."""
-    periods.upsert(periods.next_version(), history.period_changes(periods.read(), month))
-
-
-def list_table(warehouse: Warehouse) -> KeyedTable:
-    """The stored list that is carried from month to month."""
-    return KeyedTable(warehouse, "standing_list", _LIST_SCHEMA, ["customer_id"])
-
-
-def merge_list(warehouse: Warehouse, new_list: DataFrame) -> DataFrame:
-    """Make the stored list equal ``new_list``, and store and return what that changed."""
-    table = list_table(warehouse)
-    version, old_list = table.next_version(), table.read()
-    changes = warehouse.write(f"list_changes/{version}", history.list_changes(old_list, new_list))
-    table.replace(version, old_list, new_list)
-    return changes
+    return history.segment_backfill(*bank.open("customers", "transactions"), dates, bank.settings)
 
 
 def segment_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store every customer's segment for each of the last twelve month-ends not yet finished."""
-    warehouse, dates = Warehouse(spark, output_dir), _dates(settings)
-    backfill(warehouse, Bank(spark, data_dir, settings), dates)
-    stored = warehouse.read(BACKFILL_TABLE).where(F.col("as_of_date").between(dates[0], dates[-1]))
-    return stored.select("as_of_date", *stored.drop("as_of_date").columns)
+    stored, dates = DatedSegments(Warehouse(spark, output_dir), settings), _dates(settings)
+    stored.build(*Bank(spark, data_dir).open("customers", "transactions"), stored.unfinished(dates))
+    return stored.read().where(F.col("as_of_date").isin(dates))
 
 
 def segment_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge the latest month-end into the stored segment history, starting one if need be."""
-    periods = period_table(Warehouse(spark, output_dir))
+    periods = SegmentHistory(Warehouse(spark, output_dir))
     bank, dates = Bank(spark, data_dir, settings), _dates(settings)
     is_latest = F.col("as_of_date") == dates[-1]
-    if periods.has(0):
+    if periods.is_started():
         monthly = _monthly_segments(bank, dates[-1:])
     else:
         segments = _monthly_segments(bank).select("as_of_date", "customer_id", "segment")
         monthly = materialize(segments)
-        periods.upsert(0, history.segment_periods(monthly.where(~is_latest)))
-    merge_month(periods, monthly.where(is_latest))
+        periods.start_from(monthly.where(~is_latest))
+    periods.merge(monthly.where(is_latest))
     return periods.read()
 
 
@@ -114,14 +59,15 @@ def target_list_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bring last month's stored list up to date, and say who was added, dropped or changed."""
-    bank, warehouse = Bank(spark, data_dir, settings), Warehouse(spark, output_dir)
+    bank, standing = Bank(spark, data_dir, settings), StandingList(Warehouse(spark, output_dir))
+    targets = bank.targets
 
     def start_from_last_month() -> None:
-        if not list_table(warehouse).has(0):
-            list_table(warehouse).upsert(0, bank.as_it_stood(month_end(settings.as_of, -1)).targets)
+        if not standing.is_started():
+            standing.start_from(bank.as_it_stood(month_end(settings.as_of, -1)).targets)
 
-    _, new_list = side_by_side(spark, start_from_last_month, lambda: materialize(bank.targets))
-    return merge_list(warehouse, new_list)
+    _, new_list = side_by_side(spark, start_from_last_month, lambda: materialize(targets))
+    return standing.merge(new_list)
 
 
 def late_row_restatement(

@@ -2,110 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
+from ringworthy.functions.dates import month_name
 from ringworthy.functions.exact import as_doubles
-from ringworthy.operators import account_changes, feed, quality, reports
-from ringworthy.operators.bounded import collect_at_most
-from ringworthy.session import side_by_side
+from ringworthy.operators import feed, quality, reports
+from ringworthy.runtime.scratch import materialize
+from ringworthy.runtime.session import side_by_side
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources import schemas
-from ringworthy.sources.batch_log import BatchLog
-from ringworthy.sources.keyed_table import KeyedTable
-from ringworthy.sources.scratch import materialize
-from ringworthy.sources.warehouse import MissingTableError, Warehouse
-
-# Every month of a four-digit year, and one more for undated rows.
-_MOST_MONTHS = 12 * 9999 + 1
-
-
-def _month_of(day: str) -> Column:
-    return F.coalesce(F.col(day).cast("string").substr(1, 7), F.lit("undated"))
-
-
-class MonthlyLedger:
-    """The ledger with one row for each transaction, partitioned by the month of its date.
-
-    An upsert rewrites only the months it touches. It first writes them to a side table, because
-    swapping partitions is not atomic: after a stop, the next upsert finishes the swap from there.
-    """
-
-    TABLE = "ledger"
-    _STAGED = "ledger_staged"
-    _PENDING = "ledger_pending_months"
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
-
-    def start_from(self, transactions: DataFrame) -> None:
-        """Store the extract as the ledger, unless a ledger is stored already."""
-        if not self._warehouse.has(self.TABLE):
-            provenance = {"message_id": F.lit(None).cast("long"), "origin": F.lit("kept")}
-            rows = transactions.distinct().withColumns(provenance)
-            by_month = rows.withColumn("txn_month", _month_of("txn_date"))
-            self._warehouse.write(self.TABLE, by_month, ["txn_month"])
-
-    def read(self) -> DataFrame:
-        if self._warehouse.recall(self._PENDING):
-            raise MissingTableError("an upsert of the ledger was cut off; run it again")
-        return self._warehouse.read(self.TABLE)
-
-    def upsert(self, messages: DataFrame) -> list[str]:
-        """Apply ``feed.accepted`` messages, and return the months that had to be rewritten."""
-        self._publish()
-        ledger = self.read()
-        revisions = materialize(feed.ledger_revisions(ledger, messages))
-        month_left = F.when(F.isnotnull("stored"), _month_of("stored.txn_date"))
-        touched = revisions.select(F.explode(F.array(_month_of("txn_date"), month_left)))
-        listed = collect_at_most(touched.dropna().distinct(), _MOST_MONTHS, "months")
-        months = sorted(month for (month,) in listed)
-        if months:
-            in_months = ledger.where(F.col("txn_month").isin(months))
-            unrevised = in_months.join(revisions, "txn_id", "left_anti")
-            revised = revisions.drop("stored").withColumn("txn_month", _month_of("txn_date"))
-            merged = unrevised.unionByName(revised, allowMissingColumns=True)
-            self._warehouse.write(self._STAGED, merged)
-            self._warehouse.remember(self._PENDING, months)
-            self._publish()
-        return months
-
-    def _publish(self) -> None:
-        if months := self._warehouse.recall(self._PENDING):
-            staged = self._warehouse.read(self._STAGED)
-            self._warehouse.replace_partitions(self.TABLE, staged, "txn_month", months)
-            self._warehouse.remember(self._PENDING, [])
-
-
-class AccountBook:
-    """The stored accounts, revised by numbered batches of changes; the extract is batch 0."""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        schema = account_changes.STATE_SCHEMA
-        self.states = KeyedTable(warehouse, "account_states", schema, ["account_id"])
-        self.quarantine = BatchLog(warehouse, "change_quarantine", schemas.ACCOUNT_CHANGES.schema)
-
-    def start_from(self, accounts: DataFrame) -> None:
-        """Store the extract as the accounts, unless accounts are stored already."""
-        self.states.upsert(0, account_changes.initial_states(accounts))
-
-    def merge(self, batch: int, changes: DataFrame) -> None:
-        """Apply the changes that are newer than the stored ones, and quarantine unknown types."""
-        known_bad = self.quarantine.read(self.quarantine.batches(before=batch))
-        bad = account_changes.unknown_changes(changes).join(known_bad, "change_id", "left_anti")
-        proposed = account_changes.proposed_states(changes)
-        side_by_side(
-            changes.sparkSession,
-            lambda: self.quarantine.append(batch, bad),
-            lambda: self.states.merge(batch, proposed, account_changes.deciding_states),
-        )
-
-    def next_batch(self) -> int:
-        return max([self.states.next_version() - 1, *self.quarantine.batches()]) + 1
-
-    def read(self) -> DataFrame:
-        return account_changes.live_accounts(self.states.read())
+from ringworthy.sources.warehouse import Warehouse
+from ringworthy.stores.accounts import AccountBook
+from ringworthy.stores.ledger import MonthlyLedger
 
 
 def store_feed(warehouse: Warehouse, messages: DataFrame) -> list[DataFrame]:
@@ -121,11 +32,7 @@ def source_quality_report(
 ) -> DataFrame:
     """Run thirteen checks on the extracts; store the counts and the id of every failing row."""
     bank, warehouse = Bank(spark, data_dir), Warehouse(spark, output_dir)
-    tables = {
-        "customers": bank.customers,
-        "accounts": bank.accounts,
-        "transactions": bank.transactions,
-    }
+    tables = bank.main_extracts
     failing = quality.failing_rows(**tables, as_of=settings.as_of)
     failures = warehouse.write("quality_failures", failing)
     report = quality.quality_report(failures, reports.table_counts(tables), settings.as_of)
@@ -140,10 +47,10 @@ def ledger_cleanse(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     bank = Bank(spark, data_dir)
     usable = F.col("verdict") == "ok"
-    filed = quality.ledger_verdicts(bank.transactions, bank.customers, bank.accounts).withColumns(
+    filed = quality.ledger_verdicts(**bank.main_extracts).withColumns(
         {
             "part": F.when(usable, "clean").otherwise("quarantine"),
-            "txn_month": F.when(usable, _month_of("txn_date")).otherwise("any"),
+            "txn_month": F.when(usable, month_name("txn_date")).otherwise("any"),
         }
     )
     stored = Warehouse(spark, output_dir).write("cleansed_ledger", filed, ["part", "txn_month"])
@@ -173,10 +80,12 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def account_changes_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Apply the log of inserts, updates and deletes to the stored accounts, batch by batch."""
+    """Apply the log of inserts, updates and deletes to the stored accounts, in order of capture."""
     bank, book = Bank(spark, data_dir), AccountBook(Warehouse(spark, output_dir))
-    book.start_from(bank.accounts)
-    batch_no = F.pmod(F.xxhash64("change_id"), F.lit(batches))
-    for batch in range(batches):
-        book.merge(book.next_batch(), bank.account_changes.where(batch_no == batch))
+    accounts, changes = bank.open("accounts", "account_changes")
+    book.start_from(accounts)
+    first, last = changes.agg(F.min("change_id"), F.max("change_id")).fillna(0).first()
+    edges = [first + (last + 1 - first) * batch // batches for batch in range(batches + 1)]
+    for start, end in pairwise(sorted(set(edges))):
+        book.merge(book.next_batch(), changes.where(F.col("change_id").between(start, end - 1)))
     return as_doubles(book.read())

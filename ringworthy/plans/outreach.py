@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features, reports, segments, targeting, validation
-from ringworthy.session import side_by_side
+from ringworthy.runtime.session import side_by_side
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources import extracts, schemas
 from ringworthy.sources.warehouse import MissingTableError, Warehouse
@@ -127,7 +127,7 @@ def load(
     All three are checked before anything is written. Returns 'built' or 'reused' for each table.
     """
     spark = warehouse.spark
-    checked = dict(zip(INPUT_TABLES, Bank(spark, data_dir).open(*INPUT_TABLES)))
+    checked = Bank(spark, data_dir).main_extracts
 
     def store(table: str) -> str:
         basis = {"files": extracts.fingerprint(spark, data_dir, INPUT_TABLES[table])}

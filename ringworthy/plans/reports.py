@@ -12,10 +12,7 @@ from ringworthy.settings import DEFAULTS, Settings
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each of the three main extracts, without loading them."""
-    bank = Bank(spark, data_dir)
-    return reports.table_counts(
-        {"customers": bank.customers, "accounts": bank.accounts, "transactions": bank.transactions}
-    )
+    return reports.table_counts(Bank(spark, data_dir).main_extracts)
 
 
 def feature_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,12 +2,11 @@
 -- Every customer on every date with their segment, the reasons they meet and the one listed.
 WITH segmented AS (
     SELECT *,
-           coalesce(
-               if(tenure_months < 6, 'New', NULL),
-               if(days_since_last_txn >= 90, 'Dormant', NULL),
-               if(activity_ratio < 0.75 AND txn_prior >= 5, 'Cooling', NULL),
-               if(activity_ratio >= 1.15 OR inflow_ratio >= 1.25, 'Growing', 'Stable')
-           ) AS segment,
+           CASE WHEN tenure_months < 6 THEN 'New'
+                WHEN days_since_last_txn >= 90 THEN 'Dormant'
+                WHEN activity_ratio < 0.75 AND txn_prior >= 5 THEN 'Cooling'
+                WHEN activity_ratio >= 1.15 OR inflow_ratio >= 1.25 THEN 'Growing'
+                ELSE 'Stable' END AS segment,
            ifnull(tenure_months >= 6 AND deposit_balance >= 500, false) AS is_contactable
     FROM dated_features
 ),

@@ -29,10 +29,9 @@ SELECT as_of_date, booked_only, txns, customer_id,
        days_since_last_txn, txn_recent, txn_prior,
        (2000 * txn_recent + txn_prior) // nullif(2 * txn_prior, 0) / 1000 AS activity_ratio,
        (2000 * in_recent + in_prior) // nullif(2 * in_prior, 0) / 1000 AS inflow_ratio,
-       coalesce(
-           if(tenure_months < 6, 'New', NULL),
-           if(days_since_last_txn >= 90, 'Dormant', NULL),
-           if(activity_ratio < 0.75 AND txn_prior >= 5, 'Cooling', NULL),
-           if(activity_ratio >= 1.15 OR inflow_ratio >= 1.25, 'Growing', 'Stable')
-       ) AS segment
+       CASE WHEN tenure_months < 6 THEN 'New'
+            WHEN days_since_last_txn >= 90 THEN 'Dormant'
+            WHEN activity_ratio < 0.75 AND txn_prior >= 5 THEN 'Cooling'
+            WHEN activity_ratio >= 1.15 OR inflow_ratio >= 1.25 THEN 'Growing'
+            ELSE 'Stable' END AS segment
 FROM measured

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringworthy.sources.files import Folder
+from ringworthy.runtime.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -1 +1 @@
-"""Where rows come from and go to: extracts, stored tables, exports and scratch space."""
+"""Where rows come from and go to: extracts, output tables and the export for callers."""

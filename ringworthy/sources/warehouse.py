@@ -9,9 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ringworthy.session import side_by_side
-from ringworthy.sources import scratch
-from ringworthy.sources.files import Folder
+from ringworthy.runtime import scratch
+from ringworthy.runtime.files import Folder
+from ringworthy.runtime.session import side_by_side
 
 _SCHEMA_FILE = "_schema.json"
 

@@ -6,15 +6,12 @@ import operator
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringworthy.bank import Bank
-from ringworthy.functions.dates import month_end, posted_on
-from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features, ledger
-from ringworthy.session import side_by_side
-from ringworthy.settings import DEFAULTS, Settings
+from ringworthy.runtime.session import side_by_side
+from ringworthy.settings import Settings
 from ringworthy.sources.warehouse import MissingTableError, Warehouse
 
 
@@ -122,22 +119,3 @@ def _added_up(parts: list[DataFrame]) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ledger.SUMMED_MEASURES)
     by_customer = reduce(DataFrame.unionByName, parts).groupBy("customer_id")
     return by_customer.agg(F.max("last_txn_date").alias("last_txn_date"), *sums)
-
-
-def features_incremental_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Build features for the last month-end, then roll them to the as-of date in two loads."""
-    bank = Bank(spark, data_dir, settings)
-    start = month_end(settings.as_of, -1)
-    halfway = start + (settings.as_of - start) // 2
-    loads = {
-        f"posted through {start}": (start, posted_on() <= start),
-        f"posted {start} to {halfway}": (halfway, (posted_on() > start) & (posted_on() <= halfway)),
-        f"posted after {halfway}": (settings.as_of, posted_on() > halfway),
-    }
-    rolling = RollingFeatures(Warehouse(spark, output_dir), f"rolling_features/{settings.as_of}")
-    for name, (as_of, in_load) in loads.items():
-        rows = bank.transactions.where(in_load)
-        rolling.apply(name, rows, bank.customers, bank.accounts, settings.on(as_of))
-    return as_doubles(rolling.read())

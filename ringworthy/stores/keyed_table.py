@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringworthy.operators.keys import join_on_values, latest
-from ringworthy.sources.batch_log import BatchLog
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.stores.batch_log import BatchLog
 
 _VERSION = "_version"
 _PRESENT = "_present"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringworthy.sources.batch_log import BatchLog
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.stores.batch_log import BatchLog
 
 
 class FirstArrivals:
@@ -14,8 +14,8 @@ class FirstArrivals:
 
     A streaming ``dropDuplicates`` without a watermark would keep a state entry for every row of
     the ledger, and send all copies of a row to one task. Here copies within a batch merge before
-    the shuffle, and the rest meet only the logged ids in the batch's own range. As ids rise with
-    time, Parquet's statistics skip nearly all of the log.
+    the shuffle, and the rest meet only those logged batches whose range of ids overlaps theirs. As
+    ids rise with time, those are few.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, row_id: str) -> None:
@@ -29,10 +29,13 @@ class FirstArrivals:
     def admit(self, batch: int, rows: DataFrame) -> DataFrame:
         """Log and return those of the batch's ``rows`` that have not come before."""
         if not self._log.has(batch):
-            fresh = rows.dropDuplicates([self._id])
-            if self._log.batches(before=batch):
-                low, high = rows.agg(F.min(self._id), F.max(self._id)).first()
-                seen = self.before(batch).where(F.col(self._id).between(low, high))
-                fresh = fresh.join(seen.select(self._id), self._id, "left_anti")
-            self._log.append(batch, fresh)
+            low, high = rows.agg(F.min(self._id), F.max(self._id)).fillna(0).first()
+            seen = self._log.read(self._overlapping(low, high, before=batch)).select(self._id)
+            in_range = seen.where(F.col(self._id).between(low, high))
+            fresh = rows.dropDuplicates([self._id]).join(in_range, self._id, "left_anti")
+            self._log.append(batch, fresh, low=low, high=high)
         return self._log.read([batch])
+
+    def _overlapping(self, low: int, high: int, before: int) -> list[int]:
+        ranges = {batch: self._log.receipt(batch) for batch in self._log.batches(before)}
+        return [batch for batch, ids in ranges.items() if ids["low"] <= high and low <= ids["high"]]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import responses
-from ringworthy.session import side_by_side
-from ringworthy.sources.batch_log import BatchLog
+from ringworthy.runtime.session import side_by_side
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.stores.batch_log import BatchLog
 from ringworthy.streaming.arrivals import FirstArrivals
 from ringworthy.streaming.job import StreamJob
 from ringworthy.streaming.replay import replay

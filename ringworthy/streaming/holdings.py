@@ -11,8 +11,8 @@ from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features
 from ringworthy.operators.keys import hot_keys, lookup
-from ringworthy.plans.ingest import AccountBook
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.stores.accounts import AccountBook
 from ringworthy.streaming.job import StreamJob
 from ringworthy.streaming.replay import replay
 

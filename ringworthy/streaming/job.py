@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.keyed_table import KeyedTable
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.stores.keyed_table import KeyedTable
 
 # No row may be dropped for lateness, so there is no watermark and state grows with the number of
 # keys. It is therefore kept on disk, and each batch uploads only its own changes.

@@ -10,10 +10,10 @@ from ringworthy.functions.dates import posted_late
 from ringworthy.functions.exact import as_doubles, cents, money, total
 from ringworthy.operators import behaviour, features, ledger, targeting
 from ringworthy.operators.segments import customer_segments
+from ringworthy.runtime.scratch import cached
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources.batch_log import BatchLog
-from ringworthy.sources.scratch import cached
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.stores.batch_log import BatchLog
 from ringworthy.streaming.arrivals import FirstArrivals
 from ringworthy.streaming.job import StreamJob
 from ringworthy.streaming.replay import replay

@@ -8,15 +8,13 @@ from pyspark.sql.types import StructType
 
 from ringworthy.streaming.job import StreamJob
 
-# The most that one micro-batch reads, and so also the most that a hot key can send to one task.
-MAX_BATCH_BYTES = 16 * 2**30
 
+def read_inbox(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """The Parquet files that appear under ``path``, at any depth, as a stream.
 
-def read_inbox(
-    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
-) -> DataFrame:
-    """The Parquet files that appear under ``path``, at any depth, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``.
+    """
+    reader = spark.readStream.schema(schema).options(**options)
     return reader.parquet(path, recursiveFileLookup=True)
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ringworthy import session
+from ringworthy.runtime import session
 from ringworthy.sources.warehouse import Warehouse
 from tests.awkward_bank import awkward_tables
 from tests.helpers import write_bank

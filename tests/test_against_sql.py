@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from ringworthy import catalog
-from ringworthy.session import side_by_side
+from ringworthy.runtime.session import side_by_side
 from ringworthy.statements import statement
 from tests.helpers import assert_same_rows, rows_of, sql_rows
 

@@ -14,25 +14,36 @@ from ringworthy.functions.dates import month_ends
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features
 from ringworthy.plans import history
-from ringworthy.plans.refresh import RollingFeatures
+from ringworthy.stores.features import RollingFeatures
+from ringworthy.stores.history import DatedSegments, StandingList
 from tests.helpers import ago, assert_matches_statement, assert_same_rows, data_files, rows_of
 
 DATES = month_ends(DEFAULTS.as_of, 12)
 
 
-def test_a_backfill_builds_only_unfinished_dates_unless_told_to(spark, warehouse, awkward_dir):
-    bank = Bank(spark, awkward_dir)
-    assert history.backfill(warehouse, bank, DATES[:5]) == DATES[:5]
-    assert history.backfill(warehouse, bank, DATES) == DATES[5:]
+def test_a_backfill_builds_only_unfinished_dates_and_a_rerun_only_its_own(
+    spark, warehouse, awkward_dir
+):
+    inputs = Bank(spark, awkward_dir).open("customers", "transactions")
+    dated = DatedSegments(warehouse, DEFAULTS)
+    dated.build(*inputs, DATES[:5])
     before = data_files(warehouse.folder.root)
-    assert history.backfill(warehouse, bank, [DATES[3]], rebuild=True) == [DATES[3]]
+    dated.build(*inputs, [DATES[3]])
     changed = before.items() ^ data_files(warehouse.folder.root).items()
     assert changed and all(f"as_of_date={DATES[3]}" in file for file, _ in changed)
 
+    unreadable = inputs[0].withColumn("joined_date", F.raise_error("lost").cast("date"))
+    with pytest.raises(PySparkException):
+        dated.build(unreadable, inputs[1], DATES[4:7])
+    assert dated.unfinished(DATES) == DATES[4:]
+    first_date = data_files(warehouse.path(f"segment_backfill/as_of_date={DATES[0]}"))
     stored = history.segment_backfill(spark, awkward_dir, warehouse.folder.root)
     assert_matches_statement(stored, "segment_backfill", awkward_dir)
-    stricter = Bank(spark, awkward_dir, replace(DEFAULTS, thresholds=Thresholds(dormant_days=9)))
-    assert history.backfill(warehouse, stricter, DATES[:2]) == DATES[:2]
+    assert data_files(warehouse.path(f"segment_backfill/as_of_date={DATES[0]}")) == first_date
+
+    stricter = replace(DEFAULTS, thresholds=Thresholds(dormant_days=9))
+    assert dated.unfinished(DATES) == []
+    assert DatedSegments(warehouse, stricter).unfinished(DATES) == DATES
 
 
 def test_merging_a_month_again_changes_nothing_and_skipping_one_fails(spark, awkward_dir, tmp_path):
@@ -50,7 +61,7 @@ def test_the_stored_list_becomes_the_new_list_and_stays_so(spark, warehouse, awk
     assert first.select("list_change").distinct().count() == 5
     second = history.target_list_upsert(spark, awkward_dir, warehouse.folder.root)
     assert rows_of(second.select("list_change").distinct()) == [("unchanged",)]
-    stored = as_doubles(history.list_table(warehouse).read())
+    stored = as_doubles(StandingList(warehouse).read())
     assert_matches_statement(stored, "target_list", awkward_dir)
 
 

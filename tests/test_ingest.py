@@ -15,6 +15,8 @@ from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import feed
 from ringworthy.plans import ingest
 from ringworthy.sources.warehouse import MissingTableError
+from ringworthy.stores.accounts import AccountBook
+from ringworthy.stores.ledger import MonthlyLedger
 from tests.helpers import (
     ago,
     assert_matches_statement,
@@ -114,12 +116,12 @@ def small_ledger(spark, warehouse, tmp_path):
             txn_feed=[message(1, payload(txn_date=str(ago(1))))],
         ),
     )
-    ledger = ingest.MonthlyLedger(warehouse)
+    ledger = MonthlyLedger(warehouse)
     ledger.start_from(bank.transactions)
     return ledger, ingest.store_feed(warehouse, bank.feed)[0]
 
 
-def months_of(ledger: ingest.MonthlyLedger) -> list[tuple]:
+def months_of(ledger: MonthlyLedger) -> list[tuple]:
     return sorted(rows_of(ledger.read().select("txn_id", "txn_month", "origin")))
 
 
@@ -153,12 +155,12 @@ def test_an_upsert_cut_off_between_months_is_finished_by_the_next(
         ledger.upsert(messages)
     with pytest.raises(MissingTableError):
         ledger.read()
-    ingest.MonthlyLedger(warehouse).upsert(messages)
+    MonthlyLedger(warehouse).upsert(messages)
     assert months_of(ledger) == MERGED
 
 
 def test_the_ledger_does_not_depend_on_how_the_feed_is_batched(spark, warehouse, awkward_dir):
-    bank, ledger = Bank(spark, awkward_dir), ingest.MonthlyLedger(warehouse)
+    bank, ledger = Bank(spark, awkward_dir), MonthlyLedger(warehouse)
     ledger.start_from(bank.transactions)
     messages, _ = ingest.store_feed(warehouse, bank.feed)
     for batch in ("message_id > 150", "message_id < 80", "message_id > 60"):
@@ -169,9 +171,9 @@ def test_the_ledger_does_not_depend_on_how_the_feed_is_batched(spark, warehouse,
 
 def test_account_changes_may_come_newest_first_and_twice(spark, warehouse, awkward_dir):
     bank = Bank(spark, awkward_dir)
-    ingest.AccountBook(warehouse).start_from(bank.accounts)
+    AccountBook(warehouse).start_from(bank.accounts)
     for batch in ("hour(changed_at) > 12", "hour(changed_at) <= 12", "change_id < 200"):
-        book = ingest.AccountBook(warehouse)
+        book = AccountBook(warehouse)
         book.merge(book.next_batch(), bank.account_changes.where(batch))
     assert_matches_statement(as_doubles(book.read()), "account_changes_merge", awkward_dir)
     unknown = bank.account_changes.where("change_type = 'UPDATE'").select("change_id").distinct()

@@ -13,7 +13,7 @@ import pytest
 from ringworthy import Bank, Reason, Settings, Targeting
 from ringworthy.models import inflow, learned_rules, outcomes, profiles
 from ringworthy.models.additive import Regression
-from ringworthy.session import side_by_side
+from ringworthy.runtime.session import side_by_side
 from ringworthy.statements import statement
 from tests.awkward_bank import awkward_tables
 from tests.helpers import frame_of, rows_of, sql_frame, write_bank

@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ringworthy import DEFAULTS, Settings, Thresholds, cli
+from ringworthy.functions.exact import as_doubles
 from ringworthy.plans import outreach
 from ringworthy.sources.extracts import SchemaError
 from ringworthy.sources.warehouse import MissingTableError
@@ -34,7 +35,7 @@ def built(actions: dict[str, str]) -> set[str]:
 
 
 def assert_stored(warehouse, table: str, statement: str, data_dir: str) -> None:
-    assert_matches_statement(outreach.as_doubles(warehouse.read(table)), statement, data_dir)
+    assert_matches_statement(as_doubles(warehouse.read(table)), statement, data_dir)
 
 
 def test_a_run_stores_inputs_reports_settings_and_views(spark, warehouse, awkward_dir):
@@ -43,7 +44,7 @@ def test_a_run_stores_inputs_reports_settings_and_views(spark, warehouse, awkwar
     for report, statement in REPORTS.items():
         assert_stored(warehouse, f"reports/{report}", statement, awkward_dir)
     for view in ("contactable", "candidate_reasons"):
-        assert_matches_statement(outreach.as_doubles(spark.table(view)), view, awkward_dir)
+        assert_matches_statement(as_doubles(spark.table(view)), view, awkward_dir)
     extract = spark.read.parquet(f"{awkward_dir}/bank_transactions.parquet")
     assert extract.exceptAll(warehouse.read("transactions")).isEmpty()
     assert Settings.from_dict(warehouse.recall("settings")) == DEFAULTS

@@ -9,10 +9,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ringworthy.sources import scratch
-from ringworthy.sources.batch_log import BatchLog
-from ringworthy.sources.keyed_table import KeyedTable
+from ringworthy.runtime import scratch
 from ringworthy.sources.warehouse import MissingTableError
+from ringworthy.stores.batch_log import BatchLog
+from ringworthy.stores.keyed_table import KeyedTable
 from tests.helpers import data_files, rows_of
 
 

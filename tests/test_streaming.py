@@ -12,8 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from ringworthy import Bank
 from ringworthy.functions.exact import as_doubles
-from ringworthy.sources.batch_log import BatchLog
 from ringworthy.statements import statement
+from ringworthy.stores.batch_log import BatchLog
 from ringworthy.streaming import ledger
 from ringworthy.streaming.calls import CallResponses
 from ringworthy.streaming.feed import FeedUpsert
