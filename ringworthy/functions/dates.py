@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 POSTING_GRACE_DAYS = 3
 
 
+def moment(value: datetime) -> Column:
+    """A literal on the bank's own clock; ``lit`` would pass it through two time zones."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Days from ``start`` to ``end``; negative if ``end`` comes first."""
     return F.datediff(end, start).cast("long")

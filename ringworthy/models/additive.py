@@ -22,6 +22,7 @@ from ringworthy.functions.literals import constant, looked_up
 from ringworthy.models.encoding import VECTOR, Encoding, Inputs
 from ringworthy.operators.bounded import collect_at_most
 from ringworthy.runtime.scratch import cached
+from ringworthy.runtime.session import shuffle_partitions
 from ringworthy.sources.warehouse import MissingTableError, Warehouse
 
 TEST_SHARE = 0.2
@@ -40,7 +41,7 @@ def in_test_set(seed: int) -> Column:
 def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
     """``count`` rows laid out by ``key`` alone, so that a fit does not depend on their arrival."""
     tasks = max(1, math.ceil(count / _ROWS_PER_TRAINING_TASK))
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = shuffle_partitions(rows.sparkSession)
     return rows.repartition(min(tasks, most), key).sortWithinPartitions(key)
 
 

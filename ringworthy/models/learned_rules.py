@@ -35,7 +35,9 @@ class Search:
     """How many rules of what length are sought, and how much of the training set each must cover.
 
     A rule's merit is its gain in precision over the base rate, times its size to the power of
-    ``size_weight``: the lower that is, the smaller and purer the rules.
+    ``size_weight``: the lower that is, the smaller and purer the rules. Hundreds of conditions are
+    tried at each step, so one is taken only if it sets its customers apart from the others by
+    ``min_z`` standard errors; the very first is taken in any case.
     """
 
     rules: int = 3
@@ -43,6 +45,7 @@ class Search:
     min_share: float = 0.02
     min_customers: int = 20
     size_weight: float = 0.3
+    min_z: float = 3.5
 
 
 def candidate_bounds(training: DataFrame) -> dict[str, list[float]]:
@@ -64,8 +67,8 @@ def _with_bins(training: DataFrame, bounds: Mapping[str, Sequence[float]]) -> Da
 
 def _refinements(
     covered: DataFrame, profile: str, bounds: Mapping[str, Sequence[float]]
-) -> Iterator[tuple[str, int, int]]:
-    """Every further condition, with the customers and the hits that it would leave."""
+) -> Iterator[tuple[str, int, float, float]]:
+    """Every further condition, with the customers it leaves, their precision and its z-score."""
     counted = (
         covered.select(LABEL, F.posexplode("bins").alias("at", "bin"))
         .where(F.isnotnull("bin"))
@@ -76,10 +79,15 @@ def _refinements(
     for at, bin_no, *tally in collect_at_most(counted, counts.size, "feature bins"):
         counts[at, bin_no] = tally
     for (name, values), running in zip(bounds.items(), counts.cumsum(axis=1)):
+        size, all_hits = running[-1]
         for bound, below in zip(values, running):
             written = np.format_float_positional(bound, trim="-")
-            yield f"{name} < {written}", *below
-            yield f"{name} >= {written}", *(running[-1] - below)
+            for comparison, (customers, hits) in (("<", below), (">=", running[-1] - below)):
+                if 0 < customers < size and 0 < all_hits < size:
+                    rate = all_hits / size
+                    error = math.sqrt(rate * (1 - rate) * (1 / customers - 1 / size))
+                    precision, condition = hits / customers, f"{name} {comparison} {written}"
+                    yield condition, customers, precision, (precision - rate) / error
 
 
 def _rules_for(
@@ -91,10 +99,11 @@ def _rules_for(
     while len(rules) < search.rules:
         conditions, merit, covered = [], 0.0, binned
         while len(conditions) < search.conditions:
+            min_z = search.min_z if rules or conditions else 0
             options = [
-                (customers**search.size_weight * (hits / customers - all_hits / size), condition)
-                for condition, customers, hits in _refinements(covered, profile, bounds)
-                if customers >= smallest
+                (customers**search.size_weight * (precision - all_hits / size), condition)
+                for condition, customers, precision, z in _refinements(covered, profile, bounds)
+                if customers >= smallest and z >= min_z
             ]
             if not options or max(options)[0] <= merit:
                 break
@@ -161,6 +170,7 @@ def rule_scores(
         .withColumn("best_reason", F.col("rival.rule"))
         .withColumn("best_reason_precision", F.col("rival.test_precision"))
         .drop("rival")
+        .orderBy("profile", "rule_no")
     )
 
 

@@ -231,7 +231,10 @@ def dormancy_spells(transactions: DataFrame, settings: Settings = DEFAULTS) -> D
 
 
 def reactivation_curve(spells: DataFrame) -> DataFrame:
-    """The Kaplan-Meier estimate of the chance that a dormancy spell outlasts each length."""
+    """The Kaplan-Meier estimate of the chance that a dormancy spell outlasts each length.
+
+    The windows run over one row for each length in days, which the calendar bounds.
+    """
     returned, censored = F.col("returned"), F.col("censored")
     at_least_as_long = Window.orderBy(F.desc("days_dormant"))
     staying = F.product(1 - returned / F.col("at_risk")).over(Window.orderBy("days_dormant"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -9,9 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 1_000_000
-_SAMPLES_PER_TASK = 100
+from ringworthy.runtime.session import shuffle_partitions
+
+SAMPLED_SHARE = 0.001
 _SALTED_KEYS = 128
+# A key is cut into pieces of at most a quarter of an even partition, but not smaller than the
+# sample can vouch for.
+_PIECES_PER_PARTITION = 4
+_MIN_SAMPLES_PER_PIECE = 10
 
 
 def with_copies(rows: DataFrame) -> DataFrame:
@@ -38,25 +44,18 @@ def join_on_values(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
-def hot_keys(
-    rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK
-) -> dict[int, int]:
-    """The hashes of the keys too large for one task, each with the tasks that it needs.
+def hot_keys(rows: DataFrame, key: Sequence[str], share: float = SAMPLED_SHARE) -> dict[int, int]:
+    """The hashes of the keys that would overfill a partition, each with the pieces it needs.
 
-    Sizes are estimated from a thin sample. They steer how ``lookup`` spreads its work, never what
-    it returns; any skew beyond the largest keys is left to adaptive execution.
+    Sizes are estimated from a ``share`` of the rows. They steer how ``lookup`` spreads its work,
+    never what it returns; any skew beyond the largest keys is left to adaptive execution.
     """
-    fraction = min(1.0, _SAMPLES_PER_TASK / rows_per_task)
-    largest = (
-        rows.select(*key)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*key).alias("key_hash"))
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_task)).alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .take(_SALTED_KEYS)
-    )
-    return {row.key_hash: row.tasks for row in largest}
+    sample = rows.select(*key).sample(fraction=share, seed=0)
+    counted = sample.rollup(F.xxhash64(*key)).count()
+    sizes = dict(counted.orderBy(F.desc("count")).take(1 + _SALTED_KEYS))
+    pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
+    piece = max(sizes.pop(None, 0) / pieces, _MIN_SAMPLES_PER_PIECE)
+    return {key_hash: math.ceil(size / piece) for key_hash, size in sizes.items() if size > piece}
 
 
 def lookup(
@@ -69,8 +68,8 @@ def lookup(
     """
     if not hot:
         return join_on_values(rows, table, key, "left")
-    tasks_by_hash = F.create_map(*(F.lit(n).cast("long") for item in hot.items() for n in item))
-    tasks = F.coalesce(F.try_element_at(tasks_by_hash, F.xxhash64(*key)), F.lit(1))
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), tasks))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    by_hash = F.create_map(*(F.lit(n).cast("long") for item in hot.items() for n in item))
+    pieces = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*key)), F.lit(1))
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), pieces))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return join_on_values(spread, repeated, [*key, "_salt"], "left").drop("_salt")

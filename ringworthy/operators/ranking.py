@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ringworthy.operators.keys import join_on_values
 from ringworthy.runtime.scratch import materialize
+from ringworthy.runtime.session import shuffle_partitions
 
 # Up to this many rows, a top-k is merged from the best rows of each partition.
 TOP_K_MERGE_LIMIT = 10_000
@@ -33,6 +34,16 @@ def _in_all_slices(subtotal: str, by: Sequence[str]) -> Column:
     return F.sum(subtotal).over(Window.partitionBy(*by))
 
 
+def _with_summaries(sliced: DataFrame, summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join each slice's summaries to its rows without, if at all possible, moving the rows.
+
+    With no groups there is one summary for each shuffle partition. With groups, the summaries are
+    stored, so that Spark can broadcast them if they are small and shuffle if they are not.
+    """
+    sized = materialize(summaries) if by else F.broadcast(summaries)
+    return join_on_values(sliced, sized, [_SLICE, *by], "left")
+
+
 def row_numbers(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -55,7 +66,7 @@ def row_numbers(
         (_in_earlier_slices("_rows", by) - F.col("_first") + 1).alias("_shift"),
         _in_all_slices("_rows", by).alias("_size"),
     )
-    return join_on_values(sliced, shifts, [_SLICE, *by], "left").select(
+    return _with_summaries(sliced, shifts, by).select(
         *rows.columns,
         (F.col(_POSITION) + F.col("_shift")).alias(name),
         *([F.col("_size").alias(size)] if size else []),
@@ -84,7 +95,11 @@ def running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return join_on_values(sliced, carried, [_SLICE, *by], "left").select(
+    # Hashing the slice numbers would put several slices in some tasks and none in others.
+    slice_by_slice = _with_summaries(sliced, carried, by).repartitionById(
+        shuffle_partitions(rows.sparkSession), _SLICE
+    )
+    return slice_by_slice.select(
         *rows.columns,
         *(
             (F.sum(name).over(in_slice) + F.col(f"{name}_carried")).alias(f"{name}_so_far")

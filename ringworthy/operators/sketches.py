@@ -112,12 +112,15 @@ def feature_quantiles(
     )
 
 
-def heavy_customers(transactions: DataFrame, one_in: int = 500) -> DataFrame:
+def heavy_customers(
+    transactions: DataFrame, one_in: int = 500, broadcast_limit: int = 200_000
+) -> DataFrame:
     """The customers with at least one in ``one_in`` of a channel's rows, with exact counts.
 
     A first scan counts rows in a few thousand hash buckets for each channel. A heavy customer's
     bucket is heavy too, so the second scan counts by customer only within the heavy buckets, of
-    which a channel has at most ``one_in``.
+    which a channel has at most ``one_in``. If there are so many channels that these buckets exceed
+    ``broadcast_limit``, all customers are counted first and only the counts are joined.
     """
     bucket = F.pmod(F.xxhash64("customer_id"), F.lit(one_in * _COUNTERS_PER_HEAVY_CUSTOMER))
     rows = transactions.where(F.col("customer_id").isNotNull()).select(
@@ -131,9 +134,10 @@ def heavy_customers(transactions: DataFrame, one_in: int = 500) -> DataFrame:
         .where(is_heavy)
         .drop("txn_estimate")
     )
-    return (
-        join_on_values(rows, heavy_buckets, ["channel", "bucket"], "inner")
-        .groupBy("channel", "customer_id", "channel_rows")
-        .agg(F.count("*").alias("txn_estimate"))
-        .where(is_heavy)
-    )
+    key, count = ["channel", "bucket"], F.count("*").alias("txn_estimate")
+    if heavy_buckets.count() <= broadcast_limit:
+        candidates = join_on_values(rows, F.broadcast(heavy_buckets), key, "inner")
+        counted = candidates.groupBy("channel", "customer_id", "channel_rows").agg(count)
+    else:
+        counted = join_on_values(rows.groupBy(rows.columns).agg(count), heavy_buckets, key, "inner")
+    return counted.where(is_heavy).select("channel", "customer_id", "channel_rows", "txn_estimate")

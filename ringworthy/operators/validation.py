@@ -1,6 +1,7 @@
 """Whether segments, reasons and scores find what they claim to.
 
 These hold the rules against the label that no rule may read, or against what customers did next.
+A window without a customer in its key runs over counts by label or decile, never over customers.
 """
 
 from __future__ import annotations

@@ -6,10 +6,13 @@ ledger columns that only they would read.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
-from ringworthy.functions.dates import month_end, posted_on
+from ringworthy.functions.dates import moment, month_end
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features
 from ringworthy.settings import DEFAULTS, Settings
@@ -69,17 +72,27 @@ def trend_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def features_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Build features for the last month-end, then roll them to the as-of date in two loads."""
-    bank = Bank(spark, data_dir, settings)
+    """Roll the stored features to the as-of date, from the rows posted since their last load.
+
+    The table passes through the last month-end and the middle of the time since, unless it is
+    beyond them already. Its very first load takes all earlier history.
+    """
+    bank, rolling = Bank(spark, data_dir), RollingFeatures(Warehouse(spark, output_dir))
+    customers, accounts, transactions = bank.main_extracts.values()
+    posted_at = F.col("posted_at")
+
+    def load(as_of: date, until: datetime) -> None:
+        rows = transactions
+        if applied := rolling.loads():
+            since = datetime.fromisoformat(applied[-1]["posted_until"])
+            rows, until = rows.where(posted_at > moment(since)), max(until, since)
+        name, rows = f"{as_of} with rows until {until}", rows.where(posted_at <= moment(until))
+        rolling.apply(name, rows, customers, accounts, settings.on(as_of), posted_until=str(until))
+
     start = month_end(settings.as_of, -1)
-    halfway = start + (settings.as_of - start) // 2
-    loads = {
-        f"posted through {start}": (start, posted_on() <= start),
-        f"posted {start} to {halfway}": (halfway, (posted_on() > start) & (posted_on() <= halfway)),
-        f"posted after {halfway}": (settings.as_of, posted_on() > halfway),
-    }
-    rolling = RollingFeatures(Warehouse(spark, output_dir), f"rolling_features/{settings.as_of}")
-    for name, (as_of, in_load) in loads.items():
-        rows = bank.transactions.where(in_load)
-        rolling.apply(name, rows, bank.customers, bank.accounts, settings.on(as_of))
+    for day in (start, start + (settings.as_of - start) // 2):
+        if all(date.fromisoformat(applied["as_of"]) < day for applied in rolling.loads()):
+            load(day, datetime.combine(day, time.max))
+    (last_posted,) = transactions.agg(F.max(posted_at).cast("string")).first()
+    load(settings.as_of, datetime.fromisoformat(last_posted or str(start)))
     return as_doubles(rolling.read())

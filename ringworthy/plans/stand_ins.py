@@ -67,18 +67,25 @@ def sequential_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(row_numbers(rows, order, "seq_no").select("seq_no", *shown))
 
 
-def stand_in_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+def write_stand_ins(
+    warehouse: Warehouse, customer_ids: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write stand-in extracts for the bank's customers to ``stand_ins/``, and count their rows."""
-    customers = stand_ins.stand_in_customers(Bank(spark, data_dir).customers, settings.seed)
+    """Write the three main extracts for these ids to ``stand_ins/``, and count their rows."""
+    customers = stand_ins.stand_in_customers(customer_ids, settings.seed)
     accounts = stand_ins.stand_in_accounts(customers, settings.seed)
     drawn = [
         (schemas.CUSTOMERS, customers),
         (schemas.ACCOUNTS, accounts),
         (schemas.TRANSACTIONS, stand_ins.stand_in_transactions(accounts, settings)),
     ]
-    stored = Warehouse(spark, output_dir).write_all(
+    stored = warehouse.write_all(
         {f"stand_ins/{extract.name}.parquet": rows.to(extract.schema) for extract, rows in drawn}
     )
     return reports.table_counts({extract.name: rows for (extract, _), rows in zip(drawn, stored)})
+
+
+def stand_in_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write a shareable copy of the main extracts in which only the customer ids are real."""
+    return write_stand_ins(Warehouse(spark, output_dir), Bank(spark, data_dir).customers, settings)

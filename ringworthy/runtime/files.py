@@ -41,6 +41,13 @@ class Folder:
         entries = self._system.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def any_child(self, name: str) -> str | None:
+        """One entry of a folder, as a name in this one, without listing the rest; else None."""
+        if not self.exists(name):
+            return None
+        entries = self._system.listStatusIterator(self._path(name))
+        return f"{name}/{entries.next().getPath().getName()}" if entries.hasNext() else None
+
     def move(self, name: str, new_name: str) -> None:
         if not self._system.rename(self._path(name), self._path(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.root}")

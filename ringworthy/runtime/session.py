@@ -27,6 +27,10 @@ def start(local_cores: int | None = None, options: Mapping[str, str] | None = No
     return builder.config(map=dict(options or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, so that one's stragglers leave no executor idle.
 

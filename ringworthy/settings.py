@@ -86,6 +86,7 @@ class Targeting:
     reasons: tuple[Reason, ...] = STANDARD_REASONS
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "reasons", tuple(self.reasons))
         if not 0 <= self.value_weight_pct <= 100 or self.value_cap <= 0:
             raise ValueError("value_weight_pct must lie in 0 to 100 and value_cap be positive")
         if not self.reasons or len({r.code for r in self.reasons}) < len(self.reasons):

@@ -57,11 +57,11 @@ class Warehouse:
     ) -> None:
         """Make ``rows`` the whole content of the partitions ``values``; leave the others alone."""
         folders = [f"{name}/{partition_by}={value}" for value in values]
-        earlier_files = {folder: self.folder.children(folder) for folder in folders}
+        earlier_files = {folder: self.folder.any_child(folder) for folder in folders}
         self._save(name, rows, [partition_by], "dynamic")
-        for folder, files in earlier_files.items():
+        for folder, file in earlier_files.items():
             # Spark passes over a partition that gets no new rows, but it must lose its old ones.
-            if files and self.folder.children(folder) == files:
+            if file and self.folder.exists(file):
                 rows.drop(partition_by).limit(0).write.mode("overwrite").parquet(self.path(folder))
 
     def _save(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> None:

@@ -35,7 +35,7 @@ class RollingFeatures:
         return f"{self._name}/{load_no:06d}/{table}"
 
     def loads(self) -> list[dict]:
-        """The name, as-of date and window lengths of each applied load, in order."""
+        """The name, as-of date, window lengths and details of each applied load, in order."""
         records: list[dict] = []
         while record := self._warehouse.recall(self._table(len(records), "load")):
             records.append(record)
@@ -54,6 +54,7 @@ class RollingFeatures:
         customers: DataFrame,
         accounts: DataFrame,
         settings: Settings,
+        **details: str,
     ) -> None:
         """Add the ledger rows of a load and move to ``settings.as_of``, unless it was applied."""
         applied, windows = self.loads(), [settings.window_days, settings.net_flow_days]
@@ -79,7 +80,7 @@ class RollingFeatures:
         spark = self._warehouse.spark
         side_by_side(spark, store_features, lambda: store("days", _young_days(new_rows, settings)))
         record = {"name": name, "as_of": settings.as_of.isoformat(), "windows": windows}
-        self._warehouse.remember(self._table(load_no, "load"), record)
+        self._warehouse.remember(self._table(load_no, "load"), details | record)
 
     def _days(self, loads: int) -> DataFrame:
         tables = [self._table(load_no, "days") for load_no in range(loads)]

@@ -65,6 +65,9 @@ class StreamJob:
 
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start, or carry on from the checkpoint. ``trigger`` is as in ``DataStreamWriter``."""
+        if self.warehouse.recall("settings") not in (None, self.settings.to_dict()):
+            raise ValueError(f"the state of {self.name} was built under other settings")
+        self.warehouse.remember("settings", self.settings.to_dict())
         writer = (
             self.changes(*streams)
             .writeStream.outputMode("update")

@@ -52,10 +52,6 @@ def write_bank(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def read_bank(data_dir: str) -> dict[str, list[dict]]:
-    return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in EXTRACTS}
-
-
 def sql_rows(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a folder of extracts."""
     connection = duckdb.connect()

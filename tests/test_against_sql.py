@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
 from ringworthy import catalog
-from ringworthy.runtime.session import side_by_side
 from ringworthy.statements import statement
 from tests.helpers import assert_same_rows, rows_of, sql_rows
 
@@ -45,30 +46,48 @@ UNSTATED = {
 PAIRING_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - UNSTATED))
-def test_job_matches_its_statement(name, spark, sample_dir, awkward_dir, empty_dir):
-    def compare(data_dir: str) -> int:
+class Run(NamedTuple):
+    data_dir: str
+    types: dict[str, str]
+    rows: list[tuple]
+    plan: str
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[str, list[Future]]]:
+    """Each selected job on each bank. Jobs this small leave most cores idle, so they overlap."""
+
+    def run(name: str, data_dir: str) -> Run:
         result = JOBS[name](spark, data_dir)
-        columns, expected = sql_rows(data_dir, statement(STATED_AS.get(name, name)))
-        assert result.columns == columns
-        assert_same_rows(rows_of(result), expected)
         plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not any(join in plan for join in PAIRING_JOINS)
-        return len(expected)
+        return Run(data_dir, dict(result.dtypes), rows_of(result), plan)
 
-    folders = (sample_dir, awkward_dir, empty_dir)
-    on_sample, on_awkward, _ = side_by_side(spark, *(partial(compare, f) for f in folders))
-    assert on_sample > 0 and on_awkward > 0
+    def folders(name: str) -> list[str]:
+        return [empty_dir, awkward_dir] + ([] if name in UNSTATED else [sample_dir])
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        name: [pool.submit(run, name, folder) for folder in folders(name)]
+        for name in (item.callspec.params["name"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", sorted(UNSTATED))
-def test_other_jobs_keep_their_columns_on_empty_extracts(name, spark, awkward_dir, empty_dir):
-    def run(data_dir: str) -> tuple[list, int]:
-        result = JOBS[name](spark, data_dir)
-        return result.dtypes, len(rows_of(result))
 
-    (types, count), (empty_types, _) = side_by_side(
-        spark, partial(run, awkward_dir), partial(run, empty_dir)
-    )
-    assert count > 0
-    assert empty_types == types
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - UNSTATED))
+def test_job_matches_its_statement(name, runs):
+    on_empty, on_awkward, on_sample = (future.result() for future in runs[name])
+    assert on_awkward.rows and on_sample.rows
+    for run in (on_empty, on_awkward, on_sample):
+        columns, expected = sql_rows(run.data_dir, statement(STATED_AS.get(name, name)))
+        assert list(run.types) == columns
+        assert_same_rows(run.rows, expected)
+        assert not any(join in run.plan for join in PAIRING_JOINS)
+
+
+@pytest.mark.parametrize("name", sorted(UNSTATED))
+def test_other_jobs_keep_their_columns_on_empty_extracts(name, runs):
+    on_empty, on_awkward = (future.result() for future in runs[name])
+    assert on_awkward.rows
+    assert on_empty.types == on_awkward.types
+    assert not any(join in on_awkward.plan for join in PAIRING_JOINS)

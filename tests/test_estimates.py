@@ -8,9 +8,10 @@ import pytest
 
 from ringworthy import Bank
 from ringworthy.operators import validation
+from ringworthy.operators.sketches import heavy_customers
 from ringworthy.plans import sketches
 from ringworthy.statements import statement
-from tests.helpers import frame_of, rows_of, sql_frame
+from tests.helpers import assert_matches_statement, frame_of, rows_of, sql_frame
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
@@ -69,6 +70,11 @@ def test_feature_quantiles_are_off_by_little_in_rank(spark, data_dir):
     assert_quantiles(rows_of(sketches.approx_feature_quantiles(spark, data_dir)), values)
 
 
+def test_heavy_customers_are_the_same_without_a_broadcast(spark, awkward_dir):
+    heavy = heavy_customers(Bank(spark, awkward_dir).transactions, broadcast_limit=0)
+    assert_matches_statement(heavy, "heavy_customers", awkward_dir)
+
+
 def test_lift_intervals_agree_with_resampling_the_customers(spark, large_dir):
     segments = Bank(spark, large_dir).segments
     intervals = frame_of(validation.reason_lift_intervals(segments))

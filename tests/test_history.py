@@ -14,9 +14,18 @@ from ringworthy.functions.dates import month_ends
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features
 from ringworthy.plans import history
+from ringworthy.plans.features import features_incremental_refresh
 from ringworthy.stores.features import RollingFeatures
 from ringworthy.stores.history import DatedSegments, StandingList
-from tests.helpers import ago, assert_matches_statement, assert_same_rows, data_files, rows_of
+from tests.awkward_bank import awkward_tables
+from tests.helpers import (
+    ago,
+    assert_matches_statement,
+    assert_same_rows,
+    data_files,
+    rows_of,
+    write_bank,
+)
 
 DATES = month_ends(DEFAULTS.as_of, 12)
 
@@ -77,6 +86,18 @@ def test_rolled_features_equal_a_rebuild_after_every_load(spark, warehouse, awkw
         assert_same_rows(rows_of(rolling.read()), rows_of(rebuilt))
 
 
+def test_the_refresh_job_carries_on_from_last_month(spark, warehouse, awkward_dir, tmp_path):
+    tables, july = awkward_tables(), date(2026, 7, 31)
+    booked = [row for row in tables["bank_transactions"] if row["posted_at"].date() <= july]
+    july_dir = write_bank(tmp_path / "july", **tables | {"bank_transactions": booked})
+    features_incremental_refresh(spark, july_dir, warehouse.folder.root, DEFAULTS.on(july))
+    for _ in range(2):
+        rolled = features_incremental_refresh(spark, awkward_dir, warehouse.folder.root)
+    assert_matches_statement(rolled, "customer_features", awkward_dir)
+    dates = [load["as_of"][5:] for load in RollingFeatures(warehouse).loads()]
+    assert dates == ["06-30", "07-15", "07-31", "08-31", "09-15", "09-30"]
+
+
 def test_a_load_counts_once_and_only_when_it_finishes(spark, warehouse, awkward_dir):
     bank, rolling = Bank(spark, awkward_dir), RollingFeatures(warehouse)
     early, late = (bank.transactions.where(half) for half in ("txn_id < 900", "txn_id >= 900"))

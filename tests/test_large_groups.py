@@ -34,8 +34,7 @@ def test_row_numbers(skewed, by):
 
 def test_a_hot_group_is_numbered_by_several_tasks(skewed):
     numbered = ranking.row_numbers(skewed, ["value", "id"], "number", ["group"])
-    slices = skewed.sparkSession.read.parquet(*numbered.inputFiles())
-    assert slices.where("group = 'hot'").select("_slice").distinct().count() > 1
+    assert numbered.where("group = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
 
 
 @pytest.mark.parametrize("by", [[], ["group"]])
@@ -57,8 +56,8 @@ def test_first_rows_on_either_side_of_the_size_check(skewed, merge_limit):
 
 def test_lookup_salts_hot_and_null_keys_without_changing_the_result(skewed):
     table = skewed.groupBy("group").agg(F.min("id").alias("first")).where("first % 7 != 1")
-    hot = keys.hot_keys(skewed, ["group"], rows_per_task=400)
-    assert len(hot) == 2 and 6 <= max(hot.values()) <= 10
+    hot = keys.hot_keys(skewed, ["group"], share=1.0)
+    assert sorted(hot.values()) == [2, 6]
     assert keys.hot_keys(skewed, ["group"]) == {}
     first = dict(rows_of(table))
     expected = [(*row, first.get(row[1])) for row in rows_of(skewed)]

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ringworthy import Bank
+from ringworthy import DEFAULTS, Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.statements import statement
 from ringworthy.stores.batch_log import BatchLog
@@ -152,6 +152,13 @@ def test_responses_are_exact_to_the_microsecond_whichever_side_comes_first(
     assert stored == [(1, 1, called, 2, Decimal(110), called + tick)]
 
 
+def test_a_job_does_not_carry_on_under_other_settings(warehouse, tmp_path):
+    inboxes = Inboxes(tmp_path, LEDGER)
+    inboxes.drain(ledger.CustomerActivity(warehouse))
+    with pytest.raises(ValueError, match="other settings"):
+        inboxes.drain(ledger.CustomerActivity(warehouse, DEFAULTS.on(ago(1))))
+
+
 def test_a_replay_into_a_used_folder_is_refused(spark, awkward_dir, tmp_path):
     ledger.stream_customer_activity(spark, awkward_dir, str(tmp_path))
     with pytest.raises(FileExistsError):
