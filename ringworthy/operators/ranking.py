@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ringworthy.operators.keys import join_on_values
 from ringworthy.runtime.scratch import materialize
-from ringworthy.runtime.session import shuffle_partitions
 
 # Up to this many rows, a top-k is merged from the best rows of each partition.
 TOP_K_MERGE_LIMIT = 10_000
@@ -96,9 +95,8 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # Hashing the slice numbers would put several slices in some tasks and none in others.
-    slice_by_slice = _with_summaries(sliced, carried, by).repartitionById(
-        shuffle_partitions(rows.sparkSession), _SLICE
-    )
+    tasks = max(len(sliced.inputFiles()), 1)
+    slice_by_slice = _with_summaries(sliced, carried, by).repartitionById(tasks, _SLICE)
     return slice_by_slice.select(
         *rows.columns,
         *(

@@ -34,6 +34,10 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._path())
 
+    def size(self, name: str) -> int:
+        """The bytes in all files under a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
+
     def children(self, name: str = "") -> list[str]:
         """The names directly under a folder; none if it does not exist."""
         if not self.exists(name):

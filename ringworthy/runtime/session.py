@@ -16,6 +16,13 @@ _OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# State with an entry for every customer is kept on disk, and a batch uploads only its own changes.
+_STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(local_cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,6 +34,17 @@ def start(local_cores: int | None = None, options: Mapping[str, str] | None = No
     return builder.config(map=dict(options or {})).getOrCreate()
 
 
+def for_streams(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A copy of the session to read streams with, so that their options affect no other job."""
+    conf = spark.conf
+    own = {name: value for name, value in conf.getAll.items() if conf.isModifiable(name)}
+    sized = {"spark.sql.shuffle.partitions": partitions or shuffle_partitions(spark)}
+    copy = spark.newSession()
+    for name, value in (_STATE_OPTIONS | own | sized).items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

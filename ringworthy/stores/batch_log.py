@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringworthy.sources.warehouse import Warehouse
@@ -50,7 +49,7 @@ class BatchLog:
         if self.has(batch):
             return
         folder = self._folder(batch)
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed = rows.selectExpr(*self.schema.fieldNames()).to(self.schema)
         typed.write.mode("overwrite").parquet(self._warehouse.path(folder))
         self._warehouse.remember(f"{folder}/_receipt", details)
         self._receipts[batch] = details

@@ -65,11 +65,13 @@ class KeyedTable:
             changes = self._log.read(layers[1:])
             untouched = join_on_values(rows, changes.select(self.key), self.key, "left_anti")
             rows = untouched.unionByName(self._survivors(changes))
-        return rows.select(self.columns)
+        return rows.selectExpr(*self.columns)
 
     def matching(self, scope: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with some row of ``scope`` in all of its columns."""
-        return join_on_values(self.read(before), scope.distinct(), scope.columns, "left_semi")
+        """The rows that agree with some row of ``scope``, whose columns are part of the key."""
+        layers = self._layers(before)
+        rows = join_on_values(self._log.read(layers), scope.distinct(), scope.columns, "left_semi")
+        return (self._survivors(rows) if layers[1:] else rows).selectExpr(*self.columns)
 
     def upsert(self, version: int, rows: DataFrame, keep: Column | None = None) -> None:
         """Set the row of each key in ``rows``, or delete it where ``keep`` is false."""

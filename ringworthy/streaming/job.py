@@ -2,40 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources.warehouse import Warehouse
 from ringworthy.stores.keyed_table import KeyedTable
 
-# No row may be dropped for lateness, so there is no watermark and state grows with the number of
-# keys. It is therefore kept on disk, and each batch uploads only its own changes.
-_STATE_OPTIONS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_STARTING = Lock()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set for a moment those options that the session leaves unset."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
 
 class StreamJob:
     """Keeps the stored table ``name`` current from one or more streams.
@@ -43,6 +16,8 @@ class StreamJob:
     Micro-batch *n* writes version *n + 1* of each of the job's tables, and reads no later one.
     After a stop Spark offers the same batch again; versions that were finished are skipped and
     the rest are written, so nothing is lost or doubled. Version 0 is for a starting state.
+
+    No job uses a watermark, because no row may be dropped for being late.
     """
 
     name: str
@@ -74,8 +49,7 @@ class StreamJob:
             .option("checkpointLocation", self.warehouse.path("checkpoint"))
             .foreachBatch(self._on_batch)
         )
-        with _STARTING, _defaults(self.warehouse.spark, _STATE_OPTIONS):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringworthy.runtime.session import for_streams, shuffle_partitions
 from ringworthy.streaming.job import StreamJob
 
+_PARQUET_BYTES_PER_PARTITION = 2 * 2**20
+
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files that appear under ``path``, at any depth, as a stream.
@@ -21,31 +24,36 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType, **options: st
 def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed whole tables to a new job as streams, and return its stored table at the end.
 
-    This catches a job up on history, and rehearses what it must withstand. Rows are dealt out to
-    the deliveries in turn, so they arrive out of order and copies arrive apart. Before the last
-    delivery the job is stopped and started again from its checkpoint.
+    This shows what a job makes of history, under the worst that it must withstand. Rows are dealt
+    out to the deliveries in turn, so they arrive out of order and copies arrive apart. Before the
+    last delivery the job is stopped and started again from its checkpoint.
     """
-    warehouse = job.warehouse
-    if warehouse.folder.exists("checkpoint"):
-        raise FileExistsError(f"{warehouse.folder.root} has taken rows before; they would double")
-    turn = F.monotonically_increasing_id() % deliveries
-    streams = []
+    spark, folder, path = job.warehouse.spark, job.warehouse.folder, job.warehouse.path
+    if folder.exists("checkpoint"):
+        raise FileExistsError(f"{folder.root} has taken rows before; they would count twice")
     for source, table in enumerate(tables):
-        dealt = table.withColumn("delivery", turn).write.partitionBy("delivery")
-        dealt.parquet(warehouse.path(f"waiting/{source}"))
-        warehouse.folder.create(f"inbox/{source}")
-        streams.append(read_inbox(warehouse.spark, warehouse.path(f"inbox/{source}"), table.schema))
+        dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        dealt.write.partitionBy("delivery").parquet(path(f"waiting/{source}"))
+        folder.create(f"inbox/{source}")
+
+    # Adaptive execution cannot merge the partitions of a stream's state, so they are sized here.
+    needed = 1 + folder.size("waiting") // _PARQUET_BYTES_PER_PARTITION
+    reading = for_streams(spark, min(needed, shuffle_partitions(spark)))
+    streams = [
+        read_inbox(reading, path(f"inbox/{source}"), table.schema)
+        for source, table in enumerate(tables)
+    ]
 
     def deliver(delivery: int) -> None:
         for source in range(len(tables)):
             waiting = f"waiting/{source}/delivery={delivery}"
-            if warehouse.folder.exists(waiting):
-                warehouse.folder.move(waiting, f"inbox/{source}/{delivery}")
+            if folder.exists(waiting):
+                folder.move(waiting, f"inbox/{source}/{delivery}")
 
-    for session in (range(deliveries - 1), [deliveries - 1]):
+    for run in (range(deliveries - 1), [deliveries - 1]):
         query = job.start(*streams)
         try:
-            for delivery in session:
+            for delivery in run:
                 deliver(delivery)
                 query.processAllAvailable()
         finally:
