@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
@@ -38,6 +39,10 @@ def in_test_set(seed: int) -> Column:
     return uniform(seed, "test set", "customer_id") < TEST_SHARE
 
 
+def array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def in_fixed_order(rows: DataFrame, key: str, count: int) -> DataFrame:
     """``count`` rows laid out by ``key`` alone, so that a fit does not depend on their arrival."""
     tasks = max(1, math.ceil(count / _ROWS_PER_TRAINING_TASK))
@@ -78,7 +83,7 @@ class Regression:
         varies = F.max("label") > F.min("label")
         count, mean, has_spread = labelled.agg(F.count("*"), F.avg("label"), varies).first()
         encoding, fitted = Encoding.fit(labelled, inputs), None
-        if has_spread and (encoding.terms() or encoding.modifier):
+        if has_spread and (encoding.names or encoding.modifier):
             learner = GeneralizedLinearRegression(
                 family=family, regParam=_PENALTY_ROWS / count, tol=1e-3
             )
@@ -105,15 +110,15 @@ class Regression:
         scored = self.fitted.transform(self.encoding.with_vector(rows))
         return scored.select(*rows.columns, F.col("prediction").alias(name))
 
-    def effects(self) -> dict[str, Column]:
-        """What each input adds to the score, or to its log-odds, over ``Encoding.with_codes``."""
-        if not self.fitted:
-            return {}
-        weights = iter(self.fitted.coefficients.tolist())
-        return {
-            name: F.expr(" + ".join(f"{next(weights)}D * {term}" for term in terms))
-            for name, terms in self.encoding.terms().items()
-        }
+    def effects(self) -> Column:
+        """An array of what each of ``Encoding.names`` adds to the score, or to its log-odds."""
+        flat = iter(self.fitted.coefficients.tolist()) if self.fitted else repeat(0.0)
+        weights = [list(islice(flat, width)) for width in self.encoding.widths()]
+        return F.zip_with(
+            self.encoding.terms(),
+            constant(weights, "array<array<double>>"),
+            lambda terms, own: array_sum(F.zip_with(terms, own, lambda term, by: term * by)),
+        )
 
 
 @dataclass(frozen=True)
@@ -136,7 +141,7 @@ class Classifier:
         count = sum(size for _, size in sizes)
         shares = {label: size / count for label, size in sorted(sizes, key=lambda s: (-s[1], s[0]))}
         encoding, fitted = Encoding.fit(labelled, inputs), None
-        if len(shares) > 1 and encoding.terms():
+        if len(shares) > 1 and encoding.names:
             number = looked_up(F.col(target), {c: at for at, c in enumerate(shares)}, "double")
             learner = LogisticRegression(family="multinomial", regParam=5 / count, maxIter=30)
             with _training_set(labelled.withColumn("label", number), key, count, encoding) as held:

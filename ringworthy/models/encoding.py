@@ -1,15 +1,16 @@
 """Turning feature columns into the terms of an additive model.
 
-A model has about a hundred terms. They are put together as SQL text, which reaches Spark in one
-call, from column names and numbers only.
+A model has about a hundred terms. They are made by array functions over a constant description of
+the inputs; written out one by one, they would generate a method too large for the JVM to compile.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -29,13 +30,14 @@ _MOST_BINS = 2 * 44 * _BINS_PER_UNIT + 2
 _NAMED_LEVELS = 12
 
 
-def _array(items: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(items)})")
+def as_array(names: Iterable[str]) -> Column:
+    """Numeric or boolean columns as one array of doubles."""
+    return F.array(*(F.col(name).cast("double") for name in names)).cast("array<double>")
 
 
-def signed_log(name: str) -> str:
+def signed_log(value: Column) -> Column:
     """A scale on which long-tailed counts and amounts of either sign are about evenly spread."""
-    return f"sign(double({name})) * log1p(abs(double({name})))"
+    return F.signum(value) * F.log1p(F.abs(value))
 
 
 def from_signed_log(value: float) -> float:
@@ -65,8 +67,9 @@ def histograms(rows: DataFrame, names: Sequence[str]) -> dict[str, Histogram]:
 
     Counts in fixed bins, unlike quantile sketches, do not depend on how the rows are partitioned.
     """
-    bins = _array([f"int(rint({signed_log(name)} * {_BINS_PER_UNIT}))" for name in names])
-    counted = rows.select(F.posexplode(bins).alias("at", "bin")).groupBy("at", "bin").count()
+    values = rows.select(F.posexplode(as_array(names)).alias("at", "value"))
+    in_bin = F.rint(signed_log(F.col("value")) * _BINS_PER_UNIT).cast("int")
+    counted = values.groupBy("at", in_bin).count()
     by_name: dict[str, dict] = {name: {} for name in names}
     for at, bin_no, count in collect_at_most(counted, len(names) * _MOST_BINS, "histogram bins"):
         by_name[names[at]][bin_no] = count
@@ -81,33 +84,43 @@ def histograms(rows: DataFrame, names: Sequence[str]) -> dict[str, Histogram]:
 
 @dataclass(frozen=True)
 class Curve:
-    """A number as a line on the ``signed_log`` scale that may bend at each of ``knots``.
+    """A number as a line on the ``signed_log`` scale that takes a new slope at each of ``knots``.
 
-    It is flat outside the range seen in training, so no input can drive a score out of bounds.
+    It is flat below the first knot and above ``high``, the range seen in training, so no input can
+    drive a score out of bounds. A null counts as the median, plus a term of its own if nulls were
+    seen.
     """
 
-    low: float
+    knots: list[float]
     high: float
     median: float
     scale: float
-    knots: list[float]
     has_nulls: bool
 
     @classmethod
     def through(cls, values: Histogram, bends_at: Sequence[float]) -> Curve:
-        low, high, median, *knots = values.quantiles([0, 1, 0.5, *bends_at]).tolist()
-        inner = sorted(set(knots) - {low, high})
-        return cls(low, high, median, values.deviation(), inner, values.has_nulls)
+        high, median, *knots = values.quantiles([1, 0.5, 0, *bends_at]).tolist()
+        return cls(sorted(set(knots) - {high}), high, median, values.deviation(), values.has_nulls)
+
+
+_CURVES = (
+    "array<struct<knots: array<double>, high: double, median: double, scale: double, "
+    "has_nulls: boolean>>"
+)
 
-    def coded(self, name: str) -> Column:
-        """The column on this scale, centred and in units of its deviation; null as the median."""
-        known = f"ifnull({signed_log(name)}, {self.median}D)"
-        in_range = f"least(greatest({known}, {self.low}D), {self.high}D)"
-        return F.expr(f"({in_range} - {self.median}D) / {self.scale}D")
 
-    def terms(self, name: str) -> list[str]:
-        bends = [f"greatest({name}_coded, {(at - self.median) / self.scale}D)" for at in self.knots]
-        return [f"{name}_coded", *bends, *([f"double({name} IS NULL)"] if self.has_nulls else [])]
+def _curve_terms(logged: Column, curve: Column) -> Column:
+    value = F.least(F.coalesce(logged, curve.median), curve.high)
+    slopes = F.transform(
+        curve.knots, lambda knot: (F.greatest(value, knot) - curve.median) / curve.scale
+    )
+    null_term = F.when(curve.has_nulls, F.array(logged.isNull().cast("double")))
+    return F.concat(slopes, null_term.otherwise(F.array()))
+
+
+def _level_terms(name: str, levels: list[str]) -> Column:
+    value, named = F.col(name).cast("string"), constant(levels, "array<string>")
+    return F.transform(named, lambda level: value.eqNullSafe(level).cast("double"))
 
 
 def _commonest(rows: DataFrame, name: str) -> list[str]:
@@ -159,27 +172,28 @@ class Encoding:
         curves = {name: Curve(**curve) for name, curve in stored["curves"].items()}
         return cls(curves, stored["levels"], stored["modifier"])
 
-    def with_codes(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``<input>_coded`` for each input: a scaled number, or a level's place."""
-        numbers = {name: curve.coded(name) for name, curve in self.curves.items()}
-        places = {
-            name: F.array_position(constant(named, "array<string>"), F.col(name).cast("string"))
-            for name, named in self.levels.items()
-        }
-        codes = numbers | places
-        return rows.withColumns({f"{name}_coded": code for name, code in codes.items()})
-
-    def terms(self) -> dict[str, list[str]]:
-        """The terms of each input, as SQL over ``with_codes``, in the order of the vector."""
-        return {name: curve.terms(name) for name, curve in self.curves.items()} | {
-            name: [f"double({name}_coded <=> {at + 1})" for at in range(len(named))]
-            for name, named in self.levels.items()
-        }
+    @property
+    def names(self) -> list[str]:
+        """The inputs that have terms, in the order of ``terms``."""
+        return [*self.curves, *self.levels]
+
+    def widths(self) -> list[int]:
+        """How many terms each of them has."""
+        of_numbers = [len(curve.knots) + curve.has_nulls for curve in self.curves.values()]
+        return of_numbers + [len(named) for named in self.levels.values()]
+
+    def terms(self) -> Column:
+        """An array with one array of terms for each input."""
+        curves = constant([asdict(curve) for curve in self.curves.values()], _CURVES)
+        logged = F.transform(as_array(self.curves), signed_log)
+        of_numbers = F.zip_with(logged, curves, _curve_terms)
+        return F.concat(of_numbers, F.array(*starmap(_level_terms, self.levels.items())))
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the column ``VECTOR`` that MLlib reads."""
-        terms = [term for own in self.terms().values() for term in own]
+        terms = F.col(VECTOR)
         if self.modifier:
-            terms += [self.modifier, *(f"{term} * {self.modifier}" for term in terms)]
-        vector = array_to_vector(_array(terms)).alias(VECTOR)
-        return self.with_codes(rows).select(*rows.columns, vector)
+            by = F.col(self.modifier)
+            terms = F.concat(terms, F.array(by), F.transform(terms, lambda term: term * by))
+        listed = rows.withColumn(VECTOR, F.flatten(self.terms()))
+        return listed.withColumn(VECTOR, array_to_vector(terms))

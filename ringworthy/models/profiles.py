@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
-from ringworthy.functions.literals import looked_up
-from ringworthy.models.additive import Classifier, Regression, in_test_set, probability_measures
-from ringworthy.models.encoding import Inputs, from_signed_log
+from ringworthy.functions.literals import constant, looked_up
+from ringworthy.models.additive import (
+    Classifier,
+    Regression,
+    array_sum,
+    in_test_set,
+    probability_measures,
+)
+from ringworthy.models.encoding import Inputs, as_array, from_signed_log
 from ringworthy.operators.features import LABEL, NUMERIC_FEATURES, PRODUCT_FLAGS
 from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Settings
@@ -39,25 +45,27 @@ def strongest_inputs(model: Regression, scored: DataFrame, count: int = 3) -> Da
     ``contribution`` is the input's effect on the log-odds less its mean effect over all rows. A
     score above the average is explained by what raised it, one below by what lowered it.
     """
-    effects = {f"{name}_effect": effect for name, effect in model.effects().items()}
-    measured = model.encoding.with_codes(scored).withColumns(effects)
-    means = measured.agg(F.count("*"), *map(F.avg, effects)).first()[1:]
-    parts = [
-        F.struct(
-            (F.col(effect) - (mean or 0.0)).alias("contribution"),
-            F.lit(name).alias("feature"),
-            F.col(name).cast("double").alias("feature_value"),
-        )
-        for name, effect, mean in zip(model.encoding.terms(), effects, means)
-    ]
-    part_type = "array<struct<contribution: double, feature: string, feature_value: double>>"
-    net = F.aggregate("parts.contribution", F.lit(0.0), lambda so_far, part: so_far + part)
-    strongest = F.slice(F.when(net >= 0, F.reverse("parts")).otherwise(F.col("parts")), 1, count)
-    medians = {name: from_signed_log(curve.median) for name, curve in model.encoding.curves.items()}
+    names, curves = model.encoding.names, model.encoding.curves
+    measured = scored.withColumn("effects", model.effects())
+    means = measured.agg(F.array(*(F.avg(F.get("effects", at)) for at in range(len(names)))))
+    usual = constant(means.first()[0], "array<double>")
+    moves = F.zip_with("effects", usual, lambda effect, mean: effect - mean)
+    numbered = F.transform("moves", lambda move, at: F.struct(move.alias("move"), at.alias("at")))
+    in_order = F.when(array_sum("moves") >= 0, F.sort_array(numbered, asc=False)).otherwise(
+        F.sort_array(numbered)
+    )
+    strongest = F.posexplode_outer(F.slice(in_order, 1, count)).alias("place", "input")
+    medians = {name: from_signed_log(curve.median) for name, curve in curves.items()}
     return (
-        measured.withColumn("parts", F.sort_array(F.array(*parts).cast(part_type)))
-        .select(*scored.columns, F.posexplode_outer(strongest).alias("at", "part"))
-        .select(*scored.columns, (F.col("at") + 1).cast("long").alias("reason_rank"), "part.*")
+        measured.withColumns({"moves": moves, "values": as_array(names)})
+        .select(*scored.columns, "values", strongest)
+        .select(
+            *scored.columns,
+            (F.col("place") + 1).cast("long").alias("reason_rank"),
+            F.get(constant(names, "array<string>"), "input.at").alias("feature"),
+            F.get("values", "input.at").alias("feature_value"),
+            F.col("input.move").alias("contribution"),
+        )
         .withColumn("typical_value", looked_up(F.col("feature"), medians, "double"))
     )
 

@@ -15,6 +15,7 @@ from ringworthy.functions.literals import constant, each_record
 from ringworthy.operators import ledger
 from ringworthy.operators.bounded import collect_at_most
 from ringworthy.operators.features import derive
+from ringworthy.operators.filters import where_derived
 from ringworthy.operators.ranking import running_totals
 from ringworthy.operators.segments import SEGMENTS, segment, segment_measures, with_segment_from
 from ringworthy.runtime.scratch import materialize
@@ -91,7 +92,7 @@ def late_row_restatement(
         .where(F.col("late_rows") > 0)
         .transform(with_segment_from, "known", "known_segment", as_of, settings.thresholds)
         .transform(with_segment_from, "restated", "restated_segment", as_of, settings.thresholds)
-        .where(F.col("known_segment") != F.col("restated_segment"))
+        .transform(where_derived, F.col("known_segment") != F.col("restated_segment"))
         .select("as_of_date", "customer_id", "known_segment", "restated_segment", "late_rows")
     )
 

@@ -15,6 +15,7 @@ from ringworthy.functions.exact import cents, ratio
 from ringworthy.functions.literals import looked_up
 from ringworthy.functions.reuse import built_once
 from ringworthy.operators.features import LABEL
+from ringworthy.operators.filters import where_derived
 from ringworthy.operators.ranking import row_numbers
 from ringworthy.settings import DEFAULTS, Reason, Targeting
 
@@ -126,14 +127,8 @@ def with_listing(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) ->
 
 
 def listed(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:
-    """The rows of ``with_listing`` that have a reason.
-
-    A filter would be pushed below the features, repeating their whole derivation for each rule.
-    Exploding a list of at most one reason drops the same rows and stays above them.
-    """
-    reason = listed_reason(rules)
-    at_most_one = F.when(reason.isNotNull(), F.array(reason))
-    return scored_under(segments, F.explode(at_most_one), rules)
+    """The rows of ``with_listing`` that have a reason."""
+    return where_derived(with_listing(segments, rules), F.isnotnull("reason"))
 
 
 def priority_scores(segments: DataFrame, rules: Targeting = DEFAULTS.targeting) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ringworthy.bank import Bank
 from ringworthy.functions.dates import moment, month_end
 from ringworthy.functions.exact import as_doubles
-from ringworthy.operators import features
+from ringworthy.operators import features, ledger
+from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources.warehouse import Warehouse
 from ringworthy.stores.features import RollingFeatures
@@ -79,20 +80,28 @@ def features_incremental_refresh(
     """
     bank, rolling = Bank(spark, data_dir), RollingFeatures(Warehouse(spark, output_dir))
     customers, accounts, transactions = bank.main_extracts.values()
-    posted_at = F.col("posted_at")
+    posted_at, start = F.col("posted_at"), month_end(settings.as_of, -1)
 
-    def load(as_of: date, until: datetime) -> None:
-        rows = transactions
-        if applied := rolling.loads():
-            since = datetime.fromisoformat(applied[-1]["posted_until"])
-            rows, until = rows.where(posted_at > moment(since)), max(until, since)
+    def load(rows: DataFrame, as_of: date, until: datetime) -> None:
         name, rows = f"{as_of} with rows until {until}", rows.where(posted_at <= moment(until))
         rolling.apply(name, rows, customers, accounts, settings.on(as_of), posted_until=str(until))
 
-    start = month_end(settings.as_of, -1)
-    for day in (start, start + (settings.as_of - start) // 2):
-        if all(date.fromisoformat(applied["as_of"]) < day for applied in rolling.loads()):
-            load(day, datetime.combine(day, time.max))
-    (last_posted,) = transactions.agg(F.max(posted_at).cast("string")).first()
-    load(settings.as_of, datetime.fromisoformat(last_posted or str(start)))
+    if not rolling.loads():
+        load(transactions, start, datetime.combine(start, time.max))
+    last = rolling.loads()[-1]
+    since = datetime.fromisoformat(last["posted_until"])
+    # The new rows are set apart once, so that no later load scans the extract again.
+    new_rows = materialize(
+        transactions.where(posted_at > moment(since)).select(*ledger.FACT_SOURCES, posted_at)
+    )
+    (newest,) = new_rows.agg(F.max(posted_at).cast("string")).first()
+    stops = {
+        day: datetime.combine(day, time.max)
+        for day in (start, start + (settings.as_of - start) // 2)
+        if day > date.fromisoformat(last["as_of"])
+    }
+    stops[settings.as_of] = datetime.fromisoformat(newest) if newest else since
+    for as_of, until in stops.items():
+        load(new_rows.where(posted_at > moment(since)), as_of, max(since, until))
+        since = max(since, until)
     return as_doubles(rolling.read())

@@ -9,12 +9,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only make jobs start sooner and keep the session closed.
+# No result depends on these; they only make jobs faster and quieter.
 _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM compiles no method above this size, which a long list of custom rules can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 # State with an entry for every customer is kept on disk, and a batch uploads only its own changes.
 _STATE_OPTIONS = {

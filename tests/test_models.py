@@ -183,7 +183,7 @@ def test_reason_codes_name_the_planted_cause_and_add_up_to_the_score(spark, ware
     assert set(at_risk.feature) == {"checking_balance"}
     assert at_risk.rationale.str.contains("raises").all()
 
-    assert len(Regression.load(warehouse, "attrition").effects()) == 2
+    assert len(Regression.load(warehouse, "attrition").encoding.names) == 2
     scores = codes.groupby("customer_id").agg({"contribution": "sum", "probability": "first"})
     log_odds = np.log(scores.probability / (1 - scores.probability))
     rebuilt = scores.contribution + (log_odds - scores.contribution).median()

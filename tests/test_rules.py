@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -10,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringworthy import DEFAULTS, Bank, Reason, Settings, Targeting, Thresholds
+from ringworthy.models.profiles import model_reason_codes
 from ringworthy.operators import reports, targeting, validation
+from ringworthy.plans.history import late_row_restatement
+from ringworthy.plans.targeting import call_list
 from tests.helpers import rows_of, transaction, write_bank
 
 
@@ -185,6 +189,15 @@ def test_the_list_scans_only_the_needed_ledger_columns_once(bank):
     assert "Window" not in plan and "Python" not in plan
 
 
+def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, bank, capsys):
+    static = spark.newSession()
+    static.conf.set("spark.sql.adaptive.enabled", False)
+    for job in (call_list, late_row_restatement, model_reason_codes):
+        job(static, bank.data_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000
+
+
 def test_settings_survive_json_and_reject_nonsense():
     changed = replace(DEFAULTS, window_days=30, thresholds=Thresholds(dormant_days=45))
     assert Settings.from_dict(changed.to_dict()) == changed
