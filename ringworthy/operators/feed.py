@@ -18,7 +18,12 @@ _AMOUNT_FORM = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
 # Fields are read as variants because a typed read would take 7 for "7", and the other way round.
 _PAYLOAD_SCHEMA = ", ".join(f"{name}: variant" for name in TRANSACTION_FIELDS)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEALED_SCHEMA = f"items array<struct<{_PAYLOAD_SCHEMA}, _seal: string>>, damaged string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def _whole_objects(messages: DataFrame) -> DataFrame:
@@ -26,15 +31,14 @@ def _whole_objects(messages: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and ignores what follows. The payload is therefore
     parsed as the first of two array items, the second being a seal that no payload can contain:
-    its own hash. The seal comes second only if nothing else follows the object.
+    its own hash. The seal comes second only if nothing else follows the object. The parser also
+    reads on after an error inside a value, which only its corrupt-record column gives away.
     """
     seal = F.md5("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    items = F.from_json(sealed, f"array<struct<{_PAYLOAD_SCHEMA}, _seal: string>>", _STRICT_JSON)
-    intact = F.get("items", 1)["_seal"] == seal
-    return messages.withColumn("items", items).withColumn(
-        "fields", F.when(intact, F.get("items", 0))
-    )
+    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    parsed = messages.withColumn("parsed", F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON))
+    intact = F.isnull("parsed.damaged") & (F.get("parsed.items", 1)["_seal"] == seal)
+    return parsed.withColumn("fields", F.when(intact, F.get("parsed.items", 0)))
 
 
 def _field(name: str, json_type: str) -> Column:

@@ -19,6 +19,7 @@ _ROWS_PER_FILE = 100_000
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
@@ -55,9 +55,7 @@ class CallResponses(StreamJob):
     def _gains_from(self, calls: DataFrame, booked: DataFrame, version: int) -> DataFrame:
         # Where rows arrive roughly in order, these two dates let the scans skip most of the logs.
         day = F.col("day")
-        first_call, first_posting = (
-            F.lit(rows.agg(F.min(day)).first()[0]).cast("date") for rows in (calls, booked)
-        )
+        first_call, first_posting = _first_day(calls), _first_day(booked)
         open_calls = self._calls.before(version).where(
             day >= first_posting - responses.RESPONSE_DAYS
         )
@@ -70,6 +68,11 @@ class CallResponses(StreamJob):
         return gains.where(F.col("of_new_calls") | (F.col("responses") > 0))
 
 
+def _first_day(rows: DataFrame) -> Column:
+    """The earliest day as a literal, passed as text because PySpark garbles years before 1000."""
+    return F.lit(rows.agg(F.min("day").cast("string")).first()[0]).cast("date")
+
+
 def _two_timelines(of_old_calls: DataFrame, of_new_calls: DataFrame) -> DataFrame:
     old = of_old_calls.withColumn("of_new_calls", F.lit(False))
     return old.unionByName(of_new_calls.withColumn("of_new_calls", F.lit(True)))

@@ -6,11 +6,15 @@ import csv
 import math
 from dataclasses import replace
 from functools import partial
+from itertools import product
+
+import pyarrow as pa
 
 from ringworthy import DEFAULTS, Bank, Settings
 from ringworthy.operators import calling as calling_operators
 from ringworthy.operators.ranking import first_rows
 from ringworthy.plans import calling, campaigns, targeting, what_if
+from ringworthy.sources import call_sheets
 from tests.helpers import assert_matches_statement, frame_of, rows_of
 
 
@@ -31,6 +35,17 @@ def test_call_sheets_are_plain_csv_in_rank_order_with_no_stale_branch(
         assert "true_profile" not in rows[0]
 
 
+def test_any_branch_name_comes_back_from_the_export_unchanged(spark, warehouse):
+    names = [None, "", "\\N", "x" * 9000, *map("".join, product('\r\n" ,\\\0', repeat=2))]
+    targets = spark.createDataFrame(pa.table({"branch": names, "customer_id": range(len(names))}))
+    filled = targets.selectExpr(
+        "*", "'R' AS reason", "1D AS priority_score", "1.00 AS deposit_balance", "'.' AS rationale"
+    )
+    call_sheets.write(warehouse, calling_operators.branch_sheets(filled))
+    exported = call_sheets.read(warehouse).orderBy("customer_id").collect()
+    assert [row.branch for row in exported] == names
+
+
 def test_the_holdout_is_an_exact_unbiased_tenth_of_each_stratum(spark, warehouse, large_dir):
     arms = frame_of(calling.holdout_assignment(spark, large_dir, warehouse.folder.root))
     arms["held"] = arms.arm == "holdout"

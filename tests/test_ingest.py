@@ -7,6 +7,7 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,9 @@ VERDICTS = {
         payload().replace('"', "'"),
         with_raw("extra", "NaN"),
         with_raw("txn_id", "01"),
+        with_raw("category", '"caf\\u0e9"'),
+        with_raw("category", '"a\tb"'),
+        with_raw("channel", '"\\q"'),
     ],
     "bad_id": [
         "{}",
@@ -105,6 +109,22 @@ def test_each_kind_of_payload_gets_its_verdict(spark, tmp_path):
     assert rows_of(kept.select("verdict", "payload")) == [c for c in cases if c[0] != "ok"]
 
 
+def test_exactly_what_a_strict_parser_rejects_is_malformed(spark):
+    def is_one_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # Every one-character slip in a made-up message.
+    whole = payload(category="caf\u00e9", extra={"a": [1.5, None]})
+    slips = ["", *'{}[]",:\\\t0-e']
+    texts = [whole[:at] + slip + whole[at + 1 :] for at in range(len(whole)) for slip in slips]
+    messages = spark.createDataFrame(pa.table({"text": texts, "payload": texts}))
+    for text, verdict in rows_of(feed.judge_messages(messages).select("text", "verdict")):
+        assert (verdict != "malformed") == is_one_object(text), text
+
+
 @pytest.fixture
 def small_ledger(spark, warehouse, tmp_path):
     """Rows in September, July and January, and a message that moves July's only row."""
