@@ -31,6 +31,7 @@ MAX_CLASSES = 1000
 
 # The ridge penalty weighs as much as this many rows, so it fades as the training set grows.
 _PENALTY_ROWS = 30
+_CLASSIFIER_PENALTY_ROWS = 5
 _ROWS_PER_TRAINING_TASK = 50_000
 
 
@@ -143,7 +144,8 @@ class Classifier:
         encoding, fitted = Encoding.fit(labelled, inputs), None
         if len(shares) > 1 and encoding.names:
             number = looked_up(F.col(target), {c: at for at, c in enumerate(shares)}, "double")
-            learner = LogisticRegression(family="multinomial", regParam=5 / count, maxIter=30)
+            penalty = _CLASSIFIER_PENALTY_ROWS / count
+            learner = LogisticRegression(family="multinomial", regParam=penalty, maxIter=30)
             with _training_set(labelled.withColumn("label", number), key, count, encoding) as held:
                 fitted = learner.fit(held)
         return cls(encoding, shares, fitted)

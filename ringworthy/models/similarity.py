@@ -20,6 +20,7 @@ from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources.warehouse import Warehouse
 
+# The features that place a customer; counts and amounts are taken as ln(1 + x).
 _LOGGED_AXES = ("deposit_balance", "txn_recent", "txn_prior", "inflow_recent", "inflow_prior")
 AXES = ("digital_share", *_LOGGED_AXES)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringworthy.functions.exact import MONEY
 from ringworthy.operators.keys import latest
-from ringworthy.sources.schemas import MONEY
 
 ID_FIELDS = ("txn_id", "account_id", "customer_id")
 TRANSACTION_FIELDS = (*ID_FIELDS, "txn_date", "category", "amount", "channel")

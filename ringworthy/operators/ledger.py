@@ -20,6 +20,7 @@ from ringworthy.functions.literals import constant
 from ringworthy.functions.reuse import built_once
 from ringworthy.settings import Settings
 
+# The channels that count as digital, and the category under which pay is booked.
 DIGITAL_CHANNELS = ("mobile", "online")
 SALARY_CATEGORY = "salary"
 

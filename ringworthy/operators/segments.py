@@ -12,6 +12,7 @@ from ringworthy.operators import ledger
 from ringworthy.operators.features import derive
 from ringworthy.settings import DEFAULTS, Settings, Thresholds
 
+# The five segments, in the order in which their rules are tried.
 SEGMENTS = ("New", "Dormant", "Cooling", "Growing", "Stable")
 
 _MEASURES_BEHIND_RULES = ("txn_recent", "txn_prior", "inflow_recent", "inflow_prior")

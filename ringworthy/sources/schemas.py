@@ -9,7 +9,6 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
-    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -19,11 +18,12 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from ringworthy.functions.exact import MONEY
+
 ID = LongType()
 TEXT = StringType()
 DAY = DateType()
 MOMENT = TimestampNTZType()
-MONEY = DecimalType(18, 2)
 
 
 @dataclass(frozen=True)
