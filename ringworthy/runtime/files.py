@@ -21,6 +21,11 @@ class Folder:
     def _path(self, name: str = "") -> Any:
         return self._new_path(f"{self.root}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the file system that a bare path stands for."""
+        return self._system.makeQualified(self._path()).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
@@ -56,13 +61,16 @@ class Folder:
         if not self._system.rename(self._path(name), self._path(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.root}")
 
-    def write_json(self, name: str, value: Any) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._system.create(self._path(name), True)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value).encode())
+
     def read_json(self, name: str) -> Any:
         """What ``write_json`` stored; None if the file is absent or its writer was cut off."""
         if not self.exists(name):
