@@ -26,6 +26,7 @@ _LEGAL_WORD = (
 )
 _SENTENCE_END = r"\n\s*|[.!?]\s+"
 _TERM = r"[a-z]+|\d+(?:\.[1-9]\d*)?"
+_SPELLINGS = {"licenc": "licens", r"\bv\.? ?(?=\d)": "version ", r"(?<=\d)\.0\b": ""}
 _BLOCK_GAP = 6
 
 
@@ -52,9 +53,11 @@ def notices(text: Column, is_license_file: Column) -> Column:
 
 
 def _term_counts(texts: DataFrame, *ids: str) -> DataFrame:
-    """``ids``, ``term`` and the damped count ``tf``. Version 2.0 is 2, and licence is license."""
-    spelled = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    terms = F.regexp_extract_all(F.regexp_replace(spelled, r"(?<=\d)\.0\b", ""), F.lit(_TERM), 0)
+    """``ids``, ``term`` and the damped count ``tf``."""
+    spelled = F.lower("text")
+    for variant, usual in _SPELLINGS.items():
+        spelled = F.regexp_replace(spelled, variant, usual)
+    terms = F.regexp_extract_all(spelled, F.lit(_TERM), 0)
     counted = texts.select(*ids, F.explode(terms).alias("term")).groupBy(*ids, "term").count()
     return counted.select(*ids, "term", (1 + F.log("count")).alias("tf"))
 
@@ -82,8 +85,7 @@ def _template_index(spark: SparkSession, wordings: list[dict]) -> DataFrame:
 def _best_templates(distinct: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     """For each ``notice`` near enough to a template: ``license``, ``cosine`` and ``evidence``.
 
-    The evidence is the length of the notice's vector along the template, so a whole licence text
-    has more of it than a phrase does.
+    The evidence is the number of terms shared, so a licence outweighs "all rights reserved".
     """
     listed = [
         (name, text)
@@ -104,10 +106,11 @@ def _best_templates(distinct: DataFrame, templates: Templates, min_cosine: float
     )
     scored = (
         terms.select("notice", "norm", "own", F.inline("postings"))
-        .groupBy("notice", "norm", "template", "license")
-        .agg(F.sum(F.col("own") * F.col("weight")).alias("evidence"))
-        .withColumn("cosine", F.round(F.col("evidence") / F.col("norm"), 6))
-        .withColumn("evidence", F.round("evidence", 6))
+        .groupBy("notice", "template", "license")
+        .agg(
+            F.round(F.sum(F.col("own") / F.col("norm") * F.col("weight")), 6).alias("cosine"),
+            F.count("*").alias("evidence"),
+        )
         .where(F.col("cosine") >= min_cosine)
     )
     rank = F.struct(-F.col("cosine"), "license", -F.col("evidence"))
