@@ -33,6 +33,15 @@ def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(document_key(*more).alias("key"), F.struct("*").alias("row"))
 
 
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """``keyed_rows``, each with the row of ``findings`` that has its ``key``, if there is one.
+
+    Findings grow with the corpus, so they are never broadcast. They are the hashed side of the
+    join, which spares sorting the texts.
+    """
+    return keyed_rows(docs).join(materialize(findings).hint("shuffle_hash"), "key", "left")
+
+
 def without(docs: DataFrame, keys: DataFrame, *more: str) -> DataFrame:
     """The rows whose ``document_key`` is not in the one column of ``keys``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringworthy.llm.common.arrays import let, positions, runs, total
-from ringworthy.llm.common.documents import WORD, document_key, keyed_rows, salted_join
+from ringworthy.llm.common.documents import WORD, document_key, salted_join, with_findings
 from ringworthy.runtime.scratch import materialize
 
 WINDOW_LINES = 3
@@ -89,10 +89,8 @@ def _shortened(docs: DataFrame, window_lines: int) -> DataFrame:
     text, spans = F.col("row.text"), F.col("spans")
     lines = F.split(text, "\n")
     covered = _covered_spans(lines, F.col("repeats"), window_lines)
-    marked = (
-        keyed_rows(docs)
-        .join(materialize(_later_windows(docs, window_lines)), "key", "left")
-        .select("row", F.when(F.isnull("repeats"), F.array()).otherwise(covered).alias("spans"))
+    marked = with_findings(docs, _later_windows(docs, window_lines)).select(
+        "row", F.when(F.isnull("repeats"), F.array()).otherwise(covered).alias("spans")
     )
     rest = F.when(F.size(spans) > 0, let(lines, lambda bound: _outside(bound, spans)))
     return marked.withColumn("row", F.col("row").withField("text", rest.otherwise(text)))
@@ -117,7 +115,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
 
 
 def drop_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """``remove_repeated_lines`` with no added columns, and without the rows that it leaves blank."""
+    """``remove_repeated_lines`` with no added columns, and without the rows it leaves blank."""
     is_left = (F.size("spans") == 0) | F.col("row.text").rlike(WORD)
     # A filter would be pushed under the cutting, and so do it all a second time.
     rows = F.explode(F.when(is_left, F.array("row")))
