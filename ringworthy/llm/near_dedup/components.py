@@ -2,11 +2,12 @@
 
 Links are rewritten until every component is a star around its smallest node. Each pass hangs
 nodes under their grandparents, so the passes grow with the logarithm of the longest path. Between
-passes every task contracts the links that it happens to hold, which saves most of them.
+passes every task contracts a bounded number of links, which saves most of them.
 """
 
 from __future__ import annotations
 
+import math
 from itertools import islice
 
 import numpy as np
@@ -18,8 +19,9 @@ from ringworthy.llm.common.batches import Batches, map_batches
 from ringworthy.runtime.scratch import materialize
 
 LINKS = "node long, root long"
+LINKS_PER_TASK = 500_000
 
-_BATCHES_AT_ONCE = 50
+_BATCHES_AT_ONCE = 100
 
 
 def stars(one_end: np.ndarray, other_end: np.ndarray) -> pa.RecordBatch:
@@ -53,16 +55,18 @@ def _unsettled(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From two columns of linked numbers, each ``node`` with the smallest it can reach as ``root``.
 
     The smallest node of a component has no row. Every pass is stored, so a lost executor costs
     only its own tasks, and both sides of each join are plain tables, which lets adaptive execution
     split the partition of a node with very many links.
     """
+    links = materialize(links)
+    tasks = max(1, math.ceil(links.count() / links_per_task))
     while True:
-        links = materialize(map_batches(links.hint("rebalance"), _contract, LINKS))
-        unsettled = materialize(_unsettled(links))
+        links = materialize(map_batches(links.repartition(tasks), _contract, LINKS))
+        unsettled = materialize(_unsettled(links).coalesce(tasks))
         if unsettled.isEmpty():
             return links
         is_spare = F.col("root") != F.col("lowest")

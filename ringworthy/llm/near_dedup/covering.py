@@ -16,9 +16,10 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringworthy.functions.literals import constant
 from ringworthy.llm.common import ragged
 from ringworthy.llm.common.batches import Batches, map_batches
 from ringworthy.llm.near_dedup.components import LINKS, stars
@@ -43,15 +44,17 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     ]
 
 
-def _as_long(mask: int) -> Column:
-    half = 1 << (BITS - 1)
-    return F.lit((mask + half) % (2 * half) - half).cast("long")
+def _signed(mask: int) -> int:
+    return mask - (mask >> BITS - 1 << BITS)
 
 
 def _in_finer_buckets(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
     finer = F.map_from_arrays(
-        F.array(*map(_as_long, masks)),
-        F.array(*(F.array(*map(_as_long, covering_masks(radius, mask))) for mask in masks)),
+        constant(masks, "array<long>"),
+        constant(
+            [list(map(_signed, covering_masks(radius, mask % 2**BITS))) for mask in masks],
+            "array<array<long>>",
+        ),
     )
     dealt = members.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
     return dealt.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
@@ -77,7 +80,7 @@ def hamming_links(values: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE
     """
     if radius < 0 or bucket_size < 2**radius:
         raise ValueError("radius must not be negative, and bucket_size at least 2 to that power")
-    crowded, masks = values.select("fingerprint", _as_long(0).alias("mask")), [0]
+    crowded, masks = values.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
     is_small = F.col("count") <= bucket_size
     buckets = []
     while masks:

@@ -14,6 +14,7 @@ from ringworthy.llm.common.batches import measure_texts
 from ringworthy.llm.common.documents import keyed_rows, keyed_texts, salted_join
 from ringworthy.llm.near_dedup.components import connected_components
 from ringworthy.llm.near_dedup.covering import BITS, BUCKET_SIZE, hamming_links
+from ringworthy.operators.keys import hot_keys, lookup
 from ringworthy.runtime.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -48,19 +49,20 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return measure_texts(docs.select("doc_id", "text"), measure, "fingerprint long")
 
 
-def _classes(signed: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with its lowest ``doc_id`` and the ``root`` of its group.
+def _rooted(signed: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
+    """Add ``root``, the lowest fingerprint of each row's group.
 
-    Exact copies are merged first, so no later step grows with their number.
+    Exact copies are merged before any are linked, so the search does not grow with their number.
     """
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    roots = connected_components(hamming_links(distinct, max_distance, bucket_size))
-    rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    signed, key = materialize(signed), ["fingerprint"]
+    links = hamming_links(signed.select(key).distinct(), max_distance, bucket_size)
+    roots = connected_components(links).toDF("fingerprint", "root")
+    rooted = lookup(signed, roots, key, "doc_id", hot_keys(signed, key))
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
-def _lowest_ids(classes: DataFrame) -> DataFrame:
-    return classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+def _lowest_ids(rooted: DataFrame) -> DataFrame:
+    return rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
 
 
 def group_near_copies(
@@ -76,10 +78,8 @@ def group_near_copies(
     A row with a null id links like any other; a group of only such rows has a null id. Texts of
     any length are read whole, and no rows give no rows.
     """
-    signed = materialize(fingerprints(docs, shingle_words))
-    classes = materialize(_classes(signed, max_distance, bucket_size))
-    named = salted_join(classes, _lowest_ids(classes), ["root"], "fingerprint")
-    return salted_join(signed, named.drop("doc_id", "root"), ["fingerprint"], "doc_id")
+    rooted = materialize(_rooted(fingerprints(docs, shingle_words), max_distance, bucket_size))
+    return salted_join(rooted, _lowest_ids(rooted), ["root"], "doc_id").drop("root")
 
 
 def drop_near_copies(
@@ -93,7 +93,7 @@ def drop_near_copies(
     The lowest id stays, with null lowest of all. A hash decides between texts under one id, and of
     rows equal in both id and text any one stays.
     """
-    classes = _classes(fingerprints(keyed_texts(docs), shingle_words), max_distance, bucket_size)
-    keepers = _lowest_ids(classes).select(F.col("component_id").alias("key"))
+    rooted = _rooted(fingerprints(keyed_texts(docs), shingle_words), max_distance, bucket_size)
+    keepers = _lowest_ids(rooted).select(F.col("component_id").alias("key"))
     kept = keyed_rows(docs).dropDuplicates(["key"]).join(keepers, "key", "left_semi")
     return kept.select("row.*")
