@@ -157,9 +157,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     """What changed between two results of ``fingerprint_documents``. No text is needed.
 
-    Gives ``doc_id``, ``change`` (added, removed or edited) and the fields of ``with_edits`` for each
-    id whose root differs. A missing document is compared as an empty one. Rows without an id match
-    nothing and are left out; of several under one id, that with the lowest fingerprint counts.
+    Gives ``doc_id``, ``change`` (added, removed or edited) and the fields of ``with_edits`` for
+    each id whose root differs. A missing document is compared as an empty one. Rows without an id
+    are left out; of several under one id, that with the lowest fingerprint counts.
     """
 
     def one_each(version: DataFrame, name: str) -> DataFrame:

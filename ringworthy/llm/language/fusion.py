@@ -165,7 +165,7 @@ def identify(
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles, trust: Trust = Trust()) -> DataFrame:
-    """The rows, with all their columns, that ``identify`` accepts on their ``document_evidence``."""
+    """The rows, with all columns, that ``identify`` accepts on their ``document_evidence``."""
     clues = ("lang", "source")
     keyed = docs.select(document_key(*clues).alias("doc_id"), "text", *clues)
     verdicts = identify(document_evidence(keyed), profiles, trust=trust)

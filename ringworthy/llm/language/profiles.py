@@ -72,7 +72,7 @@ def fit_profiles(
     rows_per_language: int = ROWS_PER_LANGUAGE,
     seed: int = 0,
 ) -> Profiles:
-    """Learn from ``doc_id``, ``text`` and ``lang``, on about ``rows_per_language`` seeded rows each.
+    """Learn from ``doc_id``, ``text`` and ``lang``, on about ``rows_per_language`` rows each.
 
     Without ``languages``, all two-letter codes among the labels are learnt. Each takes 256 KB, and
     that bounds what is collected and broadcast. Rows with no text or no such label are passed over.

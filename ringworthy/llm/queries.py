@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringworthy.llm.decontamination.leaks import as_continuations, find_leaks
+from ringworthy.llm.fingerprints import fingerprint_documents
 from ringworthy.llm.language.fusion import document_evidence, identify, page_evidence
 from ringworthy.llm.language.profiles import fit_profiles
+from ringworthy.llm.licenses.scan import scan_licenses
 from ringworthy.llm.line_dedup import remove_repeated_lines
 from ringworthy.llm.mixing.selection import Mix, plan_mix
 from ringworthy.llm.near_dedup.simhash import group_near_copies
@@ -31,6 +33,46 @@ _MIX_BUDGET = 1.5
 _MIX_EPOCHS = 2
 _FOLDS, _HELD_OUT_FOLD = 5, 1
 
+# What ``repeated_lines`` returns, stated a second time as plain SQL for DuckDB.
+REPEATED_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents),
+lines AS (SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS line_no FROM split),
+trimmed AS (SELECT *, regexp_replace(line, '^[\s\v]+|[\s\v]+$', '', 'g') AS content FROM lines),
+windows AS (
+    SELECT doc_id, line_no, content,
+        lead(content, 1) OVER in_order AS second_line, lead(content, 2) OVER in_order AS third_line
+    FROM trimmed WHERE content <> ''
+    WINDOW in_order AS (PARTITION BY doc_id ORDER BY line_no)
+),
+repeats AS (
+    SELECT doc_id, line_no, third_line IS NOT NULL AND row_number() OVER alike > 1 AS is_later
+    FROM windows
+    WINDOW alike AS (PARTITION BY content, second_line, third_line ORDER BY doc_id, line_no)
+),
+covered AS (
+    SELECT doc_id, line_no,
+        bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY line_no ROWS 2 PRECEDING) AS is_covered
+    FROM repeats
+),
+judged AS (
+    SELECT doc_id, line_no, line,
+        coalesce(
+            last_value(is_covered IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY line_no)
+            AND last_value(is_covered IGNORE NULLS) OVER (PARTITION BY doc_id ORDER BY -line_no),
+            false
+        ) AS is_cut
+    FROM lines LEFT JOIN covered USING (doc_id, line_no)
+)
+SELECT doc_id,
+    coalesce(
+        string_agg(line, chr(10) ORDER BY line_no) FILTER (WHERE NOT is_cut),
+        CASE WHEN count(line) > 0 THEN '' END
+    ) AS text,
+    count(*) FILTER (WHERE is_cut) AS removed_lines
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -41,7 +83,7 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graded(labels: DataFrame) -> DataFrame:
-    """Ratings from flags: toxic is worse than poor. The grade is null if the flags leave it open."""
+    """Ratings from flags: toxic is worse than poor. Null flags can leave the grade null."""
     harmless = F.when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, harmless)
     return labels.select("doc_id", grade.alias("grade"))
@@ -123,8 +165,21 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document without the passages that came earlier, and say what was cut."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Give every document without the passages that came earlier, and count the lines cut."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs).drop("removed_spans")
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its own licence or, by its ``path`` if it has one, its directory's."""
+    docs = read_table(spark, data_dir, "documents")
+    path = F.col("path") if "path" in docs.columns else F.lit(None).cast("string")
+    return scan_licenses(docs.withColumn("path", path))
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its Merkle tree, to be stored and compared with a later version's."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Finding passwords, keys and tokens in texts, with a trigram index to spare most of the matching."""
+"""Finding passwords, keys and tokens in texts, with a trigram index to spare most matching."""

@@ -145,7 +145,8 @@ def redact_secrets(
         before = F.concat(secrets["start"], F.array(F.size(characters)))
 
         def gap(start: Column, end: Column) -> Column:
-            return F.when(start <= end, F.array_join(F.slice(characters, start + 1, end - start), ""))
+            between = F.array_join(F.slice(characters, start + 1, end - start), "")
+            return F.when(start <= end, between)
 
         return F.array_join(F.zip_with(after, before, gap), placeholder)
 
