@@ -1,7 +1,7 @@
 """Money and quotients that come out the same under any partitioning.
 
-Long sums run on whole cents in 64 bits, which Spark adds about twice as fast as wide decimals and
-which hold totals up to 9e16. Rounded quotients use integer division, so a value that lies exactly
+Long sums run on whole cents in two 64-bit halves, which Spark adds faster than wide decimals and
+which hold totals up to 9e23. Rounded quotients use integer division, so a value that lies exactly
 on a half never falls to the wrong side of a threshold.
 """
 
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 2)
+MONEY_TOTAL = DecimalType(26, 2)
+
+_HIGH_UNIT = 10**7
 
 
 def column(value: Column | str | int | date) -> Column:
@@ -29,7 +32,7 @@ def cents(amount: Column | str) -> Column:
 
 def money(whole_cents: Column | str) -> Column:
     """Whole cents as an exact decimal amount."""
-    return column(whole_cents) * F.lit(Decimal("0.01"))
+    return (column(whole_cents) * F.lit(Decimal("0.01"))).cast(MONEY_TOTAL)
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:
@@ -38,6 +41,13 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def total_cents(value: Column | str, where: Column | None = None) -> Column:
+    """``total`` for whole cents, as a decimal, where a plain sum could overflow 64 bits."""
+    high = total(F.call_function("div", column(value), F.lit(_HIGH_UNIT)), where)
+    low = total((column(value) % _HIGH_UNIT).cast("long"), where)
+    return (high * F.lit(Decimal(_HIGH_UNIT)) + low).cast(DecimalType(MONEY_TOTAL.precision))
+
+
 def ratio(numerator: Column | str, denominator: Column | str | int, places: int) -> Column:
     """The exact quotient of integers or decimals, rounded half away from zero, as a double.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
-from ringworthy.functions.exact import as_doubles, money, total
+from ringworthy.functions.exact import as_doubles, money, total, total_cents
 from ringworthy.models.additive import Regression
 from ringworthy.models.encoding import Inputs
 from ringworthy.operators import ledger
@@ -37,10 +37,12 @@ _CUT_OFFS = ("now", "one_back", "two_back")
 def _seen_from(cut_off: date, window_days: int) -> Column:
     """An aggregate: the model's inputs from the facts dated up to ``cut_off``."""
     age = F.datediff(F.lit(cut_off), "txn_date")
-    sums = [
-        total(fact, (age >= start * window_days) & (age < round(end * window_days))).alias(name)
-        for name, (fact, start, end) in _SPANS.items()
-    ]
+
+    def over(fact: str, start: float, end: float) -> Column:
+        within = (age >= start * window_days) & (age < round(end * window_days))
+        return (total_cents if fact == "inflow" else total)(fact, within)
+
+    sums = (over(*span).alias(name) for name, span in _SPANS.items())
     return F.struct(*sums, F.min(F.when(age >= 0, age)).alias("days_silent"))
 
 

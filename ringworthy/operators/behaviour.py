@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringworthy.functions.dates import days_between, month_end
-from ringworthy.functions.exact import cents, money, ratio, total
+from ringworthy.functions.exact import cents, money, ratio, total, total_cents
 from ringworthy.functions.literals import each
 from ringworthy.operators import ledger
 from ringworthy.operators.features import is_open
@@ -34,9 +34,9 @@ def monthly_cash_flow(
         .groupBy("customer_id", month.alias("month_start"))
         .agg(
             total("txns", in_period).alias("txns"),
-            total("inflow", in_period).alias("inflow"),
-            total("outflow", in_period).alias("outflow"),
-            F.sum(F.col("inflow") - F.col("outflow")).alias("net"),
+            total_cents("inflow", in_period).alias("inflow"),
+            total_cents("outflow", in_period).alias("outflow"),
+            total_cents(F.col("inflow") - F.col("outflow")).alias("net"),
         )
     )
     every_month = customers.select(
@@ -94,8 +94,8 @@ def category_channel_trends(transactions: DataFrame, settings: Settings = DEFAUL
         .agg(
             F.count_if(recent).alias("txn_recent"),
             F.count_if(~recent).alias("txn_prior"),
-            money(total(net, recent)).alias("net_recent"),
-            money(total(net, ~recent)).alias("net_prior"),
+            money(total_cents(net, recent)).alias("net_recent"),
+            money(total_cents(net, ~recent)).alias("net_prior"),
         )
         .withColumn("decline_rank", F.row_number().over(by_decline).cast("long"))
     )
@@ -107,7 +107,7 @@ def deposit_trend(snapshots: DataFrame) -> DataFrame:
     to_date = Window.partitionBy("customer_id").orderBy("snapshot_date")
     levels = (
         snapshots.groupBy("customer_id", "snapshot_date")
-        .agg(total(balance, is_open() & (balance > 0)).alias("deposits"))
+        .agg(total_cents(balance, is_open() & (balance > 0)).alias("deposits"))
         .withColumn("fall", F.max("deposits").over(to_date) - F.col("deposits"))
     )
     # Exact sums, so that level deposits have a slope of exactly 0.
@@ -184,7 +184,7 @@ def activity_spans(transactions: DataFrame, max_gap_days: int) -> DataFrame:
             F.min("txn_date").alias("first_date"),
             F.max("txn_date").alias("last_date"),
             F.sum("txns").alias("txn_count"),
-            money(F.sum(F.col("inflow") - F.col("outflow"))).alias("net_flow"),
+            money(total_cents(F.col("inflow") - F.col("outflow"))).alias("net_flow"),
         )
         .drop("block")
     )

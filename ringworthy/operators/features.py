@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringworthy.functions.dates import days_between, month_boundaries
-from ringworthy.functions.exact import cents, column, money, ratio, total
+from ringworthy.functions.exact import cents, column, money, ratio, total_cents
 from ringworthy.functions.reuse import built_once
 from ringworthy.operators import ledger
 from ringworthy.settings import DEFAULTS, Settings
@@ -58,9 +58,9 @@ def _holding_columns() -> tuple[Column, ...]:
     return (
         F.count_distinct(kind).alias("product_count"),
         *((F.count_if(kind == name) > 0).alias(flag) for flag, name in PRODUCT_FLAGS.items()),
-        money(total(balance, kind == "checking")).alias("checking_balance"),
-        money(total(balance, kind == "savings")).alias("savings_balance"),
-        money(F.sum(F.greatest(balance, F.lit(0)))).alias("deposit_balance"),
+        money(total_cents(balance, kind == "checking")).alias("checking_balance"),
+        money(total_cents(balance, kind == "savings")).alias("savings_balance"),
+        money(total_cents(balance, balance > 0)).alias("deposit_balance"),
     )
 
 

@@ -15,7 +15,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringworthy.functions.exact import cents, column, money
+from ringworthy.functions.exact import cents, column, money, total_cents
 from ringworthy.functions.literals import constant
 from ringworthy.functions.reuse import built_once
 from ringworthy.settings import Settings
@@ -37,6 +37,8 @@ COUNT_MEASURES = (
 MONEY_MEASURES = ("inflow_recent", "inflow_prior", "outflow_recent", "net_flow_12m")
 SUMMED_MEASURES = (*COUNT_MEASURES, *MONEY_MEASURES)
 
+_IN_CENTS = ("inflow", "outflow", *MONEY_MEASURES)
+
 
 def is_digital() -> Column:
     return F.col("channel").isin(*DIGITAL_CHANNELS)
@@ -72,7 +74,7 @@ def facts(transactions: DataFrame, *also: Column | str) -> DataFrame:
 @built_once
 def summed_facts() -> tuple[Column, ...]:
     """Aggregates that make one fact of many."""
-    return tuple(F.sum(name).alias(name) for name in FACTS)
+    return tuple(summed({name: F.col(name) for name in FACTS}))
 
 
 def daily_facts(transactions: DataFrame) -> DataFrame:
@@ -159,8 +161,11 @@ def contributions(
 
 
 def summed(parts: dict[str, Column]) -> list[Column]:
-    """Aggregates that turn ``contributions`` into measures."""
-    return [F.sum(part).alias(name) for name, part in parts.items()]
+    """Aggregates that add up facts, or turn ``contributions`` into measures."""
+    return [
+        (total_cents(part) if name in _IN_CENTS else F.sum(part)).alias(name)
+        for name, part in parts.items()
+    ]
 
 
 @built_once
@@ -168,9 +173,13 @@ def _measure_columns(settings: Settings) -> tuple[Column, ...]:
     return F.max("txn_date").alias("last_txn_date"), *summed(contributions(settings))
 
 
+def measures_of_facts(ledger_facts: DataFrame, settings: Settings) -> DataFrame:
+    return ledger_facts.groupBy("customer_id").agg(*_measure_columns(settings))
+
+
 def measures(transactions: DataFrame, settings: Settings) -> DataFrame:
     """Every ledger measure of every customer in one aggregation, batch or streaming."""
-    return facts(transactions).groupBy("customer_id").agg(*_measure_columns(settings))
+    return measures_of_facts(facts(transactions), settings)
 
 
 @built_once

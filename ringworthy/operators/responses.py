@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringworthy.functions.dates import posted_on
-from ringworthy.functions.exact import cents, money
+from ringworthy.functions.exact import cents, money, total_cents
 from ringworthy.operators.keys import hot_keys, lookup
 
 RESPONSE_DAYS = 14
@@ -63,7 +63,7 @@ def call_responses(
     instants = (
         _near_a_call(booked, calls, timeline, days)
         .groupBy(*timeline, "posted_at")
-        .agg(F.count("*").alias("txns"), F.sum("inflow").alias("inflow"))
+        .agg(F.count("*").alias("txns"), total_cents("inflow").alias("inflow"))
         .withColumn("moment", F.col("posted_at"))
     )
     period_ends = calls.withColumn("sign", F.explode(F.lit([-1, 1]))).withColumn(
