@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ringworthy.functions.exact import MONEY
+from ringworthy.functions.json_objects import plain_fields
 from ringworthy.operators.keys import latest
+from ringworthy.runtime.workers import ship_library
 
 ID_FIELDS = ("txn_id", "account_id", "customer_id")
 TRANSACTION_FIELDS = (*ID_FIELDS, "txn_date", "category", "amount", "channel")
@@ -26,19 +30,35 @@ _STRICT_JSON = {
 }
 
 
-def _whole_objects(messages: DataFrame) -> DataFrame:
-    """Add ``fields``, which is null unless the payload is exactly one JSON object.
+def _whole_objects(messages: DataFrame, payload: str, name: str) -> DataFrame:
+    """Add ``name``, which is null unless the column ``payload`` is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. The payload is therefore
     parsed as the first of two array items, the second being a seal that no payload can contain:
     its own hash. The seal comes second only if nothing else follows the object. The parser also
     reads on after an error inside a value, which only its corrupt-record column gives away.
     """
-    seal = F.md5("payload")
-    sealed = F.concat(F.lit('{"items":['), "payload", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    seal = F.md5(payload)
+    sealed = F.concat(F.lit('{"items":['), payload, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     parsed = messages.withColumn("parsed", F.from_json(sealed, _SEALED_SCHEMA, _STRICT_JSON))
     intact = F.isnull("parsed.damaged") & (F.get("parsed.items", 1)["_seal"] == seal)
-    return parsed.withColumn("fields", F.when(intact, F.get("parsed.items", 0)))
+    return parsed.withColumn(name, F.when(intact, F.get("parsed.items", 0)))
+
+
+def _simplified(payloads: pd.Series) -> pd.Series:
+    return payloads.map(lambda text: plain_fields(text, TRANSACTION_FIELDS), na_action="ignore")
+
+
+def _with_fields(messages: DataFrame) -> DataFrame:
+    """Add ``fields``. Only what Spark's parser rejects goes to Python for a second reading."""
+    ship_library(messages.sparkSession)
+    rejects = F.when(F.isnull("first_reading") & F.is_valid_utf8("payload"), F.col("payload"))
+    return (
+        _whole_objects(messages, "payload", "first_reading")
+        .withColumn("simplified", F.pandas_udf(_simplified, StringType())(rejects))
+        .transform(_whole_objects, "simplified", "second_reading")
+        .withColumn("fields", F.coalesce("first_reading", "second_reading"))
+    )
 
 
 def _field(name: str, json_type: str) -> Column:
@@ -56,7 +76,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
     Only bad messages keep their payload. No payload can make this fail. It works on streams too.
     """
-    typed = _whole_objects(messages).withColumns(
+    typed = _with_fields(messages).withColumns(
         {name: _field(name, "BIGINT") for name in ID_FIELDS}
         | {
             "txn_date": _text_in_form("txn_date", _DATE_FORM).try_cast("date"),

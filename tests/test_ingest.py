@@ -18,6 +18,7 @@ from ringworthy.plans import ingest
 from ringworthy.sources.warehouse import MissingTableError
 from ringworthy.stores.accounts import AccountBook
 from ringworthy.stores.ledger import MonthlyLedger
+from ringworthy.streaming.feed import stream_feed_upsert
 from tests.helpers import (
     ago,
     assert_matches_statement,
@@ -109,6 +110,21 @@ def test_each_kind_of_payload_gets_its_verdict(spark, tmp_path):
     assert rows_of(kept.select("verdict", "payload")) == [c for c in cases if c[0] != "ok"]
 
 
+def test_no_size_or_depth_makes_a_valid_message_malformed(spark, tmp_path):
+    awkward = [
+        with_raw("category", '{"a": 1, "a": 2}'),
+        with_raw("extra", "1" * 12_000),
+        with_raw("extra", "[" * 100_000 + "]" * 100_000),
+        payload(**{"k" * 60_000: 1}),
+        with_raw("extra", "[" * 100_000 + "]" * 99_999),
+    ]
+    data_dir = write_bank(tmp_path, txn_feed=[message(*each) for each in enumerate(awkward)])
+    judged = sorted(ingest.txn_feed_ingest(spark, data_dir).collect())
+    assert [row.verdict for row in judged] == ["ok"] * 4 + ["malformed"]
+    assert ingest.ledger_upsert(spark, data_dir).first().amount == -1.5
+    assert stream_feed_upsert(spark, data_dir).first().versions == 4
+
+
 def test_exactly_what_a_strict_parser_rejects_is_malformed(spark):
     def is_one_object(text: str) -> bool:
         try:
