@@ -17,7 +17,7 @@ from ringworthy.functions.exact import money
 from ringworthy.functions.literals import looked_up
 from ringworthy.operators import features, ledger, targeting
 from ringworthy.operators.bounded import collect_at_most
-from ringworthy.operators.keys import hot_keys, latest, lookup
+from ringworthy.operators.keys import hot_keys, join_unless_null, latest, lookup
 from ringworthy.settings import DEFAULTS, Settings, Targeting
 
 ARMS = ("call", "holdout")
@@ -156,8 +156,9 @@ def call_attribution(
         .select(*key, "last_call.*")
         .withColumn("days_to_open", days_between(F.col("called_at").cast("date"), "day"))
         .where(F.col("days_to_open") <= within_days)
-        .join(members.select("member_id", "campaign", "reason"), "member_id", "left")
     )
+    scripts = members.select("member_id", "campaign", "reason")
+    credited_days = join_unless_null(credited_days, scripts, "member_id", "call_id")
     return (
         lookup(opened, credited_days, key, "account_id", hot_keys(opened, key))
         .where(F.col("call_id").isNotNull())

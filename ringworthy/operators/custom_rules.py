@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import operator
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringworthy.functions.literals import constant
-from ringworthy.operators.bounded import collect_at_most
 from ringworthy.operators.features import NUMERIC_FEATURES
+from ringworthy.operators.keys import with_each
 from ringworthy.operators.targeting import unrounded_score
 from ringworthy.settings import DEFAULTS, Targeting
 
-MAX_RULES = 10_000
 COMPARABLE = ("customer_id", *NUMERIC_FEATURES)
 COMPARISONS = {
     "<": operator.lt,
@@ -41,14 +38,14 @@ def with_fault(rule_table: DataFrame) -> DataFrame:
     return rule_table.withColumn("fault", fault)
 
 
-def _predicate(rule: Row) -> Column:
-    tests = [
-        COMPARISONS[test.comparison](F.col(test.feature).cast("double"), test.bound)
-        for test in rule.conditions or ()
-    ]
-    if rule.segment is not None:
-        tests.append(F.col("segment") == rule.segment)
-    return reduce(operator.and_, tests, F.lit(True))
+def _holds(condition: Column) -> Column:
+    """Whether a condition is true of the customer's ``comparable`` features."""
+    value = F.try_element_at("comparable", condition["feature"])
+    outcomes = (
+        F.when(condition["comparison"] == sign, compare(value, condition["bound"]))
+        for sign, compare in COMPARISONS.items()
+    )
+    return F.coalesce(*outcomes, F.lit(False))
 
 
 def custom_reason_targets(
@@ -56,27 +53,30 @@ def custom_reason_targets(
 ) -> DataFrame:
     """Each customer who matches a usable rule, under the most urgent one, then the lowest id.
 
-    The rules become ordinary predicates on the customer's row. Their text is only ever matched
-    against known names, never run as SQL.
+    There may be any number of rules. Their text is only ever matched against known names, never
+    run as SQL.
     """
     usable = with_fault(rule_table).where(F.col("fault").isNull())
-    rules = collect_at_most(usable, MAX_RULES, "reason rules")
-    rules.sort(key=lambda rule: (-rule.urgency, rule.rule_id))
-    positions = F.array(*(F.when(_predicate(rule), at) for at, rule in enumerate(rules)))
-    described = constant(
-        [{name: r[name] for name in ("rule_id", "reason", "rationale", "urgency")} for r in rules],
-        "array<struct<rule_id: bigint, reason: string, rationale: string, urgency: double>>",
+    values = F.array(*(F.col(name).cast("double") for name in COMPARABLE))
+    customers = contactable.select(
+        "customer_id",
+        "deposit_balance",
+        F.col("segment").alias("own_segment"),
+        F.map_from_arrays(F.lit(list(COMPARABLE)), values).alias("comparable"),
     )
+    in_segment = F.isnull("segment") | (F.col("segment") == F.col("own_segment"))
+    rule = F.struct(-F.col("urgency"), "rule_id", "reason", "rationale", "urgency")
     return (
-        contactable.withColumn("matches", F.array_compact(positions.cast("array<int>")))
-        .withColumn("best", F.explode(F.slice("matches", 1, 1)))
-        .withColumn("rule", F.get(described, "best"))
+        with_each(customers, usable, "customer_id")
+        .where(in_segment & (F.isnull("conditions") | F.forall("conditions", _holds)))
+        .groupBy("customer_id", "deposit_balance")
+        .agg(F.min(rule).alias("rule"), F.count("*").alias("rules_matched"))
         .select(
             "customer_id",
             "rule.rule_id",
             "rule.reason",
             "rule.rationale",
-            F.size("matches").cast("long").alias("rules_matched"),
+            "rules_matched",
             unrounded_score(F.col("rule.urgency"), scoring).alias("priority_score"),
         )
     )

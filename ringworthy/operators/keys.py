@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from ringworthy.runtime.session import shuffle_partitions
 
 SAMPLED_SHARE = 0.001
+BROADCAST_BYTES = 8 << 20
 _SALTED_KEYS = 128
 # A key is cut into pieces of at most a quarter of an even partition, but not smaller than the
 # sample can vouch for.
 _PIECES_PER_PARTITION = 4
 _MIN_SAMPLES_PER_PIECE = 10
+_MIN_ROWS_PER_PIECE = 10_000
 
 
 def with_copies(rows: DataFrame) -> DataFrame:
@@ -44,18 +46,48 @@ def join_on_values(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], share: float = SAMPLED_SHARE) -> dict[int, int]:
+def join_unless_null(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A plain left join, in which the rows without a ``key`` are spread over all partitions."""
+    salt = F.when(F.isnull(key), F.xxhash64(row_id)).otherwise(F.xxhash64(key))
+    salted = table.withColumn("_salt", F.xxhash64(key))
+    return rows.withColumn("_salt", salt).join(salted, [key, "_salt"], "left").drop("_salt")
+
+
+def with_each(
+    rows: DataFrame, settings: DataFrame, row_id: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Each row once for every row of ``settings``, such as rules or scenarios to be tried on it.
+
+    Settings that are measured to be small are broadcast. Otherwise the rows are dealt evenly to
+    lanes, and each lane gets the settings through the shuffle, where they can spill.
+    """
+    (size,) = settings.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    is_small = (size or 0) <= broadcast_bytes
+    lanes = 1 if is_small else shuffle_partitions(rows.sparkSession)
+    copies = settings.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(row_id), F.lit(lanes)))
+    return dealt.join(copies.hint("broadcast" if is_small else "merge"), "_lane").drop("_lane")
+
+
+def hot_keys_by_size(
+    rows: DataFrame, key: Sequence[str], size: Column, least_piece: int = _MIN_ROWS_PER_PIECE
+) -> dict[int, int]:
     """The hashes of the keys that would overfill a partition, each with the pieces it needs.
 
-    Sizes are estimated from a ``share`` of the rows. They steer how ``lookup`` spreads its work,
-    never what it returns; any skew beyond the largest keys is left to adaptive execution.
+    Each row stands for ``size`` rows. The result steers how ``lookup`` spreads its work, never
+    what it returns; any skew beyond the largest keys is left to adaptive execution.
     """
-    sample = rows.select(*key).sample(fraction=share, seed=0)
-    counted = sample.rollup(F.xxhash64(*key)).count()
-    sizes = dict(counted.orderBy(F.desc("count")).take(1 + _SALTED_KEYS))
+    counted = rows.rollup(F.xxhash64(*key)).agg(F.sum(size).alias("size"))
+    sizes = dict(counted.orderBy(F.desc("size")).take(1 + _SALTED_KEYS))
     pieces = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
-    piece = max(sizes.pop(None, 0) / pieces, _MIN_SAMPLES_PER_PIECE)
-    return {key_hash: math.ceil(size / piece) for key_hash, size in sizes.items() if size > piece}
+    piece = max((sizes.pop(None, 0) or 0) / pieces, least_piece)
+    return {key_hash: math.ceil(held / piece) for key_hash, held in sizes.items() if held > piece}
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], share: float = SAMPLED_SHARE) -> dict[int, int]:
+    """``hot_keys_by_size``, estimated from a ``share`` of the rows."""
+    sample = rows.select(*key).sample(fraction=share, seed=0)
+    return hot_keys_by_size(sample, key, F.lit(1), _MIN_SAMPLES_PER_PIECE)
 
 
 def lookup(

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from ringworthy.functions.dates import posted_late
 from ringworthy.functions.literals import each
-from ringworthy.operators.keys import hot_keys, lookup, with_copies
+from ringworthy.operators.keys import (
+    hot_keys,
+    hot_keys_by_size,
+    join_unless_null,
+    lookup,
+    with_copies,
+)
 from ringworthy.runtime.scratch import materialize
 
 # The account statuses in use, and the categories in which money can move only one way.
@@ -44,16 +50,16 @@ def distinct_with_links(
     }
     owners = accounts.select("account_id", F.col("customer_id").alias("owner_id"))
     known = customers.select("customer_id", F.lit(True).alias("is_customer"))
+    pairs = materialize(transactions.groupBy(link).count())
+    owned = pairs.join(owners, "account_id", "left")
     broken = materialize(
-        transactions.select(link)
-        .distinct()
-        .join(owners, "account_id", "left")
-        .join(known, "customer_id", "left")
+        join_unless_null(owned, known, "customer_id", "account_id")
         .withColumns(flags)
         .where(F.greatest(*flags))
         .select(*link, *flags)
     )
-    linked = lookup(with_copies(transactions), broken, link, "txn_id", hot_keys(transactions, link))
+    hot = hot_keys_by_size(pairs, link, F.col("count"))
+    linked = lookup(with_copies(transactions), broken, link, "txn_id", hot)
     return linked.fillna(False, list(flags))
 
 

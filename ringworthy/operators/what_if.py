@@ -6,8 +6,7 @@ read once however many alternatives there are.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, replace
 from itertools import product
 
@@ -17,38 +16,30 @@ from pyspark.sql import functions as F
 from ringworthy.functions.exact import total
 from ringworthy.functions.literals import each_record
 from ringworthy.operators import ledger, targeting
-from ringworthy.operators.bounded import collect_at_most
 from ringworthy.operators.features import LABEL
+from ringworthy.operators.keys import with_each
 from ringworthy.operators.ranking import row_numbers
 from ringworthy.operators.segments import segment, segment_measures, with_segment_from
 from ringworthy.settings import DEFAULTS, Settings, Targeting, Thresholds
 
-MAX_SCENARIOS = 10_000
 
-
-def read_scenarios(scenarios: DataFrame, defaults: Thresholds) -> dict[int, Thresholds]:
-    """The thresholds of each scenario by its id. One that is null or NaN keeps its default."""
-    by_id = {}
-    for row in collect_at_most(scenarios, MAX_SCENARIOS, "threshold scenarios"):
-        stated = {name: row[name] for name in asdict(defaults) if row[name] is not None}
-        usable = {name: value for name, value in stated.items() if not math.isnan(value)}
-        by_id[row.scenario_id] = replace(defaults, **usable)
-    return by_id
+def read_scenarios(scenarios: DataFrame, defaults: Thresholds) -> DataFrame:
+    """Each ``scenario_id`` with its ``limits``. One that is null or NaN keeps its default."""
+    limits = (
+        F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(None)), F.lit(default)).alias(name)
+        for name, default in asdict(defaults).items()
+    )
+    return scenarios.select("scenario_id", F.struct(*limits).alias("limits"))
 
 
 def threshold_what_if(
-    segments: DataFrame, scenarios: Mapping[int, Thresholds], rules: Targeting = DEFAULTS.targeting
+    segments: DataFrame, scenarios: DataFrame, rules: Targeting = DEFAULTS.targeting
 ) -> DataFrame:
     """Size, newcomers, targets and deposits at stake of each segment in each scenario."""
-    limits = ", ".join(f"{name}: double" for name in asdict(Thresholds()))
-    scenario = each_record(
-        ({"scenario_id": key, "limits": asdict(value)} for key, value in scenarios.items()),
-        f"scenario_id: bigint, limits: struct<{limits}>",
-    )
     listed = F.col("listed")
     return (
         segments.withColumnRenamed("segment", "default_segment")
-        .select("*", scenario)
+        .transform(with_each, scenarios, "customer_id")
         .withColumn("segment", segment("limits"))
         .withColumn("listed", targeting.listed_reason(rules).isNotNull())
         .groupBy("scenario_id", "segment")
