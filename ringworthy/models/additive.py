@@ -7,9 +7,9 @@ send back one summary for each partition, and scoring is a projection.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from itertools import islice, repeat
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -19,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringworthy.functions.draws import uniform
+from ringworthy.functions.exact import total
 from ringworthy.functions.literals import constant, looked_up
 from ringworthy.models.encoding import VECTOR, Encoding, Inputs
-from ringworthy.operators.bounded import collect_at_most
+from ringworthy.models.levels import LINK, expected_value, fit_effects, with_effects
+from ringworthy.operators.ranking import running_totals
 from ringworthy.runtime.scratch import cached
-from ringworthy.runtime.session import shuffle_partitions
+from ringworthy.runtime.session import shuffle_partitions, side_by_side
 from ringworthy.sources.warehouse import MissingTableError, Warehouse
 
 TEST_SHARE = 0.2
-MAX_CLASSES = 1000
 
 # The ridge penalty weighs as much as this many rows, so it fades as the training set grows.
 _PENALTY_ROWS = 30
@@ -68,48 +69,75 @@ def _description(warehouse: Warehouse, name: str) -> dict:
 class Regression:
     """The expected value of a number, or of a yes or no.
 
-    Where there was nothing to learn, there is no ``fitted`` model and the training mean is given.
+    The numbers are ``fitted`` first, and the ``levels`` of the categories then explain what is
+    left. Where there was nothing to learn, the training mean is given.
     """
 
     encoding: Encoding
     mean: float
-    fitted: GeneralizedLinearRegressionModel | None
+    is_binary: bool
+    fitted: GeneralizedLinearRegressionModel | None = None
+    levels: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, rows: DataFrame, key: str, target: Column, inputs: Inputs) -> Regression:
         """Learn ``target``, on the log-odds scale if it is boolean. ``key`` identifies a row."""
         labelled = rows.withColumn("label", target).where(F.isnotnull("label"))
-        family = "binomial" if dict(labelled.dtypes)["label"] == "boolean" else "gaussian"
+        is_binary = dict(labelled.dtypes)["label"] == "boolean"
         labelled = labelled.withColumn("label", F.col("label").cast("double"))
-        varies = F.max("label") > F.min("label")
-        count, mean, has_spread = labelled.agg(F.count("*"), F.avg("label"), varies).first()
-        encoding, fitted = Encoding.fit(labelled, inputs), None
+        summary = labelled.agg(F.count("*"), F.avg("label"), F.max("label") > F.min("label"))
+        (count, mean, has_spread), encoding = side_by_side(
+            rows.sparkSession, summary.first, lambda: Encoding.fit(labelled, inputs)
+        )
+        model = cls(encoding, mean or 0.0, is_binary)
         if has_spread and (encoding.names or encoding.modifier):
+            family, penalty = "binomial" if is_binary else "gaussian", _PENALTY_ROWS / count
             learner = GeneralizedLinearRegression(
-                family=family, regParam=_PENALTY_ROWS / count, tol=1e-3
+                family=family, regParam=penalty, tol=1e-3, linkPredictionCol=LINK
             )
             with _training_set(labelled, key, count, encoding) as training:
-                fitted = learner.fit(training)
-        return cls(encoding, mean or 0.0, fitted)
+                model = replace(model, fitted=learner.fit(training))
+        if has_spread and inputs.categories:
+            needed = filter(None, (*inputs.categories, inputs.modifier, "label", LINK))
+            with cached(model._with_link(labelled).select(*needed)) as training:
+                levels = fit_effects(training, inputs.categories, inputs.modifier, is_binary)
+            model = replace(model, levels=levels)
+        return model
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         if self.fitted:
             self.fitted.write().overwrite().save(warehouse.path(f"models/{name}/fitted"))
-        description = {"mean": self.mean, "is_fitted": self.fitted is not None}
+        for category, effects in self.levels.items():
+            warehouse.write(f"models/{name}/levels/{category}", effects)
+        description = {
+            "mean": self.mean,
+            "is_binary": self.is_binary,
+            "is_fitted": self.fitted is not None,
+            "categories": list(self.levels),
+        }
         warehouse.remember(f"models/{name}/description", description | self.encoding.to_dict())
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> Regression:
         stored, path = _description(warehouse, name), warehouse.path(f"models/{name}/fitted")
         fitted = GeneralizedLinearRegressionModel.load(path) if stored["is_fitted"] else None
-        return cls(Encoding.from_dict(stored), stored["mean"], fitted)
+        levels = {c: warehouse.read(f"models/{name}/levels/{c}") for c in stored["categories"]}
+        return cls(Encoding.from_dict(stored), stored["mean"], stored["is_binary"], fitted, levels)
+
+    def _with_link(self, rows: DataFrame) -> DataFrame:
+        """Add what the numbers alone say, as log-odds if the target is boolean."""
+        if self.fitted:
+            vectors = self.encoding.with_vector(rows)
+            return self.fitted.transform(vectors).select(*rows.columns, LINK)
+        usual = math.log(self.mean / (1 - self.mean)) if self.is_binary else self.mean
+        return rows.withColumn(LINK, F.lit(usual))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as column ``name``."""
-        if not self.fitted:
+        if not self.fitted and not self.levels:
             return rows.withColumn(name, F.lit(self.mean))
-        scored = self.fitted.transform(self.encoding.with_vector(rows))
-        return scored.select(*rows.columns, F.col("prediction").alias(name))
+        scored = with_effects(self._with_link(rows), self.levels, self.encoding.modifier)
+        return scored.select(*rows.columns, expected_value(F.col(LINK), self.is_binary).alias(name))
 
     def effects(self) -> Column:
         """An array of what each of ``Encoding.names`` adds to the score, or to its log-odds."""
@@ -136,9 +164,9 @@ class Classifier:
 
     @classmethod
     def fit(cls, rows: DataFrame, key: str, target: str, inputs: Inputs) -> Classifier:
-        """Learn the column ``target``. ``key`` identifies a row."""
+        """Learn the column ``target``, with weights for every label. ``key`` identifies a row."""
         labelled = rows.where(F.isnotnull(target))
-        sizes = collect_at_most(labelled.groupBy(target).count(), MAX_CLASSES, "labels")
+        sizes = labelled.groupBy(target).count().collect()
         count = sum(size for _, size in sizes)
         shares = {label: size / count for label, size in sorted(sizes, key=lambda s: (-s[1], s[0]))}
         encoding, fitted = Encoding.fit(labelled, inputs), None
@@ -179,21 +207,19 @@ class Classifier:
 def probability_measures(scored: DataFrame, outcome: Column) -> dict[str, float | None]:
     """How well ``probability`` ranks the rows with an ``outcome``, and whether it is calibrated.
 
-    The area under the ROC curve is taken over a thousand steps of probability.
+    The area under the ROC curve is exact, and counts a tie as half a win.
     """
-    steps = (
+    hits, misses = F.col("hits"), F.col("misses")
+    ties = (
         scored.where(outcome.isNotNull())
-        .groupBy(F.floor(F.col("probability") * 1000).alias("step"))
-        .agg(F.count_if(outcome), F.count_if(~outcome), F.sum("probability"))
+        .groupBy("probability")
+        .agg(F.count_if(outcome).alias("hits"), F.count_if(~outcome).alias("misses"))
+    )
+    rows, wins = total(hits + misses), F.sum(hits * (F.col("misses_so_far") - misses / 2))
+    measures = running_totals(ties, ["probability"], ["misses"]).agg(
+        rows.alias("rows"),
+        F.try_divide(wins, F.sum(hits).cast("double") * F.sum(misses)).alias("auc"),
+        F.try_divide(F.sum(hits), rows).alias("observed_share"),
+        F.try_divide(F.sum((hits + misses) * F.col("probability")), rows).alias("mean_probability"),
     )
-    positives = negatives = wins = predicted = 0
-    for _, hits, misses, expected in sorted(collect_at_most(steps, 1001, "probability steps")):
-        wins += hits * (negatives + misses / 2)
-        positives, negatives, predicted = positives + hits, negatives + misses, predicted + expected
-    rows = positives + negatives
-    return {
-        "rows": rows,
-        "auc": wins / (positives * negatives) if positives and negatives else None,
-        "observed_share": positives / rows if rows else None,
-        "mean_probability": predicted / rows if rows else None,
-    }
+    return measures.first().asDict()

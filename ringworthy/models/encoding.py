@@ -9,8 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import starmap
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -19,15 +17,12 @@ from pyspark.sql import functions as F
 
 from ringworthy.functions.literals import constant
 from ringworthy.operators.bounded import collect_at_most
-from ringworthy.runtime.session import side_by_side
 
 VECTOR = "features"
 
 # Histogram bins for each unit of the signed logarithm; any 64-bit number lies within 44 units of 0.
 _BINS_PER_UNIT = 50
 _MOST_BINS = 2 * 44 * _BINS_PER_UNIT + 2
-# A category's commonest levels get a term each; all others, and null, share the baseline.
-_NAMED_LEVELS = 12
 
 
 def as_array(names: Iterable[str]) -> Column:
@@ -118,17 +113,6 @@ def _curve_terms(logged: Column, curve: Column) -> Column:
     return F.concat(slopes, null_term.otherwise(F.array()))
 
 
-def _level_terms(name: str, levels: list[str]) -> Column:
-    value, named = F.col(name).cast("string"), constant(levels, "array<string>")
-    return F.transform(named, lambda level: value.eqNullSafe(level).cast("double"))
-
-
-def _commonest(rows: DataFrame, name: str) -> list[str]:
-    counts = rows.groupBy(F.col(name).cast("string").alias("level")).count()
-    levels = [row.level for row in counts.orderBy(F.desc("count"), "level").take(_NAMED_LEVELS)]
-    return [level for level in levels if level is not None] if len(levels) > 1 else []
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The columns a model learns from.
@@ -145,24 +129,16 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Encoding:
-    """``Inputs`` fitted to training rows. Columns that were constant there have no terms."""
+    """The numbers of ``Inputs``, fitted to training rows. Those constant there have no terms."""
 
     curves: dict[str, Curve]
-    levels: dict[str, list[str]]
     modifier: str | None
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Inputs) -> Encoding:
-        spreads, *levels = side_by_side(
-            rows.sparkSession,
-            partial(histograms, rows, inputs.numbers),
-            *(partial(_commonest, rows, name) for name in inputs.categories),
-        )
-        return cls(
-            {name: Curve.through(values, inputs.bends_at) for name, values in spreads.items()},
-            {name: named for name, named in zip(inputs.categories, levels) if named},
-            inputs.modifier,
-        )
+        spreads = histograms(rows, inputs.numbers)
+        curves = {name: Curve.through(values, inputs.bends_at) for name, values in spreads.items()}
+        return cls(curves, inputs.modifier)
 
     def to_dict(self) -> dict:
         return asdict(self)
@@ -170,24 +146,21 @@ class Encoding:
     @classmethod
     def from_dict(cls, stored: dict) -> Encoding:
         curves = {name: Curve(**curve) for name, curve in stored["curves"].items()}
-        return cls(curves, stored["levels"], stored["modifier"])
+        return cls(curves, stored["modifier"])
 
     @property
     def names(self) -> list[str]:
         """The inputs that have terms, in the order of ``terms``."""
-        return [*self.curves, *self.levels]
+        return list(self.curves)
 
     def widths(self) -> list[int]:
         """How many terms each of them has."""
-        of_numbers = [len(curve.knots) + curve.has_nulls for curve in self.curves.values()]
-        return of_numbers + [len(named) for named in self.levels.values()]
+        return [len(curve.knots) + curve.has_nulls for curve in self.curves.values()]
 
     def terms(self) -> Column:
         """An array with one array of terms for each input."""
         curves = constant([asdict(curve) for curve in self.curves.values()], _CURVES)
-        logged = F.transform(as_array(self.curves), signed_log)
-        of_numbers = F.zip_with(logged, curves, _curve_terms)
-        return F.concat(of_numbers, F.array(*starmap(_level_terms, self.levels.items())))
+        return F.zip_with(F.transform(as_array(self.curves), signed_log), curves, _curve_terms)
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the column ``VECTOR`` that MLlib reads."""

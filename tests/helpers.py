@@ -26,6 +26,22 @@ def ago(days: int) -> date:
     return DEFAULTS.as_of - timedelta(days=days)
 
 
+def customer(customer_id: int, **other: object) -> dict:
+    """A customer of long standing, unless ``other`` differs."""
+    return {"customer_id": customer_id, "joined_date": date(2020, 1, 1)} | other
+
+
+def account(account_id: int, balance: str, **other: object) -> dict:
+    """An open checking account of the customer with the same id, unless ``other`` differs."""
+    return {
+        "account_id": account_id,
+        "customer_id": account_id,
+        "account_type": "checking",
+        "current_balance": Decimal(balance),
+        "status": "open",
+    } | other
+
+
 def transaction(txn_id: int, age: int, amount: str = "-50", **other: object) -> dict:
     """A ledger row of customer 1, booked at noon on its own day, unless ``other`` differs."""
     return {
@@ -70,6 +86,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in result.toArrow().to_pylist()]
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def frame_of(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ringworthy import Bank, Reason, Settings, Targeting
-from ringworthy.models import inflow, learned_rules, outcomes, profiles
-from ringworthy.models.additive import Regression
+from ringworthy.models import churn, inflow, learned_rules, outcomes, profiles
+from ringworthy.models.additive import Classifier, Regression
+from ringworthy.models.encoding import Inputs
 from ringworthy.runtime.session import side_by_side
 from ringworthy.statements import statement
 from tests.awkward_bank import awkward_tables
-from tests.helpers import frame_of, rows_of, sql_frame, write_bank
+from tests.helpers import (
+    account,
+    customer,
+    frame_of,
+    rows_of,
+    sql_frame,
+    transaction,
+    write_bank,
+)
 
 
 def area_under_curve(outcome: pd.Series, score: pd.Series) -> float:
@@ -32,7 +42,7 @@ def test_attrition_is_ranked_well_and_calibrated_on_the_test_set(spark, warehous
     assert 0.18 < len(test) / scores.true_profile.count() < 0.22 and test.true_profile.notna().all()
     assert (auc := area_under_curve(attriting, test.probability)) > 0.83
     assert test.probability.mean() == pytest.approx(attriting.mean(), abs=0.03)
-    assert warehouse.recall("reports/attrition_model")["auc"] == pytest.approx(auc, abs=0.002)
+    assert warehouse.recall("reports/attrition_model")["auc"] == pytest.approx(auc, abs=1e-12)
 
 
 def test_profiles_are_told_apart_on_the_test_set(spark, warehouse, large_dir):
@@ -206,3 +216,60 @@ def test_learned_rules_beat_the_hand_made_reasons_on_the_test_set(spark, large_d
     assert set(first.profile) == {"attriting", "growing"}
     assert (first.test_precision > first.best_reason_precision + 0.1).all()
     assert (rules.test_lift > 1.5).all() and (rules.rule.str.count(" AND ") < 3).all()
+
+
+def test_an_effect_in_a_rare_branch_is_learnt_and_null_is_a_branch_of_its_own(spark, warehouse):
+    # Branch n holds 2n + 1 of every 1600 rows, so branch 10 is the thirtieth commonest.
+    branch = F.nullif(F.floor(F.sqrt(F.col("id") % 1600)), F.lit(20)).cast("string")
+    rows = spark.range(16_000).withColumns({"branch": branch, "noise": F.col("id") % 7})
+    chance = F.when(F.col("branch") == "10", 80).when(F.isnull("branch"), 5).otherwise(30)
+    success = F.pmod(F.xxhash64("id"), F.lit(100)) < chance
+    Regression.fit(rows, "id", success, Inputs(["noise"], ["branch"])).save(warehouse, "planted")
+    expected = {"10": 0.8, "11": 0.3, None: 0.05, "new": 0.3}
+    asked = spark.createDataFrame([(name, 1) for name in expected], ["branch", "noise"])
+    scores = Regression.load(warehouse, "planted").score(asked, "chance").select("branch", "chance")
+    assert dict(rows_of(scores)) == pytest.approx(expected, abs=0.1)
+
+
+def test_any_number_of_labels_is_learnt(spark):
+    rows = spark.range(2002).withColumn("kind", (F.col("id") % 1001).cast("string"))
+    model = Classifier.fit(rows, "id", "kind", Inputs(["id"]))
+    assert len(model.shares) == 1001
+    assert model.score(rows, "predicted", "confidence").dropna().count() == 2002
+
+
+def test_churn_learnt_in_one_quarter_is_foreseen_in_the_next(spark, warehouse, large_dir):
+    scores = frame_of(churn.observed_churn_model(spark, large_dir, warehouse.folder.root))
+    june = scores[scores.as_of_date == date(2026, 6, 30)]
+    assert len(june) > 5000 and scores.probability.between(0, 1).all()
+    assert (auc := area_under_curve(june.churned.astype(bool), june.probability)) > 0.75
+    assert june.probability.mean() == pytest.approx(june.churned.mean(), abs=0.02)
+    assert warehouse.recall("reports/observed_churn_model")["auc"] == pytest.approx(auc)
+
+
+def test_churn_is_silence_or_less_than_half_the_deposits(spark, tmp_path):
+    march, june, september = date(2026, 3, 31), date(2026, 6, 30), date(2026, 9, 30)
+    in_june = {1: "500", 2: "499.99", 3: "1000", 4: "1000"}
+    # Customer 4's row of March is booked too late to count then; any booking ends a silence.
+    days = {1: [183, 92, 0], 2: [183, 182], 3: [183], 4: [183, 100, -1]}
+    ledger = [transaction(age, age, customer_id=n) for n in days for age in days[n]]
+    ledger[-3]["posted_at"], ledger[2]["posted_at"] = datetime(2026, 4, 1), datetime(2026, 10, 1)
+    data_dir = write_bank(
+        tmp_path,
+        bank_customers=map(customer, days),
+        bank_transactions=ledger,
+        account_snapshots=[
+            account(n, balance) | {"snapshot_date": day}
+            for n in days
+            for day, balance in ((march, "1000"), (june, in_june[n]))
+        ],
+        bank_accounts=[account(1, "1000"), account(4, "1000")],
+    )
+    found = churn.dated_outcomes(Bank(spark, data_dir), [march, june, september])
+    assert sorted(rows_of(found.select("as_of_date", "customer_id", "churned"))) == [
+        (march, 1, False),
+        (march, 2, True),
+        (march, 3, True),
+        (june, 1, False),
+        (june, 4, True),
+    ]
