@@ -49,10 +49,16 @@ def row_numbers(
     name: str,
     by: Sequence[str] = (),
     size: str | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
-    """Add ``name``, which numbers each group's rows from 1, and if asked the group's ``size``."""
+    """Add ``name``, which numbers each group's rows from 1, and if asked the group's ``size``.
+
+    Exact copies of a row fall in one slice, so ``drop_copies`` costs no shuffle of its own.
+    """
+    ranged = rows.repartitionByRange(*by, *order)
+    in_order = (ranged.distinct() if drop_copies else ranged).sortWithinPartitions(*by, *order)
     sliced = materialize(
-        rows.orderBy(*by, *order).withColumns(
+        in_order.withColumns(
             {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
         )
     )

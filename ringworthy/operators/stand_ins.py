@@ -1,8 +1,4 @@
-"""Stand-ins for a bank's data, for copies that can be shared and tested on.
-
-Only ids are taken from the real rows. Behaviour profiles are planted in the stand-in ledger, so
-that rules can be tried against a known answer.
-"""
+"""Drawn values and samples that stand in for real rows, in copies that can be shared."""
 
 from __future__ import annotations
 
@@ -17,28 +13,18 @@ from ringworthy.functions.literals import looked_up
 from ringworthy.operators import sampling
 from ringworthy.operators.features import LABEL
 from ringworthy.operators.keys import hot_keys, lookup
-from ringworthy.operators.ranking import row_numbers
 from ringworthy.settings import DEFAULTS, Settings
 
-# Stand-in customers: the spread of joining dates, birth years, branches and behaviour profiles.
+# Stand-in customers: the spread of joining dates, birth years and branches.
 CUSTOMER_ATTRIBUTES = {
     "joined_date": draws.nearest_day(date(2015, 1, 1), 3800),
     "birth_year": draws.nearest_number(1955, 2005),
     "branch": draws.one_of({"A": 0.1, "B": 0.2, "C": 0.2, "D": 0.2, "E": 0.2, None: 0.1}),
 }
-PROFILE_WEIGHTS = {"dormant": 0.10, "attriting": 0.252, "growing": 0.2916, "stable": 0.3564}
 
-# Stand-in accounts: the chance of holding each product, the most days from joining to opening it,
-# and the range of its balance. The range for checking goes by the owner's profile.
+# Stand-in accounts: the chance of holding each product, and the most days from joining to opening.
 HOLDING_CHANCES = {"checking": 1.0, "savings": 0.38, "credit_card": 0.31, "loan": 0.14}
 OPENING_LAG_DAYS = {"checking": 0, "savings": 500, "credit_card": 900, "loan": 1200}
-BALANCE_RANGES = {"savings": (1000, 71000), "credit_card": (-6000, 0), "loan": (-95000, -5000)}
-CHECKING_RANGES = {
-    "growing": (3000, 41000),
-    "attriting": (200, 4200),
-    "dormant": (100, 9100),
-    "stable": (800, 22800),
-}
 
 # Stand-in transactions: the share of each category and channel, and each category's amounts.
 CATEGORY_WEIGHTS = {
@@ -121,42 +107,3 @@ def thinned_ledger(
         .transform(sampling.stratified_thinning, ["txn_id"], F.col("keep_chance"), settings.seed)
         .select("txn_id", "customer_id", LABEL, "day_offset", "keep_chance")
     )
-
-
-def stand_in_customers(customers: DataFrame, seed: int = DEFAULTS.seed) -> DataFrame:
-    """``customer_attributes`` with a drawn behaviour profile as the label."""
-    drawn = customer_attributes(customers, seed)
-    return sampling.weighted_assignment(drawn, ["customer_id"], LABEL, PROFILE_WEIGHTS, seed)
-
-
-def stand_in_accounts(customers: DataFrame, seed: int = DEFAULTS.seed) -> DataFrame:
-    """Numbered open accounts with balances for ``stand_in_customers``, whose columns they keep."""
-    key, kind = ["customer_id", "account_type"], F.col("account_type")
-    funded = sampling.class_range_values(
-        products(customers, seed),
-        key,
-        "current_balance",
-        F.when(kind == "checking", F.col(LABEL)).otherwise(kind),
-        BALANCE_RANGES | CHECKING_RANGES,
-        seed,
-    )
-    return row_numbers(funded, key, "account_id").withColumn("status", F.lit("open"))
-
-
-def stand_in_transactions(accounts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """A numbered ledger for ``stand_in_accounts`` that follows each owner's profile."""
-    key, seed = ["customer_id", "day_offset"], settings.seed
-    return (
-        accounts.where(F.col("account_type") == "checking")
-        .select("account_id", "customer_id", LABEL)
-        .transform(sampling.date_spine, settings.as_of, settings.history_days, "txn_date")
-        .transform(sampling.stratified_thinning, key, activity_chance(settings.history_days), seed)
-        .drop(LABEL)
-        .transform(row_numbers, ["txn_date", "account_id"], "txn_id")
-        .transform(sampling.weighted_assignment, key, "category", CATEGORY_WEIGHTS, seed)
-        .transform(sampling.weighted_assignment, key, "channel", CHANNEL_WEIGHTS, seed)
-        .transform(
-            sampling.class_range_values, key, "amount", F.col("category"), AMOUNT_RANGES, seed
-        )
-        .withColumn("posted_at", F.col("txn_date").cast("timestamp_ntz"))
-    )

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
-from ringworthy.operators import reports, sampling, stand_ins
+from ringworthy.operators import sampling, stand_ins
 from ringworthy.operators.ranking import row_numbers
 from ringworthy.settings import DEFAULTS, Settings
-from ringworthy.sources import schemas
-from ringworthy.sources.warehouse import Warehouse
 
 
 def random_attributes(
@@ -62,30 +60,6 @@ def stratified_thinning(
 def sequential_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger numbered from 1, without gaps, by date and account."""
     shown = ["txn_id", "account_id", "customer_id", "txn_date", "amount"]
-    rows = Bank(spark, data_dir).transactions.select(shown).distinct()
+    rows = Bank(spark, data_dir).transactions.select(shown)
     order = [rows.txn_date.asc_nulls_last(), "account_id", "txn_id"]
-    return as_doubles(row_numbers(rows, order, "seq_no").select("seq_no", *shown))
-
-
-def write_stand_ins(
-    warehouse: Warehouse, customer_ids: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Write the three main extracts for these ids to ``stand_ins/``, and count their rows."""
-    customers = stand_ins.stand_in_customers(customer_ids, settings.seed)
-    accounts = stand_ins.stand_in_accounts(customers, settings.seed)
-    drawn = [
-        (schemas.CUSTOMERS, customers),
-        (schemas.ACCOUNTS, accounts),
-        (schemas.TRANSACTIONS, stand_ins.stand_in_transactions(accounts, settings)),
-    ]
-    stored = warehouse.write_all(
-        {f"stand_ins/{extract.name}.parquet": rows.to(extract.schema) for extract, rows in drawn}
-    )
-    return reports.table_counts({extract.name: rows for (extract, _), rows in zip(drawn, stored)})
-
-
-def stand_in_extracts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Write a shareable copy of the main extracts in which only the customer ids are real."""
-    return write_stand_ins(Warehouse(spark, output_dir), Bank(spark, data_dir).customers, settings)
+    return as_doubles(row_numbers(rows, order, "seq_no", drop_copies=True).select("seq_no", *shown))

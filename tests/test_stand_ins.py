@@ -12,10 +12,22 @@ import pandas as pd
 import pytest
 
 from ringworthy import DEFAULTS, Bank
-from ringworthy.operators import stand_ins as specs
-from ringworthy.plans import ingest, stand_ins, validation
+from ringworthy.operators import ranking
+from ringworthy.plans import stand_ins
+from ringworthy.runtime.scratch import materialize
 from tests.awkward_bank import awkward_tables
-from tests.helpers import frame_of, rows_of, sql_frame, write_bank
+from tests.helpers import frame_of, plan_of, rows_of, sql_frame, write_bank
+
+AMOUNTS = {
+    "salary": (1800, 6000),
+    "transfer_in": (100, 2600),
+    "card_purchase": (-390, -10),
+    "bill_pay": (-640, -40),
+    "atm_withdrawal": (-320, -20),
+    "fee": (-35, -3),
+}
+CATEGORIES = dict(zip(AMOUNTS, (0.18, 0.10, 0.34, 0.18, 0.15, 0.05)))
+CHANNELS = {"mobile": 0.46, "online": 0.22, "card": 0.16, "atm": 0.10, "branch": 0.06}
 
 
 def assert_likely(count: int, chances: np.ndarray) -> None:
@@ -42,16 +54,14 @@ def test_attributes_follow_their_distributions(spark, large_dir):
 def test_classes_are_drawn_by_weight_and_independently(spark, sample_dir):
     drawn = frame_of(stand_ins.weighted_assignment(spark, sample_dir))
     assert drawn.txn_id.is_unique and drawn.notna().all(axis=None)
-    for (category, p), (channel, q) in product(
-        specs.CATEGORY_WEIGHTS.items(), specs.CHANNEL_WEIGHTS.items()
-    ):
+    for (category, p), (channel, q) in product(CATEGORIES.items(), CHANNELS.items()):
         assert_share((drawn.drawn_category == category) & (drawn.drawn_channel == channel), p * q)
 
 
 def test_amounts_fill_their_category_range_evenly(spark, sample_dir):
     drawn = frame_of(stand_ins.class_range_values(spark, sample_dir))
-    assert (drawn.drawn_amount.notna() == drawn.category.isin(specs.AMOUNT_RANGES)).all()
-    for category, (low, high) in specs.AMOUNT_RANGES.items():
+    assert (drawn.drawn_amount.notna() == drawn.category.isin(AMOUNTS)).all()
+    for category, (low, high) in AMOUNTS.items():
         amounts = drawn.drawn_amount[drawn.category == category]
         assert amounts.between(low, high).all() and (amounts == amounts.round(2)).all()
         for tenth in range(10):
@@ -116,13 +126,13 @@ def test_draws_depend_on_the_seed_and_not_on_other_rows(job, spark, awkward_dir,
     assert set(rows_of(job(spark, awkward_dir, replace(DEFAULTS, seed=7)))) != whole
 
 
-def test_stand_in_extracts_are_clean_and_show_their_planted_profiles(spark, sample_dir, tmp_path):
-    stand_ins.stand_in_extracts(spark, sample_dir, str(tmp_path))
-    copy = str(tmp_path / "stand_ins")
-    assert ingest.source_quality_report(spark, copy).where("failed > 0").isEmpty()
-    lifts = validation.reason_lift(spark, copy).collect()
-    lift = {(row.reason, row.true_profile): row.lift for row in lifts}
-    assert lift["REACTIVATE", "dormant"] > 7
-    assert lift["SALARY_LOST", "dormant"] > 4
-    assert lift["ATTRITION_RISK", "attriting"] > 1.5
-    assert lift["IDLE_CASH", "attriting"] == 0
+def test_numbering_shuffles_the_ledger_once(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(ranking, "materialize", recorded)
+    stand_ins.sequential_ids(spark, awkward_dir)
+    assert [plan.count("Exchange") for plan in plans] == [1]
