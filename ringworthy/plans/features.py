@@ -1,14 +1,16 @@
 """Features short of a full rebuild: single groups of them, and the table rolled forward.
 
 Each group is a selection from the same plan. Catalyst drops the unused sums, and with them the
-ledger columns that only they would read.
+ledger columns that only they would read. Groups that look back a fixed time read no older row.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from collections.abc import Mapping
+from datetime import date, datetime, time, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
@@ -17,14 +19,23 @@ from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features, ledger
 from ringworthy.runtime.scratch import materialize
 from ringworthy.settings import DEFAULTS, Settings
+from ringworthy.sources import extracts, schemas
 from ringworthy.sources.warehouse import Warehouse
-from ringworthy.stores.features import RollingFeatures
+from ringworthy.stores.features import Origin, RollingFeatures
 
 
 def _of_ledger(bank: Bank, *names: str) -> DataFrame:
     return as_doubles(bank.activity.select("customer_id", *names))
 
 
+def _looking_back(spark: SparkSession, data_dir: str, settings: Settings, days: int = 0) -> Bank:
+    """The bank without the ledger rows that are older than both windows and than ``days``."""
+    bank, age = Bank(spark, data_dir, settings), max(2 * settings.window_days, days)
+    _, transactions = bank.open("customers", "transactions")
+    bank.transactions = transactions.where(F.col("txn_date") > settings.as_of - timedelta(age))
+    return bank
+
+
 def holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and balances of everyone who has an open account."""
     return as_doubles(features.holdings(Bank(spark, data_dir).accounts))
@@ -45,13 +56,13 @@ def activity_windows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each customer's number of transactions in the recent and the prior window."""
-    return _of_ledger(Bank(spark, data_dir, settings), "txn_recent", "txn_prior")
+    return _of_ledger(_looking_back(spark, data_dir, settings), "txn_recent", "txn_prior")
 
 
 def cash_flows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's inflow in both windows, recent outflow and net flow over a year."""
     flows = ("inflow_recent", "inflow_prior", "outflow_recent", "net_flow_12m")
-    return _of_ledger(Bank(spark, data_dir, settings), *flows)
+    return _of_ledger(_looking_back(spark, data_dir, settings, settings.net_flow_days), *flows)
 
 
 def digital_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,47 +72,68 @@ def digital_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_credits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's number of salary credits in the recent and the prior window."""
-    credits = ("salary_credits_recent", "salary_credits_prior")
-    return _of_ledger(Bank(spark, data_dir, settings), *credits)
+    bank = _looking_back(spark, data_dir, settings)
+    bank.transactions = bank.transactions.where(ledger.is_salary())
+    return _of_ledger(bank, "salary_credits_recent", "salary_credits_prior")
 
 
 def trend_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's direction: recent over prior, for transactions and for inflow."""
-    return _of_ledger(Bank(spark, data_dir, settings), "activity_ratio", "inflow_ratio")
+    return _of_ledger(_looking_back(spark, data_dir, settings), "activity_ratio", "inflow_ratio")
+
+
+def _posted_by(day: date | None) -> Column:
+    """Whether a row was booked by the end of ``day``; with no day, true of every row."""
+    if day is None:
+        return F.lit(True)
+    posted_at = F.col("posted_at")
+    return posted_at.isNotNull() & (posted_at <= moment(datetime.combine(day, time.max)))
+
+
+def _rows_not_taken(bank: Bank, marks: Mapping[str, date | None]) -> DataFrame:
+    """From each file, the rows booked after its mark, or all if it has none."""
+    parts = []
+    for mark in {None, *marks.values()}:
+        paths = [path for path, own in marks.items() if own == mark]
+        rows = extracts.read_files(bank.spark, bank.data_dir, schemas.TRANSACTIONS, paths)
+        parts.append(rows.where(~_posted_by(mark)) if mark else rows)
+    return reduce(DataFrame.unionByName, parts).select(*ledger.FACT_SOURCES, "posted_at")
 
 
 def features_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Roll the stored features to the as-of date, from the rows posted since their last load.
+    """Roll the stored features to the as-of date, from the ledger files that are new to them.
 
-    The table passes through the last month-end and the middle of the time since, unless it is
-    beyond them already. Its very first load takes all earlier history.
+    A new file is taken whole, however long ago its rows were booked. If a file that was taken has
+    changed or gone, the state is built afresh. The table passes through the last month-end and
+    the middle of the time since, with the rows booked by then, unless it is beyond them already.
     """
     bank, rolling = Bank(spark, data_dir), RollingFeatures(Warehouse(spark, output_dir))
-    customers, accounts, transactions = bank.main_extracts.values()
-    posted_at, start = F.col("posted_at"), month_end(settings.as_of, -1)
-
-    def load(rows: DataFrame, as_of: date, until: datetime) -> None:
-        name, rows = f"{as_of} with rows until {until}", rows.where(posted_at <= moment(until))
-        rolling.apply(name, rows, customers, accounts, settings.on(as_of), posted_until=str(until))
-
-    if not rolling.loads():
-        load(transactions, start, datetime.combine(start, time.max))
-    last = rolling.loads()[-1]
-    since = datetime.fromisoformat(last["posted_until"])
-    # The new rows are set apart once, so that no later load scans the extract again.
-    new_rows = materialize(
-        transactions.where(posted_at > moment(since)).select(*ledger.FACT_SOURCES, posted_at)
-    )
-    (newest,) = new_rows.agg(F.max(posted_at).cast("string")).first()
-    stops = {
-        day: datetime.combine(day, time.max)
-        for day in (start, start + (settings.as_of - start) // 2)
-        if day > date.fromisoformat(last["as_of"])
-    }
-    stops[settings.as_of] = datetime.fromisoformat(newest) if newest else since
-    for as_of, until in stops.items():
-        load(new_rows.where(posted_at > moment(since)), as_of, max(since, until))
-        since = max(since, until)
+    customers, accounts, _ = bank.main_extracts.values()
+    sources = (schemas.CUSTOMERS, schemas.ACCOUNTS, schemas.TRANSACTIONS)
+    inputs = " ".join(extracts.fingerprints(spark, data_dir, *sources))
+    files, taken = extracts.file_versions(spark, data_dir, sources[-1]), rolling.files_taken()
+    afresh = any(files.get(path) != version for path, (version, _) in taken.items())
+    taken = {} if afresh else taken
+    marks = dict.fromkeys(files.keys() - taken.keys())
+    marks |= {path: posted_by for path, (_, posted_by) in taken.items() if posted_by}
+
+    start, reached = month_end(settings.as_of, -1), date.min if afresh else rolling.as_of()
+    stops = [day for day in (start, start + (settings.as_of - start) // 2) if day > reached]
+    rows, versions = _rows_not_taken(bank, marks), {path: files[path] for path in marks}
+    for number, stop in enumerate([*sorted(set(stops)), None]):
+        as_of = stop or settings.as_of
+        rolling.apply(
+            f"{as_of} from {inputs}",
+            rows.where(_posted_by(stop)),
+            customers,
+            accounts,
+            settings.on(as_of),
+            Origin(versions, stop, starts_afresh=afresh and not number),
+        )
+        rows = rows.where(~_posted_by(stop))
+        if stop and not number:
+            # The rest is set apart once, so that no later load scans the extract again.
+            rows = materialize(rows)
     return as_doubles(rolling.read())

@@ -14,6 +14,7 @@ from ringworthy.operators import history
 from ringworthy.runtime.scratch import materialize
 from ringworthy.runtime.session import side_by_side
 from ringworthy.settings import DEFAULTS, Settings
+from ringworthy.sources import extracts, schemas
 from ringworthy.sources.warehouse import Warehouse
 from ringworthy.stores.history import DatedSegments, SegmentHistory, StandingList
 
@@ -30,11 +31,20 @@ def _monthly_segments(bank: Bank, dates: Sequence[date] | None = None) -> DataFr
 
 
 def segment_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    redo: Sequence[date] = (),
 ) -> DataFrame:
-    """Store every customer's segment for each of the last twelve month-ends not yet finished."""
-    stored, dates = DatedSegments(Warehouse(spark, output_dir), settings), _dates(settings)
-    stored.build(*Bank(spark, data_dir).open("customers", "transactions"), stored.unfinished(dates))
+    """Store every customer's segment for each of the last twelve month-ends not yet finished.
+
+    A change to the extracts or the rules unfinishes them. The dates ``redo`` are built in any case.
+    """
+    tables, dates = Bank(spark, data_dir).open("customers", "transactions"), _dates(settings)
+    inputs = extracts.fingerprints(spark, data_dir, schemas.CUSTOMERS, schemas.TRANSACTIONS)
+    stored = DatedSegments(Warehouse(spark, output_dir), settings, inputs)
+    stored.build(*tables, sorted({*stored.unfinished(dates), *redo}))
     return stored.read().where(F.col("as_of_date").isin(dates))
 
 

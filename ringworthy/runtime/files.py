@@ -29,6 +29,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 
+    def is_folder(self) -> bool:
+        """False if the path names a file."""
+        return self._system.getFileStatus(self._path()).isDirectory()
+
     def create(self, name: str = "") -> None:
         self._system.mkdirs(self._path(name))
 

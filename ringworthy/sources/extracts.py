@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringworthy.runtime.files import Folder
+from ringworthy.runtime.session import side_by_side
 from ringworthy.sources.schemas import Extract
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class SchemaError(ValueError):
     """An extract lacks a required column or holds one of the wrong type."""
@@ -37,8 +45,34 @@ def read(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:
     return spark.read.schema(extract.schema).parquet(path)
 
 
+def _listing(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:
+    return spark.read.format("binaryFile").load(location(data_dir, extract))
+
+
 def fingerprint(spark: SparkSession, data_dir: str, extract: Extract) -> str:
     """A short text that changes when a file of the extract does. No file is opened."""
-    listing = spark.read.format("binaryFile").load(location(data_dir, extract))
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "/".join(map(str, listing.agg(F.count("*"), F.sum("length"), digest).first()))
+    summary = _listing(spark, data_dir, extract).agg(F.count("*"), F.sum("length"), digest)
+    return "/".join(map(str, summary.first()))
+
+
+def fingerprints(spark: SparkSession, data_dir: str, *wanted: Extract) -> list[str]:
+    return side_by_side(spark, *(partial(fingerprint, spark, data_dir, each) for each in wanted))
+
+
+def file_versions(spark: SparkSession, data_dir: str, extract: Extract) -> dict[str, str]:
+    """The path of each file of an extract, with a text that changes when the file does."""
+    version = F.concat_ws("/", "length", F.unix_micros("modificationTime"))
+    return dict(_listing(spark, data_dir, extract).select("path", version).collect())
+
+
+def read_files(
+    spark: SparkSession, data_dir: str, extract: Extract, paths: Sequence[str]
+) -> DataFrame:
+    """The rows in some of an extract's ``file_versions``."""
+    reader, root = spark.read.schema(extract.schema), location(data_dir, extract)
+    if not paths:
+        return reader.parquet(root).limit(0)
+    if Folder(spark, root).is_folder():
+        reader = reader.option("basePath", root)
+    return reader.parquet(*(_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 from functools import reduce
 
@@ -15,6 +17,19 @@ from ringworthy.settings import Settings
 from ringworthy.sources.warehouse import MissingTableError, Warehouse
 
 
+@dataclass(frozen=True)
+class Origin:
+    """Where a load's rows come from: the version of each of its ``files``, by path.
+
+    With ``posted_by``, the load holds only their rows booked by that day, and the rest are yet to
+    come. A load that ``starts_afresh`` sets all earlier ones aside.
+    """
+
+    files: Mapping[str, str] = field(default_factory=dict)
+    posted_by: date | None = None
+    starts_afresh: bool = False
+
+
 class RollingFeatures:
     """A stored feature table that takes the ledger in named loads.
 
@@ -35,17 +50,30 @@ class RollingFeatures:
         return f"{self._name}/{load_no:06d}/{table}"
 
     def loads(self) -> list[dict]:
-        """The name, as-of date, window lengths and details of each applied load, in order."""
-        records: list[dict] = []
-        while record := self._warehouse.recall(self._table(len(records), "load")):
-            records.append(record)
+        """The number, name, as-of date, windows and origin of each load in force, in order."""
+        records, load_no = [], 0
+        while record := self._warehouse.recall(self._table(load_no, "load")):
+            records = [record] if record["starts_afresh"] else [*records, record]
+            load_no += 1
         return records
 
+    def as_of(self) -> date:
+        """The date that the table has reached; the earliest there is if it has had no load."""
+        return max((date.fromisoformat(load["as_of"]) for load in self.loads()), default=date.min)
+
+    def files_taken(self) -> dict[str, tuple[str, date | None]]:
+        """By path, each file's version and the ``posted_by`` of the last load that drew on it."""
+        return {
+            path: (version, load["posted_by"] and date.fromisoformat(load["posted_by"]))
+            for load in self.loads()
+            for path, version in load["files"].items()
+        }
+
     def read(self) -> DataFrame:
         """The features after the last applied load."""
         if not (applied := self.loads()):
             raise MissingTableError(f"no load has been applied to {self._name}")
-        return self._warehouse.read(self._table(len(applied) - 1, "customer_features"))
+        return self._warehouse.read(self._table(applied[-1]["number"], "customer_features"))
 
     def apply(
         self,
@@ -54,20 +82,20 @@ class RollingFeatures:
         customers: DataFrame,
         accounts: DataFrame,
         settings: Settings,
-        **details: str,
+        origin: Origin = Origin(),
     ) -> None:
         """Add the ledger rows of a load and move to ``settings.as_of``, unless it was applied."""
         applied, windows = self.loads(), [settings.window_days, settings.net_flow_days]
         if any(load["name"] == name for load in applied):
             return
-        load_no = len(applied)
+        load_no = applied[-1]["number"] + 1 if applied else 0
         parts = [_contributions(ledger.facts(new_rows), settings)]
-        if applied:
+        if applied and not origin.starts_afresh:
             last_as_of = date.fromisoformat(applied[-1]["as_of"])
             if settings.as_of < last_as_of or windows != applied[-1]["windows"]:
                 raise ValueError("a load can neither move the as-of date back nor change a window")
             parts.append(self._warehouse.read(self._table(load_no - 1, "measures")))
-            parts += _ageing(self._days(load_no), last_as_of, settings)
+            parts += _ageing(self._days(applied), last_as_of, settings)
 
         def store(table: str, rows: DataFrame) -> DataFrame:
             return self._warehouse.write(self._table(load_no, table), rows)
@@ -79,11 +107,19 @@ class RollingFeatures:
 
         spark = self._warehouse.spark
         side_by_side(spark, store_features, lambda: store("days", _young_days(new_rows, settings)))
-        record = {"name": name, "as_of": settings.as_of.isoformat(), "windows": windows}
-        self._warehouse.remember(self._table(load_no, "load"), details | record)
-
-    def _days(self, loads: int) -> DataFrame:
-        tables = [self._table(load_no, "days") for load_no in range(loads)]
+        record = {
+            "number": load_no,
+            "name": name,
+            "as_of": settings.as_of.isoformat(),
+            "windows": windows,
+            "files": origin.files,
+            "posted_by": origin.posted_by and origin.posted_by.isoformat(),
+            "starts_afresh": origin.starts_afresh,
+        }
+        self._warehouse.remember(self._table(load_no, "load"), record)
+
+    def _days(self, loads: list[dict]) -> DataFrame:
+        tables = [self._table(load["number"], "days") for load in loads]
         reader = self._warehouse.spark.read.schema(self._warehouse.read(tables[-1]).schema)
         return reader.parquet(*map(self._warehouse.path, tables))
 
@@ -117,6 +153,6 @@ def _ageing(days: DataFrame, last_as_of: date, settings: Settings) -> list[DataF
 
 
 def _added_up(parts: list[DataFrame]) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ledger.SUMMED_MEASURES)
+    sums = ledger.summed({name: F.col(name) for name in ledger.SUMMED_MEASURES})
     by_customer = reduce(DataFrame.unionByName, parts).groupBy("customer_id")
     return by_customer.agg(F.max("last_txn_date").alias("last_txn_date"), *sums)

@@ -15,21 +15,26 @@ from ringworthy.stores.keyed_table import KeyedTable
 
 
 class DatedSegments:
-    """Every customer's segment on past dates, with one partition for each date."""
+    """Every customer's segment on past dates, with one partition for each date.
+
+    ``inputs`` are the fingerprints of the extracts. A date built from others is not finished, as a
+    late row can change the segments of any date since its own.
+    """
 
     TABLE = "segment_backfill"
 
-    def __init__(self, warehouse: Warehouse, settings: Settings) -> None:
+    def __init__(self, warehouse: Warehouse, settings: Settings, inputs: Sequence[str]) -> None:
         self._warehouse = warehouse
         self._settings = settings
-        self._rules = {"window_days": settings.window_days, **asdict(settings.thresholds)}
+        rules = {"window_days": settings.window_days, **asdict(settings.thresholds)}
+        self._basis = rules | {"inputs": list(inputs)}
 
     def _mark(self, day: date) -> str:
         return f"{self.TABLE}/_finished/{day}"
 
     def unfinished(self, dates: Sequence[date]) -> list[date]:
-        """Those of ``dates`` that have not been built to the end under the present rules."""
-        return [day for day in dates if self._warehouse.recall(self._mark(day)) != self._rules]
+        """Those of ``dates`` that have not been built to the end from these rules and inputs."""
+        return [day for day in dates if self._warehouse.recall(self._mark(day)) != self._basis]
 
     def build(self, customers: DataFrame, transactions: DataFrame, dates: Sequence[date]) -> None:
         """Replace the partitions of ``dates``, and no others, from one scan of the ledger."""
@@ -41,7 +46,7 @@ class DatedSegments:
         segments = history.segment_backfill(customers, transactions, dates, self._settings)
         self._warehouse.replace_partitions(self.TABLE, segments, "as_of_date", dates)
         for mark in marks:
-            self._warehouse.remember(mark, self._rules)
+            self._warehouse.remember(mark, self._basis)
 
     def read(self) -> DataFrame:
         stored = self._warehouse.read(self.TABLE)
@@ -80,7 +85,7 @@ class StandingList:
     """The target list that callers work from, with a table of changes for each update."""
 
     _SCHEMA = (
-        "customer_id bigint, branch string, segment string, deposit_balance decimal(23,2), "
+        "customer_id bigint, branch string, segment string, deposit_balance decimal(26,2), "
         "product_count bigint, days_since_last_txn bigint, activity_ratio double, reason string, "
         "rationale string, priority_score double, true_profile string"
     )

@@ -13,12 +13,19 @@ from tests.awkward_bank import awkward_tables
 from tests.helpers import write_bank
 
 
+def _test_data(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # Small shuffles are not merged into one task, so that rows do cross partition boundaries.
     options = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
     }
     running = session.start(local_cores=min(8, os.cpu_count()), options=options)
@@ -30,13 +37,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Extracts of a thousand customers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _test_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Extracts of ten thousand customers, enough to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _test_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

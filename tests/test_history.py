@@ -9,32 +9,39 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ringworthy import DEFAULTS, Bank, Thresholds
+from ringworthy import DEFAULTS, Bank, Thresholds, cli
 from ringworthy.functions.dates import month_ends
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features
 from ringworthy.plans import history
 from ringworthy.plans.features import features_incremental_refresh
+from ringworthy.sources import extracts, schemas
 from ringworthy.stores.features import RollingFeatures
 from ringworthy.stores.history import DatedSegments, StandingList
 from tests.awkward_bank import awkward_tables
 from tests.helpers import (
+    account,
     ago,
     assert_matches_statement,
     assert_same_rows,
+    customer,
     data_files,
     rows_of,
+    transaction,
     write_bank,
+    write_extract,
 )
 
 DATES = month_ends(DEFAULTS.as_of, 12)
+LEDGER = "bank_transactions"
 
 
 def test_a_backfill_builds_only_unfinished_dates_and_a_rerun_only_its_own(
     spark, warehouse, awkward_dir
 ):
     inputs = Bank(spark, awkward_dir).open("customers", "transactions")
-    dated = DatedSegments(warehouse, DEFAULTS)
+    versions = extracts.fingerprints(spark, awkward_dir, schemas.CUSTOMERS, schemas.TRANSACTIONS)
+    dated = DatedSegments(warehouse, DEFAULTS, versions)
     dated.build(*inputs, DATES[:5])
     before = data_files(warehouse.folder.root)
     dated.build(*inputs, [DATES[3]])
@@ -52,7 +59,24 @@ def test_a_backfill_builds_only_unfinished_dates_and_a_rerun_only_its_own(
 
     stricter = replace(DEFAULTS, thresholds=Thresholds(dormant_days=9))
     assert dated.unfinished(DATES) == []
-    assert DatedSegments(warehouse, stricter).unfinished(DATES) == DATES
+    assert DatedSegments(warehouse, stricter, versions).unfinished(DATES) == DATES
+
+
+def test_a_backfill_notices_a_late_row_and_redoes_a_date_on_request(spark, warehouse, tmp_path):
+    data_dir, output = write_bank(tmp_path, bank_customers=[customer(1)]), warehouse.folder.root
+
+    def latest_segment() -> str:
+        return max(history.segment_backfill(spark, data_dir, output).collect()).segment
+
+    assert latest_segment() == "Dormant"
+    write_extract(tmp_path / f"{LEDGER}.parquet", LEDGER, [transaction(1, 5)])
+    assert latest_segment() == "Stable"
+    before = data_files(output)
+    job = ["segment_backfill", "--data", data_dir, "--output", output]
+    assert cli.main(job) == 0 and data_files(output) == before
+    assert cli.main([*job, "--redo", "2026-05-31"]) == 0
+    changed = before.items() ^ data_files(output).items()
+    assert changed and all("as_of_date=2026-05-31" in file for file, _ in changed)
 
 
 def test_merging_a_month_again_changes_nothing_and_skipping_one_fails(spark, awkward_dir, tmp_path):
@@ -89,15 +113,44 @@ def test_rolled_features_equal_a_rebuild_after_every_load(spark, warehouse, awkw
 def test_the_refresh_job_carries_on_from_last_month(spark, warehouse, awkward_dir, tmp_path):
     tables, july = awkward_tables(), date(2026, 7, 31)
     booked = [row for row in tables["bank_transactions"] if row["posted_at"].date() <= july]
-    july_dir = write_bank(tmp_path / "july", **tables | {"bank_transactions": booked})
-    features_incremental_refresh(spark, july_dir, warehouse.folder.root, DEFAULTS.on(july))
+    later = [row for row in tables["bank_transactions"] if row["posted_at"].date() > july]
+    for name, rows in (tables | {LEDGER: booked}).items():
+        write_extract(tmp_path / f"{name}.parquet" / "july", name, rows)
+    features_incremental_refresh(spark, str(tmp_path), warehouse.folder.root, DEFAULTS.on(july))
+    write_extract(tmp_path / f"{LEDGER}.parquet" / "later", LEDGER, later)
     for _ in range(2):
-        rolled = features_incremental_refresh(spark, awkward_dir, warehouse.folder.root)
+        rolled = features_incremental_refresh(spark, str(tmp_path), warehouse.folder.root)
     assert_matches_statement(rolled, "customer_features", awkward_dir)
     dates = [load["as_of"][5:] for load in RollingFeatures(warehouse).loads()]
     assert dates == ["06-30", "07-15", "07-31", "08-31", "09-15", "09-30"]
 
 
+def test_a_refresh_equals_a_rebuild_whatever_has_changed(spark, warehouse, tmp_path):
+    data_dir, output = str(tmp_path), warehouse.folder.root
+
+    def put(name: str, file: str, *rows: dict) -> None:
+        write_extract(tmp_path / f"{name}.parquet" / file, name, rows)
+
+    def refresh() -> list[int]:
+        """The numbers of the loads in force afterwards."""
+        found = features_incremental_refresh(spark, data_dir, output)
+        assert_same_rows(rows_of(found), rows_of(as_doubles(Bank(spark, data_dir).features)))
+        return [load["number"] for load in RollingFeatures(warehouse).loads()]
+
+    put("bank_customers", "a", customer(1))
+    put("bank_accounts", "a", account(1, "1000"))
+    put(LEDGER, "a", transaction(1, 100), transaction(2, 20), transaction(3, 0))
+    assert refresh() == [0, 1, 2]
+    put(LEDGER, "tied and [earlier]", transaction(4, 0), transaction(5, 1), transaction(6, 95))
+    assert refresh() == [0, 1, 2, 3]
+    put("bank_accounts", "a", account(1, "9000"))
+    assert refresh() == [0, 1, 2, 3, 4]
+    stored = data_files(output)
+    assert refresh() == [0, 1, 2, 3, 4] and data_files(output) == stored
+    put(LEDGER, "a", transaction(1, 100, "70"), transaction(7, 40))
+    assert refresh() == [5, 6, 7]
+
+
 def test_a_load_counts_once_and_only_when_it_finishes(spark, warehouse, awkward_dir):
     bank, rolling = Bank(spark, awkward_dir), RollingFeatures(warehouse)
     early, late = (bank.transactions.where(half) for half in ("txn_id < 900", "txn_id >= 900"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ringworthy.operators import keys, ranking
 from ringworthy.operators.bounded import TooManyRowsError, collect_at_most
-from tests.helpers import assert_same_rows, rows_of
+from ringworthy.plans import features
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,36 @@ def test_lookup_salts_hot_and_null_keys_without_changing_the_result(skewed):
     assert_same_rows(rows_of(keys.lookup(skewed, table, ["group"], "id", hot)), expected)
 
 
+def test_rows_without_a_key_are_spread_over_the_partitions_of_a_join(spark):
+    rows = spark.range(3000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    table = spark.range(2000).selectExpr("id AS key", "-id AS value").hint("merge")
+    joined = keys.join_unless_null(rows, table, "key", "id")
+    assert_same_rows(rows_of(joined), rows_of(rows.join(table, "key", "left")))
+    placed = rows_of(joined.select("key", F.spark_partition_id()))
+    assert len({partition for key, partition in placed if key is None}) > 1
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_settings_are_broadcast_only_if_they_are_small(spark, limit, join):
+    paired = keys.with_each(spark.range(50), spark.range(7).toDF("setting"), "id", limit)
+    assert join in plan_of(paired)
+    assert sorted(rows_of(paired)) == [(row, setting) for row in range(50) for setting in range(7)]
+
+
+@pytest.mark.parametrize(
+    ("job", "filters"),
+    [
+        (features.activity_windows, ["GreaterThan(txn_date,2026-04-03)"]),
+        (features.trend_ratios, ["GreaterThan(txn_date,2026-04-03)"]),
+        (features.cash_flows, ["GreaterThan(txn_date,2025-09-30)"]),
+        (features.salary_credits, ["GreaterThan(txn_date,2026-04-03)", "EqualTo(category,salary)"]),
+    ],
+)
+def test_features_that_look_back_a_fixed_time_read_no_older_rows(spark, awkward_dir, job, filters):
+    plan = plan_of(job(spark, awkward_dir))
+    assert all(pushed in plan for pushed in filters)
+
+
 def test_a_short_list_is_read_whole_or_not_at_all(spark):
     assert len(collect_at_most(spark.range(5), 5, "numbers")) == 5
     with pytest.raises(TooManyRowsError, match="more than 4 numbers"):
