@@ -1,4 +1,4 @@
-"""Run any job, or one stage of the main run, from the command line."""
+"""Run any job, one stage of the main run, or a query over a stored run, from the command line."""
 
 from __future__ import annotations
 
@@ -13,12 +13,20 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 
 from ringworthy import catalog
-from ringworthy.plans import outreach
+from ringworthy.plans import outreach, stored_run
 from ringworthy.runtime import session
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources.extracts import SchemaError
 from ringworthy.sources.warehouse import MissingTableError, Warehouse
 
+_FAULTS_OF_INPUT = (
+    AnalysisException,
+    FileExistsError,
+    MissingTableError,
+    SchemaError,
+    outreach.FaultyListError,
+)
+
 
 def _settings_file(path: str) -> Settings:
     try:
@@ -28,16 +36,22 @@ def _settings_file(path: str) -> Settings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
+    common = argparse.ArgumentParser(add_help=False, parents=[cluster])
     common.add_argument("--settings", type=_settings_file, help="JSON file of changed settings")
     common.add_argument("--as-of", type=date.fromisoformat, help="the day to look back from")
-    common.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
 
     parser = argparse.ArgumentParser(prog="ringworthy", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     stage = commands.add_parser("stage", parents=[common], help="Run one stage from stored tables.")
     stage.add_argument("table", choices=outreach.STAGES)
     stage.add_argument("--output", required=True, help="the folder of an earlier run")
+    sql = commands.add_parser("sql", parents=[cluster], help="Answer a query over a stored run.")
+    sql.add_argument("query", help="a SELECT over the run's tables and views")
+    sql.add_argument("--output", required=True, help="the folder of an earlier run")
+    sql.add_argument("--show", type=int, default=20, help="how many rows to print")
+    sql.set_defaults(settings=None, as_of=None)
     for name, job in catalog.jobs().items():
         about = catalog.summary(job)
         command = commands.add_parser(
@@ -46,14 +60,16 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", required=True, help="the folder of extracts")
         command.add_argument("--output", help="the folder to store tables in")
         command.add_argument("--show", type=int, default=20, help="how many rows to print")
-        command.set_defaults(job=job)
+        if "redo" in inspect.signature(job).parameters:
+            command.add_argument("--redo", type=date.fromisoformat, nargs="+", help="dates to redo")
+        command.set_defaults(job=job, redo=None)
     return parser
 
 
 def _run_job(options: argparse.Namespace, settings: Settings | None) -> None:
     spark = session.start(options.local_cores)
     accepted = inspect.signature(options.job).parameters
-    offered = {"output_dir": options.output, "settings": settings}
+    offered = {"output_dir": options.output, "settings": settings, "redo": options.redo}
     given = {name: value for name, value in offered.items() if value and name in accepted}
     result = options.job(spark, options.data, **given)
     if options.output and "output_dir" not in accepted:
@@ -71,9 +87,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if options.command == "stage":
             warehouse = Warehouse(session.start(options.local_cores), options.output)
             print(options.table, outreach.run_stage(warehouse, options.table, settings))
+        elif options.command == "sql":
+            warehouse = Warehouse(session.start(options.local_cores), options.output)
+            stored_run.ask(warehouse, options.query).show(options.show, truncate=False)
         else:
             _run_job(options, settings)
-    except (AnalysisException, SchemaError, MissingTableError, outreach.FaultyListError) as error:
+    except _FAULTS_OF_INPUT as error:
         print(f"ringworthy: {error}", file=sys.stderr)
         return 1
     return 0

@@ -19,12 +19,11 @@ from ringworthy.stores.accounts import AccountBook
 from ringworthy.stores.ledger import MonthlyLedger
 
 
-def store_feed(warehouse: Warehouse, messages: DataFrame) -> list[DataFrame]:
+def store_feed(warehouse: Warehouse, messages: DataFrame, prefix: str = "feed_") -> list[DataFrame]:
     """Parse each message once; store and return the typed good ones and the quarantined others."""
     judged = materialize(feed.judge_messages(messages.distinct()))
-    return warehouse.write_all(
-        {"feed_transactions": feed.accepted(judged), "feed_quarantine": feed.rejected(judged)}
-    )
+    good, bad = feed.accepted(judged), feed.rejected(judged)
+    return warehouse.write_all({f"{prefix}transactions": good, f"{prefix}quarantine": bad})
 
 
 def source_quality_report(

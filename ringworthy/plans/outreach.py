@@ -6,16 +6,18 @@ with it. It then leaves a record of what it was built from, which lets a later r
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features, reports, segments, targeting, validation
+from ringworthy.runtime.scratch import materialize
 from ringworthy.runtime.session import side_by_side
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources import extracts, schemas
@@ -26,7 +28,8 @@ INPUT_TABLES = {
     "accounts": schemas.ACCOUNTS,
     "transactions": schemas.TRANSACTIONS,
 }
-MAIN_TABLES = (*INPUT_TABLES, "customer_features", "customer_segments", "target_list")
+DERIVED_TABLES = ("customer_features", "customer_segments", "target_list")
+MAIN_TABLES = (*INPUT_TABLES, *DERIVED_TABLES)
 
 
 class FaultyListError(ValueError):
@@ -60,7 +63,7 @@ def _store_segments(warehouse: Warehouse, settings: Settings) -> DataFrame:
 
 def _store_targets(warehouse: Warehouse, settings: Settings) -> DataFrame:
     segmented, rules = warehouse.read("customer_segments"), settings.targeting
-    built = targeting.target_list(segmented, rules)
+    built = materialize(targeting.target_list(segmented, rules))
     if fault := targeting.list_faults(built, segmented, rules).first():
         raise FaultyListError(f"the list was not stored because of {fault.asDict()}")
     stored, *_ = warehouse.write_all(
@@ -108,6 +111,17 @@ def _record(warehouse: Warehouse, table: str) -> dict | None:
     return warehouse.recall(f"{table}/_stage")
 
 
+def is_finished(warehouse: Warehouse, table: str = "ranked_list") -> bool:
+    """Whether the stage of ``table``, by default the last of the run, has come to its end."""
+    return _record(warehouse, table) is not None
+
+
+def mark_built(warehouse: Warehouse, table: str, basis: dict) -> None:
+    """Record a finished table. A plain copy of an extract goes by that extract's fingerprint."""
+    build_id = basis.get("files") or uuid4().hex
+    warehouse.remember(f"{table}/_stage", {"build_id": build_id, "basis": basis})
+
+
 def _build_or_reuse(
     warehouse: Warehouse, table: str, basis: dict, build: Callable[[], object], resume: bool
 ) -> str:
@@ -115,12 +129,16 @@ def _build_or_reuse(
     if resume and record and record["basis"] == basis:
         return "reused"
     build()
-    warehouse.remember(f"{table}/_stage", {"build_id": uuid4().hex, "basis": basis})
+    mark_built(warehouse, table, basis)
     return "built"
 
 
 def load(
-    warehouse: Warehouse, data_dir: str, settings: Settings = DEFAULTS, resume: bool = False
+    warehouse: Warehouse,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    resume: bool = False,
+    tables: Collection[str] = INPUT_TABLES,
 ) -> dict[str, str]:
     """Store the three extracts row for row, and the settings for the later stages.
 
@@ -135,8 +153,7 @@ def load(
         return _build_or_reuse(warehouse, table, basis, write, resume)
 
     warehouse.remember("settings", settings.to_dict())
-    actions = side_by_side(spark, *(partial(store, table) for table in INPUT_TABLES))
-    return dict(zip(INPUT_TABLES, actions))
+    return dict(zip(tables, side_by_side(spark, *(partial(store, table) for table in tables))))
 
 
 def run_stage(
@@ -160,12 +177,61 @@ def run_stage(
     return _build_or_reuse(warehouse, table, basis, build, resume)
 
 
-def register_views(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
-    """Name the stored tables, ``contactable`` and ``candidate_reasons`` for use in Spark SQL."""
-    segmented = warehouse.read("customer_segments")
-    views = {table: warehouse.read(table) for table in MAIN_TABLES if warehouse.has(table)}
-    views["contactable"] = targeting.contactable(segmented, settings.targeting)
-    views["candidate_reasons"] = targeting.candidate_reasons(segmented, settings.targeting)
+def _features_from_extracts(
+    warehouse: Warehouse, data_dir: str, settings: Settings, resume: bool
+) -> None:
+    """The feature stage with no copy of the extracts. Its record is the one that a run leaves."""
+    bank, values = Bank(warehouse.spark, data_dir, settings), settings.to_dict()
+    built, inputs = side_by_side(
+        bank.spark,
+        lambda: bank.features,
+        partial(extracts.fingerprints, bank.spark, data_dir, *INPUT_TABLES.values()),
+    )
+    basis = dict(zip(INPUT_TABLES, inputs))
+    basis |= {name: values[name] for name in STAGES["customer_features"].settings}
+    warehouse.remember("settings", values)
+    build = partial(_store_given_features, warehouse, built)
+    _build_or_reuse(warehouse, "customer_features", basis, build, resume)
+
+
+def build_up_to(
+    warehouse: Warehouse, table: str, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
+    """Rebuild features, segments or list, and the tables before it only if absent or stale.
+
+    The stored settings apply. Of ``settings``, those of the table's own stage replace them, and
+    others only if they differ from the defaults. Stored features thus keep their as-of date.
+    """
+    values, defaults = stored_settings(warehouse).to_dict(), DEFAULTS.to_dict()
+    for name, value in (settings.to_dict() if settings else {}).items():
+        if name in STAGES[table].settings or value != defaults[name]:
+            values[name] = value
+    first, *later = DERIVED_TABLES[: DERIVED_TABLES.index(table) + 1]
+    _features_from_extracts(warehouse, data_dir, Settings.from_dict(values), resume=first != table)
+    for stage in later:
+        run_stage(warehouse, stage, resume=stage != table)
+    return warehouse.read(table)
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Name the stored tables for use in Spark SQL, with four views that follow from them.
+
+    These are ``contactable``, ``candidate_reasons`` and, of one row each, ``params`` and
+    ``segment_thresholds``. All go by the stored settings.
+    """
+    settings, segmented = stored_settings(warehouse), warehouse.read("customer_segments")
+
+    def one_row(**values: object) -> DataFrame:
+        cells = (F.lit(v).cast("long") if isinstance(v, int) else F.lit(v) for v in values.values())
+        return warehouse.spark.range(1, numPartitions=1).select(*cells).toDF(*values)
+
+    stored = filter(warehouse.has, (*MAIN_TABLES, "ranked_list"))
+    views = {table: warehouse.read(table) for table in stored} | {
+        "contactable": targeting.contactable(segmented, settings.targeting),
+        "candidate_reasons": targeting.candidate_reasons(segmented, settings.targeting),
+        "params": one_row(as_of_date=settings.as_of),
+        "segment_thresholds": one_row(**asdict(settings.thresholds)),
+    }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
 
@@ -181,7 +247,7 @@ def run(
     actions = load(warehouse, data_dir, settings, resume)
     for table in STAGES:
         actions[table] = run_stage(warehouse, table, resume=resume)
-    register_views(warehouse, settings)
+    register_views(warehouse)
     return actions
 
 
@@ -199,28 +265,31 @@ def customer_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the feature table and its summary, straight from the extracts."""
-    built = Bank(spark, data_dir, settings).features
-    return as_doubles(_store_given_features(Warehouse(spark, output_dir), built))
+    warehouse = Warehouse(spark, output_dir)
+    return as_doubles(build_up_to(warehouse, "customer_features", data_dir, settings))
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
-    """Store the features, then every customer's segment with the thresholds and a summary."""
+    """From the stored features, store every customer's segment, the thresholds and a summary."""
     warehouse = Warehouse(spark, output_dir)
-    _store_given_features(warehouse, Bank(spark, data_dir, settings).features)
-    return as_doubles(_store_segments(warehouse, settings))
+    return as_doubles(build_up_to(warehouse, "customer_segments", data_dir, settings))
 
 
 def target_list(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
-    """Store features and segments, then the scored list with its reports and audit views."""
+    """From the stored segments, store the scored list with its reports and audit views."""
     warehouse = Warehouse(spark, output_dir)
-    _store_given_features(warehouse, Bank(spark, data_dir, settings).features)
-    _store_segments(warehouse, settings)
-    targets = _store_targets(warehouse, settings)
-    register_views(warehouse, settings)
+    targets = build_up_to(warehouse, "target_list", data_dir, settings)
+    register_views(warehouse)
     return as_doubles(targets)
 
 

@@ -22,25 +22,28 @@ class MonthlyLedger:
     swapping partitions is not atomic: after a stop, the next upsert finishes the swap from there.
     """
 
-    TABLE = "ledger"
-    _STAGED = "ledger_staged"
-    _PENDING = "ledger_pending_months"
-
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, table: str = "ledger") -> None:
         self._warehouse = warehouse
+        self._table = table
+        self._staged = f"{table}_staged"
+        self._pending = f"{table}_pending_months"
+
+    def is_started(self) -> bool:
+        is_stored = self._warehouse.has(self._table)
+        return is_stored and "txn_month" in self._warehouse.read(self._table).columns
 
     def start_from(self, transactions: DataFrame) -> None:
         """Store the extract as the ledger, unless a ledger is stored already."""
-        if not self._warehouse.has(self.TABLE):
+        if not self.is_started():
             provenance = {"message_id": F.lit(None).cast("long"), "origin": F.lit("kept")}
             rows = transactions.distinct().withColumns(provenance)
             by_month = rows.withColumn("txn_month", month_name("txn_date"))
-            self._warehouse.write(self.TABLE, by_month, ["txn_month"])
+            self._warehouse.write(self._table, by_month, ["txn_month"])
 
     def read(self) -> DataFrame:
-        if self._warehouse.recall(self._PENDING):
+        if self._warehouse.recall(self._pending):
             raise MissingTableError("an upsert of the ledger was cut off; run it again")
-        return self._warehouse.read(self.TABLE)
+        return self._warehouse.read(self._table)
 
     def upsert(self, messages: DataFrame) -> list[str]:
         """Apply ``feed.accepted`` messages, and return the months that had to be rewritten."""
@@ -56,13 +59,13 @@ class MonthlyLedger:
             unrevised = in_months.join(revisions, "txn_id", "left_anti")
             revised = revisions.drop("stored").withColumn("txn_month", month_name("txn_date"))
             merged = unrevised.unionByName(revised, allowMissingColumns=True)
-            self._warehouse.write(self._STAGED, merged)
-            self._warehouse.remember(self._PENDING, months)
+            self._warehouse.write(self._staged, merged)
+            self._warehouse.remember(self._pending, months)
             self._publish()
         return months
 
     def _publish(self) -> None:
-        if months := self._warehouse.recall(self._PENDING):
-            staged = self._warehouse.read(self._STAGED)
-            self._warehouse.replace_partitions(self.TABLE, staged, "txn_month", months)
-            self._warehouse.remember(self._PENDING, [])
+        if months := self._warehouse.recall(self._pending):
+            staged = self._warehouse.read(self._staged)
+            self._warehouse.replace_partitions(self._table, staged, "txn_month", months)
+            self._warehouse.remember(self._pending, [])
