@@ -2,31 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from ringworthy.sources.warehouse import Warehouse
 
+IDS_PER_RANGE = 1 << 20
+
+# Ranges take turns at this many folders, so scattered values cannot make a folder each.
+_FOLDERS = 128
+
 
 class BatchLog:
     """One Parquet folder for each batch, with a receipt that is written last.
 
     A batch without a receipt is invisible and is written afresh on the next attempt; a batch with
     one is never written again. That makes appends safe under replay after any stop.
+
+    ``ranges`` names id or date columns that are never null, each with a width. Batches are then
+    partitioned by ranges of that width, and ``near`` reads only those that it needs.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType | str,
+        ranges: Mapping[str, int] | None = None,
+    ) -> None:
         self._warehouse = warehouse
         self._name = name
+        self._ranges = ranges or {}
         self._receipts: dict[int, dict] = {}
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def _folder(self, batch: int) -> str:
         return f"{self._name}/{batch:010d}"
 
+    def _range_of(self, column: str) -> Column:
+        is_date = isinstance(self.schema[column].dataType, DateType)
+        number = f"unix_date({column})" if is_date else column
+        return F.expr(f"pmod({number} div {self._ranges[column]}, {_FOLDERS})")
+
     def receipt(self, batch: int) -> dict | None:
         """The details a batch was appended with; None unless it is finished."""
         if batch not in self._receipts:
@@ -48,17 +69,44 @@ class BatchLog:
         """Store ``rows`` as ``batch``, unless that batch is already there."""
         if self.has(batch):
             return
-        folder = self._folder(batch)
+        folder, children = self._folder(batch), self._warehouse.folder.children
         typed = rows.selectExpr(*self.schema.fieldNames()).to(self.schema)
-        typed.write.mode("overwrite").parquet(self._warehouse.path(folder))
-        self._warehouse.remember(f"{folder}/_receipt", details)
-        self._receipts[batch] = details
+        ranges = {f"{column}_range": self._range_of(column) for column in self._ranges}
+        if ranges:
+            typed = typed.withColumns(ranges).hint("rebalance", *ranges)
+        typed.write.partitionBy(*ranges).mode("overwrite").parquet(self._warehouse.path(folder))
+        parts = [folder]
+        for _ in ranges:
+            parts = [f"{part}/{name}" for part in parts for name in children(part) if "=" in name]
+        self._warehouse.remember(f"{folder}/_receipt", details | {"parts": parts})
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given finished batches, or of all of them."""
+    def _parts(self, batches: Sequence[int]) -> list[str]:
+        return [part for batch in batches for part in self.receipt(batch)["parts"]]
+
+    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
         spark = self._warehouse.spark
-        batches = self.batches() if batches is None else batches
-        if not batches:
+        if not parts:
             return spark.createDataFrame([], self.schema).limit(0)
-        paths = [self._warehouse.path(self._folder(batch)) for batch in batches]
-        return spark.read.schema(self.schema).parquet(*paths)
+        return spark.read.schema(self.schema).parquet(*map(self._warehouse.path, parts))
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given finished batches, or of all of them."""
+        return self._read_parts(self._parts(self.batches() if batches is None else batches))
+
+    def near(self, values: DataFrame, batches: Sequence[int]) -> DataFrame:
+        """Of the rows of ``batches``, at least all that hold a value in the one column ``values``.
+
+        Only the ranges that the values fall in are opened. Within each, their least and greatest
+        are pushed down to the scan. Where all rows lie in one range, the values are not looked at.
+        """
+        (column,), parts = values.columns, self._parts(batches)
+        distinct_ranges = {part.partition("=")[2] for part in parts}
+        if column not in self._ranges or len(distinct_ranges) < 2:
+            return self._read_parts(parts)
+        bounds = (bound(column).cast("string") for bound in (F.min, F.max))
+        spans = values.dropna().groupBy(self._range_of(column)).agg(*bounds).collect()
+        wanted = {f"{column}_range={number}" for number, _, _ in spans}
+        kind = self.schema[column].dataType.simpleString()
+        tests = [f"{column} BETWEEN {kind}('{low}') AND {kind}('{high}')" for _, low, high in spans]
+        rows = self._read_parts([part for part in parts if wanted.intersection(part.split("/"))])
+        return rows.where(" OR ".join(tests) or "false")

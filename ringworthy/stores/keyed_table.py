@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ringworthy.operators.keys import join_on_values, latest
 from ringworthy.sources.warehouse import Warehouse
-from ringworthy.stores.batch_log import BatchLog
+from ringworthy.stores.batch_log import IDS_PER_RANGE, BatchLog
 
 _VERSION = "_version"
 _PRESENT = "_present"
@@ -22,6 +22,9 @@ class KeyedTable:
     A version stores only the rows it changes, so its writes follow the size of the batch and not
     of the table. Every ``compact_every``-th version stores the whole table instead, which bounds
     what a reader has to lay together. Writing a version that exists does nothing.
+
+    If the key begins with an id, which must not be null, the rows are partitioned by ranges of it,
+    and a merge reads only the ranges that it touches.
     """
 
     def __init__(
@@ -36,7 +39,8 @@ class KeyedTable:
         logged = StructType(list(schema)).add(_VERSION, "long").add(_PRESENT, "boolean")
         self.columns = schema.fieldNames()
         self.key = list(key)
-        self._log = BatchLog(warehouse, name, logged)
+        ranges = {key[0]: IDS_PER_RANGE} if key[0].endswith("_id") else None
+        self._log = BatchLog(warehouse, name, logged, ranges)
         self._compact_every = compact_every
 
     def has(self, version: int) -> bool:
@@ -68,9 +72,10 @@ class KeyedTable:
         return rows.selectExpr(*self.columns)
 
     def matching(self, scope: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with some row of ``scope``, whose columns are part of the key."""
+        """The rows that agree with some row of ``scope``, whose columns begin the key."""
         layers = self._layers(before)
-        rows = join_on_values(self._log.read(layers), scope.distinct(), scope.columns, "left_semi")
+        near = self._log.near(scope.select(self.key[0]), layers)
+        rows = join_on_values(near, scope.distinct(), scope.columns, "left_semi")
         return (self._survivors(rows) if layers[1:] else rows).selectExpr(*self.columns)
 
     def upsert(self, version: int, rows: DataFrame, keep: Column | None = None) -> None:

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ringworthy.sources.warehouse import Warehouse
-from ringworthy.stores.batch_log import BatchLog
+from ringworthy.stores.batch_log import IDS_PER_RANGE, BatchLog
 
 
 class FirstArrivals:
@@ -14,28 +13,24 @@ class FirstArrivals:
 
     A streaming ``dropDuplicates`` without a watermark would keep a state entry for every row of
     the ledger, and send all copies of a row to one task. Here copies within a batch merge before
-    the shuffle, and the rest meet only those logged batches whose range of ids overlaps theirs. As
-    ids rise with time, those are few.
+    the shuffle, and the rest meet only the logged ranges of ids that they fall in. One old id
+    costs a look at its own range and at no other. ``ranges`` are further ones for ``earlier``.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, row_id: str) -> None:
-        self._log = BatchLog(warehouse, name, schema)
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: str, row_id: str, **ranges: int
+    ) -> None:
+        self._log = BatchLog(warehouse, name, schema, {row_id: IDS_PER_RANGE, **ranges})
         self._id = row_id
 
-    def before(self, batch: int) -> DataFrame:
-        """The rows that came before ``batch``."""
-        return self._log.read(self._log.batches(before=batch))
+    def earlier(self, batch: int, values: DataFrame) -> DataFrame:
+        """Of the rows that came before ``batch``, those ``BatchLog.near`` the values."""
+        return self._log.near(values, self._log.batches(before=batch))
 
     def admit(self, batch: int, rows: DataFrame) -> DataFrame:
         """Log and return those of the batch's ``rows`` that have not come before."""
         if not self._log.has(batch):
-            low, high = rows.agg(F.min(self._id), F.max(self._id)).fillna(0).first()
-            seen = self._log.read(self._overlapping(low, high, before=batch)).select(self._id)
-            in_range = seen.where(F.col(self._id).between(low, high))
-            fresh = rows.dropDuplicates([self._id]).join(in_range, self._id, "left_anti")
-            self._log.append(batch, fresh, low=low, high=high)
+            seen = self.earlier(batch, rows.select(self._id)).select(self._id)
+            fresh = rows.dropDuplicates([self._id]).join(seen, self._id, "left_anti")
+            self._log.append(batch, fresh)
         return self._log.read([batch])
-
-    def _overlapping(self, low: int, high: int, before: int) -> list[int]:
-        ranges = {batch: self._log.receipt(batch) for batch in self._log.batches(before)}
-        return [batch for batch, ids in ranges.items() if ids["low"] <= high and low <= ids["high"]]

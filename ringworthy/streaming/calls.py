@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import responses
 from ringworthy.runtime.session import side_by_side
+from ringworthy.sources import schemas
 from ringworthy.sources.warehouse import Warehouse
 from ringworthy.stores.batch_log import BatchLog
 from ringworthy.streaming.arrivals import FirstArrivals
 from ringworthy.streaming.job import StreamJob
-from ringworthy.streaming.replay import replay
+from ringworthy.streaming.replay import catch_up
+
+_DAYS_PER_RANGE = 64
 
 
 class CallResponses(StreamJob):
@@ -23,20 +25,22 @@ class CallResponses(StreamJob):
 
     A stream-to-stream join would keep all of a busy customer's rows in one task and emit every
     pair. Instead both streams are logged, and a batch adds two things to the stored results: its
-    postings to the earlier calls, and all postings to its own calls.
+    postings to the earlier calls, and all postings to its own calls. The logs are partitioned by
+    day, so a late row on either side reads only the weeks around its own.
     """
 
     name = "call_responses"
     key = ("call_id",)
     schema = (
         "call_id bigint, customer_id bigint, called_at timestamp_ntz, "
-        "responses bigint, inflow decimal(23,2), first_response_at timestamp_ntz"
+        "responses bigint, inflow decimal(26,2), first_response_at timestamp_ntz"
     )
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._calls = FirstArrivals(self.warehouse, "calls", responses.CALL_SCHEMA, "call_id")
-        self._booked = FirstArrivals(self.warehouse, "postings", responses.POSTING_SCHEMA, "txn_id")
+        logged = partial(FirstArrivals, self.warehouse, day=_DAYS_PER_RANGE)
+        self._calls = logged("calls", responses.CALL_SCHEMA, "call_id")
+        self._booked = logged("postings", responses.POSTING_SCHEMA, "txn_id")
         self._gains = BatchLog(self.warehouse, "gains", self.schema)
 
     def changes(self, attempts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -53,24 +57,25 @@ class CallResponses(StreamJob):
         self.table.merge(version, self._gains.read([version]), _added_up)
 
     def _gains_from(self, calls: DataFrame, booked: DataFrame, version: int) -> DataFrame:
-        # Where rows arrive roughly in order, these two dates let the scans skip most of the logs.
-        day = F.col("day")
-        first_call, first_posting = _first_day(calls), _first_day(booked)
-        open_calls = self._calls.before(version).where(
-            day >= first_posting - responses.RESPONSE_DAYS
+        days = responses.RESPONSE_DAYS
+        open_calls, booked_before = side_by_side(
+            self.warehouse.spark,
+            partial(self._calls.earlier, version, _days_around(booked, -days, 0)),
+            partial(self._booked.earlier, version, _days_around(calls, 0, days)),
         )
-        all_booked = self._booked.before(version).unionByName(booked).where(day >= first_call)
         gains = responses.call_responses(
             _two_timelines(open_calls, calls),
-            _two_timelines(booked, all_booked),
+            _two_timelines(booked, booked_before.unionByName(booked)),
             timeline=["customer_id", "of_new_calls"],
         )
         return gains.where(F.col("of_new_calls") | (F.col("responses") > 0))
 
 
-def _first_day(rows: DataFrame) -> Column:
-    """The earliest day as a literal, passed as text because PySpark garbles years before 1000."""
-    return F.lit(rows.agg(F.min("day").cast("string")).first()[0]).cast("date")
+def _days_around(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Every day from ``first`` to ``last`` days after that of some row."""
+    offset = F.explode(F.sequence(F.lit(first), F.lit(last)))
+    spread = rows.select("day").distinct().withColumn("offset", offset)
+    return spread.select(F.date_add("day", "offset").alias("day"))
 
 
 def _two_timelines(of_old_calls: DataFrame, of_new_calls: DataFrame) -> DataFrame:
@@ -90,7 +95,8 @@ def stream_call_response(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the call log beside the ledger, to see who transacts soon after being reached."""
-    bank, job = Bank(spark, data_dir), CallResponses(Warehouse(spark, output_dir))
-    attempts = bank.call_attempts.select("call_id", "customer_id", "called_at", "disposition")
-    ledger = bank.transactions.select("txn_id", "customer_id", "amount", "posted_at")
-    return as_doubles(replay(job, attempts, ledger))
+    sources = {
+        schemas.CALL_ATTEMPTS: ("call_id", "customer_id", "called_at", "disposition"),
+        schemas.TRANSACTIONS: ("txn_id", "customer_id", "amount", "posted_at"),
+    }
+    return as_doubles(catch_up(CallResponses(Warehouse(spark, output_dir)), data_dir, sources))

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import feed
 from ringworthy.runtime.session import side_by_side
+from ringworthy.sources import schemas
 from ringworthy.sources.warehouse import Warehouse
 from ringworthy.stores.batch_log import BatchLog
 from ringworthy.streaming.arrivals import FirstArrivals
 from ringworthy.streaming.job import StreamJob
-from ringworthy.streaming.replay import replay
+from ringworthy.streaming.replay import catch_up
 
 _MESSAGE = "message_id bigint, sent_at timestamp_ntz"
 _REJECTION = f"{_MESSAGE}, verdict string, payload string"
@@ -64,4 +64,5 @@ def stream_feed_upsert(
 ) -> DataFrame:
     """Stream the raw feed into a table of the latest good version of each transaction."""
     job = FeedUpsert(Warehouse(spark, output_dir))
-    return as_doubles(replay(job, Bank(spark, data_dir).feed).drop("sent_at"))
+    sources = {schemas.FEED: schemas.FEED.schema.names}
+    return as_doubles(catch_up(job, data_dir, sources).drop("sent_at"))

@@ -2,61 +2,72 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import features
-from ringworthy.operators.keys import hot_keys, lookup
+from ringworthy.operators.account_changes import live_accounts
+from ringworthy.runtime.scratch import cached
+from ringworthy.runtime.session import side_by_side
+from ringworthy.sources import schemas
 from ringworthy.sources.warehouse import Warehouse
 from ringworthy.stores.accounts import AccountBook
+from ringworthy.stores.keyed_table import KeyedTable
 from ringworthy.streaming.job import StreamJob
-from ringworthy.streaming.replay import replay
+from ringworthy.streaming.replay import catch_up
 
 
 class Holdings(StreamJob):
     """Products and deposits of every customer who has an open account.
 
-    A batch is merged into the stored accounts. Holdings are then summed afresh for those who
-    owned one of its accounts before, or are named as an owner in it.
+    A batch is merged into the stored accounts, which are kept both by account and by owner.
+    Holdings are then summed afresh for those who owned one of its accounts before or do so now,
+    and only their ranges of either table are read.
     """
 
     name = "holdings"
     key = ("customer_id",)
     schema = (
         "customer_id bigint, product_count bigint, has_savings boolean, "
-        "checking_balance decimal(23,2), deposit_balance decimal(23,2)"
+        "checking_balance decimal(26,2), deposit_balance decimal(26,2)"
     )
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.accounts = AccountBook(self.warehouse)
+        by_owner = ["customer_id", "account_id"]
+        self._owned = KeyedTable(self.warehouse, "by_owner", schemas.ACCOUNTS.schema, by_owner)
 
     def start_from(self, accounts: DataFrame) -> None:
         """Take the accounts extract as the state before any change."""
-        self.accounts.start_from(accounts)
-        self.table.upsert(0, features.holdings(accounts.where(F.isnotnull("customer_id"))))
-
-    @cached_property
-    def _hot_owners(self) -> dict[int, int]:
-        return hot_keys(self.accounts.read(), self.key)
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self.accounts.start_from(accounts),
+            lambda: self._owned.upsert(0, _held(accounts)),
+            lambda: self.table.upsert(0, features.holdings(_held(accounts))),
+        )
 
     def apply(self, batch: DataFrame, version: int) -> None:
         self.accounts.merge(version, batch)
-        key, accounts = list(self.key), self.accounts.read()
-        before = self.accounts.states.matching(batch.select("account_id"), before=version)
-        owners = before.select(key).unionByName(batch.select(key)).dropna().distinct()
-        marked = owners.withColumn("is_touched", F.lit(True))
-        theirs = lookup(accounts, marked, key, "account_id", self._hot_owners)
-        holdings = owners.join(features.holdings(theirs.where("is_touched")), key, "left")
-        self.table.upsert(version, holdings, keep=F.isnotnull("product_count"))
+        before, after = (
+            _held(live_accounts(self.accounts.states.matching(batch.select("account_id"), until)))
+            for until in (version, version + 1)
+        )
+        self._owned.replace(version, before, after)
+        with cached(before.unionByName(after).select(*self.key).distinct()) as owners:
+            theirs = self._owned.matching(owners, before=version + 1)
+            holdings = owners.join(features.holdings(theirs), "customer_id", "left")
+            self.table.upsert(version, holdings, keep=F.isnotnull("product_count"))
+
+
+def _held(accounts: DataFrame) -> DataFrame:
+    return accounts.where(features.is_open() & F.isnotnull("customer_id"))
 
 
 def stream_holdings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the account changes into each customer's products and deposits."""
-    bank, job = Bank(spark, data_dir), Holdings(Warehouse(spark, output_dir))
-    job.start_from(bank.accounts)
-    return as_doubles(replay(job, bank.account_changes))
+    job, changes = Holdings(Warehouse(spark, output_dir)), schemas.ACCOUNT_CHANGES
+    job.start_from(Bank(spark, data_dir).accounts)
+    return as_doubles(catch_up(job, data_dir, {changes: changes.schema.names}))

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from ringworthy.bank import Bank
 from ringworthy.functions.dates import posted_late
-from ringworthy.functions.exact import as_doubles, cents, money, total
+from ringworthy.functions.exact import as_doubles, cents, money, total_cents
 from ringworthy.operators import behaviour, features, ledger, targeting
 from ringworthy.operators.segments import customer_segments
 from ringworthy.runtime.scratch import cached
 from ringworthy.settings import DEFAULTS, Settings
+from ringworthy.sources import schemas
 from ringworthy.sources.warehouse import Warehouse
-from ringworthy.stores.batch_log import BatchLog
+from ringworthy.stores.keyed_table import KeyedTable
 from ringworthy.streaming.arrivals import FirstArrivals
 from ringworthy.streaming.job import StreamJob
-from ringworthy.streaming.replay import replay
+from ringworthy.streaming.replay import catch_up
 
 
 class DailyTotals(StreamJob):
@@ -26,7 +27,7 @@ class DailyTotals(StreamJob):
     key = ("txn_date", "channel")
     schema = (
         "txn_date date, channel string, txn_count bigint, "
-        "inflow decimal(23,2), outflow decimal(23,2), posted_late bigint"
+        "inflow decimal(26,2), outflow decimal(26,2), posted_late bigint"
     )
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -49,8 +50,8 @@ class DailyTotals(StreamJob):
             .groupBy(*self.key)
             .agg(
                 F.count("*").alias("txn_count"),
-                money(total(moved, moved > 0)).alias("inflow"),
-                money(total(-moved, moved < 0)).alias("outflow"),
+                money(total_cents(moved, moved > 0)).alias("inflow"),
+                money(total_cents(-moved, moved < 0)).alias("outflow"),
                 F.count_if("is_late").alias("posted_late"),
             )
         )
@@ -66,8 +67,8 @@ class CustomerActivity(StreamJob):
     schema = (
         "customer_id bigint, txn_total bigint, txn_digital bigint, last_txn_date date, "
         "txn_recent bigint, txn_prior bigint, "
-        "inflow_recent decimal(23,2), inflow_prior decimal(23,2), "
-        "salary_credits_recent bigint, salary_credits_prior bigint, net_flow_12m decimal(23,2)"
+        "inflow_recent decimal(26,2), inflow_prior decimal(26,2), "
+        "salary_credits_recent bigint, salary_credits_prior bigint, net_flow_12m decimal(26,2)"
     )
 
     def changes(self, transactions: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ class TargetList(StreamJob):
     name = "target_list"
     key = ("customer_id",)
     schema = (
-        "customer_id bigint, branch string, segment string, deposit_balance decimal(23,2), "
+        "customer_id bigint, branch string, segment string, deposit_balance decimal(26,2), "
         "days_since_last_txn bigint, activity_ratio double, reason string, priority_score double"
     )
 
@@ -113,7 +114,7 @@ class ActivityEpisodes(StreamJob):
     key = ("customer_id", "first_date")
     schema = (
         "customer_id bigint, first_date date, last_date date, "
-        "txn_count bigint, net_flow decimal(23,2), has_ended boolean"
+        "txn_count bigint, net_flow decimal(26,2), has_ended boolean"
     )
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -141,33 +142,30 @@ class SalaryAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
         super().__init__(warehouse, settings)
         schema = "customer_id bigint, txn_date date, credits bigint"
-        self._pay_days = BatchLog(self.warehouse, "pay_days", schema)
+        self._pay_days = KeyedTable(self.warehouse, "pay_days", schema, ["customer_id", "txn_date"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._pay_days.append(version, behaviour.pay_days(batch, self.settings.as_of))
-        touched = self._pay_days.read([version]).select("customer_id")
-        pay_days = (
-            self._pay_days.read()
-            .join(touched.distinct(), "customer_id", "left_semi")
-            .repartition("customer_id")
-            .groupBy("customer_id", "txn_date")
-            .agg(F.sum("credits").alias("credits"))
-        )
-        alerts = behaviour.salary_alerts(pay_days, self.settings)
-        self.table.replace(version, self.table.matching(touched, before=version), alerts)
+        def added_up(parts: DataFrame) -> DataFrame:
+            return parts.groupBy(self._pay_days.key).agg(F.sum("credits").alias("credits"))
+
+        with cached(behaviour.pay_days(batch, self.settings.as_of)) as paid:
+            self._pay_days.merge(version, paid, added_up)
+            touched = paid.select("customer_id")
+            pay_days = self._pay_days.matching(touched, before=version + 1)
+            alerts = behaviour.salary_alerts(pay_days, self.settings)
+            self.table.replace(version, self.table.matching(touched, before=version), alerts)
 
 
-def _replay_facts(job: StreamJob, bank: Bank) -> DataFrame:
-    return as_doubles(replay(job, bank.transactions.select(*ledger.FACT_SOURCES)))
+def _follow_facts(job: StreamJob, data_dir: str) -> DataFrame:
+    return as_doubles(catch_up(job, data_dir, {schemas.TRANSACTIONS: ledger.FACT_SOURCES}))
 
 
 def stream_daily_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the ledger into totals by day and channel, counting each transaction once."""
-    rows = Bank(spark, data_dir).transactions
-    needed = rows.select("txn_id", "txn_date", "channel", "amount", "posted_at")
-    return as_doubles(replay(DailyTotals(Warehouse(spark, output_dir)), needed))
+    needed = {schemas.TRANSACTIONS: ("txn_id", "txn_date", "channel", "amount", "posted_at")}
+    return as_doubles(catch_up(DailyTotals(Warehouse(spark, output_dir)), data_dir, needed))
 
 
 def stream_customer_activity(
@@ -175,7 +173,7 @@ def stream_customer_activity(
 ) -> DataFrame:
     """Stream the ledger into each customer's measures."""
     job = CustomerActivity(Warehouse(spark, output_dir), settings)
-    return _replay_facts(job, Bank(spark, data_dir))
+    return _follow_facts(job, data_dir)
 
 
 def stream_target_list(
@@ -184,7 +182,7 @@ def stream_target_list(
     """Stream the ledger into a target list that is right after every batch."""
     bank, job = Bank(spark, data_dir), TargetList(Warehouse(spark, output_dir), settings)
     job.start_from(bank.customers, bank.accounts)
-    return _replay_facts(job, bank)
+    return _follow_facts(job, data_dir)
 
 
 def stream_activity_episodes(
@@ -192,7 +190,7 @@ def stream_activity_episodes(
 ) -> DataFrame:
     """Stream the ledger into each customer's unbroken periods of activity."""
     job = ActivityEpisodes(Warehouse(spark, output_dir), settings)
-    return _replay_facts(job, Bank(spark, data_dir))
+    return _follow_facts(job, data_dir)
 
 
 def stream_salary_alerts(
@@ -200,4 +198,4 @@ def stream_salary_alerts(
 ) -> DataFrame:
     """Stream the ledger into alerts on salaries that have stopped arriving."""
     job = SalaryAlerts(Warehouse(spark, output_dir), settings)
-    return _replay_facts(job, Bank(spark, data_dir))
+    return _follow_facts(job, data_dir)

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringworthy.runtime.files import Folder
 from ringworthy.runtime.session import for_streams, shuffle_partitions
+from ringworthy.sources import extracts
+from ringworthy.sources.schemas import Extract
 from ringworthy.streaming.job import StreamJob
 
+DELIVERIES = 3
+
+_MOST_FILES_PER_BATCH = 1000
+# Spark would pass over a file that arrives with a time more than a week before the newest.
+_ANY_AGE = "36500d"
 _PARQUET_BYTES_PER_PARTITION = 2 * 2**20
 
 
@@ -17,11 +28,11 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType, **options: st
 
     ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``.
     """
-    reader = spark.readStream.schema(schema).options(**options)
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE).options(**options)
     return reader.parquet(path, recursiveFileLookup=True)
 
 
-def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
+def replay(job: StreamJob, *tables: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed whole tables to a new job as streams, and return its stored table at the end.
 
     This shows what a job makes of history, under the worst that it must withstand. Rows are dealt
@@ -59,3 +70,28 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
         finally:
             query.stop()
     return job.table.read()
+
+
+def catch_up(job: StreamJob, data_dir: str, sources: Mapping[Extract, Sequence[str]]) -> DataFrame:
+    """Stream these columns of these extracts through a job, and return its stored table.
+
+    Extracts that are folders are read in place, some files at a time. A later call, after a stop
+    or as files arrive, carries on from the checkpoint. If all are single files, which cannot be
+    taken in parts and never grow, they go through ``replay``.
+    """
+    spark, folder = job.warehouse.spark, job.warehouse.folder
+    tables = [extracts.read(spark, data_dir, each).select(*sources[each]) for each in sources]
+    places = [Folder(spark, extracts.location(data_dir, each)) for each in sources]
+    if folder.exists("inbox") or not any(place.is_folder() for place in places):
+        return replay(job, *tables)
+
+    reading, streams = for_streams(spark), []
+    for place, extract, table in zip(places, sources, tables):
+        files = math.ceil(len(table.inputFiles()) / DELIVERIES)
+        reader = reading.readStream.schema(extract.schema)
+        reader = reader.option("maxFilesPerTrigger", min(max(files, 1), _MOST_FILES_PER_BATCH))
+        # A stream takes a folder or a pattern, so a single file is named by a pattern.
+        path = place.root if place.is_folder() else f"{place.root[:-1]}[{place.root[-1]}]"
+        streams.append(reader.option("maxFileAge", _ANY_AGE).parquet(path).select(table.columns))
+    job.start(*streams, availableNow=True).awaitTermination()
+    return job.table.read()

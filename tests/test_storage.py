@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ringworthy.runtime import scratch
 from ringworthy.sources.warehouse import MissingTableError
-from ringworthy.stores.batch_log import BatchLog
+from ringworthy.stores.batch_log import IDS_PER_RANGE, BatchLog
 from ringworthy.stores.keyed_table import KeyedTable
 from tests.helpers import data_files, rows_of
 
@@ -66,6 +66,17 @@ def test_a_keyed_table_follows_a_dict_through_deletes_and_compaction(spark, ware
     assert len({Path(file).parent for file in reopen().read().inputFiles()}) <= 3
 
 
+def test_a_merge_reads_only_the_ranges_of_ids_that_it_touches(spark, warehouse):
+    table = KeyedTable(warehouse, "table", "row_id bigint", ["row_id"])
+    for version in range(2):
+        table.upsert(version, spark.range(version, 20 * IDS_PER_RANGE, 2**18).toDF("row_id"))
+    wanted = [1, 17 * IDS_PER_RANGE]
+    found = table.matching(spark.createDataFrame(pa.table({"row_id": [*wanted, 2, -(2**63)]})))
+    assert sorted(row.row_id for row in found.collect()) == wanted
+    opened = {Path(file).parent.name for file in found.inputFiles()}
+    assert opened == {"row_id_range=0", "row_id_range=17"}
+
+
 def test_replace_writes_only_the_rows_that_differ(spark, warehouse):
     table = KeyedTable(warehouse, "table", "id bigint, v bigint", ["id"])
     table.upsert(0, spark.range(100).withColumn("v", F.lit(0)))

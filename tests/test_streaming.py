@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import count
@@ -13,9 +14,11 @@ from pyspark.errors import StreamingQueryException
 from ringworthy import DEFAULTS, Bank
 from ringworthy.functions.exact import as_doubles
 from ringworthy.statements import statement
-from ringworthy.stores.batch_log import BatchLog
-from ringworthy.streaming import ledger
-from ringworthy.streaming.calls import CallResponses
+from ringworthy.stores import keyed_table
+from ringworthy.stores.batch_log import IDS_PER_RANGE, BatchLog
+from ringworthy.streaming import arrivals, ledger
+from ringworthy.streaming.arrivals import FirstArrivals
+from ringworthy.streaming.calls import CallResponses, stream_call_response
 from ringworthy.streaming.feed import FeedUpsert
 from ringworthy.streaming.holdings import Holdings
 from ringworthy.streaming.job import StreamJob
@@ -68,6 +71,9 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(
 ):
     bank, tables, inboxes = Bank(spark, awkward_dir), awkward_tables(), Inboxes(tmp_path, *sources)
     append = BatchLog.append
+    # Narrow ranges, so that even this small bank's state lies in several.
+    monkeypatch.setattr(arrivals, "IDS_PER_RANGE", 2000)
+    monkeypatch.setattr(keyed_table, "IDS_PER_RANGE", 100)
 
     def dies_after_appending(*arguments, **details):
         append(*arguments, **details)
@@ -163,3 +169,27 @@ def test_a_replay_into_a_used_folder_is_refused(spark, awkward_dir, tmp_path):
     ledger.stream_customer_activity(spark, awkward_dir, str(tmp_path))
     with pytest.raises(FileExistsError):
         ledger.stream_customer_activity(spark, awkward_dir, str(tmp_path))
+
+
+def test_a_folder_is_streamed_in_place_and_taken_up_again(spark, warehouse, awkward_dir, tmp_path):
+    tables, output = awkward_tables(), warehouse.folder.root
+    calls = "call_attempts"
+    helpers.write_extract(tmp_path / f"{calls}.parquet", calls, tables[calls])
+    for half in (0, 1):
+        file = tmp_path / f"{LEDGER}.parquet" / f"{half}.parquet"
+        helpers.write_extract(file, LEDGER, tables[LEDGER][half::2])
+        if half:
+            os.utime(file, (0, 86_400))
+        found = stream_call_response(spark, str(tmp_path), output)
+    assert_matches_statement(found, "stream_call_response", awkward_dir)
+    assert not any("inbox" in file or "waiting" in file for file in helpers.data_files(output))
+
+
+def test_one_old_id_makes_a_batch_read_only_its_own_range(spark, warehouse):
+    log = FirstArrivals(warehouse, "log", "id bigint", "id")
+    for batch in range(6):
+        log.admit(batch, spark.range(batch * IDS_PER_RANGE, batch * IDS_PER_RANGE + 10))
+    rows = spark.range(IDS_PER_RANGE, 7 * IDS_PER_RANGE, 5 * IDS_PER_RANGE)
+    opened = {Path(file).parent.name for file in log.earlier(6, rows).inputFiles()}
+    assert opened == {"id_range=1"}
+    assert rows_of(log.admit(6, rows)) == [(6 * IDS_PER_RANGE,)]
