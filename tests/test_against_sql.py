@@ -7,10 +7,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from ringworthy import catalog
 from ringworthy.statements import statement
-from tests.helpers import assert_same_rows, rows_of, sql_rows
+from tests.helpers import assert_same_rows, plan_of, rows_of, sql_rows
 
 JOBS = catalog.jobs()
 
@@ -19,7 +20,7 @@ STATED_AS = {
     "outreach_full_run": "ranked_list",
     "features_incremental_refresh": "customer_features",
 }
-# Drawn, estimated or learned results, and the report on a resumed run, have tests of their own.
+# Drawn, estimated or learned results, and resumed or updated runs, have tests of their own.
 UNSTATED = {
     "approx_active_customers",
     "approx_amount_quantiles",
@@ -33,13 +34,14 @@ UNSTATED = {
     "learned_reason_rules",
     "lookalike_customers",
     "model_reason_codes",
+    "observed_churn_model",
     "outreach_resume",
+    "outreach_update_run",
     "product_take_up_model",
     "profile_classifier",
     "random_attributes",
     "reason_lift_intervals",
     "sampled_fanout",
-    "stand_in_extracts",
     "stratified_thinning",
     "weighted_assignment",
 }
@@ -50,7 +52,11 @@ class Run(NamedTuple):
     data_dir: str
     types: dict[str, str]
     rows: list[tuple]
-    plan: str
+
+
+def assert_pairs_no_rows(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert not any(join in plan for join in PAIRING_JOINS), plan
 
 
 @pytest.fixture(scope="module")
@@ -59,19 +65,26 @@ def runs(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[st
 
     def run(name: str, data_dir: str) -> Run:
         result = JOBS[name](spark, data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return Run(data_dir, dict(result.dtypes), rows_of(result), plan)
+        assert_pairs_no_rows(result)
+        return Run(data_dir, dict(result.dtypes), rows_of(result))
+
+    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_pairs_no_rows(writer._df)
+        write(writer, *arguments, **options)
 
     def folders(name: str) -> list[str]:
         return [empty_dir, awkward_dir] + ([] if name in UNSTATED else [sample_dir])
 
     selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        name: [pool.submit(run, name, folder) for folder in folders(name)]
-        for name in (item.callspec.params["name"] for item in selected)
-    }
-    pool.shutdown(cancel_futures=True)
+    pool, write = ThreadPoolExecutor(max_workers=6), DataFrameWriter.parquet
+    # A job that stores its result returns a bare scan, so plans are checked as they are written.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield {
+            name: [pool.submit(run, name, folder) for folder in folders(name)]
+            for name in (item.callspec.params["name"] for item in selected)
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - UNSTATED))
@@ -82,7 +95,6 @@ def test_job_matches_its_statement(name, runs):
         columns, expected = sql_rows(run.data_dir, statement(STATED_AS.get(name, name)))
         assert list(run.types) == columns
         assert_same_rows(run.rows, expected)
-        assert not any(join in run.plan for join in PAIRING_JOINS)
 
 
 @pytest.mark.parametrize("name", sorted(UNSTATED))
@@ -90,4 +102,3 @@ def test_other_jobs_keep_their_columns_on_empty_extracts(name, runs):
     on_empty, on_awkward = (future.result() for future in runs[name])
     assert on_awkward.rows
     assert on_empty.types == on_awkward.types
-    assert not any(join in on_awkward.plan for join in PAIRING_JOINS)
