@@ -11,7 +11,7 @@ FOLDER = "call_sheets"
 
 _SCHEMA = (
     "branch string, sheet_no bigint, branch_rank bigint, customer_id bigint, reason string, "
-    "priority_score double, deposit_balance decimal(23,2), rationale string, branch_folder string"
+    "priority_score double, deposit_balance decimal(26,2), rationale string, branch_folder string"
 )
 _NO_BRANCH = "none"
 _ROWS_PER_FILE = 100_000
