@@ -15,12 +15,13 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every function in the job packages whose first arguments are ``spark, data_dir``."""
+    """Every public function in the job packages whose first arguments are ``spark, data_dir``."""
     found = {}
     for package in (plans, streaming, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, job in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
+                first_two = list(inspect.signature(job).parameters)[:2]
+                if first_two == ["spark", "data_dir"] and not name.startswith("_"):
                     found[name] = job
     return dict(sorted(found.items()))
 

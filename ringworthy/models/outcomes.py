@@ -51,7 +51,7 @@ def _members_as_drawn(bank: Bank, members: DataFrame) -> DataFrame:
 def _as_of_today(bank: Bank, candidates: DataFrame) -> DataFrame:
     described = candidates.join(bank.customers.select("customer_id", "birth_year"), "customer_id")
     aged = _with_age_and_tenure(described, bank.settings.as_of)
-    return aged.select("customer_id", "reason", "branch", *_NUMBERS)
+    return aged.select("customer_id", "reason", "branch", F.lit("call").alias("arm"), *_NUMBERS)
 
 
 def _model_rows(bank: Bank, members: DataFrame, candidates: DataFrame) -> list[DataFrame]:
@@ -137,7 +137,7 @@ def product_take_up_model(
 
     model = Regression.load(warehouse, "take_up")
     past = model.score(members, "probability")
-    if_called = model.score(today.withColumn("arm", F.lit("call")), "probability")
+    if_called = model.score(today, "probability")
     shown = ("member_id", "customer_id", "success", "is_test", "probability")
     stored, _ = warehouse.write_all(
         {

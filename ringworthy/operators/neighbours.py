@@ -148,7 +148,8 @@ def _sent_to_cells(rows: DataFrame, cells: Cells, axes: list[str], abroad: bool)
             else:
                 yield batch.assign(cell=home)
 
-    in_one_cell = rows.withColumn("cell", F.lit(1).cast("long"))
+    # As a plain constant, the cell would turn the joins on it into nested loops.
+    in_one_cell = rows.withColumn("cell", F.explode(F.array(F.lit(1).cast("long"))))
     return rows.mapInPandas(send, in_one_cell.schema) if cells.depth else in_one_cell
 
 

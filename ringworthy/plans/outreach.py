@@ -213,8 +213,8 @@ def build_up_to(
     return warehouse.read(table)
 
 
-def register_views(warehouse: Warehouse) -> None:
-    """Name the stored tables for use in Spark SQL, with four views that follow from them.
+def stored_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The stored tables by name, with four views that follow from them.
 
     These are ``contactable``, ``candidate_reasons`` and, of one row each, ``params`` and
     ``segment_thresholds``. All go by the stored settings.
@@ -226,13 +226,17 @@ def register_views(warehouse: Warehouse) -> None:
         return warehouse.spark.range(1, numPartitions=1).select(*cells).toDF(*values)
 
     stored = filter(warehouse.has, (*MAIN_TABLES, "ranked_list"))
-    views = {table: warehouse.read(table) for table in stored} | {
+    return {table: warehouse.read(table) for table in stored} | {
         "contactable": targeting.contactable(segmented, settings.targeting),
         "candidate_reasons": targeting.candidate_reasons(segmented, settings.targeting),
         "params": one_row(as_of_date=settings.as_of),
         "segment_thresholds": one_row(**asdict(settings.thresholds)),
     }
-    for name, rows in views.items():
+
+
+def register_views(warehouse: Warehouse) -> None:
+    """Name the ``stored_views`` for use in this session's SQL."""
+    for name, rows in stored_views(warehouse).items():
         rows.createOrReplaceTempView(name)
 
 

@@ -50,10 +50,15 @@ _UPDATED_FEATURES = (
 
 
 def ask(warehouse: Warehouse, query: str) -> DataFrame:
-    """Answer a Spark SQL query over ``outreach.register_views``. Nothing is rebuilt."""
-    outreach.register_views(warehouse)
-    # Only a query can stand in brackets, so no statement can change the run.
-    return warehouse.spark.sql(f"({query.strip().removesuffix(';')}\n)")
+    """Answer a Spark SQL query over ``outreach.stored_views``. Nothing is rebuilt.
+
+    The names hold for this query alone, so several runs can be asked at once. Only a query can
+    stand in the brackets, so no statement can change the run.
+    """
+    views = outreach.stored_views(warehouse)
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
+    text = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return warehouse.spark.sql(f"WITH {named} (\n{text}\n)", **views)
 
 
 def _ledger(warehouse: Warehouse) -> MonthlyLedger:
@@ -144,6 +149,8 @@ def stored_run_audit(
     If the output folder holds no finished run, one is first made from the extracts.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not outreach.is_finished(warehouse):
+    if outreach.is_finished(warehouse):
+        outreach.register_views(warehouse)
+    else:
         outreach.run(warehouse, data_dir, settings)
     return as_doubles(ask(warehouse, WHY_LISTED))
