@@ -19,6 +19,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MIX = np.uint64(0x94D049BB133111EB)
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
+_UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
 
 def _folding(separators: str) -> bytes:
@@ -93,8 +94,12 @@ def tokens(texts: pa.Array) -> Packed:
 
 
 def terms(texts: pa.Array) -> Packed:
-    """A 64-bit hash for each lower-cased run of letters and digits, of any script."""
-    return _hashed(utf8(_lowered(texts), _AT_PUNCTUATION))
+    """A 64-bit hash for each lower-cased run of letters and digits, of any script.
+
+    Chinese and Japanese are written without spaces, so each of their characters is a term.
+    """
+    spaced = pc.replace_substring_regex(_lowered(texts), _UNSPACED_CHARACTER, r" \0 ")
+    return _hashed(utf8(spaced, _AT_PUNCTUATION))
 
 
 def letters(texts: pa.Array) -> Packed:

@@ -20,7 +20,7 @@ from ringworthy.llm.quality.features import DIMENSIONS, hashed_features
 from ringworthy.llm.quality.ordinal import fit_cumulative_link
 
 MAX_RATINGS = 20_000
-PENALTY = 2.0
+PENALTY = 1.0
 
 
 @dataclass(frozen=True)

@@ -29,9 +29,9 @@ def test_long_words_differ_by_any_byte_and_by_order():
 
 
 def test_terms_ignore_case_and_punctuation_of_any_script():
-    hashed = words.terms(pa.array(["«L’ÉTÉ», 2—3!", "l'été 2 3"]))
-    assert hashed.offsets.tolist() == [0, 4, 8]
-    assert hashed.values[:4].tolist() == hashed.values[4:].tolist()
+    hashed = words.terms(pa.array(["«L’ÉTÉ», 2—3!夏天。", "l'été 2 3 夏 天"]))
+    assert hashed.offsets.tolist() == [0, 6, 12]
+    assert hashed.values[:6].tolist() == hashed.values[6:].tolist()
 
 
 def test_portions_keep_to_the_limit_and_lose_nothing():
