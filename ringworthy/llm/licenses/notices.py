@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 from ringworthy.functions.literals import each_record
 from ringworthy.llm.common.arrays import let, positions, runs
 from ringworthy.llm.common.documents import salted_join
+from ringworthy.llm.licenses.templates import RESERVED
 from ringworthy.runtime.scratch import materialize
 
 Templates = Mapping[str, Sequence[str]]
 
 _LEGAL_WORD = (
     r"(?i)[cdlprw](?:(?<=l)(?:icen[sc]|iab[il])|(?<=c)(?:opyright|reative commons|c[ -]by|c0)"
-    r"|(?<=r)(?:ights|edistribut)|(?<=p)(?:ermission|ublic domain)|(?<=w)arrant|(?<=d)amage)"
+    r"|(?<=r)(?:ights|edistribut)|(?<=p)(?:ermission|ublic domain)|(?<=w)arrant|(?<=d)amage"
+    r"|(?<=[gm]p)l(?![a-uw-z]))"
 )
 _SENTENCE_END = r"\n\s*|[.!?]\s+"
 _TERM = r"[a-z]+|\d+(?:\.[1-9]\d*)?"
 _SPELLINGS = {"licenc": "licens", r"\bv\.? ?(?=\d)": "version ", r"(?<=\d)\.0\b": ""}
 _BLOCK_GAP = 6
+_LOOSENESS_POWER = 4
 
 
 def notices(text: Column, is_license_file: Column) -> Column:
@@ -85,7 +88,7 @@ def _template_index(spark: SparkSession, wordings: list[dict]) -> DataFrame:
 def _best_templates(distinct: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     """For each ``notice`` near enough to a template: ``license``, ``cosine`` and ``evidence``.
 
-    The evidence is the number of terms shared, so a licence outweighs "all rights reserved".
+    The evidence is the number of terms shared, so a whole licence has more than a mention.
     """
     listed = [
         (name, text)
@@ -121,14 +124,16 @@ def _best_templates(distinct: DataFrame, templates: Templates, min_cosine: float
 def match_notices(files: DataFrame, templates: Templates, min_cosine: float) -> DataFrame:
     """For each ``file`` with a matching notice: ``license``, ``cosine``, ``mentioned``.
 
-    The licence is that with the most evidence, and ``mentioned`` lists all that matched.
+    The licence is that with the most evidence, of which a loose match has little. A bare
+    reservation of rights counts only if nothing else matches. ``mentioned`` lists all that did.
     Only the templates, which are given in code, are broadcast.
     """
     found = files.select("file", F.explode("notices").alias("text"))
     found = found.withColumn("notice", F.unhex(F.md5("text")))
     distinct = found.select("notice", "text").dropDuplicates(["notice"])
     best = _best_templates(distinct, templates, min_cosine)
-    rank = F.struct(-F.col("evidence"), -F.col("cosine"), "license")
+    strength = F.col("evidence") * F.col("cosine") ** _LOOSENESS_POWER
+    rank = F.struct(F.col("license") == RESERVED, -strength, "license")
     return (
         salted_join(materialize(found.drop("text")), best, ["notice"], "file")
         .where(F.isnotnull("license"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+RESERVED = "LicenseRef-Proprietary"
+
 _BSD_SOURCE_AND_BINARY = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
     provided that the following conditions are met: Redistributions of source code must retain the
@@ -92,7 +94,7 @@ TEMPLATES = {
     ],
     "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General Public License", "3", "29 June 2007"),
-    "LicenseRef-Proprietary": ["All rights reserved."],
+    RESERVED: ["All rights reserved."],
     "MIT": [
         "Released under the MIT License.",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
