@@ -107,7 +107,9 @@ def _unmatched(sides: Column) -> Column:
 
     by_hash = F.sort_array(F.concat(tagged(0), tagged(1)))
     equals = runs(by_hash, lambda earlier, later: earlier["hash"] != later["hash"])
-    return let(F.flatten(F.transform(equals, surplus)), by_side)
+    shares_any = F.arrays_overlap(sides[0]["node"]["hash"], sides[1]["node"]["hash"])
+    left_over = let(F.flatten(F.transform(equals, surplus)), by_side)
+    return F.when(shares_any, left_over).otherwise(sides)
 
 
 def _merged_spans(branches: Column) -> Column:
