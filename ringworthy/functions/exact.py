@@ -41,11 +41,19 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def in_halves(whole_cents: Column | str) -> tuple[Column, Column]:
+    """Whole cents as a high and a low part, each of which can be summed without overflow."""
+    value = column(whole_cents)
+    return F.call_function("div", value, F.lit(_HIGH_UNIT)), (value % _HIGH_UNIT).cast("long")
+
+
+def from_halves(high: Column, low: Column) -> Column:
+    return (high * F.lit(Decimal(_HIGH_UNIT)) + low).cast(DecimalType(MONEY_TOTAL.precision))
+
+
 def total_cents(value: Column | str, where: Column | None = None) -> Column:
     """``total`` for whole cents, as a decimal, where a plain sum could overflow 64 bits."""
-    high = total(F.call_function("div", column(value), F.lit(_HIGH_UNIT)), where)
-    low = total((column(value) % _HIGH_UNIT).cast("long"), where)
-    return (high * F.lit(Decimal(_HIGH_UNIT)) + low).cast(DecimalType(MONEY_TOTAL.precision))
+    return from_halves(*(total(half, where) for half in in_halves(value)))
 
 
 def ratio(numerator: Column | str, denominator: Column | str | int, places: int) -> Column:

@@ -9,11 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringworthy.functions.dates import days_between, month_end
-from ringworthy.functions.exact import cents, money, ratio, total, total_cents
+from ringworthy.functions.exact import (
+    cents,
+    from_halves,
+    in_halves,
+    money,
+    ratio,
+    total,
+    total_cents,
+)
 from ringworthy.functions.literals import each
 from ringworthy.operators import ledger
 from ringworthy.operators.features import is_open
@@ -64,15 +72,22 @@ def rolling_activity(transactions: DataFrame, settings: Settings = DEFAULTS) ->
     """Recent and prior activity as of every day on which a customer was active."""
     days = settings.window_days
     recent, prior = (1 - days, 0), (1 - 2 * days, -days)
+    halves = dict(zip(("inflow_high", "inflow_low"), in_halves("inflow")))
+
+    def inflow(first: int, last: int) -> Column:
+        return money(from_halves(*(ledger.sum_over_days(half, first, last) for half in halves)))
+
     return (
-        ledger.daily_facts(transactions)
+        ledger.facts(transactions.where(F.isnotnull("txn_date")))
+        .groupBy("customer_id", "txn_date")
+        .agg(*ledger.summed({"txns": F.col("txns"), **halves}))
         .select(
             "customer_id",
             "txn_date",
             ledger.sum_over_days("txns", *recent).alias("txn_recent"),
             ledger.sum_over_days("txns", *prior).alias("txn_prior"),
-            money(ledger.sum_over_days("inflow", *recent)).alias("inflow_recent"),
-            money(ledger.sum_over_days("inflow", *prior)).alias("inflow_prior"),
+            inflow(*recent).alias("inflow_recent"),
+            inflow(*prior).alias("inflow_prior"),
         )
         .withColumn("activity_ratio", ratio("txn_recent", "txn_prior", 3))
     )

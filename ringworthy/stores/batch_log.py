@@ -72,8 +72,10 @@ class BatchLog:
         folder, children = self._folder(batch), self._warehouse.folder.children
         typed = rows.selectExpr(*self.schema.fieldNames()).to(self.schema)
         ranges = {f"{column}_range": self._range_of(column) for column in self._ranges}
-        if ranges:
-            typed = typed.withColumns(ranges).hint("rebalance", *ranges)
+        typed = typed.withColumns(ranges)
+        if any(len(receipt["parts"]) > 1 for receipt in self._receipts.values()):
+            # Otherwise every task would write a small file into every range.
+            typed = typed.hint("rebalance", *ranges)
         typed.write.partitionBy(*ranges).mode("overwrite").parquet(self._warehouse.path(folder))
         parts = [folder]
         for _ in ranges:
