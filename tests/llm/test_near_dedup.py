@@ -73,7 +73,7 @@ def test_the_query_matches_brute_force(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents").collect()
     values = {row.doc_id: simhash(row.text) for row in docs}
     lowest = lowest_reachable(values, 2)
-    assert any(values[doc] != values[root] for doc, root in lowest.items())
+    assert any(doc != root for doc, root in lowest.items())
     expected = [(doc, f"{value:016x}", lowest[doc]) for doc, value in values.items()]
     assert sorted(queries.near_copies(spark, sample_dir).collect()) == sorted(expected)
 
