@@ -8,7 +8,7 @@ takes about six bytes, and an absent one is taken for another less than once in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote, urlparse
@@ -21,7 +21,6 @@ from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from ringworthy.llm.common import ragged
 from ringworthy.llm.common.words import scramble
 from ringworthy.runtime.files import Folder
 
@@ -36,14 +35,17 @@ def _addresses(keys: np.ndarray, shards: int) -> np.ndarray:
     return keys // np.uint64(-(-(1 << 64 - _TAIL_BITS - _BUCKET_BITS) // shards))
 
 
-def shard_offsets(sorted_keys: np.ndarray, shards: int) -> np.ndarray:
-    owners = _addresses(sorted_keys, shards) >> _TAIL_BITS + _BUCKET_BITS
+def _shard_offsets(addresses: np.ndarray, shards: int) -> np.ndarray:
+    owners = addresses >> _TAIL_BITS + _BUCKET_BITS
     return np.searchsorted(owners, np.arange(shards + 1, dtype=np.uint64))
 
 
-def _buckets_and_tails(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    addresses = _addresses(keys, shards)
-    return (addresses >> _TAIL_BITS).astype(np.intp) % _BUCKETS, addresses.astype(np.uint32)
+def shard_offsets(sorted_keys: np.ndarray, shards: int) -> np.ndarray:
+    return _shard_offsets(_addresses(sorted_keys, shards), shards)
+
+
+def _buckets_and_tails(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (addresses >> _TAIL_BITS).astype(np.intp) & _BUCKETS - 1, addresses.astype(np.uint32)
 
 
 class Shard:
@@ -56,8 +58,9 @@ class Shard:
         self._offsets, self._tails, self.codes, rows = arrays
         self.rows = rows.reshape(-1, width)
 
-    def find(self, buckets: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the keys are present, and their rows, by a binary search in each bucket."""
+    def find(self, addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are present, and their codes, by a binary search in each bucket."""
+        buckets, tails = _buckets_and_tails(addresses)
         first = self._offsets[buckets].astype(np.intp)
         last = self._offsets[buckets + 1].astype(np.intp) - 1
         at = np.minimum(first, last)
@@ -65,7 +68,7 @@ class Shard:
             probe = np.minimum(at + (1 << power), last)
             at += (probe - at) * (self._tails[probe] <= tails)
         present = np.flatnonzero((first <= last) & (self._tails[at] == tails))
-        return present, self.rows.take(self.codes[at[present]], axis=0)
+        return present, self.codes[at[present]].astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,7 @@ class HashTable:
 
     def write(self, shard: int, sorted_keys: np.ndarray, columns: Sequence[np.ndarray]) -> None:
         """Store a shard from a task. A retry writes the same bytes, and no reader sees a part."""
-        buckets, tails = _buckets_and_tails(sorted_keys, self.shards)
+        buckets, tails = _buckets_and_tails(_addresses(sorted_keys, self.shards))
         offsets = np.searchsorted(buckets, np.arange(_BUCKETS + 1)).astype(np.uint32)
         codes, kinds = pd.factorize(reduce(lambda h, c: scramble(h + c), columns, np.uint64(0)))
         examples = np.empty(len(kinds), np.intp)
@@ -114,27 +117,37 @@ class HashTable:
 
 
 class Reader:
-    """Looks keys up in a table, mapping each shard when it is first needed."""
+    """Looks keys up in a table, mapping each shard when it is first needed.
+
+    ``derive`` turns columns of counts into the columns wanted. It runs once for each distinct row
+    of a shard, not for each key.
+    """
 
-    def __init__(self, table: HashTable) -> None:
+    def __init__(self, table: HashTable, derive: Callable[..., Sequence[np.ndarray]]) -> None:
         self._table = table
-        self._mapped: dict[int, Shard] = {}
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        """A row of counts for each key, zeros for an absent one. Files are read front to back."""
-        table = self._table
-        order = np.argsort(keys)
-        runs = ragged.run_offsets(keys[order])
-        wanted = keys[order[runs[:-1]]]
-        buckets, tails = _buckets_and_tails(wanted, table.shards)
-        offsets = shard_offsets(wanted, table.shards)
-        found = np.zeros((len(wanted), table.width), np.int64)
-        for shard in table.filled.intersection(np.flatnonzero(np.diff(offsets)).tolist()):
-            if shard not in self._mapped:
-                self._mapped[shard] = table.open(shard)
-            own = slice(offsets[shard], offsets[shard + 1])
-            present, rows = self._mapped[shard].find(buckets[own], tails[own])
-            found[own][present] = rows
-        numbers = np.empty(len(keys), np.intp)
-        numbers[order] = ragged.owners(np.diff(runs))
-        return found.take(numbers, axis=0)
+        self._derive = derive
+        self._mapped: dict[int, tuple[Shard, Sequence[np.ndarray]]] = {}
+
+    def _shard(self, number: int) -> tuple[Shard, Sequence[np.ndarray]]:
+        if number not in self._mapped:
+            shard = self._table.open(number)
+            self._mapped[number] = shard, self._derive(*shard.rows.T.astype(np.int64))
+        return self._mapped[number]
+
+    def __getitem__(self, keys: np.ndarray) -> list[np.ndarray]:
+        """The derived columns, of zero counts for an absent key. Files are read front to back."""
+        table, addresses = self._table, _addresses(keys, self._table.shards)
+        # Sorting with each key's place instead of its tail is several times as fast as argsort.
+        placed = addresses >> _TAIL_BITS << _TAIL_BITS | np.arange(len(keys), dtype=np.uint64)
+        order = np.sort(placed).astype(np.uint32).astype(np.intp)
+        addresses = addresses[order]
+        offsets = _shard_offsets(addresses, table.shards)
+        absent = self._derive(*np.zeros((table.width, 1), np.int64))
+        found = [np.repeat(value, len(keys)) for value in absent]
+        for number in table.filled.intersection(np.flatnonzero(np.diff(offsets)).tolist()):
+            (shard, columns), own = self._shard(number), slice(*offsets[number : number + 2])
+            present, codes = shard.find(addresses[own])
+            places = order[own][present]
+            for into, column in zip(found, columns):
+                into[places] = column[codes]
+        return found

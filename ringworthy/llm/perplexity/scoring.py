@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,43 +13,62 @@ from pyspark.sql import functions as F
 from ringworthy.llm.common import ragged
 from ringworthy.llm.common.batches import measure_texts
 from ringworthy.llm.perplexity.hash_arrays import Reader
-from ringworthy.llm.perplexity.tallies import gram_keys, narrowed
-from ringworthy.llm.perplexity.training import PIECE_BYTES, Model, token_keys, with_history
+from ringworthy.llm.perplexity.tallies import extended, gram_keys
+from ringworthy.llm.perplexity.training import START, Model, Vocabulary, Words, with_history
 
 # What the unigram baseline adds to the count of every word, the unknown one included.
 _PSEUDO_COUNT = 0.5
 
 
+def _as_context(discounts: Sequence[float], total: np.ndarray, *followers: np.ndarray) -> list:
+    """The scale of the counts after a context, and the weight it leaves to the order below.
+
+    A context that was never seen leaves all of it.
+    """
+    scale = 1 / np.maximum(total, 1)
+    return [scale, np.where(total, sum(map(np.multiply, discounts, followers)) * scale, 1)]
+
+
+def _masses(model: Model, level: int, count: np.ndarray, *context: np.ndarray) -> list:
+    """An n-gram's discounted count and, below the top order, what it gives ``_as_context``."""
+    discounts = np.array([0, *model.discounts[level]])
+    kept = count - discounts.take(count, mode="clip")
+    return [kept, *_as_context(model.discounts[level + 1], *context)] if context else [kept]
+
+
 class _Scorer:
     def __init__(self, model: Model) -> None:
         self._model = model
-        self._vocabulary = Reader(model.vocabulary)
-        self._grams = [Reader(table) for table in model.grams]
+        self._vocabulary = Vocabulary(model.vocabulary)
+        self._unigrams, *self._longer = (
+            Reader(table, partial(_masses, model, level)) for level, table in enumerate(model.grams)
+        )
 
-    def _probabilities(self, numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _probabilities(self, known: Words) -> np.ndarray:
         """Start from the uniform distribution and let each order refine the one below."""
-        model = self._model
-        padded, places = with_history(narrowed(numbers), offsets, len(self._grams))
-        chance = np.full(len(places), 1 / (model.distinct_tokens + 1))
-        contexts = np.broadcast_to(model.root, (len(padded), len(model.root)))
-        for length, (table, discounts) in enumerate(zip(self._grams, model.discounts), 1):
-            total = contexts[places - 1, 0]
-            freed = (contexts[:, 1:] @ np.array(discounts))[places - 1]
-            found = table[gram_keys([np.roll(padded, back) for back in reversed(range(length))])]
-            count, contexts = found[places, 0], found[:, 1:]
-            kept = count - np.array([0, *discounts])[np.minimum(count, len(discounts))]
-            np.divide(kept + freed * chance, total, out=chance, where=total > 0)
-        return chance
+        model, numbers = self._model, np.append(known.numbers, START).astype(np.uint64)
+        padded, places = with_history(known.distinct, -1, known.offsets, len(model.grams))
+        keys = gram_keys([numbers])
+        kept, *context = self._unigrams[keys]
+        scale, backoff = _as_context(model.discounts[0], *model.root)
+        chance = (kept * scale + backoff / (model.distinct_tokens + 1))[padded]
+        keys, numbers, *context = (column[padded] for column in (keys, numbers, *context))
+        for table in self._longer:
+            keys = extended(np.roll(keys, 1), numbers)
+            scale, backoff = (np.roll(column, 1) for column in context)
+            kept, *context = table[keys]
+            chance = kept * scale + backoff * chance
+        return chance[places]
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        hashes, offsets = token_keys(texts)
-        counts, numbers = self._vocabulary[gram_keys([hashes])].T
+        known = self._vocabulary(texts)
         whole = self._model.tokens + _PSEUDO_COUNT * (self._model.distinct_tokens + 1)
+        plain = np.log10((known.counts + _PSEUDO_COUNT) / whole)
         return [
-            np.diff(offsets),
-            ragged.sums(counts > 0, offsets, np.int64),
-            ragged.sums(np.log10((counts + _PSEUDO_COUNT) / whole), offsets),
-            ragged.sums(np.log10(self._probabilities(numbers, offsets)), offsets),
+            np.diff(known.offsets),
+            ragged.sums((known.counts > 0)[known.distinct], known.offsets, np.int64),
+            ragged.sums(plain[known.distinct], known.offsets),
+            ragged.sums(np.log10(self._probabilities(known)), known.offsets),
         ]
 
 
@@ -59,5 +81,5 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     texts of any length are scored whole, and no rows give no rows.
     """
     schema = "n_tokens long, n_known long, base_score double, score double"
-    scored = measure_texts(docs.select("doc_id", "text"), _Scorer(model), schema, PIECE_BYTES)
+    scored = measure_texts(docs.select("doc_id", "text"), _Scorer(model), schema, model.piece_bytes)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

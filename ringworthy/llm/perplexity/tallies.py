@@ -39,8 +39,13 @@ class Tally(NamedTuple):
         return len(self.ids[0])
 
 
+def extended(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The keys of n-grams that are one word longer."""
+    return scramble(keys + ids)
+
+
 def gram_keys(ids: Sequence[np.ndarray]) -> np.ndarray:
-    return reduce(lambda key, column: scramble(key + column), ids, np.uint64(0))
+    return reduce(extended, ids, np.uint64(0))
 
 
 def narrowed(numbers: np.ndarray) -> np.ndarray:
@@ -122,7 +127,7 @@ def gather(
         for tally in _tallies(own):
             held.append(tally)
             waiting += tally.rows
-            if waiting >= 2 * _ROWS_AT_ONCE:
+            if waiting >= max(2 * _ROWS_AT_ONCE, held[0].rows):
                 held, waiting = [summed(held)[1]], 0
         return pa.Table.from_batches(finish(own["shard"][0].as_py(), *summed(held)), _BLOCK)
 

@@ -12,9 +12,11 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +37,11 @@ from ringworthy.runtime.files import Folder
 
 ORDER = 3
 SHARD_TEXT_BYTES = 6 << 20
-PIECE_BYTES = 3 << 20
+# The number of the start mark. That of every unknown word is 0.
+START = 1
 
-# The number 0 is that of every unknown word.
-_START = 1
 _FIRST_WORD = 2
+_MIN_PIECE_BYTES = 3 << 20
 _END_HASH = np.uint64(0)
 # A corpus has far fewer distinct words than n-grams.
 _GRAM_SHARDS_PER_WORD_SHARD = 4
@@ -56,6 +58,7 @@ class Model:
     ``vocabulary`` holds each word's count and number. ``grams`` has a table for each order from 1.
     It holds an n-gram's count and, below the top order, what follows the n-gram: the total count,
     and how many words do so once, twice and more often. ``root`` is the same for no context.
+    Workers take ``piece_bytes`` of text at a time, enough to be worth a visit to every shard.
     """
 
     vocabulary: HashTable
@@ -63,34 +66,58 @@ class Model:
     discounts: Sequence[Sequence[float]]
     root: Sequence[int]
     tokens: int
+    piece_bytes: int
 
     @property
     def distinct_tokens(self) -> int:
         return sum(self.root[1:])
 
 
-def token_keys(texts: pa.Array) -> words.Packed:
+def _token_hashes(texts: pa.Array) -> words.Packed:
     """The hash of each word of each text, and then that of its end."""
     hashes, offsets = words.tokens(texts)
     ended = np.insert(hashes, offsets[1:], _END_HASH)
     return words.Packed(ended, offsets + np.arange(len(offsets)))
 
 
-def with_history(numbers: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
-    """The numbers with ``order - 1`` start marks before each text, and where they now stand."""
-    marks = order - 1
-    places = np.arange(len(numbers)) + marks * (ragged.owners(np.diff(offsets)) + 1)
-    padded = np.full(len(numbers) + marks * (len(offsets) - 1), _START, numbers.dtype)
-    padded[places] = numbers
+class Words(NamedTuple):
+    """Each distinct token's count and number, and for every token which ``distinct`` one it is."""
+
+    counts: np.ndarray
+    numbers: np.ndarray
+    distinct: np.ndarray
+    offsets: np.ndarray
+
+
+class Vocabulary:
+    """Looks the tokens of texts up, each distinct one once."""
+
+    def __init__(self, table: HashTable) -> None:
+        self._reader = Reader(table, lambda count, number: (count, number))
+
+    def __call__(self, texts: pa.Array) -> Words:
+        hashes, offsets = _token_hashes(texts)
+        distinct, hashes = pd.factorize(hashes)
+        counts, numbers = self._reader[gram_keys([hashes])]
+        return Words(counts, narrowed(numbers), distinct, offsets)
+
+
+def with_history(
+    tokens: np.ndarray, mark: int, offsets: np.ndarray, order: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens with ``order - 1`` marks before each text, and where they now stand."""
+    places = np.arange(len(tokens)) + (order - 1) * (ragged.owners(np.diff(offsets)) + 1)
+    padded = np.full(len(tokens) + (order - 1) * (len(offsets) - 1), mark, tokens.dtype)
+    padded[places] = tokens
     return padded, places
 
 
-def _count_words(batches: Batches, shards: int) -> Batches:
+def _count_words(batches: Batches, shards: int, piece_bytes: int) -> Batches:
     def tally(piece: pa.RecordBatch) -> Tally:
-        hashes, counts = ragged.distinct(token_keys(piece["text"]).values)
+        hashes, counts = ragged.distinct(_token_hashes(piece["text"]).values)
         return Tally([hashes], [narrowed(counts)])
 
-    return deal(map(tally, pieces(batches, PIECE_BYTES)), shards)
+    return deal(map(tally, pieces(batches, piece_bytes)), shards)
 
 
 def _number_words(table: HashTable, shard: int, keys: np.ndarray, tally: Tally) -> Batches:
@@ -102,16 +129,18 @@ def _number_words(table: HashTable, shard: int, keys: np.ndarray, tally: Tally)
     return []
 
 
-def _count_grams(batches: Batches, vocabulary: HashTable, order: int, shards: int) -> Batches:
-    known = Reader(vocabulary)
+def _count_grams(
+    batches: Batches, vocabulary: HashTable, order: int, shards: int, piece_bytes: int
+) -> Batches:
+    look_up = Vocabulary(vocabulary)
 
     def tally(piece: pa.RecordBatch) -> Tally:
-        hashes, offsets = token_keys(piece["text"])
-        padded, places = with_history(narrowed(known[gram_keys([hashes])][:, 1]), offsets, order)
+        known = look_up(piece["text"])
+        padded, places = with_history(known.numbers[known.distinct], START, known.offsets, order)
         ids = [padded[places - back] for back in reversed(range(order))]
         return Tally(ids, [np.ones(len(places), np.uint8)])
 
-    return deal(map(tally, pieces(batches, PIECE_BYTES)), shards)
+    return deal(map(tally, pieces(batches, piece_bytes)), shards)
 
 
 def _store_and_shorten(
@@ -185,7 +214,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
     if (manifest := folder.read_json(_MANIFEST)) is None:
         raise FileNotFoundError(f"no finished model at {path}")
     vocabulary, *grams = (_published(spark, folder, table) for table in _tables(folder, manifest))
-    return Model(vocabulary, grams, manifest["discounts"], manifest["root"], manifest["tokens"])
+    return Model(vocabulary, grams, **manifest["learnt"])
 
 
 def train_model(
@@ -199,26 +228,29 @@ def train_model(
     Tokens are what stands between ASCII whitespace, with A to Z lowered, and one end for each
     text. A null or empty text is just its end, a text of any length is counted whole, and repeated
     rows count again. With no rows, the model knows no word. There is a shard for every
-    ``shard_text_bytes`` of text, which bounds the memory of a task and does not change the model.
+    ``shard_text_bytes`` of text, and a task needs about twenty times that much memory. It does not
+    change the model; for a large corpus, raise it as far as memory allows.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark, texts = docs.sparkSession, docs.select(worker_text())
     folder = Folder(spark, path or scratch.new_folder(spark))
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = min(spark.sparkContext.defaultParallelism, 1 + text_bytes // PIECE_BYTES)
+    piece_bytes = max(_MIN_PIECE_BYTES, shard_text_bytes // 2)
+    least = min(spark.sparkContext.defaultParallelism, 1 + text_bytes // piece_bytes)
     shards = max(least, math.ceil(text_bytes / shard_text_bytes))
     manifest = {"order": order, "shards": shards, "tag": uuid4().hex}
     vocabulary, *grams = _tables(folder, manifest)
     for table in (vocabulary, *grams):
         folder.create(table.name)
 
-    blocks = map_batches(texts, partial(_count_words, shards=vocabulary.shards), BLOCKS)
+    count = partial(_count_words, shards=vocabulary.shards, piece_bytes=piece_bytes)
+    blocks = map_batches(texts, count, BLOCKS)
     _run(gather(blocks, vocabulary.shards, partial(_number_words, vocabulary)))
     vocabulary = _published(spark, folder, vocabulary)
 
-    count = partial(_count_grams, vocabulary=vocabulary, order=order, shards=grams[-1].shards)
-    blocks = map_batches(texts, count, BLOCKS)
+    count = partial(_count_grams, vocabulary=vocabulary, order=order, piece_bytes=piece_bytes)
+    blocks = map_batches(texts, partial(count, shards=grams[-1].shards), BLOCKS)
     for table, shorter in reversed(list(zip(grams, [None, *grams]))):
         blocks = gather(blocks, table.shards, partial(_store_and_shorten, table, shorter))
     _run(blocks)
@@ -231,6 +263,7 @@ def train_model(
         "discounts": [discounts([each[name] for name in _COUNTS_OF_COUNTS]) for each in summaries],
         "root": [unigrams["total"], ones, twos, unigrams["seen"] - ones - twos],
         "tokens": summaries[-1]["total"],
+        "piece_bytes": piece_bytes,
     }
-    folder.write_json(_MANIFEST, manifest | learnt)
+    folder.write_json(_MANIFEST, manifest | {"learnt": learnt})
     return Model(vocabulary, grams, **learnt)

@@ -64,8 +64,9 @@ def test_hash_arrays_give_back_what_was_stored(tmp_path):
     for shard, own in enumerate(map(slice, offsets, offsets[1:])):
         stored.write(shard, keys[own], list(rows[own].astype(np.uint64).T))
     asked = chance.integers(0, len(keys), 10**6)
-    assert (Reader(stored)[keys[asked]] == rows[asked]).all()
-    assert not Reader(stored)[chance.integers(1, 2**64 - 1, 10**5, np.uint64)].any()
+    reader = Reader(stored, lambda *columns: columns)
+    assert np.array_equal(reader[keys[asked]], rows[asked].T)
+    assert not np.any(reader[chance.integers(1, 2**64 - 1, 10**5, np.uint64)])
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
