@@ -42,6 +42,13 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(materialize(findings).hint("shuffle_hash"), "key", "left")
 
 
+def once_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each row of ``chosen`` with one ``row`` of those that have its ``key``."""
+    # Left to the join, this cast would undo the partitioning and move the texts a second time.
+    key = F.col("key").cast(chosen.schema["key"].dataType)
+    return keyed_rows(docs).withColumn("key", key).dropDuplicates(["key"]).join(chosen, "key")
+
+
 def without(docs: DataFrame, keys: DataFrame, *more: str) -> DataFrame:
     """The rows whose ``document_key`` is not in the one column of ``keys``.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ringworthy.llm.common.documents import WORD, document_key, keyed_rows, text_or_empty
+from ringworthy.llm.common.documents import WORD, document_key, once_each, text_or_empty
 from ringworthy.llm.mixing.flow import Pattern, capped_shares, min_cost_flow
 from ringworthy.operators.keys import join_on_values
 from ringworthy.operators.ranking import running_totals
@@ -137,11 +137,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     these names. Of rows equal in id and text, any one stands for all.
     """
     taken = mix.draws.where(F.col("taken") > 0).select("key", "taken_for")
-    copies = (
-        keyed_rows(docs)
-        .dropDuplicates(["key"])
-        .join(taken, "key")
-        .select("row", F.posexplode("taken_for").alias("earlier", "source"))
+    copies = once_each(docs, taken).select(
+        "row", F.posexplode("taken_for").alias("earlier", "source")
     )
     row = F.col("row").withField("epoch", F.col("earlier") + 1)
     return copies.select(row.withField("taken_for", F.col("source")).alias("row")).select("row.*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ringworthy.llm.common.batches import measure_texts
-from ringworthy.llm.common.documents import keyed_rows, keyed_texts, salted_join
+from ringworthy.llm.common.documents import keyed_texts, once_each, salted_join
 from ringworthy.llm.near_dedup.components import connected_components
 from ringworthy.llm.near_dedup.covering import BITS, BUCKET_SIZE, hamming_links
 from ringworthy.operators.keys import hot_keys, lookup
@@ -95,5 +95,4 @@ def drop_near_copies(
     """
     rooted = _rooted(fingerprints(keyed_texts(docs), shingle_words), max_distance, bucket_size)
     keepers = _lowest_ids(rooted).select(F.col("component_id").alias("key"))
-    kept = keyed_rows(docs).dropDuplicates(["key"]).join(keepers, "key", "left_semi")
-    return kept.select("row.*")
+    return once_each(docs, keepers).select("row.*")
