@@ -43,6 +43,11 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._path())
 
+    def remove_temporary(self) -> None:
+        """Remove this folder now if ``create_temporary`` made it. Any other is left alone."""
+        if self._system.cancelDeleteOnExit(self._path()):
+            self._system.delete(self._path(), True)
+
     def size(self, name: str) -> int:
         """The bytes in all files under a folder."""
         return self._system.getContentSummary(self._path(name)).getLength()

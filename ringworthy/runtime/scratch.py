@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from ringworthy.runtime.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -23,11 +26,15 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def new_folder(spark: SparkSession) -> str:
-    """Make an empty scratch folder. It is removed when the application ends."""
+def _temporary_folder(spark: SparkSession) -> Folder:
     folder = Folder(spark, f"{_shared_folder(spark).rstrip('/')}/ringworthy-{uuid4().hex}")
     folder.create_temporary()
-    return folder.root
+    return folder
+
+
+def new_folder(spark: SparkSession) -> str:
+    """Make an empty scratch folder. It is removed when the application ends."""
+    return _temporary_folder(spark).root
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,11 +44,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     only their columns and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
+    folder = _temporary_folder(spark)
+    if releases := _RELEASES.get():
+        releases.callback(folder.remove_temporary)
+    path = f"{folder.root}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove what ``materialize`` stores within the block as soon as the block ends.
+
+    A long session then needs room for one job's copies and not for all. Whatever was derived from
+    them must be written or collected within the block.
+    """
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` at hand while several actions read them. Lost blocks are recomputed."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -56,6 +57,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
     Returns their results in order. All of them have ended before a failure is raised.
     """
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [future.result() for future in running]

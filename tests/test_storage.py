@@ -10,6 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ringworthy.runtime import scratch
+from ringworthy.runtime.files import Folder
+from ringworthy.runtime.session import side_by_side
 from ringworthy.sources.warehouse import MissingTableError
 from ringworthy.stores.batch_log import IDS_PER_RANGE, BatchLog
 from ringworthy.stores.keyed_table import KeyedTable
@@ -94,6 +96,23 @@ def test_scratch_space_lies_in_the_shared_folder(spark, tmp_path):
     assert Path(scratch.new_folder(on_cluster)).parent == tmp_path
 
 
+def test_a_block_releases_its_own_scratch_copies_and_no_others(spark, tmp_path):
+    def stored_copy() -> Folder:
+        return Folder(spark, scratch.materialize(spark.range(3)).inputFiles()[0])
+
+    before = stored_copy()
+    with scratch.released_afterwards():
+        outer = stored_copy()
+        with pytest.raises(ConnectionError), scratch.released_afterwards():
+            inner = [stored_copy(), *side_by_side(spark, stored_copy)]
+            raise ConnectionError
+        assert outer.exists() and not any(copy.exists() for copy in inner)
+    assert before.exists() and stored_copy().exists() and not outer.exists()
+
+    Folder(spark, str(tmp_path)).remove_temporary()
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
