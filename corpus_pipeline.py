@@ -16,6 +16,7 @@ from ringworthy.llm.line_dedup import drop_repeated_lines
 from ringworthy.llm.mixing.selection import mixed_documents
 from ringworthy.llm.near_dedup.simhash import drop_near_copies
 from ringworthy.llm.queries import benchmark_items, read_table, standard_mix
+from ringworthy.runtime.scratch import released_afterwards
 from ringworthy.sources.warehouse import Warehouse
 
 
@@ -59,9 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored by name and read back."""
+    """Apply the stages to ``documents``. Each result is stored by name and read back.
+
+    A stage's working copies are removed before the next begins.
+    """
     warehouse = Warehouse(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = warehouse.write(name, stage(spark, docs, sf_dir))
+        with released_afterwards():
+            docs = warehouse.write(name, stage(spark, docs, sf_dir))
     return docs
