@@ -1,29 +1,36 @@
 """Choosing the documents, and their repeats, that bring each source to its target.
 
-Documents are summed by pattern of membership, and ``flow`` shares out each pattern's words. The
-documents of a pattern are then laid end to end in a seeded order, once for every epoch, and each
-source takes its stretch of that line. A document is taken whole if its middle lies in the stretch,
-so a stretch is missed by at most half a document at either end.
+Documents are summed by pattern of membership, and ``flow`` shares out each pattern's words.
+``copies`` turns these into a number of copies for each size of document. The documents of one
+pattern and size are then lined up in a seeded order, once for every epoch, and each source takes
+its stretch of that line.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
+from ringworthy.functions.draws import uniform
 from ringworthy.llm.common.documents import WORD, document_key, once_each, text_or_empty
+from ringworthy.llm.mixing.copies import Stratum, deal_copies
 from ringworthy.llm.mixing.flow import Pattern, capped_shares, min_cost_flow
-from ringworthy.operators.keys import join_on_values
-from ringworthy.operators.ranking import running_totals
+from ringworthy.operators.keys import hot_keys, join_on_values, lookup
+from ringworthy.operators.ranking import row_numbers
 from ringworthy.runtime.scratch import materialize
+from ringworthy.runtime.workers import ship_library
 
 Source = str | None
 
+_STRATUM = ["pattern", "size"]
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -39,10 +46,17 @@ class Mix:
     quotas: DataFrame
 
 
+def _table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows whose size Spark knows, so that it broadcasts them only while they are small."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def _memberships(docs: DataFrame, names: Sequence[Source]) -> DataFrame:
     """Each document once, with its ``size`` and the numbers of its sources as ``pattern``."""
     is_array = isinstance(docs.select("source").schema[0].dataType, ArrayType)
-    numbered = docs.sparkSession.createDataFrame(enumerate(names), "number int, source string")
+    numbered = _table(docs.sparkSession, enumerate(names), "number int, source string")
     sized = docs.select(
         document_key().alias("key"),
         F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"),
@@ -51,33 +65,51 @@ def _memberships(docs: DataFrame, names: Sequence[Source]) -> DataFrame:
     listed = sized.select("key", "size", F.posexplode_outer("listed").alias("place", "source"))
     numbers = F.collect_set(F.when(F.isnotnull("place"), F.col("number")))
     return (
-        join_on_values(listed, F.broadcast(numbered), ["source"], "left")
+        join_on_values(listed, numbered, ["source"], "left")
         .groupBy("key", "size")
         .agg(F.sort_array(numbers).alias("pattern"))
     )
 
 
 def _stretches(
-    spark: SparkSession, flows: Mapping[Pattern, Mapping[int, int]], names: Sequence[Source]
+    members: DataFrame,
+    flows: Mapping[Pattern, Mapping[int, int]],
+    names: Sequence[Source],
+    max_epochs: int,
+    seed: int,
 ) -> DataFrame:
-    rows = []
-    for pattern, words in flows.items():
-        sources = [names[number] for number in words]
-        ends = list(accumulate(words.values()))
-        rows.append((list(pattern), sources, list(zip(sources, [0, *ends], ends))))
-    stretch = "struct<source: string, start: long, end: long>"
-    schema = f"pattern array<int>, sources array<string>, stretches array<{stretch}>"
-    return spark.createDataFrame(rows, schema)
+    """For each pattern and size: its ``sources``, and the ``ends`` of their stretches, in copies.
+
+    A task holds one row for each size in a pattern. Documents with n words in all have fewer than
+    the root of 2n sizes, plus one.
+    """
+
+    def with_ends(strata: pa.Table) -> pa.Table:
+        strata = strata.sort_by([("size", "descending")])
+        listed = list(map(Stratum, *(strata[name].to_pylist() for name in Stratum._fields)))
+        dealt = deal_copies(listed, strata["routed"][0].as_py(), max_epochs)
+        ends = pa.array([list(accumulate(copies)) for copies in dealt], pa.list_(pa.int64()))
+        return strata.select([*_STRATUM, "sources"]).append_column("ends", ends)
+
+    routes = _table(
+        members.sparkSession,
+        ((pattern, [names[n] for n in sent], [*sent.values()]) for pattern, sent in flows.items()),
+        "pattern array<int>, sources array<string>, routed array<long>",
+    )
+    ship_library(members.sparkSession)
+    counted = members.groupBy(_STRATUM).count().join(routes, "pattern")
+    drawn = counted.withColumn("draw", uniform(seed, "copies", *_STRATUM))
+    schema = "pattern array<int>, size long, sources array<string>, ends array<long>"
+    return drawn.groupBy("pattern").applyInArrow(with_ends, schema)
 
 
 def _taken_for(max_epochs: int) -> Column:
     def in_epoch(epoch: Column) -> Column:
-        middle = epoch * F.col("size_in_all") + F.col("size_so_far") - F.col("size") / 2
-        holding = F.filter("stretches", lambda s: (s["start"] <= middle) & (middle < s["end"]))
-        return holding["source"]
+        place = epoch * F.col("peers") + F.col("place")
+        passed = F.size(F.filter("ends", lambda end: end < place))
+        return F.slice("sources", passed + 1, 1)
 
-    copies = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), in_epoch))
-    return F.when(F.col("size") > 0, copies).otherwise(F.array())
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), in_epoch))
 
 
 def plan_mix(
@@ -116,14 +148,16 @@ def plan_mix(
         for number, amount in words.items():
             routed[number] += amount
 
+    stretches = materialize(_stretches(members, flows, names, max_epochs, seed))
     drawn = members.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
-    lined_up = running_totals(drawn, ["draw", "key"], ["size"], by=["pattern"])
+    lined_up = row_numbers(drawn, ["draw", "key"], "place", by=_STRATUM, size="peers")
     draws = (
-        lined_up.join(materialize(_stretches(spark, flows, names)), "pattern")
+        lookup(lined_up, stretches, _STRATUM, "key", hot_keys(members, _STRATUM))
         .select("key", "key.doc_id", "size", "sources", _taken_for(max_epochs).alias("taken_for"))
         .withColumn("taken", F.col("size") * F.size("taken_for"))
     )
-    quotas = spark.createDataFrame(
+    quotas = _table(
+        spark,
         zip(names, map(float, weights.values()), source_sizes, targets, routed),
         "source string, weight double, source_size long, target double, routed long",
     )

@@ -186,7 +186,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the standard mix takes from every document, beside its source's target."""
     mix = standard_mix(read_table(spark, data_dir, "documents"))
     draws = mix.draws.withColumn("source", F.col("sources")[0])
-    return join_on_values(draws, F.broadcast(mix.quotas), ["source"], "inner").select(
+    return join_on_values(draws, mix.quotas, ["source"], "inner").select(
         "doc_id",
         "size",
         "source_size",

@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 
 from ringworthy.llm import queries
+from ringworthy.llm.mixing.copies import Stratum, deal_copies
 from ringworthy.llm.mixing.flow import capped_shares, min_cost_flow
 from ringworthy.llm.mixing.selection import mixed_documents, plan_mix
 from tests.llm.corpus import in_any_order, table
@@ -49,6 +50,32 @@ def test_no_flow_to_the_same_quotas_is_greater_or_cheaper(seed):
     assert cost == min(price for other, price in every if other == filled)
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_copies_meet_the_routed_words_with_even_repetition(seed):
+    chance = random.Random(seed)
+    sizes = sorted({0, *range(1, 30), *chance.sample(range(30, 900), 200)}, reverse=True)
+    strata = [Stratum(size, chance.randint(1, 4), chance.random()) for size in sizes]
+    whole = sum(size * count for size, count, _ in strata)
+    routed = [chance.randint(0, whole) for _ in range(3)]
+    dealt = list(deal_copies(strata, routed, max_epochs=3))
+
+    taken = [sum(map(int.__mul__, sizes, copies)) for copies in zip(*dealt)]
+    assert taken == pytest.approx(routed, abs=30)
+    epochs = sum(routed) // whole
+    for (size, count, _), copies in zip(strata, dealt):
+        assert min(copies) >= 0
+        assert epochs * count <= sum(copies) <= (epochs + 1) * count if size else not any(copies)
+
+
+def test_a_very_long_document_does_not_throw_its_source_off_target(spark):
+    sizes = [20_000, *range(1, 141)]
+    rows = [(n, "w " * size, "books") for n, size in enumerate(sizes)]
+    docs = table(spark, rows, "doc_id long, text string, source string")
+    draws = plan_mix(docs, {"books": 1}, budget=1.5).draws.collect()
+    assert sum(row.taken for row in draws) == pytest.approx(1.5 * sum(sizes), rel=0.01)
+    assert all(row.taken in (0, row.size, 2 * row.size) for row in draws)
+
+
 def test_overlapping_sources_reach_their_targets_under_any_partitioning(spark):
     chance = random.Random(6)
     patterns = [["web"]] * 4 + [["web", "news"], ["news"], ["books", "news"], ["books"]]
