@@ -14,6 +14,7 @@ from ringworthy.runtime.scratch import cached
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources import schemas
 from ringworthy.sources.warehouse import Warehouse
+from ringworthy.stores.batch_log import IDS_PER_RANGE, BatchLog
 from ringworthy.stores.keyed_table import KeyedTable
 from ringworthy.streaming.arrivals import FirstArrivals
 from ringworthy.streaming.job import StreamJob
@@ -76,7 +77,10 @@ class CustomerActivity(StreamJob):
 
 
 class TargetList(StreamJob):
-    """The target list over the transactions received so far, for fixed customers and accounts."""
+    """The target list over the transactions received so far, for fixed customers and accounts.
+
+    The customers are stored with their holdings by ranges of ids, and a batch reads only its own.
+    """
 
     name = "target_list"
     key = ("customer_id",)
@@ -85,17 +89,27 @@ class TargetList(StreamJob):
         "days_since_last_txn bigint, activity_ratio double, reason string, priority_score double"
     )
 
+    def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
+        super().__init__(warehouse, settings)
+        extracts = schemas.CUSTOMERS, schemas.ACCOUNTS
+        empty = (warehouse.spark.createDataFrame([], extract.schema) for extract in extracts)
+        schema = features.with_holdings(*empty).schema.toNullable()
+        ranges = {"customer_id": IDS_PER_RANGE}
+        self._holders = BatchLog(self.warehouse, "customers", schema, ranges)
+
     def start_from(self, customers: DataFrame, accounts: DataFrame) -> None:
         """Fix the customers and their holdings, and list those who qualify on an empty ledger."""
         if not self.table.has(0):
-            holders = self.warehouse.write("holders", features.with_holdings(customers, accounts))
-            self._relist(ledger.with_no_measures(holders), 0)
+            self._holders.append(0, features.with_holdings(customers, accounts))
+            self._relist(ledger.with_no_measures(self._holders.read([0])), 0)
 
     def changes(self, transactions: DataFrame) -> DataFrame:
         return ledger.measures(transactions, self.settings)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self._relist(batch.join(self.warehouse.read("holders"), "customer_id", "left"), version)
+        with cached(batch) as measured:
+            holders = self._holders.near(measured.select("customer_id"), [0])
+            self._relist(measured.join(holders, "customer_id", "left"), version)
 
     def _relist(self, measured: DataFrame, version: int) -> None:
         derived = features.derive(measured, self.settings.as_of)

@@ -136,6 +136,18 @@ def test_the_list_is_right_before_and_after_every_batch(spark, warehouse, awkwar
         assert_matches_statement(as_doubles(job.table.read()), "stream_target_list", so_far)
 
 
+def test_the_list_opens_only_the_customers_near_a_batch(spark, warehouse, tmp_path):
+    customers = [{"customer_id": number} for number in (1, 3 * IDS_PER_RANGE)]
+    bank = Bank(spark, helpers.write_bank(tmp_path / "bank", bank_customers=customers))
+    inboxes, job = Inboxes(tmp_path, LEDGER), ledger.TargetList(warehouse)
+    job.start_from(bank.customers, bank.accounts)
+    (far_off,) = Path(job.warehouse.path("customers")).glob("*/customer_id_range=3/*.parquet")
+    # Corrupted for the test, so that any look at this range fails.
+    far_off.write_bytes(b"not Parquet")
+    inboxes.deliver(LEDGER, [transaction(1, 10)])
+    assert inboxes.drain(job) == [] and job.table.has(1)
+
+
 @pytest.mark.parametrize("order", [("call_attempts", LEDGER), (LEDGER, "call_attempts")])
 def test_responses_are_exact_to_the_microsecond_whichever_side_comes_first(
     warehouse, tmp_path, order
