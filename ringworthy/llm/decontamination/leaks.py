@@ -1,8 +1,9 @@
 """Which documents hold the question or the answer of a test item, and the corpus without them.
 
-Items are cut into short entries and indexed. Documents are cut into passages that overlap by the
-length of an entry, so a copied entry lies wholly in one of them. Every passage is a query. As BM25
-ignores word order, each item retrieved is then verified against the text around the passage.
+Questions and answers are cut into short entries and indexed by their grams, the runs of words that
+verification counts. Every document is a query, and no entry's threshold is above the least score
+that a leak can give it, so the result is that of verifying every pair of document and item. Each
+item retrieved is verified against the text around the grams that it shares with the document.
 
 The corpus is never shuffled. The index is built in Spark and broadcast in shards of bounded size,
 one pass over the corpus for each; any usual set of benchmarks is a single shard.
@@ -12,9 +13,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +38,22 @@ from ringworthy.runtime.scratch import materialize
 
 _FINDINGS = "leak string, score double, question_overlap double, answer_overlap double"
 _FINDING_TYPES = (pa.string(), pa.float64(), pa.float64(), pa.float64())
+_PARTS = ("question", "answer")
+# Keeps a score that just equals its threshold from being lost to rounding.
+_SLACK = 1 - 1e-6
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak. Words are runs of letters and digits, whatever their case.
 
-    An item is retrieved if a passage scores ``min_score`` of what an entry of the item scores
-    itself. The overlap of a question or answer is the share of its words that lie in runs of
-    ``gram_words`` which the text also has. A part leaks at ``min_overlap``, provided that the
-    leaking parts match ``min_words`` together, or all the words of a shorter item.
+    The overlap of a question or answer is the share of its words that lie in runs of ``gram_words``
+    which one region of the text also has. A region reaches ``passage_words`` and the item's length
+    beyond such runs. A part leaks at ``min_overlap``, provided that the leaking parts match
+    ``min_words`` together, or all the words of a shorter item.
+
+    An item is verified if a text scores ``min_score`` of what an entry of the item scores itself,
+    or as much as a leak must score if that is less.
     ``shard_words`` bounds the memory of the index and does not change the result.
     """
 
@@ -77,36 +84,77 @@ def as_continuations(items: DataFrame, answer_share: float = 1 / 3) -> DataFrame
     )
 
 
-def _term_lists(texts: pa.Array) -> list[pa.Array]:
-    hashes, offsets = words.terms(texts)
-    return [as_lists(hashes.view(np.int64), offsets)]
+def _grams(terms: words.Packed, width: int) -> words.Packed:
+    """A hash for each run of ``width`` words. A shorter text is one run, unless it is empty."""
+    counts = np.maximum(terms.lengths - width + 1, terms.lengths > 0)
+    starts, lengths = ragged.ranges(terms.offsets[:-1], counts), np.repeat(terms.lengths, counts)
+    hashes = terms.values[starts]
+    for step in range(1, width):
+        longer = words.scramble(hashes) + terms.values.take(starts + step, mode="clip")
+        hashes = np.where(step < lengths, longer, hashes)
+    return words.Packed(hashes.view(np.int64), ragged.offsets_of(counts))
+
+
+def _sequence(packed: words.Packed, number: int) -> np.ndarray:
+    return packed.values[packed.offsets[number] : packed.offsets[number + 1]]
+
 
+def _term_lists(texts: pa.Array, gram_words: int) -> list[pa.Array]:
+    terms = words.terms(texts)
+    grams = _grams(terms, gram_words)
+    return [as_lists(terms.values.view(np.int64), terms.offsets), as_lists(*grams)]
 
-def _hashed_items(items: DataFrame) -> DataFrame:
-    """Each distinct item with its two parts as hashes, and a number ``item`` of its own."""
-    rows = items.select("item_id", "question", "answer")
-    for part in ("question", "answer"):
+
+def _hashed_items(items: DataFrame, gram_words: int) -> DataFrame:
+    """Each distinct item with its parts as hashed words and grams, and its own number ``item``."""
+    rows = items.select("item_id", *_PARTS)
+    measure = partial(_term_lists, gram_words=gram_words)
+    for part in _PARTS:
         texts = rows.withColumnRenamed(part, "text")
-        rows = measure_texts(texts, _term_lists, f"{part} array<long>")
+        rows = measure_texts(texts, measure, f"{part} array<long>, {part}_grams array<long>")
     return materialize(rows.distinct().withColumn("item", F.monotonically_increasing_id()))
 
 
-def _entries(items: DataFrame, entry_words: int) -> DataFrame:
-    """Each item cut evenly into as few entries as hold it."""
-    whole = items.select("item", F.concat("question", "answer").alias("terms"))
-    length = F.size("terms").cast("long")
-    count = F.ceil(length / entry_words)
+def _entries(items: DataFrame, side: int, matching: Matching) -> DataFrame:
+    """The grams of each question (``side`` 0) or answer (1), cut evenly into few entries.
+
+    A text that leaks an item has the ``needed`` number of distinct grams of one of its entries.
+    """
+    own, other = F.size(_PARTS[side]), F.size(_PARTS[1 - side])
+    grams = F.col(f"{_PARTS[side]}_grams")
+    width = F.least(own, F.lit(matching.gram_words))
+    # A leak of both parts is found by the longer, so the shorter is only sought as a leak alone.
+    by_words = F.least(own + other, F.lit(matching.min_words))
+    by_words -= F.when(own >= other, other).otherwise(0)
+    least_words = F.greatest(by_words, F.ceil(own * matching.min_overlap * _SLACK))
+
+    length = F.size(grams).cast("long")
+    count = F.ceil(length / matching.entry_words)
     start, end = (F.floor((F.col("part") + step) * length / count).cast("int") for step in (0, 1))
+    terms = F.slice(grams, start + 1, end - start)
+    # A gram covers at most its width, and some entry has at least its share of the matching grams.
+    least_grams = F.ceil(F.ceil(least_words / width) * (end - start) / length)
+    repeats = F.size(terms) - F.size(F.array_distinct(terms))
+    entry = F.struct(
+        "item",
+        (F.col("part") * 2 + side).alias("part"),
+        width.alias("width"),
+        F.greatest(least_grams - repeats, F.lit(1)).alias("needed"),
+    )
     return (
-        whole.where(length > 0)
+        items.where((own > 0) & (least_words <= own))
         .withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
-        .select(
-            F.struct("item", "part").alias("entry"),
-            F.slice("terms", start + 1, end - start).alias("terms"),
-        )
+        .select(entry.alias("entry"), terms.alias("terms"))
     )
 
 
+def _least_scores(entries: np.ndarray, weights: np.ndarray, needed: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of the ``needed`` lightest of its postings."""
+    order, sizes = np.lexsort((weights, entries)), np.bincount(entries)
+    lightest = order[ragged.ranges(0 * sizes, sizes) < needed[order]]
+    return np.bincount(entries[lightest], weights[lightest])
+
+
 def _covered(part: list[int], text: list[int], gram_words: int) -> int:
     """How many words of ``part`` lie in a run that ``text`` also has."""
     width = min(gram_words, len(part))
@@ -115,6 +163,17 @@ def _covered(part: list[int], text: list[int], gram_words: int) -> int:
     return len({at + step for at, gram in grams if gram in known for step in range(width)})
 
 
+def _judge(parts: dict[str, list[int]], region: list[int], matching: Matching) -> tuple | None:
+    """The number of words matched, the leak and both overlaps, if the region leaks the item."""
+    covered = {name: _covered(part, region, matching.gram_words) for name, part in parts.items()}
+    overlaps = {name: covered[name] / len(part) for name, part in parts.items() if part}
+    leaking = [name for name, share in overlaps.items() if share >= matching.min_overlap]
+    whole = parts["question"] + parts["answer"]
+    if not leaking or sum(map(covered.get, leaking)) < min(matching.min_words, len(whole)):
+        return None
+    return sum(covered.values()), "_and_".join(leaking), *map(overlaps.get, _PARTS)
+
+
 class _Shard:
     """Some of the items with their index, as held by a worker."""
 
@@ -125,49 +184,44 @@ class _Shard:
         places, entries = np.unique(rows << 32 | listed["part"].to_numpy(), return_inverse=True)
         self._item_of_entry = places >> 32
         terms, weights = listed["term"].to_numpy(), listed["weight"].to_numpy()
-        self._index = BlockMaxIndex(terms, entries, weights, matching.min_score)
-
-    def _retrieve(self, terms: words.Packed) -> dict[tuple[int, int], list[tuple]]:
-        """For each pair of document and item, the start, end and score of the passages that hit."""
-        overlap, width = self._matching.entry_words, self._matching.passage_words
-        counts = np.maximum(1, -((overlap - terms.lengths) // (width - overlap)))
-        docs = ragged.owners(counts)
-        starts = terms.offsets[docs] + ragged.ranges(0 * counts, counts) * (width - overlap)
-        ends = np.minimum(starts + width, terms.offsets[docs + 1])
-        hits = defaultdict(list)
-        for found in self._index.search(terms.values, starts, ends):
-            for passage, entry, score in zip(*found):
-                pair = docs[passage], self._item_of_entry[entry]
-                hits[pair].append((starts[passage], ends[passage], score))
+        self._widths = np.unique(listed["width"].to_numpy()).tolist()
+        self._sought = words.Packed(terms[np.argsort(rows)], ragged.offsets_of(np.bincount(rows)))
+        least = _least_scores(entries, weights, listed["needed"].to_numpy())
+        self._thresholds = np.minimum(least, matching.min_score)
+        # With weights in units of their entry's threshold, one threshold serves the whole index.
+        self._index = BlockMaxIndex(terms, entries, weights / self._thresholds[entries], _SLACK)
+
+    def _retrieve(self, grams: list[words.Packed]) -> dict[int, dict[int, float]]:
+        """For each document, the items that it may leak, with the best score of their entries."""
+        hits = defaultdict(lambda: defaultdict(float))
+        for hashes, offsets in grams:
+            for docs, entries, scores in self._index.search(hashes, offsets[:-1], offsets[1:]):
+                shares = scores * self._thresholds[entries]
+                for doc, item, share in zip(docs, self._item_of_entry[entries], shares):
+                    hits[doc][item] = max(hits[doc][item], share)
         return hits
 
-    def _verify(self, text: np.ndarray, item: int, passages: list[tuple]) -> tuple | None:
-        """The leak and both overlaps, where the text around the passages holds most of the item."""
+    def _verify(self, text: np.ndarray, item: int, places: np.ndarray) -> tuple | None:
+        """The leak and both overlaps in the region around ``places`` that leaks the most words."""
         matching = self._matching
-        parts = {name: self._items[name][item].as_py() for name in ("question", "answer")}
-        length = sum(map(len, parts.values()))
-        regions = (text[start:end].tolist() for start, end in _widened(passages, length))
-        coverings = (
-            {name: _covered(part, region, matching.gram_words) for name, part in parts.items()}
-            for region in regions
-        )
-        covered = max(coverings, key=lambda counts: sum(counts.values()))
-        overlaps = {name: covered[name] / len(part) for name, part in parts.items() if part}
-        leaking = [name for name, share in overlaps.items() if share >= matching.min_overlap]
-        if not leaking or sum(map(covered.get, leaking)) < min(matching.min_words, length):
-            return None
-        return "_and_".join(leaking), overlaps.get("question"), overlaps.get("answer")
+        parts = {name: self._items[name][item].as_py() for name in _PARTS}
+        margin = sum(map(len, parts.values())) + matching.passage_words
+        regions = _widened([(at, at + matching.gram_words) for at in places.tolist()], margin)
+        verdicts = (_judge(parts, text[start:end].tolist(), matching) for start, end in regions)
+        best = max(filter(None, verdicts), key=lambda verdict: verdict[0], default=None)
+        return best and best[1:]
 
     def leaks(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        hashes, offsets = words.terms(docs["text"])
-        terms = words.Packed(hashes.view(np.int64), offsets)
+        terms = words.terms(docs["text"])
+        grams = [_grams(terms, width) for width in self._widths]
         found = []
-        for (doc, item), hits in self._retrieve(terms).items():
-            first = offsets[doc]
-            passages = [(start - first, end - first) for start, end, _ in hits]
-            if verdict := self._verify(terms.values[first : offsets[doc + 1]], item, passages):
-                leak, *overlaps = verdict
-                found.append((doc, item, leak, round(max(hit[2] for hit in hits), 6), *overlaps))
+        for doc, scores in self._retrieve(grams).items():
+            text = _sequence(terms, doc).view(np.int64)
+            places_of = _locator([_sequence(of_width, doc) for of_width in grams])
+            for item, score in scores.items():
+                if verdict := self._verify(text, item, places_of(_sequence(self._sought, item))):
+                    leak, *overlaps = verdict
+                    found.append((doc, item, leak, round(score, 6), *overlaps))
         if found:
             rows, items, *findings = map(list, zip(*found))
             ids = docs["doc_id"].take(rows), self._items["item_id"].take(items).combine_chunks()
@@ -175,6 +229,19 @@ class _Shard:
             yield pa.record_batch([*ids, *map(pa.array, findings, _FINDING_TYPES)], names)
 
 
+def _locator(grams: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """From a text's grams of each width, a function that tells at which words some grams start."""
+    hashes = np.concatenate(grams)
+    order = np.argsort(hashes)
+    hashes, places = hashes[order], np.concatenate([np.arange(len(own)) for own in grams])[order]
+
+    def places_of(sought: np.ndarray) -> np.ndarray:
+        first, last = (hashes.searchsorted(np.unique(sought), side) for side in ("left", "right"))
+        return places[ragged.ranges(first, last - first)]
+
+    return places_of
+
+
 def _widened(spans: list[tuple], margin: int) -> list[list[int]]:
     """The spans with a margin on both sides, merged where they then meet."""
     merged = []
@@ -203,7 +270,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     """A row for each document and each item (``item_id``, ``question``, ``answer``) that it leaks.
 
     Gives ``doc_id``, ``item_id``, ``leak`` (question, answer or question_and_answer), the best
-    passage's ``score``, ``question_overlap`` and ``answer_overlap``. Clean documents have no row.
+    entry's ``score``, ``question_overlap`` and ``answer_overlap``. Clean documents have no row.
 
     Null and empty texts leak nothing, and texts of any length are searched whole. A null or empty
     part has a null overlap and its item is judged by the other. Ids are only carried, null or not.
@@ -211,7 +278,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
     reported. With no documents or no items there are no rows.
     """
     texts = docs.select("doc_id", worker_text())
-    items = _hashed_items(items)
+    items = _hashed_items(items, matching.gram_words)
     ids = texts.schema["doc_id"], items.schema["item_id"]
     schema = StructType([*ids, *StructType.fromDDL(_FINDINGS)])
     length = items.agg(F.sum(F.size("question") + F.size("answer"))).first()[0]
@@ -219,7 +286,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
         return docs.sparkSession.createDataFrame([], schema)
 
     shards = math.ceil(length / matching.shard_words)
-    listed = postings(_entries(items, matching.entry_words)).select("entry.*", "term", "weight")
+    entries = _entries(items, 0, matching).union(_entries(items, 1, matching))
+    listed = postings(entries).select("entry.*", "term", "weight")
     found = []
     for number in range(shards):
         is_own = F.pmod(F.xxhash64("item"), F.lit(shards)) == number

@@ -79,6 +79,56 @@ def test_planted_items_are_found_and_lookalikes_are_not(spark, matching):
     assert [row[4:] for row in sorted(found)[:3]] == [(1, 1), (22 / 24, 1), (1, 0)]
 
 
+def leak_by_brute_force(text: str, question: list, answer: list, matching: Matching) -> str:
+    matched = {}
+    for name, part in (("question", question), ("answer", answer)):
+        width, covered = min(matching.gram_words, len(part)), set()
+        for at in range(len(part) - width + 1):
+            if f" {' '.join(part[at : at + width])} " in f" {text} ":
+                covered.update(range(at, at + width))
+        if part and len(covered) / len(part) >= matching.min_overlap:
+            matched[name] = len(covered)
+    is_enough = sum(matched.values()) >= min(matching.min_words, len(question + answer))
+    return "_and_".join(matched) if is_enough else ""
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(min_overlap=0.3, min_words=2)])
+def test_retrieval_loses_no_pair_that_verification_accepts(spark, matching):
+    sizes = [(20, 10), (16, 8), (21, 11), (30, 15), (9, 1), (5, 4), (2, 2), (1, 0), (2, 12)]
+    items = [(words(("q", q, a), q), words(("a", q, a), a)) for q, a in sizes]
+    items += [(["la"] * 12 + words("rare", 8), words("rarer", 9))]
+    items += [(words("stem", 12) + words(("end", n), 8), words(("why", n), 9)) for n in range(9)]
+    copies = []
+    for question, answer in items:
+        most = math.ceil(0.6 * len(question))
+        scattered = [
+            word for at in range(0, most, 3) for word in question[at : at + 3] + words(at, 40, "fr")
+        ]
+        copies += [question + answer, answer, answer[1:], scattered]
+        copies += [question[:most], question[-most:], question[: most - 1]]
+    docs = [
+        (n, " ".join([*words(n, n, "de"), *copy, *words(-n, 150, "de")]))
+        for n, copy in enumerate(copies)
+    ]
+    expected = [
+        (doc, n, leak)
+        for doc, text in docs
+        for n, item in enumerate(items)
+        if (leak := leak_by_brute_force(text, *item, matching))
+    ]
+    rows = [(n, " ".join(question), " ".join(answer)) for n, (question, answer) in enumerate(items)]
+    found = find_leaks(table(spark, docs), table(spark, rows, ITEMS), matching).collect()
+    assert len(found) == len(expected) > len(items)
+    assert sorted(row[:3] for row in found) == expected
+
+
+def test_a_larger_harmless_match_does_not_hide_a_leak_elsewhere(spark):
+    question, answer = words("question", 50), prose("answer", 10)
+    docs = table(spark, [(1, " ".join([*question[:25], prose("between", 2000, "de"), answer]))])
+    found = find_leaks(docs, table(spark, [(1, " ".join(question), answer)], ITEMS)).collect()
+    assert in_any_order(found) == [(1, 1, "answer", 1, 0, 1)]
+
+
 def test_odd_rows(spark):
     question = prose("question", 20)
     items = [(1, question, None), (1, question, None), (None, question, ""), (2, None, None)]
