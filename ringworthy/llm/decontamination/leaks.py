@@ -50,7 +50,8 @@ class Matching:
     The overlap of a question or answer is the share of its words that lie in runs of ``gram_words``
     which one region of the text also has. A region reaches ``passage_words`` and the item's length
     beyond such runs. A part leaks at ``min_overlap``, provided that the leaking parts match
-    ``min_words`` together, or all the words of a shorter item.
+    ``min_words`` together, or all the words of a shorter item. Whatever the overlaps, a verbatim
+    run of ``run_words`` is a leak too, also if it crosses from the question into the answer.
 
     An item is verified if a text scores ``min_score`` of what an entry of the item scores itself,
     or as much as a leak must score if that is less.
@@ -64,12 +65,15 @@ class Matching:
     entry_words: int = 32
     passage_words: int = 128
     shard_words: int = 2_000_000
+    run_words: int = 32
 
     def __post_init__(self) -> None:
         if not (0 < self.min_score <= 1 and 0 < self.min_overlap <= 1):
             raise ValueError("min_score and min_overlap are shares above 0")
         if not 0 < self.entry_words < self.passage_words:
             raise ValueError("a passage must be longer than an entry")
+        if self.run_words < 2 * self.gram_words:
+            raise ValueError("run_words must be at least twice gram_words")
 
 
 def as_continuations(items: DataFrame, answer_share: float = 1 / 3) -> DataFrame:
@@ -133,7 +137,12 @@ def _entries(items: DataFrame, side: int, matching: Matching) -> DataFrame:
     start, end = (F.floor((F.col("part") + step) * length / count).cast("int") for step in (0, 1))
     terms = F.slice(grams, start + 1, end - start)
     # A gram covers at most its width, and some entry has at least its share of the matching grams.
-    least_grams = F.ceil(F.ceil(least_words / width) * (end - start) / length)
+    overlap_grams = F.ceil(F.ceil(least_words / width) * (end - start) / length)
+    # Half of a verbatim run lies in one part. There it fills an entry or touches two at most.
+    half_run = math.ceil(matching.run_words / 2)
+    run_grams = F.least(F.ceil((half_run - width + 1) / 2), end - start)
+    by_overlap, by_run = least_words <= own, own >= half_run
+    least_grams = F.least(F.when(by_overlap, overlap_grams), F.when(by_run, run_grams))
     repeats = F.size(terms) - F.size(F.array_distinct(terms))
     entry = F.struct(
         "item",
@@ -142,7 +151,7 @@ def _entries(items: DataFrame, side: int, matching: Matching) -> DataFrame:
         F.greatest(least_grams - repeats, F.lit(1)).alias("needed"),
     )
     return (
-        items.where((own > 0) & (least_words <= own))
+        items.where((own > 0) & (by_overlap | by_run))
         .withColumn("part", F.explode(F.sequence(F.lit(0), count - 1)))
         .select(entry.alias("entry"), terms.alias("terms"))
     )
@@ -163,15 +172,26 @@ def _covered(part: list[int], text: list[int], gram_words: int) -> int:
     return len({at + step for at, gram in grams if gram in known for step in range(width)})
 
 
+def _shares_run(part: list[int], text: list[int], run_words: int) -> bool:
+    return len(part) >= run_words and _covered(part, text, run_words) > 0
+
+
 def _judge(parts: dict[str, list[int]], region: list[int], matching: Matching) -> tuple | None:
     """The number of words matched, the leak and both overlaps, if the region leaks the item."""
     covered = {name: _covered(part, region, matching.gram_words) for name, part in parts.items()}
     overlaps = {name: covered[name] / len(part) for name, part in parts.items() if part}
     leaking = [name for name, share in overlaps.items() if share >= matching.min_overlap]
     whole = parts["question"] + parts["answer"]
-    if not leaking or sum(map(covered.get, leaking)) < min(matching.min_words, len(whole)):
-        return None
-    return sum(covered.values()), "_and_".join(leaking), *map(overlaps.get, _PARTS)
+    if sum(map(covered.get, leaking)) < min(matching.min_words, len(whole)):
+        leaking = []
+    matched, run = sum(covered.values()), matching.run_words
+    if matched >= run - matching.gram_words:
+        leaking = [
+            name for name in parts if name in leaking or _shares_run(parts[name], region, run)
+        ]
+        if not leaking and _shares_run(whole, region, run):
+            leaking = list(parts)
+    return (matched, "_and_".join(leaking), *map(overlaps.get, _PARTS)) if leaking else None
 
 
 class _Shard:

@@ -129,6 +129,23 @@ def test_a_larger_harmless_match_does_not_hide_a_leak_elsewhere(spark):
     assert in_any_order(found) == [(1, 1, "answer", 1, 0, 1)]
 
 
+def test_a_verbatim_run_is_a_leak_however_long_the_item(spark):
+    question, answer, short = words("essay", 700), words("verdict", 100), words("short", 59)
+    whole = question + answer
+    items = [(1, question, answer), (2, short[:40], short[40:])]
+    copies = {-1: question[100:500], -2: short[17:51]}
+    expected = [(-2, 2, "question_and_answer"), (-1, 1, "question")]
+    for at in range(len(whole) - 31):
+        copies |= {at: whole[at : at + 32], 1000 + at: whole[at : at + 31]}
+        leak = "question" if at + 32 <= 700 else "answer" if at >= 700 else "question_and_answer"
+        expected.append((at, 1, leak))
+    docs = [(n, " ".join(["before", *copy, "after"])) for n, copy in copies.items()]
+    rows = [(n, *map(" ".join, parts)) for n, *parts in items]
+    found = find_leaks(table(spark, docs), table(spark, rows, ITEMS)).collect()
+    assert len(found) == len(expected)
+    assert sorted(row[:3] for row in found) == expected
+
+
 def test_odd_rows(spark):
     question = prose("question", 20)
     items = [(1, question, None), (1, question, None), (None, question, ""), (2, None, None)]
