@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +36,15 @@ _MULTIPLIER = np.uint32(2654435761)
 _FOREIGN_SHARE = 0.05
 # Each byte lies in three trigrams, and must count only once.
 _OVERLAP = 3
+_GAIN = np.dtype([("bucket", np.uint16), ("gain", np.float32)])
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """For each of the ``languages``, the ``gains``: each trigram's log odds over ``UNKNOWN``."""
+    """For each of the ``languages``, the ``gains``: each trigram's log odds over ``UNKNOWN``.
+
+    A language's gains are an array of ``bucket`` and ``gain``, without the trigrams that it lacks.
+    """
 
     languages: tuple[str, ...]
     gains: np.ndarray
@@ -56,14 +60,25 @@ def _trigrams(texts: pa.Array) -> words.Packed:
     return words.Packed(buckets, ragged.offsets_of(ragged.sums(is_letter, offsets, np.int64)))
 
 
-def _count(batches: Batches, languages: int) -> Batches:
-    counts = np.zeros(languages * _BUCKETS, np.int64)
+def _count(batches: Batches) -> Batches:
     for piece in pieces(batches):
         trigrams = _trigrams(piece["text"])
         first_cells = piece["language"].to_numpy() * _BUCKETS
-        np.add.at(counts, np.repeat(first_cells, trigrams.lengths) + trigrams.values, 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "count": counts[cells]})
+        cells, counts = ragged.distinct(np.repeat(first_cells, trigrams.lengths) + trigrams.values)
+        yield pa.record_batch({"cell": cells, "count": counts})
+
+
+def _sparse_gains(buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    gains, seen = np.empty(len(buckets), _GAIN), counts / counts.sum()
+    gains["bucket"] = buckets
+    gains["gain"] = np.log((1 - _FOREIGN_SHARE) * seen * _BUCKETS + _FOREIGN_SHARE)
+    return gains
+
+
+def _by_bucket(gains: np.ndarray) -> np.ndarray:
+    every = np.full(_BUCKETS, np.log(_FOREIGN_SHARE), np.float32)
+    every[gains["bucket"]] = gains["gain"]
+    return every
 
 
 def fit_profiles(
@@ -74,12 +89,13 @@ def fit_profiles(
 ) -> Profiles:
     """Learn from ``doc_id``, ``text`` and ``lang``, on about ``rows_per_language`` rows each.
 
-    Without ``languages``, all two-letter codes among the labels are learnt. Each takes 256 KB, and
-    that bounds what is collected and broadcast. Rows with no text or no such label are passed over.
+    Without ``languages``, every code of two or three letters among the labels is learnt, except
+    ``UNKNOWN``. Only the trigrams seen in a language are collected and broadcast. Rows with no text
+    or no such label are passed over.
     """
     code = language_code("lang")
     rows = labelled.select("doc_id", "text", code.alias("code"))
-    is_wanted = F.length("code") == 2 if languages is None else F.col("code").isin(*languages)
+    is_wanted = F.col("code") != UNKNOWN if languages is None else F.col("code").isin(*languages)
     sizes = dict(sorted(rows.where(is_wanted).groupBy("code").count().collect()))
     shares = {name: rows_per_language / size for name, size in sizes.items()}
     numbers = {name: number for number, name in enumerate(sizes)}
@@ -87,15 +103,14 @@ def fit_profiles(
         uniform(seed, "language", "doc_id", "text") < looked_up(F.col("code"), shares, "double")
     ).select(looked_up(F.col("code"), numbers, "long").alias("language"), worker_text())
 
-    by_task = map_batches(sample, partial(_count, languages=len(sizes)), "cell long, count long")
-    cells = by_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(sizes), _BUCKETS))
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-    has_text = counts.any(axis=1)
-    seen = counts[has_text] / counts[has_text].sum(axis=1, keepdims=True)
-    gains = np.log((1 - _FOREIGN_SHARE) * seen * _BUCKETS + _FOREIGN_SHARE)
-    learnt = tuple(name for name, known in zip(sizes, has_text) if known)
-    return Profiles(learnt, gains.astype(np.float32))
+    by_piece = map_batches(sample, _count, "cell long, count long")
+    totals = by_piece.groupBy("cell").agg(F.sum("count").alias("count")).toArrow().sort_by("cell")
+    owners, buckets = np.divmod(totals["cell"].to_numpy(), _BUCKETS)
+    counts, offsets, names = totals["count"].to_numpy(), ragged.run_offsets(owners), list(sizes)
+    gains = np.empty(len(offsets) - 1, object)
+    for number, (start, end) in enumerate(pairwise(offsets)):
+        gains[number] = _sparse_gains(buckets[start:end], counts[start:end])
+    return Profiles(tuple(names[owner] for owner in owners[offsets[:-1]]), gains)
 
 
 def text_likelihoods(rows: DataFrame, profiles: Profiles) -> DataFrame:
@@ -104,7 +119,8 @@ def text_likelihoods(rows: DataFrame, profiles: Profiles) -> DataFrame:
 
     def measure(texts: pa.Array) -> list:
         trigrams = _trigrams(texts)
-        known = [ragged.sums(gains[trigrams.values], trigrams.offsets) for gains in shared.value]
+        tables = map(_by_bucket, shared.value)
+        known = [ragged.sums(gains[trigrams.values], trigrams.offsets) for gains in tables]
         logs = np.column_stack([*known, np.zeros(len(texts))]) / _OVERLAP
         offsets = np.arange(len(texts) + 1) * logs.shape[1]
         return [trigrams.lengths > 0, as_lists(logs.ravel(), offsets)]

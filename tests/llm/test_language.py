@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +100,27 @@ def test_odd_rows(spark, profiles):
     assert keep_identified(docs, fit_profiles(nothing)).count() == 0
 
 
+@pytest.mark.parametrize("labels", [("eng", "deu_Latn", "FRA"), ("en", "ceb", "fil-PH")])
+def test_three_letter_codes_are_learnt_and_their_documents_kept(spark, labels):
+    good = [
+        (n, prose(n, 60, language), label, None)
+        for label, language in zip(labels, SYLLABLES)
+        for n in range(10)
+    ]
+    docs = table(spark, [*good, (99, "слова на другом языке", "und", None)], DOCUMENTS)
+    learnt = fit_profiles(docs)
+    kept = keep_identified(docs, learnt).collect()
+    assert len(kept) == len(good) and in_any_order(row[:4] for row in kept) == in_any_order(good)
+    assert learnt.languages == tuple(sorted(label[:3].lower() for label in labels))
+
+
+def test_many_languages_take_room_only_for_their_own_trigrams(spark):
+    codes = tuple(map("".join, product("abcdefghij", repeat=3)))
+    learnt = fit_profiles(table(spark, [(1, code, code, None) for code in codes], DOCUMENTS))
+    assert learnt.languages == codes
+    assert sum(gains.nbytes for gains in learnt.gains) <= len(codes) * 3 * 6
+
+
 def test_a_tie_goes_to_the_first_code(spark, profiles):
     twins = Profiles(("aa", "bb"), profiles.gains[[1, 1]])
     found = identify(table(spark, [(1, prose(1, 50), None, None)], EVIDENCE), twins).first()
