@@ -18,6 +18,7 @@ from ringworthy.functions.literals import looked_up
 from ringworthy.operators import features, ledger, targeting
 from ringworthy.operators.bounded import collect_at_most
 from ringworthy.operators.keys import hot_keys, join_unless_null, latest, lookup
+from ringworthy.runtime.session import tasks_for
 from ringworthy.settings import DEFAULTS, Settings, Targeting
 
 ARMS = ("call", "holdout")
@@ -105,10 +106,12 @@ def campaign_activity_change(
         .groupBy("customer_id", F.col("assigned_date").alias("txn_date"), *group)
         .agg(F.count("*").alias("members"))
     )
+    tasks = tasks_for(transactions.sparkSession, transactions.count() + members.count())
     timeline = (
-        ledger.daily_facts(transactions)
+        ledger.daily_facts(transactions, tasks)
         .unionByName(drawn, allowMissingColumns=True)
-        .join(_asked_span(drawn, "txn_date"), "customer_id")
+        .repartition(tasks, "customer_id")
+        .join(_asked_span(drawn.repartition(tasks, "customer_id"), "txn_date"), "customer_id")
         .where(F.col("txn_date").between(F.col("first_asked") - days, F.col("last_asked") + days))
     )
     around = timeline.withColumns(

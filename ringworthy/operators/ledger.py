@@ -12,7 +12,7 @@ from bisect import bisect_left
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ringworthy.functions.exact import cents, column, money, total_cents
@@ -77,14 +77,25 @@ def summed_facts() -> tuple[Column, ...]:
     return tuple(summed({name: F.col(name) for name in FACTS}))
 
 
-def daily_facts(transactions: DataFrame) -> DataFrame:
-    """One fact for each customer and active day.
+def by_day(ledger_facts: DataFrame, tasks: int, *apart: str) -> GroupedData:
+    """The dated facts grouped by customer, day and the columns ``apart``, in so many ``tasks``.
+
+    Few rows share a customer and day. Summing them before the shuffle would save little, and would
+    hold nearly all of an input split in memory.
+    """
+    key = ["customer_id", "txn_date", *apart]
+    return ledger_facts.where(F.isnotnull("txn_date")).repartition(tasks, *key).groupBy(key)
+
+
+def daily_facts(transactions: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One fact for each customer and active day, summed in so many ``tasks`` if given.
 
     The calendar bounds what is left of even the busiest customer, so a window over a customer's
     daily facts is safe where one over their transactions is not.
     """
     dated = facts(transactions).where(F.col("txn_date").isNotNull())
-    return dated.groupBy("customer_id", "txn_date").agg(*summed_facts())
+    days = by_day(dated, tasks) if tasks else dated.groupBy("customer_id", "txn_date")
+    return days.agg(*summed_facts())
 
 
 def sum_over_days(fact: str, first: int, last: int) -> Column:

@@ -1,7 +1,8 @@
-"""Starting a Spark session, and submitting independent actions to one side by side."""
+"""Starting a Spark session, sizing its tasks, and submitting independent actions side by side."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -26,6 +27,8 @@ _STATE_OPTIONS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# So many ledger rows take a few hundred MB to group and sort.
+ROWS_PER_TASK = 500_000
 
 
 def start(local_cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -52,6 +55,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep the cores busy, and to give each about ``ROWS_PER_TASK`` rows at most.
+
+    Spark sizes tasks by compressed bytes, which leaves millions of narrow rows to each.
+    """
+    fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(rows / ROWS_PER_TASK), fewest)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, so that one's stragglers leave no executor idle.
 
