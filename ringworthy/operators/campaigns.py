@@ -179,12 +179,9 @@ def measures_as_known(
     total of these changes gives the measures on any day. Changes before a customer's first probe
     are summed into one, and those after the last are never needed.
     """
-    dated = transactions.where(F.col("txn_date").isNotNull())
-    known = (
-        ledger.facts(dated, F.greatest("txn_date", posted_on()).alias("day"))
-        .groupBy("customer_id", "txn_date", "day")
-        .agg(*ledger.summed_facts())
-    )
+    tasks = tasks_for(transactions.sparkSession, transactions.count() + probes.count())
+    facts = ledger.facts(transactions, F.greatest("txn_date", posted_on()).alias("day"))
+    known = ledger.by_day(facts, tasks, "day").agg(*ledger.summed_facts())
     asked = probes.select("customer_id", F.col("as_of_date").alias("day")).distinct()
     step = F.col("step")
     step_day = F.date_add("txn_date", step * settings.window_days)
@@ -200,8 +197,8 @@ def measures_as_known(
     }
     timeline = (
         known.unionByName(asked, allowMissingColumns=True)
-        .repartition("customer_id")
-        .join(_asked_span(asked, "day"), "customer_id")
+        .repartition(tasks, "customer_id")
+        .join(_asked_span(asked.repartition(tasks, "customer_id"), "day"), "customer_id")
         .withColumn("step", F.explode(F.lit([0, 1, 2])))
         .withColumn("as_of_date", F.greatest("day", step_day, "first_asked"))
         .where(F.col("as_of_date") <= F.col("last_asked"))

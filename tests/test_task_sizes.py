@@ -78,3 +78,9 @@ def test_activity_around_campaigns_takes_tasks_by_the_length_of_the_ledger(spark
     plan = plan_of(checked(spark, "campaign_activity_change", bank_dir))
     assert tasks_by(plan, "customer_id", "txn_date") >= TASKS
     assert tasks_by(plan, "customer_id") >= TASKS
+
+
+def test_members_features_take_tasks_by_the_length_of_the_ledger(spark, bank_dir):
+    plan = plan_of(checked(spark, "campaign_features", bank_dir))
+    assert tasks_by(plan, "customer_id", "txn_date", "day") >= TASKS
+    assert tasks_by(plan, "customer_id") >= TASKS
