@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ringworthy.functions.exact import cents, column, money, total_cents
 from ringworthy.functions.literals import constant
 from ringworthy.functions.reuse import built_once
+from ringworthy.runtime.session import tasks_for
 from ringworthy.settings import Settings
 
 # The channels that count as digital, and the category under which pay is booked.
@@ -88,14 +89,13 @@ def by_day(ledger_facts: DataFrame, tasks: int, *apart: str) -> GroupedData:
 
 
 def daily_facts(transactions: DataFrame, tasks: int | None = None) -> DataFrame:
-    """One fact for each customer and active day, summed in so many ``tasks`` if given.
+    """One fact for each customer and active day. Without ``tasks``, the rows are counted first.
 
     The calendar bounds what is left of even the busiest customer, so a window over a customer's
     daily facts is safe where one over their transactions is not.
     """
-    dated = facts(transactions).where(F.col("txn_date").isNotNull())
-    days = by_day(dated, tasks) if tasks else dated.groupBy("customer_id", "txn_date")
-    return days.agg(*summed_facts())
+    tasks = tasks or tasks_for(transactions.sparkSession, transactions.count())
+    return by_day(facts(transactions), tasks).agg(*summed_facts())
 
 
 def sum_over_days(fact: str, first: int, last: int) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -84,3 +85,10 @@ def test_members_features_take_tasks_by_the_length_of_the_ledger(spark, bank_dir
     plan = plan_of(checked(spark, "campaign_features", bank_dir))
     assert tasks_by(plan, "customer_id", "txn_date", "day") >= TASKS
     assert tasks_by(plan, "customer_id") >= TASKS
+
+
+def test_a_feature_load_sorts_its_days_in_small_pieces(spark, bank_dir, tmp_path):
+    refreshed = JOBS["features_incremental_refresh"](spark, bank_dir, str(tmp_path))
+    assert_matches_statement(refreshed, "customer_features", bank_dir)
+    pieces = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("days/part-*.parquet")]
+    assert max(pieces) < 2 * ROWS_PER_TASK
