@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from ringworthy.functions.exact import MONEY
 from ringworthy.functions.json_objects import plain_fields
-from ringworthy.operators.keys import latest
+from ringworthy.operators.keys import latest, with_possible_match
 from ringworthy.runtime.workers import ship_library
 
 ID_FIELDS = ("txn_id", "account_id", "customer_id")
@@ -116,16 +116,15 @@ def ledger_revisions(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     A ledger row keeps the ``message_id`` that last set it, so a message that is older, or has been
     applied before, revises nothing. ``stored`` holds the date of the row that is replaced.
     """
-    stored = ledger.select(
+    named = with_possible_match(ledger, messages, "txn_id", "is_named").where("is_named")
+    stored = named.select(
         "txn_id", F.struct("txn_date", "posted_at", "message_id", "origin").alias("stored")
     )
-    # The semi-join lets a small feed be broadcast, so that the ledger need not be shuffled.
-    named = messages.select("txn_id").distinct()
     applied = F.struct(F.col("stored.posted_at").alias("sent_at"), "stored.message_id")
     in_extract = F.col("stored.origin") != "inserted"
     return (
         latest(messages, ["txn_id"], MESSAGE_ORDER)
-        .join(stored.join(named, "txn_id", "left_semi"), "txn_id", "left")
+        .join(stored, "txn_id", "left")
         .where(F.isnull("stored.message_id") | (F.struct(*MESSAGE_ORDER) > applied))
         .withColumn("origin", F.when(in_extract, "updated").otherwise("inserted"))
         .withColumnRenamed("sent_at", "posted_at")

@@ -7,7 +7,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringworthy.runtime.session import shuffle_partitions
@@ -20,6 +20,9 @@ _SALTED_KEYS = 128
 _PIECES_PER_PARTITION = 4
 _MIN_SAMPLES_PER_PIECE = 10
 _MIN_ROWS_PER_PIECE = 10_000
+# With four keys in a 64-bit word, a Bloom filter passes about one in a hundred other keys.
+_KEYS_PER_WORD = 4
+_MOST_WORDS = 1 << 20
 
 
 def with_copies(rows: DataFrame) -> DataFrame:
@@ -53,6 +56,25 @@ def join_unless_null(rows: DataFrame, table: DataFrame, key: str, row_id: str) -
     return rows.withColumn("_salt", salt).join(salted, [key, "_salt"], "left").drop("_salt")
 
 
+def with_possible_match(
+    rows: DataFrame, table: DataFrame, key: str, name: str, most_words: int = _MOST_WORDS
+) -> DataFrame:
+    """Add ``name``, which is true for every row whose id ``key`` is in ``table``, and a few more.
+
+    An exact join then has to shuffle only those rows. The ids are broadcast as a Bloom filter of
+    bounded size, so a very large table marks more rows in vain, but never misses one.
+    """
+    words = min(table.count() // _KEYS_PER_WORD + 1, most_words)
+    hashed, one = F.xxhash64(F.col(key).cast("long")), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (0, 6, 12))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    all_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.select(*rows.columns, all_set.alias(name))
+
+
 def with_each(
     rows: DataFrame, settings: DataFrame, row_id: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

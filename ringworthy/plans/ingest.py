@@ -12,7 +12,7 @@ from ringworthy.functions.dates import month_name
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import feed, quality, reports
 from ringworthy.runtime.scratch import materialize
-from ringworthy.runtime.session import side_by_side
+from ringworthy.runtime.session import side_by_side, with_small_splits
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources.warehouse import Warehouse
 from ringworthy.stores.accounts import AccountBook
@@ -69,7 +69,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     ledger = MonthlyLedger(warehouse)
     _, (messages, _) = side_by_side(
         spark,
-        lambda: ledger.start_from(bank.transactions),
+        lambda: ledger.start_from(Bank(with_small_splits(spark), data_dir).transactions),
         lambda: store_feed(warehouse, bank.feed),
     )
     ledger.upsert(messages)

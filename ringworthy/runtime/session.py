@@ -29,6 +29,8 @@ _STATE_OPTIONS = {
 }
 # So many ledger rows take a few hundred MB to group and sort.
 ROWS_PER_TASK = 500_000
+# A split of this size holds about a million ledger rows at most.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
 
 
 def start(local_cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,17 +42,26 @@ def start(local_cores: int | None = None, options: Mapping[str, str] | None = No
     return builder.config(map=dict(options or {})).getOrCreate()
 
 
-def for_streams(spark: SparkSession, partitions: int | None = None) -> SparkSession:
-    """A copy of the session to read streams with, so that their options affect no other job."""
+def _copy(spark: SparkSession, defaults: dict[str, str], fixed: dict[str, Any]) -> SparkSession:
     conf = spark.conf
     own = {name: value for name, value in conf.getAll.items() if conf.isModifiable(name)}
-    sized = {"spark.sql.shuffle.partitions": partitions or shuffle_partitions(spark)}
     copy = spark.newSession()
-    for name, value in (_STATE_OPTIONS | own | sized).items():
+    for name, value in (defaults | own | fixed).items():
         copy.conf.set(name, value)
     return copy
 
 
+def for_streams(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A copy of the session to read streams with, so that their options affect no other job."""
+    sized = {"spark.sql.shuffle.partitions": partitions or shuffle_partitions(spark)}
+    return _copy(spark, _STATE_OPTIONS, sized)
+
+
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that reads files in pieces which a task can sort in memory."""
+    return _copy(spark, {}, _SMALL_SPLITS)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -43,8 +43,16 @@ class Warehouse:
             raise MissingTableError(f"no finished table at {self.path(name)}")
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a table in place of its last version, and return it as stored."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True
+    ) -> DataFrame:
+        """Store a table in place of its last version, and return it as stored.
+
+        Rows that already lie together by partition need no ``rebalance``, which is a shuffle.
+        """
+        if partition_by and rebalance:
+            # Rebalancing splits a large partition over many tasks and gives a small one one file.
+            rows = rows.hint("rebalance", *partition_by)
         self._save(name, rows, partition_by, "static")
         return self.read(name)
 
@@ -55,7 +63,10 @@ class Warehouse:
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: str, values: Iterable[object]
     ) -> None:
-        """Make ``rows`` the whole content of the partitions ``values``; leave the others alone."""
+        """Make ``rows`` the whole content of the partitions ``values``; leave the others alone.
+
+        The rows are not shuffled, so each task writes a file for every partition that it holds.
+        """
         folders = [f"{name}/{partition_by}={value}" for value in values]
         earlier_files = {folder: self.folder.any_child(folder) for folder in folders}
         self._save(name, rows, [partition_by], "dynamic")
@@ -65,11 +76,7 @@ class Warehouse:
                 rows.drop(partition_by).limit(0).write.mode("overwrite").parquet(self.path(folder))
 
     def _save(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> None:
-        if partition_by:
-            # Rebalancing splits a large partition over many tasks and gives a small one one file.
-            writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-        else:
-            writer = rows.write
+        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
         writer.option("partitionOverwriteMode", scope).parquet(self.path(name), mode="overwrite")
         self.folder.write_json(f"{name}/{_SCHEMA_FILE}", rows.schema.jsonValue())
 

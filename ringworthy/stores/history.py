@@ -44,7 +44,8 @@ class DatedSegments:
         for earlier_mark in filter(self._warehouse.recall, marks):
             self._warehouse.remember(earlier_mark, None)
         segments = history.segment_backfill(customers, transactions, dates, self._settings)
-        self._warehouse.replace_partitions(self.TABLE, segments, "as_of_date", dates)
+        by_date = segments.hint("rebalance", "as_of_date")
+        self._warehouse.replace_partitions(self.TABLE, by_date, "as_of_date", dates)
         for mark in marks:
             self._warehouse.remember(mark, self._basis)
 

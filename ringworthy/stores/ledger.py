@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringworthy.functions.dates import month_name
 from ringworthy.operators import feed
 from ringworthy.operators.bounded import collect_at_most
+from ringworthy.operators.keys import with_possible_match
 from ringworthy.runtime.scratch import materialize
+from ringworthy.runtime.session import tasks_for, with_small_splits
 from ringworthy.sources.warehouse import MissingTableError, Warehouse
 
 # Every month of a four-digit year, and one more for undated rows.
 _MOST_MONTHS = 12 * 9999 + 1
+_FILE_ORDER = ("txn_month", "customer_id", "txn_id")
 
 
 class MonthlyLedger:
@@ -20,6 +25,7 @@ class MonthlyLedger:
 
     An upsert rewrites only the months it touches. It first writes them to a side table, because
     swapping partitions is not atomic: after a stop, the next upsert finishes the swap from there.
+    Only the rows that may be revised are shuffled; the others are copied from file to file.
     """
 
     def __init__(self, warehouse: Warehouse, table: str = "ledger") -> None:
@@ -28,17 +34,30 @@ class MonthlyLedger:
         self._staged = f"{table}_staged"
         self._pending = f"{table}_pending_months"
 
+    @cached_property
+    def _in_pieces(self) -> Warehouse:
+        return Warehouse(with_small_splits(self._warehouse.spark), self._warehouse.folder.root)
+
     def is_started(self) -> bool:
         is_stored = self._warehouse.has(self._table)
         return is_stored and "txn_month" in self._warehouse.read(self._table).columns
 
     def start_from(self, transactions: DataFrame) -> None:
-        """Store the extract as the ledger, unless a ledger is stored already."""
+        """Store the extract as the ledger, unless a ledger is stored already.
+
+        One shuffle brings together the copies of a row, and a customer's rows within each month.
+        """
         if not self.is_started():
             provenance = {"message_id": F.lit(None).cast("long"), "origin": F.lit("kept")}
-            rows = transactions.distinct().withColumns(provenance)
-            by_month = rows.withColumn("txn_month", month_name("txn_date"))
-            self._warehouse.write(self._table, by_month, ["txn_month"])
+            tasks = tasks_for(transactions.sparkSession, transactions.count())
+            by_month = (
+                transactions.withColumn("txn_month", month_name("txn_date"))
+                .repartitionByRange(tasks, *_FILE_ORDER)
+                .distinct()
+                .sortWithinPartitions(*_FILE_ORDER)
+                .withColumns(provenance)
+            )
+            self._warehouse.write(self._table, by_month, ["txn_month"], rebalance=False)
 
     def read(self) -> DataFrame:
         if self._warehouse.recall(self._pending):
@@ -48,24 +67,25 @@ class MonthlyLedger:
     def upsert(self, messages: DataFrame) -> list[str]:
         """Apply ``feed.accepted`` messages, and return the months that had to be rewritten."""
         self._publish()
-        ledger = self.read()
-        revisions = materialize(feed.ledger_revisions(ledger, messages))
+        revisions = materialize(feed.ledger_revisions(self.read(), messages))
         month_left = F.when(F.isnotnull("stored"), month_name("stored.txn_date"))
         touched = revisions.select(F.explode(F.array(month_name("txn_date"), month_left)))
         listed = collect_at_most(touched.dropna().distinct(), _MOST_MONTHS, "months")
         months = sorted(month for (month,) in listed)
         if months:
-            in_months = ledger.where(F.col("txn_month").isin(months))
-            unrevised = in_months.join(revisions, "txn_id", "left_anti")
+            in_months = self._in_pieces.read(self._table).where(F.col("txn_month").isin(months))
+            marked = with_possible_match(in_months, revisions, "txn_id", "in_doubt")
+            unrevised = marked.where("in_doubt").join(revisions, "txn_id", "left_anti")
             revised = revisions.drop("stored").withColumn("txn_month", month_name("txn_date"))
-            merged = unrevised.unionByName(revised, allowMissingColumns=True)
-            self._warehouse.write(self._staged, merged)
+            moved = unrevised.unionByName(revised, allowMissingColumns=True)
+            merged = marked.where("NOT in_doubt").unionByName(moved.hint("rebalance", "txn_month"))
+            self._warehouse.write(self._staged, merged.drop("in_doubt"))
             self._warehouse.remember(self._pending, months)
             self._publish()
         return months
 
     def _publish(self) -> None:
         if months := self._warehouse.recall(self._pending):
-            staged = self._warehouse.read(self._staged)
+            staged = self._in_pieces.read(self._staged)
             self._warehouse.replace_partitions(self._table, staged, "txn_month", months)
             self._warehouse.remember(self._pending, [])

@@ -74,6 +74,15 @@ def test_rows_without_a_key_are_spread_over_the_partitions_of_a_join(spark):
     assert len({partition for key, partition in placed if key is None}) > 1
 
 
+@pytest.mark.parametrize(("most_words", "most_marked"), [(1000, 700), (1, 10_000)])
+def test_possible_matches_include_every_match(spark, most_words, most_marked):
+    rows, table = spark.range(-5000, 5000), spark.range(-5000, 5000, 20).selectExpr("int(id) AS id")
+    marked = dict(rows_of(keys.with_possible_match(rows, table, "id", "maybe", most_words)))
+    assert len(marked) == 10_000
+    assert all(marked[key] for key in range(-5000, 5000, 20))
+    assert sum(marked.values()) <= most_marked
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_settings_are_broadcast_only_if_they_are_small(spark, limit, join):
     paired = keys.with_each(spark.range(50), spark.range(7).toDF("setting"), "id", limit)

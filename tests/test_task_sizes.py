@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -38,6 +40,7 @@ def small_tasks(spark, monkeypatch):
 def bank_dir(tmp_path_factory) -> str:
     """A bank that is made up for these tests."""
     drawn = {"campaign": "spring", "assigned_date": ago(120), "reason": "IDLE_CASH", "arm": "call"}
+    sent = {"account_id": 1, "customer_id": 1, "txn_date": str(ago(40)), "amount": "7.50"}
     return write_bank(
         tmp_path_factory.mktemp("sized"),
         bank_customers=[customer(n) for n in range(CUSTOMERS)],
@@ -46,6 +49,14 @@ def bank_dir(tmp_path_factory) -> str:
             transaction(n, 31 + n % 293, str(n % 90 - 40), customer_id=n % CUSTOMERS)
             for n in [*range(LEDGER_ROWS - 10), *range(10)]
         ],
+        txn_feed=[
+            {
+                "message_id": n,
+                "sent_at": datetime(2026, 10, 1),
+                "payload": json.dumps(sent | {"txn_id": n}),
+            }
+            for n in range(0, LEDGER_ROWS + 100, 25)
+        ],
         campaign_members=[drawn | {"member_id": n, "customer_id": n} for n in range(CUSTOMERS)],
     )
 
@@ -75,6 +86,21 @@ def tasks_by(plan: str, *key: str) -> int:
     return max(map(int, re.findall(rf"partitioning\({columns}(\d+)\)", plan)), default=0)
 
 
+def shuffles_of_whole_rows(plans: list[str]) -> int:
+    """How many shuffles lie above a scan of all the ledger's columns, with no filter between."""
+    shuffles = 0
+    for plan in plans:
+        above: dict[int, str] = {}
+        for line in plan.splitlines():
+            step = line.lstrip(" :+-")
+            depth = len(line) - len(step)
+            above = {at: other for at, other in above.items() if at < depth} | {depth: step}
+            if "FileScan" in step and "memo#" in step:
+                names = " ".join(other.split()[0] for other in above.values())
+                shuffles += names.rpartition("Filter")[2].count("Exchange")
+    return shuffles
+
+
 def test_activity_around_campaigns_takes_tasks_by_the_length_of_the_ledger(spark, bank_dir):
     plan = plan_of(checked(spark, "campaign_activity_change", bank_dir))
     assert tasks_by(plan, "customer_id", "txn_date") >= TASKS
@@ -92,3 +118,10 @@ def test_a_feature_load_sorts_its_days_in_small_pieces(spark, bank_dir, tmp_path
     assert_matches_statement(refreshed, "customer_features", bank_dir)
     pieces = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("days/part-*.parquet")]
     assert max(pieces) < 2 * ROWS_PER_TASK
+
+
+def test_the_ledger_is_shuffled_once_to_be_stored_and_not_again_to_be_revised(
+    spark, bank_dir, written
+):
+    checked(spark, "ledger_upsert", bank_dir)
+    assert shuffles_of_whole_rows(written) == 1
