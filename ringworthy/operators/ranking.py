@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ringworthy.operators.keys import join_on_values
 from ringworthy.runtime.scratch import materialize
+from ringworthy.runtime.session import tasks_for
 
 # Up to this many rows, a top-k is merged from the best rows of each partition.
 TOP_K_MERGE_LIMIT = 10_000
@@ -53,10 +54,15 @@ def row_numbers(
 ) -> DataFrame:
     """Add ``name``, which numbers each group's rows from 1, and if asked the group's ``size``.
 
-    Exact copies of a row fall in one slice, so ``drop_copies`` costs no shuffle of its own.
+    Exact copies of a row fall in one slice, so ``drop_copies`` costs no shuffle of its own. It does
+    hold the slice in a hash table, so the rows are then counted first to keep the slices short.
     """
-    ranged = rows.repartitionByRange(*by, *order)
-    in_order = (ranged.distinct() if drop_copies else ranged).sortWithinPartitions(*by, *order)
+    if drop_copies:
+        slices = tasks_for(rows.sparkSession, rows.count())
+        ranged = rows.repartitionByRange(slices, *by, *order).distinct()
+    else:
+        ranged = rows.repartitionByRange(*by, *order)
+    in_order = ranged.sortWithinPartitions(*by, *order)
     sliced = materialize(
         in_order.withColumns(
             {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}

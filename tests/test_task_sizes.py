@@ -125,3 +125,8 @@ def test_the_ledger_is_shuffled_once_to_be_stored_and_not_again_to_be_revised(
 ):
     checked(spark, "ledger_upsert", bank_dir)
     assert shuffles_of_whole_rows(written) == 1
+
+
+def test_numbering_takes_slices_by_the_length_of_the_ledger(spark, bank_dir, written):
+    checked(spark, "sequential_ids", bank_dir)
+    assert tasks_by("\n".join(written), "txn_date", "account_id", "txn_id") >= TASKS
