@@ -14,7 +14,7 @@ from ringworthy.operators.account_changes import ACCOUNT_COLUMNS
 from ringworthy.plans import outreach
 from ringworthy.plans.ingest import store_feed
 from ringworthy.runtime.scratch import materialize
-from ringworthy.runtime.session import side_by_side
+from ringworthy.runtime.session import side_by_side, with_small_splits
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources.warehouse import Warehouse
 from ringworthy.stores.accounts import AccountBook
@@ -137,7 +137,7 @@ def outreach_update_run(
     feed, changes = bank.open("feed", "account_changes")
     if not outreach.is_finished(warehouse, "transactions"):
         outreach.load(warehouse, data_dir, settings, tables=("customers", "accounts"))
-        _open_for_updates(warehouse, bank.transactions)
+        _open_for_updates(warehouse, Bank(with_small_splits(spark), data_dir).transactions)
     return as_doubles(update_run(warehouse, feed, changes, settings.as_of + timedelta(weeks=1)))
 
 

@@ -130,3 +130,8 @@ def test_the_ledger_is_shuffled_once_to_be_stored_and_not_again_to_be_revised(
 def test_numbering_takes_slices_by_the_length_of_the_ledger(spark, bank_dir, written):
     checked(spark, "sequential_ids", bank_dir)
     assert tasks_by("\n".join(written), "txn_date", "account_id", "txn_id") >= TASKS
+
+
+def test_starting_and_updating_a_run_shuffles_the_ledger_once(spark, bank_dir, written):
+    assert JOBS["outreach_update_run"](spark, bank_dir).count() == CUSTOMERS
+    assert shuffles_of_whole_rows(written) == 1
