@@ -135,3 +135,10 @@ def test_numbering_takes_slices_by_the_length_of_the_ledger(spark, bank_dir, wri
 def test_starting_and_updating_a_run_shuffles_the_ledger_once(spark, bank_dir, written):
     assert JOBS["outreach_update_run"](spark, bank_dir).count() == CUSTOMERS
     assert shuffles_of_whole_rows(written) == 1
+
+
+def test_the_uplift_model_takes_tasks_by_the_length_of_the_ledger(spark, bank_dir, written):
+    assert JOBS["call_uplift_model"](spark, bank_dir).count() == CUSTOMERS
+    plans = "\n".join(written)
+    assert tasks_by(plans, "customer_id", "txn_date", "day") >= TASKS
+    assert tasks_by(plans, "customer_id") >= TASKS
