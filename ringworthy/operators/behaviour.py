@@ -22,10 +22,11 @@ from ringworthy.functions.exact import (
     total,
     total_cents,
 )
-from ringworthy.functions.literals import each
+from ringworthy.functions.literals import constant, each
 from ringworthy.operators import ledger
 from ringworthy.operators.features import is_open
 from ringworthy.runtime.scratch import materialize
+from ringworthy.runtime.session import tasks_for
 from ringworthy.settings import DEFAULTS, Settings
 
 
@@ -47,13 +48,15 @@ def monthly_cash_flow(
             total_cents(F.col("inflow") - F.col("outflow")).alias("net"),
         )
     )
-    every_month = customers.select(
-        "customer_id", each(months, "date").alias("month_start"), F.lit(True).alias("is_customer")
-    )
+    known = customers.select("customer_id", F.lit(True).alias("is_customer"))
+    # A customer is shuffled as one row, and only then repeated for every month.
+    every_month = F.when(F.col("is_customer"), constant(list(months), "array<date>"))
+    most_rows = max(customers.count() * len(months), transactions.count())
     to_date = Window.partitionBy("customer_id").orderBy("month_start")
     return (
-        every_month.unionByName(active_months, allowMissingColumns=True)
-        .repartition("customer_id")
+        known.unionByName(active_months, allowMissingColumns=True)
+        .repartition(tasks_for(customers.sparkSession, most_rows), "customer_id")
+        .withColumn("month_start", F.explode(every_month.otherwise(F.array("month_start"))))
         .groupBy("customer_id", "month_start")
         .agg(
             total("txns").alias("txn_count"),

@@ -142,3 +142,8 @@ def test_the_uplift_model_takes_tasks_by_the_length_of_the_ledger(spark, bank_di
     plans = "\n".join(written)
     assert tasks_by(plans, "customer_id", "txn_date", "day") >= TASKS
     assert tasks_by(plans, "customer_id") >= TASKS
+
+
+def test_monthly_flows_take_tasks_by_the_size_of_the_bank(spark, bank_dir):
+    plan = plan_of(checked(spark, "monthly_cash_flow", bank_dir))
+    assert tasks_by(plan, "customer_id") >= TASKS
