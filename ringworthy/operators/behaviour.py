@@ -76,14 +76,15 @@ def rolling_activity(transactions: DataFrame, settings: Settings = DEFAULTS) ->
     days = settings.window_days
     recent, prior = (1 - days, 0), (1 - 2 * days, -days)
     halves = dict(zip(("inflow_high", "inflow_low"), in_halves("inflow")))
+    tasks = tasks_for(transactions.sparkSession, transactions.count())
 
     def inflow(first: int, last: int) -> Column:
         return money(from_halves(*(ledger.sum_over_days(half, first, last) for half in halves)))
 
     return (
-        ledger.facts(transactions.where(F.isnotnull("txn_date")))
-        .groupBy("customer_id", "txn_date")
+        ledger.by_day(ledger.facts(transactions), tasks)
         .agg(*ledger.summed({"txns": F.col("txns"), **halves}))
+        .repartition(tasks, "customer_id")
         .select(
             "customer_id",
             "txn_date",

@@ -147,3 +147,9 @@ def test_the_uplift_model_takes_tasks_by_the_length_of_the_ledger(spark, bank_di
 def test_monthly_flows_take_tasks_by_the_size_of_the_bank(spark, bank_dir):
     plan = plan_of(checked(spark, "monthly_cash_flow", bank_dir))
     assert tasks_by(plan, "customer_id") >= TASKS
+
+
+def test_rolling_activity_takes_tasks_by_the_length_of_the_ledger(spark, bank_dir):
+    plan = plan_of(checked(spark, "rolling_activity", bank_dir))
+    assert tasks_by(plan, "customer_id", "txn_date") >= TASKS
+    assert tasks_by(plan, "customer_id") >= TASKS
