@@ -12,7 +12,7 @@ from ringworthy.operators import ledger
 from ringworthy.operators.features import activity_features, customer_features
 from ringworthy.operators.segments import customer_segments
 from ringworthy.operators.targeting import candidate_reasons, contactable, target_list
-from ringworthy.runtime.session import side_by_side
+from ringworthy.runtime.session import side_by_side, with_small_tasks
 from ringworthy.settings import DEFAULTS, Settings
 from ringworthy.sources import extracts, schemas
 
@@ -44,6 +44,11 @@ class Bank:
         """Several extracts, with their files listed and their schemas checked side by side."""
         return side_by_side(self.spark, *(partial(getattr, self, name) for name in names))
 
+    def sized_by(self, *names: str) -> Bank:
+        """The folder opened anew, so that more rows in these extracts take more tasks."""
+        rows = sum(side_by_side(self.spark, *(extract.count for extract in self.open(*names))))
+        return Bank(with_small_tasks(self.spark, rows), self.data_dir, self.settings)
+
     @cached_property
     def main_extracts(self) -> dict[str, DataFrame]:
         names = ("customers", "accounts", "transactions")

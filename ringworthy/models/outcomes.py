@@ -25,6 +25,7 @@ from ringworthy.sources.warehouse import Warehouse
 
 OFFER_REASONS = ("IDLE_CASH", "CROSS_SELL")
 
+_EXTRACTS = ("customers", "accounts", "transactions", "campaign_members")
 # The birth year that the extracts use for "not known".
 _PLACEHOLDER_BIRTH_YEAR = 1900
 _NUMBERS = (*campaigns.MEMBER_MEASURES, "age", "tenure_months")
@@ -96,7 +97,8 @@ def call_uplift_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn how much a call adds to the chance of success, and store it for today's candidates."""
-    bank, warehouse = Bank(spark, data_dir, settings), Warehouse(spark, output_dir)
+    bank = Bank(spark, data_dir, settings).sized_by(*_EXTRACTS)
+    warehouse = Warehouse(spark, output_dir)
     candidates = targeting.priority_scores(bank.segments, settings.targeting)
     members, today = _model_rows(bank, bank.campaign_members, candidates)
 
@@ -126,7 +128,8 @@ def product_take_up_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn who takes an offered product, and store each contactable customer's chance today."""
-    bank, warehouse = Bank(spark, data_dir, settings), Warehouse(spark, output_dir)
+    bank = Bank(spark, data_dir, settings).sized_by(*_EXTRACTS)
+    warehouse = Warehouse(spark, output_dir)
     members, today = _model_rows(
         bank,
         bank.campaign_members.where(F.col("reason").isin(*OFFER_REASONS)),

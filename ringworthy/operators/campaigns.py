@@ -183,6 +183,8 @@ def measures_as_known(
     facts = ledger.facts(transactions, F.greatest("txn_date", posted_on()).alias("day"))
     known = ledger.by_day(facts, tasks, "day").agg(*ledger.summed_facts())
     asked = probes.select("customer_id", F.col("as_of_date").alias("day")).distinct()
+    # A task's spans are no more than its probes, and hashing them spares a sort of its timeline.
+    spans = _asked_span(asked.repartition(tasks, "customer_id"), "day").hint("shuffle_hash")
     step = F.col("step")
     step_day = F.date_add("txn_date", step * settings.window_days)
 
@@ -198,7 +200,7 @@ def measures_as_known(
     timeline = (
         known.unionByName(asked, allowMissingColumns=True)
         .repartition(tasks, "customer_id")
-        .join(_asked_span(asked.repartition(tasks, "customer_id"), "day"), "customer_id")
+        .join(spans, "customer_id")
         .withColumn("step", F.explode(F.lit([0, 1, 2])))
         .withColumn("as_of_date", F.greatest("day", step_day, "first_asked"))
         .where(F.col("as_of_date") <= F.col("last_asked"))

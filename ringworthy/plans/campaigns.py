@@ -36,7 +36,7 @@ def campaign_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each member's ledger features as known when they were drawn, free of later knowledge."""
-    bank = Bank(spark, data_dir)
+    bank = Bank(spark, data_dir).sized_by("campaign_members", "transactions")
     drawn = campaigns.with_measures_when_drawn(bank.campaign_members, bank.transactions, settings)
     return as_doubles(
         drawn.select("member_id", "customer_id", "as_of_date", *campaigns.MEMBER_MEASURES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -31,6 +32,12 @@ _STATE_OPTIONS = {
 ROWS_PER_TASK = 500_000
 # A split of this size holds about a million ledger rows at most.
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+# Spark compares these with compressed bytes. Narrow rows take tens of times as much in memory.
+_SMALL_TASKS = _SMALL_SPLITS | {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+}
+_PARTITIONS_BEFORE_MERGING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def start(local_cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -62,6 +69,24 @@ def with_small_splits(spark: SparkSession) -> SparkSession:
     return _copy(spark, {}, _SMALL_SPLITS)
 
 
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def with_small_tasks(spark: SparkSession, rows: int) -> SparkSession:
+    """A copy of the session that scans, joins and sums so many ``rows`` in tasks of bounded size.
+
+    Where the session already asks for smaller tasks or broadcasts, its own setting is kept.
+    """
+    conf = spark.conf
+    sizes = {
+        name: min(conf.get(name, most), most, key=_in_bytes) for name, most in _SMALL_TASKS.items()
+    }
+    own = int(conf.get(_PARTITIONS_BEFORE_MERGING, None) or shuffle_partitions(spark))
+    return _copy(spark, {}, sizes | {_PARTITIONS_BEFORE_MERGING: max(own, tasks_for(spark, rows))})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

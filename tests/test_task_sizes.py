@@ -86,6 +86,11 @@ def tasks_by(plan: str, *key: str) -> int:
     return max(map(int, re.findall(rf"partitioning\({columns}(\d+)\)", plan)), default=0)
 
 
+def fewest_tasks(plan: str) -> int:
+    """The fewest tasks among which any shuffle of a plan deals its rows."""
+    return min(map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan)))
+
+
 def shuffles_of_whole_rows(plans: list[str]) -> int:
     """How many shuffles lie above a scan of all the ledger's columns, with no filter between."""
     shuffles = 0
@@ -144,6 +149,45 @@ def test_the_uplift_model_takes_tasks_by_the_length_of_the_ledger(spark, bank_di
     assert tasks_by(plans, "customer_id") >= TASKS
 
 
+@pytest.mark.parametrize("name", ["call_uplift_model", "product_take_up_model"])
+def test_every_join_and_sum_under_an_outcome_model_takes_tasks_by_the_size_of_the_bank(
+    name, spark, bank_dir, written
+):
+    assert JOBS[name](spark, bank_dir).count() == CUSTOMERS
+    inputs = [plan for plan in written if "bank_transactions" in plan]
+    assert len(inputs) == 2
+    assert min(map(fewest_tasks, inputs)) >= TASKS
+
+
+def test_members_meet_their_measures_in_small_tasks_with_one_sort_of_the_timeline(spark, bank_dir):
+    plan = plan_of(checked(spark, "campaign_features", bank_dir))
+    assert fewest_tasks(plan) >= TASKS
+    assert not re.search(r"SortMergeJoin .* Inner", plan)
+
+
+@pytest.mark.parametrize(
+    ("setting", "own", "expected"),
+    [
+        ("spark.sql.files.maxPartitionBytes", "1GB", "16m"),
+        ("spark.sql.files.maxPartitionBytes", "1048576", "1048576"),
+        ("spark.sql.adaptive.advisoryPartitionSizeInBytes", None, "4m"),
+        ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k", "512k"),
+        ("spark.sql.autoBroadcastJoinThreshold", "10485760b", "1m"),
+        ("spark.sql.autoBroadcastJoinThreshold", "-1", "-1"),
+        ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None, str(TASKS)),
+        ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "500", "500"),
+    ],
+)
+def test_small_tasks_keep_stricter_settings_and_leave_the_callers_alone(
+    setting, own, expected, spark
+):
+    callers = spark.newSession()
+    if own:
+        callers.conf.set(setting, own)
+    assert session.with_small_tasks(callers, LEDGER_ROWS).conf.get(setting) == expected
+    assert callers.conf.get(setting, None) == own
+
+
 def test_monthly_flows_take_tasks_by_the_size_of_the_bank(spark, bank_dir):
     plan = plan_of(checked(spark, "monthly_cash_flow", bank_dir))
     assert tasks_by(plan, "customer_id") >= TASKS
