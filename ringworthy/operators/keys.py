stream_call_response: join each posting to the calls once a batch

Symptom: Every micro-batch scanned and shuffled its postings four times to match them with calls, and read the ledger files again for each look at its calls.
Evidence: On 0.13 GB (6.6 million ledger rows) the job read 75.8 million rows and shuffled 782 MB. Postings were copied to the timelines of old and of new calls before the join, and that join ran twice, for the carried totals and for the readings.
Fix: Join postings to calls by customer and fortnight first, and only then lay them on the timelines. Keep the joined marks and the batch's calls in scratch Parquet until the batch ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1966 -> 1493 s, shuffle 3.41 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 5.41 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 11119 -> 6850 s, shuffle 53.40 -> 29.89 GB, spill 0.00 -> 0.00 GB, read 68.46 -> 36.29 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 2011 -> 1612 s, shuffle 3.04 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 10.37 -> 5.46 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 474 -> 474 MB.

@@ -115,7 +115,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str], share: float = SAMPLED_SHARE)
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], row_id: str, hot: dict[int, int]
 ) -> DataFrame:
-    """Left-join ``table``, which has one row for each key, salting the ``hot`` keys of ``rows``.
+    """Left-join ``table``, which has a row or two for a key, salting the ``hot`` keys of ``rows``.
 
     Only the few rows of ``table`` that belong to a hot key are repeated. Null is a key like any
     other, and the key columns must have the same types on both sides.

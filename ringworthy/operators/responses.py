@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ringworthy.functions.dates import posted_on
 from ringworthy.functions.exact import cents, money, total_cents
 from ringworthy.operators.keys import hot_keys, lookup
+from ringworthy.runtime.scratch import materialize
 
 RESPONSE_DAYS = 14
 CALL_SCHEMA = "call_id bigint, customer_id bigint, day date, called_at timestamp_ntz"
@@ -39,7 +40,8 @@ def _near_a_call(
     booked: DataFrame, calls: DataFrame, timeline: Sequence[str], days: int
 ) -> DataFrame:
     """The postings in a call's block of ``days`` days or the next. No other can be a response."""
-    key, block = [*timeline, "block"], F.floor(F.unix_date("day") / days)
+    key = [*(name for name in timeline if name in booked.columns), "block"]
+    block = F.floor(F.unix_date("day") / days)
     called = calls.select(*timeline, F.explode(F.array(block, block + 1)).alias("block"))
     marked = called.distinct().withColumn("is_near", F.lit(True))
     placed = booked.withColumn("block", block)
@@ -51,17 +53,22 @@ def call_responses(
     booked: DataFrame,
     timeline: Sequence[str] = ("customer_id",),
     days: int = RESPONSE_DAYS,
+    counted: Column | str = "true",
 ) -> DataFrame:
     """For each distinct call, the distinct postings after it and at most ``days`` later.
 
     Both lie on the ``timeline`` of their customer, where a call reads the running totals at each
     end of its period. The totals are summed within slots of ten minutes and carried from slot to
     slot, so no task holds a busy customer's whole timeline.
+
+    A ``timeline`` column that only the calls have gives a customer several timelines. A posting
+    lies on each for which ``counted`` holds, but is read and shuffled only once for all of them.
     """
     moment, sign, is_call = F.col("moment"), F.col("sign"), F.isnotnull("call_id")
     slot = [*timeline, "slot"]
     instants = (
         _near_a_call(booked, calls, timeline, days)
+        .where(counted)
         .groupBy(*timeline, "posted_at")
         .agg(F.count("*").alias("txns"), total_cents("inflow").alias("inflow"))
         .withColumn("moment", F.col("posted_at"))
@@ -69,7 +76,8 @@ def call_responses(
     period_ends = calls.withColumn("sign", F.explode(F.lit([-1, 1]))).withColumn(
         "moment", F.col("called_at") + F.make_dt_interval(F.when(sign == 1, days).otherwise(0))
     )
-    marks = instants.unionByName(period_ends, allowMissingColumns=True).withColumn(
+    # Both the carried totals and the readings need the marks, and each would redo the join.
+    marks = materialize(instants.unionByName(period_ends, allowMissingColumns=True)).withColumn(
         "slot", F.expr(_TEN_MINUTE_SLOT)
     )
 

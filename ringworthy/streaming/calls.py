@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ringworthy.functions.exact import as_doubles
 from ringworthy.operators import responses
+from ringworthy.runtime.scratch import materialize, released_afterwards
 from ringworthy.runtime.session import side_by_side
 from ringworthy.sources import schemas
 from ringworthy.sources.warehouse import Warehouse
@@ -48,12 +49,15 @@ class CallResponses(StreamJob):
         return calls.unionByName(booked, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        calls, booked = side_by_side(
-            self.warehouse.spark,
-            partial(self._calls.admit, version, batch.where(F.isnotnull("call_id"))),
-            partial(self._booked.admit, version, batch.where(F.isnotnull("txn_id"))),
-        )
-        self._gains.append(version, self._gains_from(calls, booked, version))
+        with released_afterwards():
+            # Filters do not reach a micro-batch's sources, so picking out calls reads all of it.
+            reached = materialize(batch.where(F.isnotnull("call_id")))
+            calls, booked = side_by_side(
+                self.warehouse.spark,
+                partial(self._calls.admit, version, reached),
+                partial(self._booked.admit, version, batch.where(F.isnotnull("txn_id"))),
+            )
+            self._gains.append(version, self._gains_from(calls, booked, version))
         self.table.merge(version, self._gains.read([version]), _added_up)
 
     def _gains_from(self, calls: DataFrame, booked: DataFrame, version: int) -> DataFrame:
@@ -64,9 +68,10 @@ class CallResponses(StreamJob):
             partial(self._booked.earlier, version, _days_around(calls, 0, days)),
         )
         gains = responses.call_responses(
-            _two_timelines(open_calls, calls),
-            _two_timelines(booked, booked_before.unionByName(booked)),
+            _two_timelines(open_calls, calls, "of_new_calls"),
+            _two_timelines(booked_before, booked, "is_new"),
             timeline=["customer_id", "of_new_calls"],
+            counted=F.col("of_new_calls") | F.col("is_new"),
         )
         return gains.where(F.col("of_new_calls") | (F.col("responses") > 0))
 
@@ -78,9 +83,9 @@ def _days_around(rows: DataFrame, first: int, last: int) -> DataFrame:
     return spread.select(F.date_add("day", "offset").alias("day"))
 
 
-def _two_timelines(of_old_calls: DataFrame, of_new_calls: DataFrame) -> DataFrame:
-    old = of_old_calls.withColumn("of_new_calls", F.lit(False))
-    return old.unionByName(of_new_calls.withColumn("of_new_calls", F.lit(True)))
+def _two_timelines(old: DataFrame, new: DataFrame, flag: str) -> DataFrame:
+    """The rows of earlier batches and of this one, with a ``flag`` that is true for the latter."""
+    return old.withColumn(flag, F.lit(False)).unionByName(new.withColumn(flag, F.lit(True)))
 
 
 def _added_up(parts: DataFrame) -> DataFrame:
