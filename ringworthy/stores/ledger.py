@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,31 @@ from ringworthy.sources.warehouse import MissingTableError, Warehouse
 # Every month of a four-digit year, and one more for undated rows.
 _MOST_MONTHS = 12 * 9999 + 1
 _FILE_ORDER = ("txn_month", "customer_id", "txn_id")
+# Up to half a billion rows a month, a bucket of customers is smaller than a task.
+_BUCKETS_PER_MONTH = 1024
+
+
+def _dealt_by_month(transactions: DataFrame) -> DataFrame:
+    """The rows in tasks of equal size that hold few months each, with their task as ``_task``.
+
+    Buckets of each month's customers are counted, laid end to end and cut into equal lengths. A
+    row's place in its bucket follows from its id, so copies meet and a busy customer is spread.
+    The counts need two columns, where a range partitioning would read whole rows for its sample.
+    """
+    spark = transactions.sparkSession
+    month = F.zeroifnull(12 * F.year("txn_date") + F.month("txn_date")).cast("long")
+    bucket = month * _BUCKETS_PER_MONTH + F.pmod(F.hash("customer_id"), F.lit(_BUCKETS_PER_MONTH))
+    bucketed = transactions.withColumn("_bucket", bucket)
+    sizes = bucketed.groupBy("_bucket").agg(F.count("*").alias("_size")).toArrow()
+    sizes = sizes.sort_by("_bucket")
+    spans = spark.createDataFrame(sizes.append_column("_end", pc.cumulative_sum(sizes["_size"])))
+
+    rows = pc.sum(sizes["_size"]).as_py() or 1
+    tasks = tasks_for(spark, rows)
+    place = F.col("_end") - 1 - F.pmod(F.xxhash64("txn_id"), "_size")
+    task = F.floor(place / math.ceil(rows / tasks)).cast("int")
+    placed = bucketed.join(F.broadcast(spans), "_bucket", "left")
+    return placed.select(*transactions.columns, task.alias("_task")).repartitionById(tasks, "_task")
 
 
 class MonthlyLedger:
@@ -49,11 +76,11 @@ class MonthlyLedger:
         """
         if not self.is_started():
             provenance = {"message_id": F.lit(None).cast("long"), "origin": F.lit("kept")}
-            tasks = tasks_for(transactions.sparkSession, transactions.count())
             by_month = (
-                transactions.withColumn("txn_month", month_name("txn_date"))
-                .repartitionByRange(tasks, *_FILE_ORDER)
+                _dealt_by_month(transactions)
                 .distinct()
+                .drop("_task")
+                .withColumn("txn_month", month_name("txn_date"))
                 .sortWithinPartitions(*_FILE_ORDER)
                 .withColumns(provenance)
             )

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from collections import Counter
+from datetime import date, datetime, time
 
+import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, Row
 
 from ringworthy import Bank
 from ringworthy.functions.exact import as_doubles
+from ringworthy.runtime import session
+from ringworthy.stores.ledger import MonthlyLedger
 from ringworthy.streaming import arrivals
 from ringworthy.streaming.calls import CallResponses
-from tests.helpers import ago, assert_matches_statement, transaction, write_bank
+from tests.helpers import (
+    ago,
+    assert_matches_statement,
+    assert_same_rows,
+    rows_of,
+    transaction,
+    write_bank,
+)
 
 
 def with_tally(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
@@ -77,3 +88,45 @@ def test_a_batch_joins_each_posting_once_for_old_and_new_calls(
         all_booked += booked
         so_far = write_bank(tmp_path, call_attempts=all_calls, bank_transactions=all_booked)
         assert_matches_statement(as_doubles(job.table.read()), "stream_call_response", so_far)
+
+
+ODD_LEDGER = [
+    *[transaction(1, 10)] * 3,
+    transaction(1, 10, "-51"),
+    transaction(1, 100),
+    *[transaction(2, 10, customer_id=None, txn_date=None, category=None)] * 2,
+    *[transaction(None, 10)] * 2,
+    transaction(3, 10, txn_date=date.min, customer_id=-(2**63)),
+    transaction(4, 10, txn_date=date.max, customer_id=2**63 - 1),
+]
+
+
+@pytest.mark.parametrize("rows", [ODD_LEDGER, []], ids=["odd", "empty"])
+def test_a_ledger_is_stored_from_one_count_and_one_pass_without_its_exact_copies(
+    spark, warehouse, tmp_path, rows
+):
+    extract = Bank(spark, write_bank(tmp_path, bank_transactions=rows)).transactions
+    source, tally = with_tally(extract)
+    ledger = MonthlyLedger(warehouse)
+    ledger.start_from(source)
+    assert tally.value == 2 * len(rows)
+    assert set(ledger.read().columns) == {*extract.columns, "message_id", "origin", "txn_month"}
+    assert_same_rows(rows_of(ledger.read().select(extract.columns)), rows_of(extract.distinct()))
+
+
+def test_a_busy_customer_and_month_are_stored_by_even_tasks_that_keep_other_customers_whole(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    busy = [transaction(n, 0, customer_id=-1) for n in range(-4000, 0)]
+    others = [transaction(n, n % 90, customer_id=n % 101) for n in range(6000)]
+    bank = Bank(spark, write_bank(tmp_path, bank_transactions=busy + others))
+    ledger = MonthlyLedger(warehouse)
+    ledger.start_from(bank.transactions)
+
+    task = "regexp_extract(input_file_name(), 'part-([0-9]+)')"
+    stored = rows_of(ledger.read().selectExpr(task, "txn_month", "customer_id"))
+    sizes = Counter(row[0] for row in stored)
+    assert len(sizes) == 10 and max(sizes.values()) < 1100
+    assert len({row[:2] for row in stored}) < len(sizes) + 3
+    assert len(set(stored)) < len({row[1:] for row in stored}) + len(sizes)
