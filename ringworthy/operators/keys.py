@@ -62,9 +62,12 @@ def with_possible_match(
     """Add ``name``, which is true for every row whose id ``key`` is in ``table``, and a few more.
 
     An exact join then has to shuffle only those rows. The ids are broadcast as a Bloom filter of
-    bounded size, so a very large table marks more rows in vain, but never misses one.
+    bounded size, so a very large table marks more rows in vain, but never misses one. Marked rows
+    lie between the least and the greatest id, so a scan for them skips files outside that range.
     """
-    words = min(table.count() // _KEYS_PER_WORD + 1, most_words)
+    ids, least, greatest = table.agg(F.count("*"), F.min(key), F.max(key)).fillna(0).first()
+    in_range = F.isnotnull(key) & F.col(key).between(least, greatest)
+    words = min(ids // _KEYS_PER_WORD + 1, most_words)
     hashed, one = F.xxhash64(F.col(key).cast("long")), F.lit(1).cast("long")
     places = (F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (0, 6, 12))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
@@ -72,7 +75,7 @@ def with_possible_match(
     bloom = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
     all_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.select(*rows.columns, all_set.alias(name))
+    return probed.select(*rows.columns, (in_range & all_set).alias(name))
 
 
 def with_each(

@@ -101,8 +101,9 @@ class MonthlyLedger:
         months = sorted(month for (month,) in listed)
         if months:
             in_months = self._in_pieces.read(self._table).where(F.col("txn_month").isin(months))
-            marked = with_possible_match(in_months, revisions, "txn_id", "in_doubt")
-            unrevised = marked.where("in_doubt").join(revisions, "txn_id", "left_anti")
+            replaced = revisions.where(F.isnotnull("stored"))
+            marked = with_possible_match(in_months, replaced, "txn_id", "in_doubt")
+            unrevised = marked.where("in_doubt").join(replaced, "txn_id", "left_anti")
             revised = revisions.drop("stored").withColumn("txn_month", month_name("txn_date"))
             moved = unrevised.unionByName(revised, allowMissingColumns=True)
             merged = marked.where("NOT in_doubt").unionByName(moved.hint("rebalance", "txn_month"))

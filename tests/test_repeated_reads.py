@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import date, datetime, time
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, Row
 
 from ringworthy import Bank
 from ringworthy.functions.exact import as_doubles
+from ringworthy.operators import keys
+from ringworthy.plans import ingest
 from ringworthy.runtime import session
 from ringworthy.stores.ledger import MonthlyLedger
 from ringworthy.streaming import arrivals
@@ -130,3 +133,32 @@ def test_a_busy_customer_and_month_are_stored_by_even_tasks_that_keep_other_cust
     assert len(sizes) == 10 and max(sizes.values()) < 1100
     assert len({row[:2] for row in stored}) < len(sizes) + 3
     assert len(set(stored)) < len({row[1:] for row in stored}) + len(sizes)
+
+
+def test_an_upsert_looks_for_stored_rows_only_within_the_ids_that_it_names(
+    spark, tmp_path, written
+):
+    # The messages are made up for the test. They correct two rows and add one.
+    sent = {"account_id": 1, "customer_id": 1, "txn_date": str(ago(10)), "amount": "7.50"}
+    messages = [
+        {"message_id": n, "sent_at": datetime(2026, 10, 1), "payload": json.dumps(sent | named)}
+        for n, named in enumerate({"txn_id": txn_id} for txn_id in (70, 90, 90, 500))
+    ]
+    rows = [transaction(n, 100 - n) for n in range(5, 100)] + ODD_LEDGER
+    data_dir = write_bank(tmp_path, bank_transactions=rows, txn_feed=messages)
+    merged = rows_of(ingest.ledger_upsert(spark, data_dir).select("txn_id", "origin"))
+
+    kept = [(n, "kept") for n in (None, 1, 1, *range(1, 100)) if n not in (70, 90)]
+    assert_same_rows(merged, [*kept, (70, "updated"), (90, "updated"), (500, "inserted")])
+    for greatest in (500, 90):
+        pushed = f"GreaterThanOrEqual(txn_id,70), LessThanOrEqual(txn_id,{greatest})"
+        assert scans(written, "/ledger]", pushed) == 1
+
+
+@pytest.mark.parametrize("ids", [[], [None], [None, 7], [-(2**63), 2**63 - 1]])
+def test_a_possible_match_is_never_null_and_never_missed(spark, ids):
+    held = [None, -(2**63), 0, 7, 2**63 - 1]
+    rows, table = (spark.createDataFrame([(n,) for n in each], "id long") for each in (held, ids))
+    marked = dict(rows_of(keys.with_possible_match(rows, table, "id", "maybe")))
+    assert marked.keys() == set(held) and None not in marked.values()
+    assert all(marked[n] for n in ids if n is not None)
